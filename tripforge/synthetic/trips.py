@@ -1,0 +1,95 @@
+"""Invented sound trips. Each is a function of seed, batch and number, so any task can make it."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripforge.functions.draws import integer_between, one_of, uniform
+from tripforge.functions.times import midnight
+from tripforge.schema import BATCH, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIP
+from tripforge.sources.tables import small_table
+
+# The named batch sizes, in trips.
+SIZE_PRESETS = {"small": 5_000, "medium": 50_000, "large": 200_000}
+
+# The inclusive ranges that an invented trip's whole numbers and amounts are drawn from.
+WHOLE_RANGES = {"pickup_minute": (0, 1380), "minutes": (5, 90), "passenger_count": (1, 4)}
+AMOUNT_RANGES = {
+    "trip_distance": (0.3, 25.0),
+    "fare_per_mile": (2.5, 4.5),
+    "extra": (0.0, 5.0),
+    "mta_tax": (0.5, 0.5),
+    "tip_share": (0.0, 0.25),
+    "tolls_amount": (0.0, 10.0),
+}
+
+_TRIPS_PER_BLOCK = 25_000
+_TRIPS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class City:
+    """The codes and the map area that invented trips use."""
+
+    vendors: Sequence[str] = ("CMT", "VTS", "DDS")
+    payment_types: Sequence[str] = ("card", "cash", "no_charge", "dispute")
+    trip_types: Sequence[str] = ("street", "dispatch")
+    zones: Sequence[str] = ("Midtown", "Downtown", "Uptown", "Queens", "Brooklyn", "Bronx")
+    longitudes: Sequence[float] = (-74.05, -73.75)
+    latitudes: Sequence[float] = (40.63, 40.85)
+
+
+def invent_trips(spark: SparkSession, sizes: Mapping[date, int], city: City, seed: int) -> DataFrame:
+    """``batch_date`` and the trip fields for ``sizes[batch]`` valid trips in each batch."""
+
+    def draw(purpose: str) -> Column:
+        return uniform(seed, purpose, BATCH, "number")
+
+    def decimal(places: int, purpose: str, low: float, high: float) -> Column:
+        scale = 10**places
+        return integer_between(draw(purpose), round(low * scale), round(high * scale)) / scale
+
+    amount, degrees = partial(decimal, 2), partial(decimal, 6)
+    codes = {
+        "vendor_id": city.vendors,
+        "payment_type": city.payment_types,
+        "trip_type": city.trip_types,
+        "pickup_zone": city.zones,
+        "dropoff_zone": city.zones,
+    }
+    drawn = {name: one_of(draw(name), choices) for name, choices in codes.items()}
+    drawn |= {name: integer_between(draw(name), *ends) for name, ends in WHOLE_RANGES.items()}
+    drawn |= {name: amount(name, *ends) for name, ends in AMOUNT_RANGES.items()}
+    for longitude, latitude in (PICKUP_POINT, DROPOFF_POINT):
+        drawn[longitude] = degrees(longitude, *city.longitudes)
+        drawn[latitude] = degrees(latitude, *city.latitudes)
+
+    digest = F.md5(F.concat_ws(":", F.lit(seed), BATCH, "number"))
+    pickup = F.timestamp_add("MINUTE", "pickup_minute", midnight(BATCH))
+    fare = F.round(F.col("trip_distance") * F.col("fare_per_mile"), 2)
+    derived = {
+        "trip_id": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        PICKUP: pickup,
+        DROPOFF: F.timestamp_add("MINUTE", "minutes", pickup),
+        "fare_amount": fare,
+        "tip_amount": F.round(fare * F.col("tip_share"), 2),
+        "ingestion_date": F.col(BATCH),
+    }
+    return numbered_rows(spark, sizes).withColumns(drawn).withColumns(derived).select(BATCH, *TRIP)
+
+
+def numbered_rows(spark: SparkSession, sizes: Mapping[date, int]) -> DataFrame:
+    """``batch_date`` and ``number`` from 0, made in blocks so that a large batch is spread out."""
+    tasks = max(sum(sizes.values()) // _TRIPS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return (
+        small_table(spark, {BATCH: "date", "size": "bigint"}, sizes.items())
+        .where("size > 0")
+        .selectExpr("*", f"explode(sequence(0, size - 1, {_TRIPS_PER_BLOCK})) AS start")
+        .repartition(tasks)
+        .withColumn("end", F.least(F.col("start") + _TRIPS_PER_BLOCK, "size"))
+        .selectExpr(BATCH, "explode(sequence(start, end - 1)) AS number")
+    )
