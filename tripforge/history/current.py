@@ -14,7 +14,7 @@ from tripforge.plans.gold import DAILY_VENDOR_REVENUE
 from tripforge.plans.silver import CATEGORIES, SILVER, route_date, with_features
 from tripforge.plans.validation import STANDARD_RULES, valid_rows
 from tripforge.schema import BATCH, DROPOFF, PICKUP, TRIP, Schema
-from tripforge.sources.tables import empty_table
+from tripforge.sources.tables import day_names, empty_table
 from tripforge.sources.versioned_table import VersionedTable
 
 FIRST_BATCH = "first_batch_date"
@@ -67,7 +67,7 @@ class CurrentTrips:
         stored = self.table.read().select(id_hash, "route_date")
         rivals = stored.join(arrivals.select(id_hash).distinct(), "id_hash", "left_semi")
         dates = rivals.select("route_date").union(arrivals.select(route_date()))
-        return self.table.partitions_of(dates)
+        return day_names(dates, "route_date")
 
 
 @dataclass(frozen=True)

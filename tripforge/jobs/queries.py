@@ -24,7 +24,7 @@ from tripforge.settings import Settings
 from tripforge.sources.batch_table import batch_sizes
 from tripforge.sources.bronze import ingestion_counts, is_record
 from tripforge.sources.tables import read_table, small_table
-from tripforge.sources.workspace import work_folder
+from tripforge.sources.workspace import cached, work_folder
 
 LOOSER_LIMITS = Limits(passenger_count_min=0, passenger_count_max=8, min_trip_distance=0.0)
 
@@ -217,7 +217,8 @@ def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = _new_lake(spark)
     raw = read_table(spark, data_dir, "trips_raw")
-    steps.store_silver(lake, raw, steps.count_verdicts(lake, raw))
+    sizes = batch_sizes(raw)
+    lake.silver.replace(silver_rows(raw), sizes, sum(sizes.values()))
     return lake
 
 
@@ -226,9 +227,10 @@ def _publish_gold_table(spark: SparkSession, data_dir: str, table: gold.GoldTabl
     raw = read_table(spark, data_dir, "trips_raw")
     used = {PICKUP, table.dimension, *(measure.source for measure in table.measures)}
     silver = silver_rows(raw, [BATCH, *(name for name in TRIP if name in used)])
-    sizes = batch_sizes(raw)
     stored = _new_lake(spark).gold(table)
-    stored.replace(table.summarize(silver), sizes, sum(sizes.values()))
+    with cached(table.summarize(silver)) as summary:
+        sizes = batch_sizes(summary)
+        stored.replace(summary, sizes, sum(sizes.values()))
     return stored.read()
 
 

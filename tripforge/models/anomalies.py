@@ -63,11 +63,8 @@ def learn_norms(trips: DataFrame, min_peers: int = 20) -> DataFrame:
 
     The row without ``peers`` covers all trips, and serves those with fewer than ``min_peers``.
     """
-    aspects = _aspects()
-    cells = ", ".join(f"'{one.name}', {one.name}_peers, {one.name}_value" for one in aspects)
     histograms = (
-        _measured(trips, aspects)
-        .selectExpr(f"stack({len(aspects)}, {cells}) AS (aspect, peers, value)")
+        _measured(trips, _aspects())
         .where(f"abs(value) < {_MAX_UNITS}")
         .groupBy("aspect", "peers", F.expr(f"rint(value * {_BINS_PER_UNIT}) AS bin"))
         .count()
@@ -99,34 +96,38 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> D
     """
     aspects = _aspects()
     overall = {row.aspect: row for row in norms.where("peers IS NULL").collect()}
-    scored = _measured(trips, aspects)
-    for name in (one.name for one in aspects):
-        own = norms.where(F.col("aspect") == name).drop("aspect")
+
+    def deviation(name: str) -> Column:
         centre, spread = (
             F.coalesce(figure, F.lit(overall[name][figure] if name in overall else None))
             for figure in ("centre", "spread")
         )
-        scored = (
-            scored.join(own, F.expr(f"{name}_peers = peers"), "left")
-            .withColumn(f"{name}_deviation", (F.col(f"{name}_value") - centre) / spread)
-            .drop(*own.columns, f"{name}_peers", f"{name}_value")
-        )
+        signed = F.when(F.col("aspect") == name, (F.col("value") - centre) / spread)
+        return F.max(signed).alias(f"{name}_deviation")
 
+    scored = (
+        _measured(trips, aspects)
+        .join(norms, ["aspect", "peers"], "left")
+        .groupBy("trip_id", BATCH)
+        .agg(*(deviation(one.name) for one in aspects))
+    )
     sizes = (f"struct(abs({x.name}_deviation) AS size, '{x.name}' AS aspect)" for x in aspects)
     return scored.withColumn("worst", F.expr(f"greatest({', '.join(sizes)})")).selectExpr(
         "trip_id",
         BATCH,
         "zeroifnull(worst.size) AS anomaly_score",
         f"zeroifnull(worst.size) > {threshold} AS is_anomaly",
-        "worst.aspect AS main_reason",
+        "IF(worst.size IS NULL, NULL, worst.aspect) AS main_reason",
         *(f"{one.name}_deviation" for one in aspects),
     )
 
 
 def _measured(trips: DataFrame, aspects: list[_Aspect]) -> DataFrame:
-    return trips.select(
-        "trip_id",
-        BATCH,
-        *(F.xxhash64(*one.peers).alias(f"{one.name}_peers") for one in aspects),
-        *((one.value / one.unit).alias(f"{one.name}_value") for one in aspects),
+    """One row per trip and ``aspect``, with its ``value`` in units and a hash of its ``peers``."""
+    cells = (
+        cell
+        for one in aspects
+        for cell in (F.lit(one.name), F.xxhash64(*one.peers), one.value / one.unit)
     )
+    unpivoted = F.stack(F.lit(len(aspects)), *cells).alias("aspect", "peers", "value")
+    return trips.select("trip_id", BATCH, unpivoted)

@@ -6,7 +6,7 @@ learns the risk from the fare and from how far it exceeds the usual one. Neither
 type or the tip, which are only known once the dispute has happened.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +23,14 @@ _FARE_INPUTS = ("log_miles", "log_minutes", "log_miles_squared", "log_minutes_sq
 # The risk may rise at its own rate in each of these bands of log(fare / usual fare).
 _OVERCHARGE_BANDS = {"slight": (0.15, 0.4), "clear": (0.4, 0.65), "gross": (0.65, 0.9)}
 
+# Fares and overcharges are told apart in steps of one percent: some 42,000 combinations at most.
+_RISK_INPUTS = "SELECT *, rint(100 * log_fare) AS fare_level, {} FROM __THIS__".format(
+    ", ".join(
+        f"rint(100 * least(greatest(log_fare - usual_log_fare, {low}), {high})) AS {name}"
+        for name, (low, high) in _OVERCHARGE_BANDS.items()
+    )
+)
+
 
 def is_disputed() -> Column:
     """Whether the payment type is ``dispute``, in any case; null without a payment type."""
@@ -30,31 +38,33 @@ def is_disputed() -> Column:
 
 
 def train_dispute_model(trips: DataFrame, path: str) -> None:
-    """Learn from ``trips`` that have a payment type and store the model at the new ``path``."""
+    """Learn from ``trips`` that have a payment type and store the model at the new ``path``.
+
+    The trips are scanned a fixed number of times. The logistic regression, which iterates, runs
+    on weighted bins, whose number is bounded by the range of fares and not by the trips.
+    """
     # One imaginary trip of each outcome, so that there is a model before the first dispute.
     prior = trips.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
     examples = trips.withColumn("label", is_disputed().cast("double"))
     examples = _with_inputs(examples.unionByName(prior, allowMissingColumns=True))
 
-    bands = ", ".join(
-        f"least(greatest(log_fare - usual_log_fare, {low}), {high}) AS {name}"
-        for name, (low, high) in _OVERCHARGE_BANDS.items()
-    )
-    stages = [
-        FeatureHasher(numFeatures=128, inputCols=list(_FARE_INPUTS), outputCol="fare_inputs"),
-        LinearRegression(
-            featuresCol="fare_inputs",
-            labelCol="log_fare",
-            predictionCol="usual_log_fare",
-            solver="normal",
-            regParam=0.001,
-        ),
-        SQLTransformer(statement=f"SELECT *, {bands} FROM __THIS__"),
-        VectorAssembler(inputCols=["log_fare", *_OVERCHARGE_BANDS], outputCol="features"),
-        LogisticRegression(regParam=0.0001, tol=0.0001),
-    ]
-    with cached(examples.select("label", "log_fare", *_FARE_INPUTS)) as narrow:
-        Pipeline(stages=stages).fit(narrow).save(path)
+    hasher = FeatureHasher(numFeatures=128, inputCols=list(_FARE_INPUTS), outputCol="fare_inputs")
+    usual_fare = LinearRegression(
+        featuresCol="fare_inputs",
+        labelCol="log_fare",
+        predictionCol="usual_log_fare",
+        solver="normal",
+        regParam=0.001,
+    ).fit(hasher.transform(examples))
+    overcharge = SQLTransformer(statement=_RISK_INPUTS)
+    priced = PipelineModel([hasher, usual_fare, overcharge]).transform(examples)
+
+    inputs = ["fare_level", *_OVERCHARGE_BANDS]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    with cached(priced.groupBy("label", *inputs).count().coalesce(1)) as bins:
+        regression = LogisticRegression(weightCol="count", regParam=0.0001, tol=0.0001)
+        risk = regression.fit(assembler.transform(bins))
+    PipelineModel([hasher, usual_fare, overcharge, assembler, risk]).save(path)
 
 
 def score_dispute_risk(trips: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tripforge.monitoring.reports import FAILED, VALIDATE_ONLY, last_step, repor
 from tripforge.operators.lookup import attach
 from tripforge.operators.percentiles import exact_percentiles
 from tripforge.schema import BATCH
+from tripforge.sources.workspace import materialize
 
 # Each consistency check by name: the left value, how it must compare, and the right value.
 CONSISTENCY_CHECKS = {
@@ -28,9 +29,8 @@ def step_durations(reports: DataFrame) -> DataFrame:
     """Per batch date and step: how often it ran, how long it took, and where it took longest."""
     keys = ["ingestion_date", "step_name"]
     entry = F.inline("steps").alias("step_name", "seconds")
-    steps = reports.select("site_id", "ingestion_date", entry).where(
-        "step_name IS NOT NULL AND seconds IS NOT NULL"
-    )
+    steps = reports.select("site_id", "ingestion_date", entry)
+    steps = materialize(steps.where("step_name IS NOT NULL AND seconds IS NOT NULL"), "run-steps")
     totals = steps.groupBy(keys).agg(
         F.sum("seconds").alias("total_seconds"),
         F.max("seconds").alias("max_seconds"),

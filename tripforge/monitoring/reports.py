@@ -7,26 +7,28 @@ are left out. Any other column of the input, such as ``site_id``, passes through
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripforge.schema import Schema
+
 DEFAULT_PREFIX = "run_metrics"
 
-# The members of a report. Any of them can be absent, and others are ignored.
-REPORT_SCHEMA = """struct<
-    run_id: string,
-    job: string,
-    status: string,
-    error: string,
-    ingestion_date: string,
-    start_time: double,
-    end_time: double,
-    steps: array<struct<name: string, duration_seconds: double>>,
-    stats: struct<
-        ingestion: struct<records_read: bigint, corrupt_records: bigint>,
-        validation: map<string, bigint>,
-        quarantine_path: string,
-        silver: struct<path: string, rows: bigint>,
-        gold: map<string, struct<path: string, rows: bigint>>
-    >
->"""
+# The members of a report and of its ``stats``. Any of them can be absent, and others are ignored.
+REPORT: Schema = {
+    "run_id": "string",
+    "job": "string",
+    "status": "string",
+    "error": "string",
+    "ingestion_date": "string",
+    "start_time": "double",
+    "end_time": "double",
+    "steps": "array<struct<name: string, duration_seconds: double>>",
+}
+STATS: Schema = {
+    "ingestion": "struct<records_read: bigint, corrupt_records: bigint>",
+    "validation": "map<string, bigint>",
+    "quarantine_path": "string",
+    "silver": "struct<path: string, rows: bigint>",
+    "gold": "map<string, struct<path: string, rows: bigint>>",
+}
 
 COMPLETE = "complete"
 VALIDATE_ONLY = "validate_only"
@@ -47,18 +49,28 @@ def read_reports(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     run that reached gold is complete, one with validation counts alone only validated, and any
     other failed.
     """
-    # Parsed as the only element of an array, a body with anything after its object is refused. The
-    # cast from variant nulls just the members of a wrong type, where from_json drops whole maps.
-    values = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    reports = F.try_variant_get(values, "$", f"array<{REPORT_SCHEMA}>")
+
+    # Members are cast one by one, so a job pays only for those it uses, and a value of the wrong
+    # type nulls just itself, where from_json would drop the whole map around it.
+    def members(path: str, schema: Schema) -> list[Column]:
+        return [
+            F.try_variant_get("_json", f"{path}.{name}", kind).alias(name)
+            for name, kind in schema.items()
+        ]
+
+    # Parsed as the only element of an array, a body with anything after its object is refused.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    is_one_object = F.col("body").rlike(r"\A\s*\{") & F.expr(
+        "_json IS NOT NULL AND try_variant_get(_json, '$[1]', 'variant') IS NULL"
+    )
+    stats = F.struct(*members("$[0].stats", STATS)).alias("stats")
     only_validated = F.isnotnull("stats.validation") & F.isnull("stats.ingestion")
     outcome = F.when(F.isnotnull("stats.gold"), COMPLETE).when(only_validated, VALIDATE_ONLY)
     return (
         files.where(_is_report(prefix))
-        .select("*", F.explode(F.array(reports)).alias("_reports"))
-        .where("size(_reports) = 1 AND get(_reports, 0) IS NOT NULL")
-        .select("*", F.inline("_reports"))
-        .drop("body", "_reports")
+        .select("*", F.explode(F.array(parsed)).alias("_json"))
+        .where(is_one_object)
+        .select(*files.drop("body").columns, *members("$[0]", REPORT), stats)
         .withColumn("outcome", outcome.otherwise(FAILED))
     )
 

@@ -109,8 +109,14 @@ def _value(text: str, kind: str, allow_non_finite: bool) -> str:
     if kind == "string":
         return f"nullif({text}, '')"
     shape = _SHAPES[kind] + (f"|{_NON_FINITE}" if allow_non_finite and kind == "double" else "")
-    in_utc = f"{text} || 'Z'" if kind == "timestamp" else text
-    return rf"IF({text} RLIKE r'\A(?:{shape})\z', try_cast({in_utc} AS {kind}), NULL)"
+    value = _utc_instant(text) if kind == "timestamp" else f"try_cast({text} AS {kind})"
+    return rf"IF({text} RLIKE r'\A(?:{shape})\z', {value}, NULL)"
+
+
+def _utc_instant(text: str) -> str:
+    """Read a time as UTC in any session. Appending ``Z`` would cost a zone lookup for each value."""
+    epoch, clock = "TIMESTAMP_NTZ'1970-01-01 00:00:00'", f"try_cast({text} AS timestamp_ntz)"
+    return f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, {clock}))"
 
 
 def _is_corrupt(schema: Schema) -> str:

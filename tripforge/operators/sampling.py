@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.draws import uniform
 from tripforge.operators.lookup import attach
 from tripforge.schema import quoted
+from tripforge.sources.workspace import materialize
 
 _SLICES = 2**16
 
@@ -39,17 +40,21 @@ def choose_exactly(
     )
 
     ticket = F.struct("_draw", key)
+    cut_slices = open_slices.where("_room < count")
     last_admitted = (
-        attach(drawn.select(*slice_key, "_draw", key), open_slices.where("_room < count"), slice_key)
+        attach(drawn.select(*slice_key, "_draw", key), cut_slices, slice_key)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(slice_key).orderBy(ticket)))
         .where("_rank = _room")
         .select(*slice_key, ticket.alias("_last"))
     )
     cuts = open_slices.where("_room >= count").select(slice_key)
-    cuts = cuts.unionByName(last_admitted, allowMissingColumns=True).withColumn("_open", F.lit(True))
+    cuts = cuts.unionByName(last_admitted, allowMissingColumns=True)
+    # Stored, the cuts have a known size, and the rows are not shuffled unless it is large.
+    cuts = materialize(cuts.withColumn("_open", F.lit(True)), "sample-cuts")
 
     is_chosen = F.isnotnull("_open") & (F.isnull("_last") | (ticket <= F.col("_last")))
-    return attach(drawn, cuts, slice_key, "left").select(*rows.columns, is_chosen.alias("is_chosen"))
+    marked = attach(drawn, cuts, slice_key, "left")
+    return marked.select(*rows.columns, is_chosen.alias("is_chosen"))
 
 
 def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:

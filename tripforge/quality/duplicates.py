@@ -25,19 +25,27 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         rows.groupBy("trip_id").agg(F.count("*").alias("row_count")).where("row_count > 1"),
         "repeated-ids",
     )
-    # Inside a struct null is a value like any other, and the lowest.
-    differs = {name: f"min(struct({name})) != max(struct({name}))" for name in compared}
-    versions = F.count_distinct(F.struct(compared))
-    return (
-        rows.join(repeats, "trip_id")
+    suspects = rows.join(repeats, "trip_id")
+    batches = suspects.groupBy("trip_id").agg(F.count_distinct(BATCH).alias("batch_count"))
+
+    # A field differs if it has two values, or a value in some versions and null in others.
+    differs = {
+        name: f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))"
+        for name in compared
+    }
+    versions = (
+        suspects.select("trip_id", "row_count", *compared)
+        .distinct()
         .groupBy("trip_id", "row_count")
         .agg(
-            F.size(F.collect_set(BATCH)).cast("bigint").alias("batch_count"),
-            versions.alias("version_count"),
-            F.when(versions == 1, "copies").otherwise("conflict").alias("kind"),
+            F.count("*").alias("version_count"),
+            F.when(F.count("*") == 1, "copies").otherwise("conflict").alias("kind"),
             names_where(differs).alias("differing_columns"),
         )
     )
+    return versions.join(batches, "trip_id").select(
+        "trip_id", "row_count", "batch_count", "version_count", "kind", "differing_columns"
+    )
 
 
 def double_billing(trips: DataFrame, tolerance_seconds: int = 120) -> DataFrame:

@@ -7,7 +7,7 @@ from tripforge.plans.validation import valid_rows
 from tripforge.quality import duplicates, plausibility, profiling, rejections, timeliness
 from tripforge.quality.files import audit_files
 from tripforge.quality.suggestions import suggest_rules
-from tripforge.schema import DROPOFF, PICKUP
+from tripforge.schema import BATCH, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 from tripforge.sources.batch_table import batch_span, last_week_start
 from tripforge.sources.tables import read_table
 
@@ -79,7 +79,9 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag valid trips that are too long, too fast, future-dated or at odds with their position."""
-    return plausibility.implausible(current_trips(read_table(spark, data_dir, "trips_raw")))
+    ends = (PICKUP, DROPOFF, *PICKUP_POINT, *DROPOFF_POINT)
+    fields = ["trip_id", BATCH, *ends, "trip_distance", "tip_amount"]
+    return plausibility.implausible(current_trips(read_table(spark, data_dir, "trips_raw"), fields))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

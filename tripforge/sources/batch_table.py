@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,47 +121,42 @@ class BatchTable:
         ``max_rows`` is a bound on the number of rows, if the caller knows one.
         """
         stored = set(self.batches())
-        # One job can write many batches, but it only replaces the innermost folders it writes to.
-        # A stored batch that has inner folders is therefore overwritten whole, in a job of its own.
-        alone = [b for b in batches if len(batches) == 1 or (self.partition_by and b in stored)]
+        # New batches are added together in one job. A stored one is overwritten in a job of its
+        # own, because only that also clears the inner folders which its new rows do not reach.
+        alone = [batch for batch in batches if len(batches) == 1 or batch in stored]
         together = [batch for batch in batches if batch not in alone]
 
         counts: dict[date, int] = {}
-        for start in range(0, len(together), _BATCHES_PER_WRITE):
-            counts |= self._write_many(rows, together[start : start + _BATCHES_PER_WRITE], max_rows)
-        for batch in (batch for batch in together if not counts[batch]):
-            if batch in stored:
-                alone.append(batch)
-            else:
-                storage.make_folder(self.spark, self.folder(batch))
-
-        writes = (partial(self._write_one, rows, batch, max_rows) for batch in alone)
+        for some in batched(together, _BATCHES_PER_WRITE):
+            counts |= self._add_many(rows, some, max_rows)
+        writes = (partial(self._overwrite_one, rows, batch, max_rows) for batch in alone)
         counts.update(zip(alone, side_by_side(self.spark, writes), strict=True))
         return {batch: Written(self.folder(batch), counts[batch]) for batch in batches}
 
     def replace_partitions(self, rows: DataFrame, max_rows: int | None = None) -> None:
-        """Replace only the innermost folders in which ``rows`` fall; all others stay as they are."""
-        self._save_partitions(self._spread(rows, max_rows))
+        """Replace only the innermost folders in which ``rows`` fall; the others stay as they are."""
+        writer = self._root_writer(self._spread(rows, max_rows)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
 
-    def _write_one(self, rows: DataFrame, batch: date, max_rows: int | None) -> int:
+    def _overwrite_one(self, rows: DataFrame, batch: date, max_rows: int | None) -> int:
         seen = Observation()
         own = self._spread(rows.where(in_batches([batch])), max_rows)
         own = own.observe(seen, F.expr("count(*) AS written")).drop(BATCH)
-        self._writer(own, self.partition_by, "static").save(self.folder(batch))
+        writer = self._writer(own, self.partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").save(self.folder(batch))
         return seen.get["written"]
 
-    def _write_many(
+    def _add_many(
         self, rows: DataFrame, batches: Sequence[date], max_rows: int | None
     ) -> dict[date, int]:
         seen = Observation()
         counters = (F.expr(f"count_if({BATCH} = DATE'{batch}') AS `{batch}`") for batch in batches)
         own = self._spread(rows.where(in_batches(batches)), max_rows)
-        self._save_partitions(own.observe(seen, *counters))
-        return {date.fromisoformat(batch): count for batch, count in seen.get.items()}
-
-    def _save_partitions(self, rows: DataFrame) -> None:
-        keyed = rows.withColumnRenamed(BATCH, self.folder_key)
-        self._writer(keyed, [self.folder_key, *self.partition_by], "dynamic").save(self.root)
+        self._root_writer(own.observe(seen, *counters)).mode("append").save(self.root)
+        counts = {date.fromisoformat(batch): count for batch, count in seen.get.items()}
+        for empty in (batch for batch in batches if not counts[batch]):
+            storage.make_folder(self.spark, self.folder(empty))
+        return counts
 
     def _spread(self, rows: DataFrame, max_rows: int | None) -> DataFrame:
         """Bring each folder's rows together, so that it gets few files.
@@ -174,9 +170,13 @@ class BatchTable:
             return rows.repartition(cores, BATCH, *self.partition_by)
         return rows.hint("rebalance", BATCH, *self.partition_by)
 
-    def _writer(self, rows: DataFrame, folders: Sequence[str], scope: str) -> DataFrameWriter:
-        writer = self._with_stand_ins(rows).write.format(self.format).mode("overwrite")
-        return writer.options(partitionOverwriteMode=scope, **self.options).partitionBy(*folders)
+    def _root_writer(self, rows: DataFrame) -> DataFrameWriter:
+        keyed = rows.withColumnRenamed(BATCH, self.folder_key)
+        return self._writer(keyed, [self.folder_key, *self.partition_by])
+
+    def _writer(self, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+        writer = self._with_stand_ins(rows).write.format(self.format)
+        return writer.options(**self.options).partitionBy(*folders)
 
     @property
     def _in_full(self) -> dict[str, str]:

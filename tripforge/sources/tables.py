@@ -35,6 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def day_names(rows: DataFrame, column: str) -> set[str]:
+    """The dates in ``column`` as they are written in folder names; one per calendar day at most."""
+    days = rows.select(column).distinct()
+    return {day for (day,) in days.selectExpr(f"string({quoted(column)})").collect()}
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items())

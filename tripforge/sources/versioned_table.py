@@ -11,12 +11,11 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripforge.operators.lookup import attach
 from tripforge.schema import Schema, ddl, quoted
 from tripforge.sources import storage
-from tripforge.sources.tables import empty_table
+from tripforge.sources.tables import day_names, empty_table
 
 _WHOLE_TABLE = ""
 
@@ -67,11 +66,6 @@ class VersionedTable:
         rows = reader.option("basePath", self._data).parquet(*paths)
         return rows.selectExpr(*map(quoted, self.schema))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` fall; at most one per calendar day."""
-        days = rows.select(self.partition_by).distinct()
-        return {day for (day,) in days.select(F.col(self.partition_by).cast("string")).collect()}
-
     def commit(
         self, rows: DataFrame, partitions: Collection[str] | None = None, consumed: int = 0
     ) -> None:
@@ -85,7 +79,7 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with their ``keys``. A key keeps its partition."""
-        if touched := self.partitions_of(rows):
+        if touched := day_names(rows, self.partition_by):
             others = attach(self.read(touched), rows, keys, "left_anti")
             self.commit(others.unionByName(rows), touched)
 

@@ -1,14 +1,19 @@
 """Parquet folders that streams read from and append to."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripforge.schema import Schema, ddl, quoted
 from tripforge.sources import storage
 from tripforge.sources.tables import empty_table
 
+INCREMENT = "increment"
+
 
 @dataclass(frozen=True)
 class GrowingFolder:
@@ -29,16 +34,48 @@ class GrowingFolder:
     def put_increment(self, rows: DataFrame, increment: int) -> None:
         """Add rows from ``foreachBatch``. An increment that is replayed replaces its own files."""
         rows = rows.selectExpr(*map(quoted, self.schema))
-        rows.write.mode("overwrite").parquet(f"{self.root}/increment={increment}")
+        rows.write.mode("overwrite").parquet(f"{self.root}/{INCREMENT}={increment}")
 
     def read(self) -> DataFrame:
         """All rows so far."""
         if not storage.exists(self.spark, self.root):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.root).drop("increment")
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.root).drop(INCREMENT)
 
     def stream(self, **source_options: str) -> DataFrame:
         """The rows as a stream, oldest files first. ``source_options`` go to the file source."""
         storage.make_folder(self.spark, self.root)
         reader = self.spark.readStream.schema(ddl(self.schema)).options(**source_options)
         return reader.option("recursiveFileLookup", True).parquet(self.root)
+
+
+@dataclass(frozen=True)
+class DatedLog:
+    """What each increment of a stream added, filed under the date column ``day``.
+
+    It is the memory of jobs that must recall every row for ever. A state store would grow without
+    end and be probed row by row; here an increment joins with just the dates that it touches.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: Schema
+    day: str
+
+    def put_increment(self, rows: DataFrame, increment: int) -> None:
+        """Add rows from ``foreachBatch``. An increment that is replayed replaces its own files."""
+        rows = rows.selectExpr(*map(quoted, self.schema)).hint("rebalance", self.day)
+        writer = rows.withColumn(INCREMENT, F.lit(increment)).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.day, INCREMENT).parquet(self.root)
+
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
+        """The rows of ``days`` (default: all), each with the ``increment`` that added it."""
+        schema = {**self.schema, INCREMENT: "bigint"}
+        stored = set(storage.partition_values(self.spark, self.root, self.day))
+        wanted = stored if days is None else stored.intersection(map(str, days))
+        if not wanted:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.root)
+        rows = reader.parquet(*(f"{self.root}/{self.day}={day}" for day in sorted(wanted)))
+        return rows.selectExpr(*map(quoted, schema))

@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripforge.functions.times import MICROS, MINUTE, midnight, period_number, utc_date
-from tripforge.operators.rules import ERRORS
-from tripforge.plans.validation import invalid_rows, valid_rows
+from tripforge.functions.times import MICROS, MINUTE, period_number
+from tripforge.operators.rules import ERRORS, passes_all
+from tripforge.plans.validation import invalid_rows
 from tripforge.schema import BATCH, CORRUPT, PICKUP, Schema
+from tripforge.sources.batch_table import batch_sizes
 from tripforge.sources.versioned_table import VersionedTable
-from tripforge.streaming.folders import GrowingFolder
+from tripforge.streaming.folders import INCREMENT, DatedLog, GrowingFolder
 from tripforge.streaming.job import StreamJob
-from tripforge.streaming.repeats import thin_repeats
 
 _COUNTERS: Schema = {
     "vendor_id": "string",
@@ -30,6 +31,7 @@ _BURSTS: Schema = {
     "rejected_rows": "bigint",
     "corrupt_rows": "bigint",
 }
+_SIGHTINGS: Schema = {BATCH: "date", "trip_id": "string", "is_valid": "boolean"}
 _MATCHES: Schema = {
     "trip_id": "string",
     "rejected_batch": "date",
@@ -117,35 +119,44 @@ class RejectBursts(StreamJob):
 class RepairMatches(StreamJob):
     """Matches rejected trips with valid versions that arrive within ``max_wait_days``.
 
-    Batches must come in date order. The batch date is the event time, since pickup clocks can be
-    years off and would drag the watermark with them; state is dropped once the wait has run out.
-    Each side is reduced to one row per trip and batch first, so copies do not multiply in the join.
+    Every increment notes which trips it saw valid or rejected in which batch, and joins the notes
+    of the batches within the wait of its own. A match is appended by the increment that brought
+    the later of its two halves. Copies leave one note, so they do not multiply in the join.
     """
 
     max_wait_days: int = 3
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        rejected = _sightings(invalid_rows(stream, self.rules), "trip_id", "rejected_at")
-        accepted = _sightings(valid_rows(stream, self.rules), "accepted_id", "accepted_at")
-        is_repair = F.expr(
-            "trip_id = accepted_id AND accepted_at >= rejected_at"
-            f" AND accepted_at <= rejected_at + INTERVAL {self.max_wait_days * 24} HOURS"
-        )
-        days = (utc_date("rejected_at"), utc_date("accepted_at"))
-        matches = rejected.join(accepted, is_repair)
-        matches = matches.select("trip_id", *days, F.datediff(*reversed(days))).toDF(*_MATCHES)
-        return {"matches": self._matches.sink(matches)}
+        is_valid = passes_all(self.rules).alias("is_valid")
+        seen = stream.where(F.isnotnull("trip_id")).select(BATCH, "trip_id", is_valid)
+        return {"matches": seen.writeStream.foreachBatch(self._match)}
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
+    def _match(self, seen: DataFrame, increment: int) -> None:
+        sightings = DatedLog(self.spark, f"{self.root}/sightings", _SIGHTINGS, BATCH)
+        sightings.put_increment(seen.distinct(), increment)
+        reach = range(-self.max_wait_days, self.max_wait_days + 1)
+        nearby = sightings.read({day + timedelta(n) for day in batch_sizes(seen) for n in reach})
+
+        rejected = nearby.where("NOT is_valid").select(
+            "trip_id",
+            F.col(BATCH).alias("rejected_batch"),
+            F.col(INCREMENT).alias("rejected_in"),
+            F.explode(F.sequence(F.lit(0), F.lit(self.max_wait_days))).alias("wait_days"),
+        )
+        accepted = nearby.where("is_valid").select(
+            "trip_id", F.col(BATCH).alias("accepted_batch"), F.col(INCREMENT).alias("accepted_in")
+        )
+        matches = (
+            rejected.withColumn("accepted_batch", F.date_add("rejected_batch", "wait_days"))
+            .join(accepted, ["trip_id", "accepted_batch"])
+            .groupBy(*_MATCHES)
+            .agg(F.greatest(F.min("rejected_in"), F.min("accepted_in")).alias("found_in"))
+        )
+        self._matches.put_increment(matches.where(F.col("found_in") == increment), increment)
+
     @property
     def _matches(self) -> GrowingFolder:
         return GrowingFolder(self.spark, f"{self.root}/matches", _MATCHES)
-
-
-def _sightings(rows: DataFrame, id_name: str, time_name: str) -> DataFrame:
-    """Each trip once per batch. The day of slack lets a batch be split over increments."""
-    keys = [id_name, time_name]
-    seen = thin_repeats(rows.select("trip_id", midnight(BATCH)).toDF(*keys), keys)
-    return seen.withWatermark(time_name, "1 day").dropDuplicates(keys)

@@ -4,13 +4,15 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripforge.plans.silver import SILVER, route_date
 from tripforge.plans.validation import valid_rows
-from tripforge.schema import MESSAGE_FIELDS, TRIP
-from tripforge.streaming.folders import GrowingFolder
+from tripforge.schema import MESSAGE_FIELDS
+from tripforge.sources.tables import day_names
+from tripforge.streaming.folders import INCREMENT, DatedLog
 from tripforge.streaming.job import StreamJob
 
 
@@ -33,26 +35,29 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 class DistinctMessages(StreamJob):
     """Passes each valid trip message on once, in the increment in which it first appears.
 
-    A resend can come at any time, so no watermark may expire the state. To keep that affordable
-    it holds a 32-byte digest per message, not the message.
+    A resend can come at any time, so nothing may be forgotten. It has the pickup time of its
+    original, though, so an increment is compared only with the messages of its own pickup dates.
     """
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        messages = valid_rows(stream, self.rules).select(*MESSAGE_FIELDS, _digest().alias("digest"))
-        fresh = thin_repeats(messages, ["digest"]).dropDuplicates(["digest"])
-        return {"messages": self._messages.sink(fresh.drop("digest"))}
+        messages = valid_rows(stream, self.rules).select(*MESSAGE_FIELDS)
+        dated = messages.withColumn("route_date", route_date())
+        return {"messages": dated.writeStream.foreachBatch(self._append_new)}
 
     def result(self) -> DataFrame:
-        return self._messages.read()
+        return self.messages.read().select(*MESSAGE_FIELDS)
 
     @property
-    def _messages(self) -> GrowingFolder:
-        schema = {name: TRIP[name] for name in MESSAGE_FIELDS}
-        return GrowingFolder(self.spark, f"{self.root}/messages", schema)
-
-
-def _digest() -> Column:
-    """SHA-256 of the message. JSON would cut times to milliseconds and tell -0.0 from 0.0."""
-    lossless = {"timestamp": "unix_micros({})", "double": "{} + 0D"}
-    values = ", ".join(lossless.get(TRIP[name], "{}").format(name) for name in MESSAGE_FIELDS)
-    return F.expr(f"unhex(sha2(to_json(struct({values})), 256))")
+    def messages(self) -> DatedLog:
+        """The messages passed on. Consumers pick up the new ones by their ``increment``."""
+        schema = {name: SILVER[name] for name in (*MESSAGE_FIELDS, "route_date")}
+        return DatedLog(self.spark, f"{self.root}/messages", schema, "route_date")
+
+    def _append_new(self, arrivals: DataFrame, increment: int) -> None:
+        known = self.messages.read(day_names(arrivals, "route_date"))
+        first_seen = (
+            known.unionByName(arrivals.withColumn(INCREMENT, F.lit(increment)))
+            .groupBy(*arrivals.columns)
+            .agg(F.min(INCREMENT).alias(INCREMENT))
+        )
+        self.messages.put_increment(first_seen.where(F.col(INCREMENT) == increment), increment)
