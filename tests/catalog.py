@@ -1,0 +1,20 @@
+"""The queries of the library: the public functions of its ``queries`` modules."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+import tripforge
+
+
+def _queries() -> Iterator[Callable]:
+    for found in pkgutil.walk_packages(tripforge.__path__, "tripforge."):
+        if found.name.endswith(".queries"):
+            for name, member in vars(importlib.import_module(found.name)).items():
+                is_own = inspect.isfunction(member) and member.__module__ == found.name
+                if is_own and not name.startswith("_"):
+                    yield member
+
+
+QUERIES = {query.__name__: query for query in _queries()}

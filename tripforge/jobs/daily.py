@@ -11,18 +11,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tripforge.jobs import steps
+from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.lake import Lake
 from tripforge.monitoring.run_log import PUBLISH_JOB, VALIDATE_JOB, Run
 from tripforge.sources.batch_table import MissingBatchError, Written, batch_sizes, in_batches
 from tripforge.sources.workspace import cached
 
 
-def run_batch(lake: Lake, batch: date, run_id: str | None = None) -> Run:
+def run_batch(
+    lake: Lake, batch: date, generate: str | int | None = None, run_id: str | None = None
+) -> Run:
     """Take one day's CSV files through quarantine, silver and gold, and report the run.
 
-    A batch without a bronze folder raises ``MissingBatchError``.
+    A batch without a bronze folder raises ``MissingBatchError``. For a load test, ``generate``
+    gives the size of an invented batch that first takes the place of the delivered one.
     """
-    return run_batches(lake, [batch], run_id=run_id)
+    with lake.run_log.record(PUBLISH_JOB, [batch], run_id) as run:
+        if generate is not None:
+            with run.step("generate_data"):
+                generate_batch(lake, batch, generate)
+        _publish(lake, run)
+    return run
 
 
 def run_batches(
@@ -30,18 +39,7 @@ def run_batches(
 ) -> Run:
     """``run_batch`` for many days. Typed ``raw`` rows, if given, stand in for the CSV files."""
     with lake.run_log.record(PUBLISH_JOB, batches, run_id) as run:
-        with ExitStack() as held:
-            with run.step("ingestion"):
-                rows, verdicts = _ingest(lake, batches, raw, held)
-                run.note("ingestion", {day: _read_counts(verdicts[day]) for day in batches})
-            with run.step("validation"):
-                quarantined = steps.store_quarantine(lake, rows, verdicts)
-                run.note("validation", verdicts)
-                run.note("quarantine_path", {day: quarantined[day].path for day in batches})
-            with run.step("transformation"):
-                run.note("silver", steps.store_silver(lake, rows, verdicts))
-        with run.step("gold"):
-            run.note("gold", steps.store_gold(lake, batches))
+        _publish(lake, run, raw)
     return run
 
 
@@ -84,6 +82,21 @@ def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None
     return pending
 
 
+def _publish(lake: Lake, run: Run, raw: DataFrame | None = None) -> None:
+    with ExitStack() as held:
+        with run.step("ingestion"):
+            rows, verdicts = _ingest(lake, run.batches, raw, held)
+            run.note("ingestion", {day: _read_counts(verdicts[day]) for day in run.batches})
+        with run.step("validation"):
+            quarantined = steps.store_quarantine(lake, rows, verdicts)
+            run.note("validation", verdicts)
+            run.note("quarantine_path", {day: quarantined[day].path for day in run.batches})
+        with run.step("transformation"):
+            run.note("silver", steps.store_silver(lake, rows, verdicts))
+    with run.step("gold"):
+        run.note("gold", steps.store_gold(lake, run.batches))
+
+
 def _ingest(
     lake: Lake, batches: Collection[date], raw: DataFrame | None, held: ExitStack
 ) -> tuple[DataFrame, steps.Verdicts]:

@@ -1,0 +1,25 @@
+"""Filling bronze with invented, dirty batches, to try the jobs at any size without real trips."""
+
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from tripforge.jobs.lake import Lake
+from tripforge.schema import TRIP
+from tripforge.sources.batch_table import Written
+from tripforge.synthetic.dirt import export_dirty
+from tripforge.synthetic.trips import invent_trips
+
+
+def generate_batch(lake: Lake, batch: date, size: str | int = "small", seed: int = 0) -> Written:
+    """Replace a bronze batch by invented trips with faults, copies and broken lines among them.
+
+    ``size`` is a number of trips or the name of a preset; an unknown name raises ``KeyError``.
+    """
+    settings = lake.settings
+    sizes = {batch: settings.size_presets[size] if isinstance(size, str) else size}
+    other_fields = {
+        name: F.lit(None).cast(kind) for name, kind in settings.feed.items() if name not in TRIP
+    }
+    trips = invent_trips(lake.spark, sizes, settings.city, seed).withColumns(other_fields)
+    return export_dirty(lake.bronze, trips, sizes, seed)[batch]

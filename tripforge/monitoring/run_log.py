@@ -39,6 +39,11 @@ class Run:
     end_time: float | None = None
     steps: list[dict[str, Any]] = field(default_factory=list)
 
+    @property
+    def batches(self) -> list[date]:
+        """The batches that the run covers."""
+        return list(self.stats)
+
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
         """List a step as begun, and time it whether or not it succeeds."""
@@ -128,4 +133,4 @@ class RunLog:
             path = f"{self.root}/{self.prefix}_{started}_{batch}_{token}.json"
             storage.write_text(self.spark, path, run.report(batch))
 
-        side_by_side(self.spark, (partial(write, batch) for batch in run.stats))
+        side_by_side(self.spark, (partial(write, batch) for batch in run.batches))

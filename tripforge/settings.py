@@ -1,17 +1,22 @@
 """What an installation can configure, in code or in a YAML or JSON file."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
-import yaml
-
+from tripforge.monitoring.reports import DEFAULT_PREFIX
 from tripforge.operators.rules import Rules, check
 from tripforge.plans.gold import GOLD_TABLES
 from tripforge.plans.validation import Limits, trip_rules
 from tripforge.schema import BATCH, CORRUPT, TRIP, Schema, declared_schema
-from tripforge.synthetic.trips import City
+from tripforge.synthetic.trips import SIZE_PRESETS, City
+
+try:
+    import yaml
+except ImportError:
+    yaml = None
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,7 @@ class Settings:
     ``feed`` lists the CSV fields in order; it may reorder the trip's fields and add others, which
     pass through to quarantine and silver. ``bronze_folder_key`` is the name before the ``=`` in
     the folders that senders deliver to. ``gold_partitions`` overrides ``route_date`` per table.
+    ``city`` and ``size_presets`` describe the batches that are generated for load tests.
     """
 
     paths: Paths = Paths()
@@ -40,8 +46,9 @@ class Settings:
     feed: Schema = field(default_factory=lambda: declared_schema("trip_schema"))
     bronze_folder_key: str = BATCH
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    report_prefix: str = "run_metrics"
+    report_prefix: str = DEFAULT_PREFIX
     city: City = City()
+    size_presets: Mapping[str, int] = field(default_factory=SIZE_PRESETS.copy)
 
     def __post_init__(self) -> None:
         if lacking := sorted(TRIP.items() - self.feed.items()):
@@ -74,8 +81,13 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        """Read settings from a local YAML or JSON file."""
-        return cls.from_mapping(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
+        """Read settings from a local JSON file or, if PyYAML is installed, a YAML file."""
+        text = Path(path).read_text(encoding="utf-8")
+        if path.endswith(".json"):
+            return cls.from_mapping(json.loads(text))
+        if yaml is None:
+            raise ImportError(f"install PyYAML to read {path}, or give the settings as JSON")
+        return cls.from_mapping(yaml.safe_load(text) or {})
 
 
 def _feed_schema(fields: Sequence[Mapping[str, Any]]) -> Schema:

@@ -69,4 +69,4 @@ def export_dirty(
     broken_counts = {day: max(size // TRIPS_PER_BROKEN_LINE, 1) for day, size in sizes.items()}
     broken = numbered_rows(bronze.spark, broken_counts).select(BATCH, F.lit(BROKEN_LINE))
     lines = rows.select(BATCH, to_line(bronze.schema).alias(LINE)).union(broken)
-    return bronze.write_lines(lines, sizes)
+    return bronze.write_lines(lines, sizes, max_rows=2 * sum(sizes.values()) + len(sizes))
