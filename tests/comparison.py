@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tripforge.plain_sql import plain_sql
+from tripforge.plain_sql import plain_sql, with_shared
 from tripforge.sources.tables import TABLES
 
 
@@ -21,6 +21,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_shared_sql(data_dir: str, select: str) -> pa.Table:
+    """Run a statement that uses the shared definitions, such as ``current_trips``."""
+    return run_sql(data_dir, with_shared(select))
+
+
 def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> None:
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, plain_sql(query)))
 

@@ -84,8 +84,9 @@ def _cluster_cells(trips: DataFrame, clusters: int, seed: int) -> list[Centre]:
     cell = (F.floor(F.col(name) * _CELLS_PER_DEGREE) for name in PICKUP_POINT)
     middle = array_to_vector(F.array(*map(F.avg, PICKUP_POINT))).alias("features")
     with cached(trips.groupBy(*cell).agg(middle, F.count("*").alias("trips"))) as cells:
-        if cells.isEmpty():
-            return []
+        few = cells.take(clusters + 1)
+        if len(few) <= clusters:
+            return sorted(tuple(map(float, cell.features)) for cell in few)
         kmeans = KMeans(k=clusters, seed=seed, weightCol="trips", tol=1 / _CELLS_PER_DEGREE)
         return [(float(x), float(y)) for x, y in kmeans.fit(cells).clusterCenters()]
 

@@ -28,9 +28,12 @@ _SHARED = (
 def plain_sql(query: Callable) -> str | None:
     """A self-contained statement over the input tables, or ``None`` if the query has none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    statement = f"SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared(select: str) -> str:
+    """``select``, preceded by the shared definitions that it uses."""
+    statement = f"SELECT * FROM (\n{select})"
     definitions: list[str] = []
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", " ".join([statement, *definitions])):
