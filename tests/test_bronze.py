@@ -1,6 +1,8 @@
 """Reading and writing CSV batches. The broken lines are made up for the tests."""
 
 import gzip
+import itertools
+import re
 from pathlib import Path
 
 import pytest
@@ -42,6 +44,16 @@ def test_an_ill_typed_field_is_null_and_marks_its_line(spark, column, texts):
     assert values(findings, "reason", "first_bad_column") == [("bad_value", column)] * len(texts)
 
 
+def test_a_double_is_read_exactly_when_it_is_a_decimal_number(spark):
+    pieces = ("", "0", "7", ".", "-", "+", "e", "E", "x", "X", "p", "d", "f", " ", "\t", "/", "inf")
+    texts = {"".join(parts) for parts in itertools.product(pieces, repeat=4)} | {"0x1p3", "0X1P3"}
+    lines = lines_table(spark, texts).selectExpr(LINE, f"{LINE} AS text")
+    found = parse_lines(lines, {"number": "double"}).where("number IS NOT NULL")
+    decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    expected = {text: float(text) for text in texts if decimal.fullmatch(text)}
+    assert dict(values(found, "text", "number")) == expected
+
+
 def test_commas_split_only_outside_quotes(spark):
     texts = ['"a,b",1', '"say ""hi""","2"', 'plain"quote,3', '"",', "short", "long,4,", '"open,5']
     parsed = parse_lines(lines_table(spark, texts), {"name": "string", "size": "integer"})
@@ -64,9 +76,9 @@ def test_corruption_does_not_depend_on_the_columns_used(bronze):
 
 def test_the_folder_decides_the_batch_and_other_batches_are_not_read(bronze):
     deliver(f"{bronze.root}/{BATCH}={DAY_1}", [line("first")])
-    deliver(f"{bronze.root}/{BATCH}={DAY_2}/from north", [line("second")], "feed.csv")
+    deliver(f"{bronze.root}/{BATCH}={DAY_2}/from north", [line("second")], "a+b 5% ü.csv")
     found = values(bronze.read([DAY_2]), BATCH, "trip_id", "ingestion_date", "file_name")
-    assert found == [(DAY_2, "second", DAY_1, "feed.csv")]
+    assert found == [(DAY_2, "second", DAY_1, "a+b 5% ü.csv")]
     assert bronze.batches() == [DAY_1, DAY_2]
 
 

@@ -37,9 +37,10 @@ def test_a_generated_batch_goes_through_all_commands(command, tmp_path):
 
     stats = command("run", "2025-03-04", "--generate", "100")
     assert stats["ingestion"] == {"records_read": 103, "corrupt_records": 1}
-    recent = command("recent-runs", "--limit", "2")
+    recent = command("recent-runs", "--limit", "3")
     assert [(run["ingestion_date"], run["step_count"]) for run in recent] == [
         ("2025-03-04", 5),
+        ("2025-03-03", 2),
         ("2025-03-03", 4),
     ]
 

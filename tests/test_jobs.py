@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.samples import DAY_1, DAY_2, DAY_3, deliver, file_stamps, line, table, trip, values
-from tripforge.jobs import daily, queries, steps
+from tripforge.jobs import daily, queries
 from tripforge.jobs.compaction import compact_silver
 from tripforge.jobs.drill import DrillOutage, LakeInOutage
 from tripforge.jobs.gate import publish_clean_batches
+from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.replay import replay_quarantine
 from tripforge.operators.rules import REASON, check
 from tripforge.plans.gold import DAILY_VENDOR_REVENUE, GOLD_TABLES, PICKUP_HOUR_TRENDS
@@ -19,6 +20,7 @@ from tripforge.plans.validation import Limits
 from tripforge.schema import BATCH, TRIP
 from tripforge.settings import Paths, Settings
 from tripforge.sources.batch_table import MissingBatchError, batch_sizes
+from tripforge.sources.bronze import DeliveredBatchError
 from tripforge.sources.tables import read_table
 
 DELIVERY = [
@@ -179,12 +181,37 @@ def test_the_gate_holds_only_batches_beyond_the_allowed_share(spark, lake):
         for batch, invalid in ((DAY_1, 2), (DAY_2, 1))
         for number in range(4)
     ]
-    decisions = publish_clean_batches(lake, table(spark, rows), max_invalid_share=0.25)
+    lake = replace(lake, settings=Settings(max_invalid_share=0.25))
+    decisions = publish_clean_batches(lake, table(spark, rows))
     assert values(decisions, BATCH, "decision") == [(DAY_1, "held"), (DAY_2, "published")]
     assert lake.silver.batches() == [DAY_2]
     assert values(lake.validation_reports.read(), BATCH, "invalid_rows") == [(DAY_1, 2), (DAY_2, 1)]
 
 
+def test_a_held_batch_is_published_once_it_is_redelivered_clean(lake):
+    lake = replace(lake, settings=Settings(max_invalid_share=0.25))
+    send(lake, DAY_1)
+    send(lake, DAY_2, [line("fine")])
+    daily.backfill(lake)
+    assert [report["status"] for report in reports(lake)] == ["held", "succeeded"]
+    assert lake.silver.batches() == lake.gold(DAILY_VENDOR_REVENUE).batches() == [DAY_2]
+    assert values(lake.quarantine.read(), "trip_id") == ["gateway timeout", "refund"]
+
+    send(lake, DAY_1, [line("mended")])
+    assert daily.backfill(lake) == [DAY_1]
+    assert values(lake.silver.read(), "trip_id") == ["fine", "mended"]
+
+
+def test_a_load_test_never_replaces_a_delivery(lake):
+    generate_batch(lake, DAY_1, 10)
+    assert generate_batch(lake, DAY_1, 20).rows == lake.bronze.read().count() == 22
+    send(lake, DAY_1)
+    delivered = file_stamps(lake.bronze.root)
+    with pytest.raises(DeliveredBatchError, match="part.csv"):
+        daily.run_batch(lake, DAY_1, generate=10)
+    assert file_stamps(lake.bronze.root) == delivered
+
+
 def test_a_replay_equals_a_fresh_run_under_the_looser_limits(spark, lake):
     raw = table(
         spark,
@@ -196,9 +223,7 @@ def test_a_replay_equals_a_fresh_run_under_the_looser_limits(spark, lake):
             trip("still wrong", passenger_count=8, fare_amount=-1.0),
         ],
     )
-    verdicts = steps.count_verdicts(lake, raw)
-    steps.store_quarantine(lake, raw, verdicts)
-    steps.store_silver(lake, raw, verdicts)
+    daily.run_batches(lake, [DAY_1, DAY_2], raw)
 
     looser = replace(lake, settings=Settings(limits=queries.LOOSER_LIMITS))
     assert replay_quarantine(looser) == {DAY_1: 1, DAY_2: 1}
@@ -206,9 +231,25 @@ def test_a_replay_equals_a_fresh_run_under_the_looser_limits(spark, lake):
     assert values(lake.silver.read(), *SILVER) == values(fresh, *SILVER)
     assert values(lake.quarantine.read(), REASON) == ["fare_non_negative"]
     assert values(lake.validation_reports.read(), "valid_rows", "invalid_rows") == [(1, 0), (3, 1)]
+    revenue = lake.gold(DAILY_VENDOR_REVENUE).read()
+    assert values(revenue, BATCH, "vendor_id", "trip_count") == [(DAY_1, "CMT", 2), (DAY_2, "CMT", 1)]
     assert replay_quarantine(looser) == {}
 
 
+def test_a_replay_skips_unpublished_batches_and_a_backfill_finishes_a_broken_one(lake):
+    for batch in (DAY_1, DAY_2):
+        send(lake, batch, [line("a"), line("b"), line("b", passenger_count="8")])
+    daily.run_batch(lake, DAY_1)
+    daily.validate_batch(lake, DAY_2)
+
+    looser = replace(lake, settings=Settings(limits=queries.LOOSER_LIMITS))
+    with pytest.raises(DrillOutage):
+        replay_quarantine(LakeInOutage(**vars(looser)))
+    assert values(lake.silver.read(), BATCH, "passenger_count") == [(DAY_1, 1), (DAY_1, 8)]
+    assert daily.backfill(looser) == [DAY_1, DAY_2]
+    assert values(lake.gold(PICKUP_HOUR_TRENDS).read(), "trip_count") == [2, 2]
+
+
 @pytest.mark.parametrize(("rows_per_file", "most_files"), [(1000, 1), (10, 4)])
 def test_compaction_keeps_every_row_in_fewer_files(spark, lake, rows_per_file, most_files):
     rows = [

@@ -58,6 +58,14 @@ def test_lines_are_split_once_however_many_rules_use_them(spark, lake, plan):
     assert (text.count("regexp_replace"), steps(text, "Python")) == (1, 0)
 
 
+def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, lake, capsys):
+    # The JVM only interprets methods of over 8000 bytes, which halves the speed of ingestion.
+    lake.bronze.write(table(spark, [trip("a")]), [DAY_1])
+    lake.bronze.read(allow_non_finite=True).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_hot_key_is_split_when_figures_are_attached(spark, plan):
     # A small cluster in miniature: many partitions, and nothing small enough to broadcast.
     settings = {

@@ -1,5 +1,7 @@
 """Batch tables, versioned tables and the shared folder."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -55,6 +57,23 @@ def test_replacing_partitions_spares_the_rest_of_their_batch(batches, sales):
     assert file_stamps(f"{batches.folder(DAY_1)}/vendor=a") == spared
 
 
+def test_what_a_killed_write_left_behind_is_not_published(batches, sales, tmp_path):
+    rows = sales((DAY_1, "a", 1), (DAY_2, "a", 2))
+    elsewhere = replace(batches, root=str(tmp_path / "elsewhere"))
+    elsewhere.replace(rows, [DAY_1, DAY_2])
+    shutil.copytree(elsewhere.root, f"{batches.root}/_temporary/0/task_1_0001_m_000000")
+    batches.replace(rows, [DAY_1, DAY_2])
+    assert values(batches.read(), "amount") == [1, 2]
+
+
+def test_batches_without_inner_folders_are_replaced_or_emptied_together(batches, sales):
+    flat = replace(batches, partition_by=())
+    flat.replace(sales((DAY_1, "a", 1), (DAY_2, "a", 2), (DAY_3, "a", 3)), [DAY_1, DAY_2, DAY_3])
+    written = flat.replace(sales((DAY_1, "b", 4), (DAY_3, "not asked for", 5)), [DAY_1, DAY_2])
+    assert [batch.rows for batch in written.values()] == [1, 0]
+    assert values(flat.read(), "amount") == [3, 4]
+
+
 def test_an_empty_batch_is_stored_but_a_missing_one_is_an_error(batches, sales):
     batches.replace(sales((DAY_1, "a", 1)), [DAY_1, DAY_2])
     written = batches.replace(sales(), [DAY_1, DAY_2])

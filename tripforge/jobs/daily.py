@@ -4,13 +4,16 @@ Every job replaces whole batches, so running one again is safe and is the way to
 failure. A backfill does not loop over its days: all batches go through each step together.
 """
 
-from collections.abc import Collection
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tripforge.concurrency import side_by_side
 from tripforge.jobs import steps
+from tripforge.jobs.gate import clean_batches
 from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.lake import Lake
 from tripforge.monitoring.run_log import PUBLISH_JOB, VALIDATE_JOB, Run
@@ -23,8 +26,8 @@ def run_batch(
 ) -> Run:
     """Take one day's CSV files through quarantine, silver and gold, and report the run.
 
-    A batch without a bronze folder raises ``MissingBatchError``. For a load test, ``generate``
-    gives the size of an invented batch that first takes the place of the delivered one.
+    A batch without a bronze folder raises ``MissingBatchError``. For a load test on a day without
+    deliveries, ``generate`` gives the size of a batch to invent first.
     """
     with lake.run_log.record(PUBLISH_JOB, [batch], run_id) as run:
         if generate is not None:
@@ -53,13 +56,8 @@ def validate_batch(lake: Lake, batch: date, run_id: str | None = None) -> Run:
 
 def validate_batches(lake: Lake, batches: Collection[date], run_id: str | None = None) -> Run:
     """``validate_batch`` for many days."""
-    with lake.run_log.record(VALIDATE_JOB, batches, run_id) as run, ExitStack() as held:
-        with run.step("ingestion"):
-            rows, verdicts = _ingest(lake, batches, None, held)
-        with run.step("validation"):
-            steps.store_quarantine(lake, rows, verdicts)
-            run.note("validation", verdicts)
-    return run
+    with lake.run_log.record(VALIDATE_JOB, batches, run_id) as run, _validated(lake, run):
+        return run
 
 
 def build_gold(lake: Lake, batch: date) -> dict[str, Written]:
@@ -71,9 +69,10 @@ def build_gold(lake: Lake, batch: date) -> dict[str, Written]:
 
 
 def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None) -> list[date]:
-    """Publish every delivered batch whose latest run did not succeed, and return those batches.
+    """Run every delivered batch that is not published, and return those batches.
 
-    That covers new batches, gaps and runs that failed or were killed. Others are not touched.
+    That covers new batches, gaps, batches held at the gate, and runs that failed or were killed.
+    Others are not touched.
     """
     delivered = lake.bronze.batches() if raw is None else batch_sizes(raw)
     pending = sorted(set(delivered) - lake.run_log.published_batches())
@@ -83,39 +82,39 @@ def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None
 
 
 def _publish(lake: Lake, run: Run, raw: DataFrame | None = None) -> None:
-    with ExitStack() as held:
+    with _validated(lake, run, raw) as (rows, verdicts), run.step("transformation"):
+        clean = clean_batches(lake, verdicts)
+        run.held.update(verdicts.keys() - clean.keys())
+        run.note("silver", steps.store_silver(lake, rows, clean))
+    with run.step("gold"):
+        run.note("gold", steps.store_gold(lake, clean))
+
+
+@contextmanager
+def _validated(
+    lake: Lake, run: Run, raw: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, steps.Verdicts]]:
+    """Read and check the run's batches. CSV is parsed once and stays cached while this is open."""
+    with ExitStack() as caches:
         with run.step("ingestion"):
-            rows, verdicts = _ingest(lake, run.batches, raw, held)
-            run.note("ingestion", {day: _read_counts(verdicts[day]) for day in run.batches})
+            if raw is None:
+                rows = caches.enter_context(cached(steps.read_bronze(lake, run.batches)))
+                verdicts = steps.count_verdicts(lake, rows, run.batches)
+                stores = [steps.store_quarantine, steps.store_bad_records]
+            else:
+                rows = raw.where(in_batches(run.batches))
+                verdicts = steps.count_verdicts(lake, rows)
+                stores = [steps.store_quarantine]
+            if missing := [str(batch) for batch in run.batches if batch not in verdicts]:
+                raise MissingBatchError(f"the given rows hold no batch {', '.join(missing)}")
+            # Monitoring knows a run that only validates by its lack of ingestion counts.
+            if run.job != VALIDATE_JOB:
+                run.note("ingestion", {day: verdicts[day].ingestion_report() for day in verdicts})
+
         with run.step("validation"):
-            quarantined = steps.store_quarantine(lake, rows, verdicts)
-            run.note("validation", verdicts)
-            run.note("quarantine_path", {day: quarantined[day].path for day in run.batches})
-        with run.step("transformation"):
-            run.note("silver", steps.store_silver(lake, rows, verdicts))
-    with run.step("gold"):
-        run.note("gold", steps.store_gold(lake, run.batches))
-
-
-def _ingest(
-    lake: Lake, batches: Collection[date], raw: DataFrame | None, held: ExitStack
-) -> tuple[DataFrame, steps.Verdicts]:
-    """The batches' typed rows and their counts. CSV is parsed once and cached in ``held``."""
-    if raw is not None:
-        rows = raw.where(in_batches(batches))
-        verdicts = steps.count_verdicts(lake, rows)
-        if missing := [str(batch) for batch in batches if batch not in verdicts]:
-            raise MissingBatchError(f"the given rows hold no batch {', '.join(missing)}")
-        return rows, verdicts
-
-    rows = held.enter_context(cached(lake.bronze.read(batches)))
-    verdicts = steps.count_verdicts(lake, rows, batches)
-    steps.store_bad_records(lake, rows, verdicts)
-    return rows, verdicts
-
-
-def _read_counts(verdict: steps.Verdict) -> dict[str, int]:
-    return {
-        "records_read": verdict["valid_rows"] + verdict["invalid_rows"],
-        "corrupt_records": verdict["schema_corruption"],
-    }
+            writes = (partial(store, lake, rows, verdicts) for store in stores)
+            quarantined = side_by_side(lake.spark, writes)[0]
+            run.note("validation", {day: verdicts[day].validation_report() for day in verdicts})
+            if run.job != VALIDATE_JOB:
+                run.note("quarantine_path", {day: quarantined[day].path for day in verdicts})
+        yield rows, verdicts

@@ -1,4 +1,8 @@
-"""Publishing behind a quality gate, so that a broken feed does not reach the reports."""
+"""The quality gate, which keeps a broken feed from reaching the reports.
+
+A batch with more than the setting ``max_invalid_share`` of its rows rejected is held. It gets its
+quarantine and validation report for review, and whatever was published for it before stays.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +20,21 @@ DECISIONS: Schema = {
 }
 
 
-def publish_clean_batches(lake: Lake, raw: DataFrame, max_invalid_share: float = 0.1) -> DataFrame:
-    """Write silver for the batches of ``raw`` that are clean enough, and return all decisions.
+def clean_batches(lake: Lake, verdicts: steps.Verdicts) -> steps.Verdicts:
+    """The verdicts of the batches that may be published."""
+    limit = lake.settings.max_invalid_share
+    return {batch: verdict for batch, verdict in verdicts.items() if verdict.invalid_share <= limit}
 
-    A batch with more than ``max_invalid_share`` of its rows rejected is ``held``: it gets its
-    quarantine and validation report for review, and whatever silver it had before stays.
-    """
-    verdicts = steps.count_verdicts(lake, raw)
-    decisions, clean = [], {}
-    for batch, verdict in verdicts.items():
-        records = verdict["valid_rows"] + verdict["invalid_rows"]
-        share = verdict["invalid_rows"] / records
-        if share <= max_invalid_share:
-            clean[batch] = verdict
-        decision = "published" if batch in clean else "held"
-        decisions.append((batch, records, verdict["invalid_rows"], share, decision))
 
+def publish_clean_batches(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Write silver for the batches of ``raw`` that pass the gate, and return all decisions."""
+    verdicts = steps.count_verdicts(lake, raw)
+    clean = clean_batches(lake, verdicts)
     steps.store_quarantine(lake, raw, verdicts)
     steps.store_silver(lake, raw, clean)
+
+    decisions = []
+    for batch, verdict in verdicts.items():
+        figures = (verdict.records_read, verdict.invalid_rows, verdict.invalid_share)
+        decisions.append((batch, *figures, "published" if batch in clean else "held"))
     return small_table(lake.spark, DECISIONS, decisions)

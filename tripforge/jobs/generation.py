@@ -12,9 +12,10 @@ from tripforge.synthetic.trips import invent_trips
 
 
 def generate_batch(lake: Lake, batch: date, size: str | int = "small", seed: int = 0) -> Written:
-    """Replace a bronze batch by invented trips with faults, copies and broken lines among them.
+    """Fill a bronze batch with invented trips that have faults, copies and broken lines among them.
 
-    ``size`` is a number of trips or the name of a preset; an unknown name raises ``KeyError``.
+    ``size`` is a number of trips or the name of a preset; an unknown name raises ``KeyError``. A
+    batch that was invented before is replaced, and a delivered one raises ``DeliveredBatchError``.
     """
     settings = lake.settings
     sizes = {batch: settings.size_presets[size] if isinstance(size, str) else size}

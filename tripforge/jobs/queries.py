@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tripforge.concurrency import side_by_side
 from tripforge.functions.amounts import money_sum
-from tripforge.jobs import compaction, daily, steps
+from tripforge.jobs import compaction, daily, replay, steps
 from tripforge.jobs.drill import run_recovery_drill
 from tripforge.jobs.gate import publish_clean_batches
 from tripforge.jobs.lake import Lake
-from tripforge.jobs.replay import replay_quarantine
 from tripforge.operators.csv_lines import corrupt_lines
 from tripforge.plans import gold
 from tripforge.plans.silver import silver_rows
@@ -177,7 +176,7 @@ def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the batches with at most a tenth of their rows rejected, and hold the others."""
-    lake = _new_lake(spark)
+    lake = replace(_new_lake(spark), settings=Settings(max_invalid_share=0.1))
     decisions = publish_clean_batches(lake, read_table(spark, data_dir, "trips_raw"))
     return _per_batch(decisions, _silver_totals(lake).drop("total_fare"))
 
@@ -189,7 +188,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = steps.count_verdicts(lake, raw)
     steps.store_quarantine(lake, raw, verdicts)
     before = steps.store_silver(lake, raw, verdicts)
-    released = replay_quarantine(replace(lake, settings=Settings(limits=LOOSER_LIMITS)))
+    looser = replace(lake, settings=Settings(limits=LOOSER_LIMITS))
+    released = replay.release(looser, replay.recheck(looser, before))
     return _per_batch(
         _counts(spark, "released_rows", [(day, released.get(day, 0)) for day in before]),
         lake.quarantine.read().groupBy(BATCH).agg(F.count("*").alias("still_quarantined")),

@@ -1,12 +1,15 @@
 """Releasing quarantined rows after the limits were loosened, without going back to bronze."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripforge.jobs import steps
 from tripforge.jobs.lake import Lake
+from tripforge.monitoring.run_log import REPLAY_JOB
 from tripforge.operators.latest import keep_latest
 from tripforge.operators.lookup import attach
 from tripforge.plans.silver import silver_rows
@@ -17,48 +20,76 @@ from tripforge.sources.workspace import materialize
 _TRIP_KEY = ["trip_id", BATCH]
 
 
-def replay_quarantine(lake: Lake, batches: Collection[date] | None = None) -> dict[date, int]:
-    """Recheck stored quarantine under the lake's present rules; returns the rows released by batch.
+def replay_quarantine(lake: Lake, run_id: str | None = None) -> dict[date, int]:
+    """Bring the published batches in line with looser rules; returns the rows released by batch.
 
-    Released rows compete for their batch's silver like any others. The rest stay in quarantine
-    with their new reasons, and the validation reports are brought up to date. Silver is written
-    first and merging a row twice changes nothing, so a replay that stopped in between can be
-    repeated. The gold of the returned batches is out of date until it is rebuilt.
+    Batches that were only validated or are held at the gate have no silver to release rows to, and
+    are left for a backfill. So are those of a replay that stops midway, as its report shows.
     """
-    held = materialize(lake.quarantine.read(batches), "replayed-quarantine")
-    rechecked = steps.count_verdicts(lake, held)
-    released = {batch: n for batch, verdict in rechecked.items() if (n := verdict["valid_rows"])}
-    if not released:
+    rechecked = recheck(lake, lake.run_log.published_batches())
+    if not rechecked:
         return {}
+    with lake.run_log.record(REPLAY_JOB, rechecked, run_id) as run:
+        with run.step("transformation"):
+            released = release(lake, rechecked)
+            run.note("released_rows", released)
+        with run.step("gold"):
+            run.note("gold", steps.store_gold(lake, rechecked))
+    return released
 
-    reports = lake.validation_reports.read(released)
-    valid_before = dict(reports.select(BATCH, "valid_rows").collect())
-    arrivals = silver_rows(held, [BATCH, *lake.settings.feed], lake.settings.rules)
-    _merge_into_silver(lake, arrivals, released)
-    verdicts = {
-        batch: {**rechecked[batch], "valid_rows": valid_before[batch] + count}
-        for batch, count in released.items()
+
+def recheck(lake: Lake, batches: Collection[date]) -> steps.Verdicts:
+    """The present rules' verdicts on the stored quarantine, for batches in which some row passes."""
+    verdicts = steps.count_verdicts(lake, lake.quarantine.read(batches))
+    return {batch: verdict for batch, verdict in verdicts.items() if verdict.valid_rows}
+
+
+def release(lake: Lake, rechecked: steps.Verdicts) -> dict[date, int]:
+    """Move the rows that passed ``recheck`` from quarantine to silver; returns how many by batch.
+
+    They compete for their batch's silver like any others. The rest stay in quarantine with their
+    new reasons, and the validation reports are brought up to date.
+    """
+    held = materialize(lake.quarantine.read(rechecked), "replayed-quarantine")
+    reports = lake.validation_reports.read(rechecked).select(BATCH, "valid_rows")
+    totals = {
+        batch: replace(rechecked[batch], valid_rows=valid_before + rechecked[batch].valid_rows)
+        for batch, valid_before in reports.collect()
     }
-    steps.store_quarantine(lake, held, verdicts)
-    return released
+    arrivals = silver_rows(held, [BATCH, *lake.settings.feed], lake.settings.rules)
+    _merge_into_silver(lake, arrivals, rechecked)
+    steps.store_quarantine(lake, held, totals)
+    return {batch: verdict.valid_rows for batch, verdict in rechecked.items()}
 
 
 def _merge_into_silver(lake: Lake, arrivals: DataFrame, batches: Collection[date]) -> None:
     """Rewrite only the folders that receive an arrival or hold one of its rivals."""
     folder = [BATCH, *lake.silver.partition_by]
     stored = lake.silver.read(batches)
-    rivals = stored.join(arrivals, _TRIP_KEY, "left_semi")
-    touched = rivals.select(folder).union(arrivals.select(folder)).distinct()
-    touched = materialize(touched, "replayed-folders")
-
-    contenders = attach(stored, touched, folder, "left_semi").unionByName(arrivals)
-    merged = materialize(keep_latest(contenders, _TRIP_KEY, [DROPOFF]), "replayed-silver")
-    size = merged.count()
-
-    # A folder whose last trip moved elsewhere can only go by overwriting its whole batch.
-    shrunk = batch_sizes(touched.subtract(merged.select(folder).distinct()))
-    lake.silver.replace_partitions(merged.where(~in_batches(shrunk)), size)
-    if shrunk:
-        untouched = attach(lake.silver.read(shrunk), touched, folder, "left_anti")
-        whole = untouched.unionByName(merged.where(in_batches(shrunk)))
-        lake.silver.replace(materialize(whole, "replayed-batches"), shrunk)
+    contested = arrivals.select(*_TRIP_KEY, F.lit(True).alias("is_rival"))
+    touched = materialize(
+        stored.join(contested, _TRIP_KEY, "left")
+        .unionByName(arrivals.withColumn("is_rival", F.lit(False)))
+        .groupBy(folder)
+        .agg(
+            F.count("*").alias("contenders"),
+            F.count("is_rival").alias("involved"),
+            F.count_if("is_rival").alias("rivals"),
+        )
+        .where("involved > 0"),
+        "replayed-folders",
+    )
+    may_vanish = F.expr("rivals > 0 AND involved = contenders")
+    size, shrinking = touched.agg(
+        F.sum("contenders"), F.collect_set(F.when(may_vanish, F.col(BATCH)))
+    ).first()
+
+    def winners(contenders: DataFrame, among: Column) -> DataFrame:
+        return keep_latest(contenders.unionByName(arrivals).where(among), _TRIP_KEY, [DROPOFF])
+
+    in_touched = attach(stored, touched, folder, "left_semi")
+    lake.silver.replace_partitions(winners(in_touched, ~in_batches(shrinking)), size)
+    # A folder whose last trip moves elsewhere can only go by overwriting its whole batch.
+    if shrinking:
+        whole = materialize(winners(stored, in_batches(shrinking)), "replayed-batches")
+        lake.silver.replace(whole, shrinking, whole.count())

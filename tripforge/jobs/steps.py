@@ -1,6 +1,7 @@
 """The steps that the jobs are made of. Each handles any number of batches in one pass."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -19,17 +20,56 @@ from tripforge.sources.batch_table import Written
 from tripforge.sources.tables import small_table
 from tripforge.sources.workspace import cached
 
-# A batch's ``valid_rows``, its ``invalid_rows`` and the failures under each rule's name.
-Verdict = Mapping[str, int]
+
+@dataclass(frozen=True)
+class Verdict:
+    """What validation found in one batch. A row counts under every rule that it fails."""
+
+    valid_rows: int
+    invalid_rows: int
+    failures: Mapping[str, int]
+
+    @property
+    def records_read(self) -> int:
+        """All rows, repeats and corrupt ones included."""
+        return self.valid_rows + self.invalid_rows
+
+    @property
+    def corrupt_records(self) -> int:
+        """The rows that broke the schema."""
+        return self.failures["schema_corruption"]
+
+    @property
+    def invalid_share(self) -> float:
+        """The share of rejected rows; 0 for an empty batch."""
+        return self.invalid_rows / max(self.records_read, 1)
+
+    def ingestion_report(self) -> dict[str, int]:
+        """The counters that a run reports for reading the batch."""
+        return {"records_read": self.records_read, "corrupt_records": self.corrupt_records}
+
+    def validation_report(self) -> dict[str, int]:
+        """The counters that a run reports for checking it."""
+        return {"valid_rows": self.valid_rows, "invalid_rows": self.invalid_rows, **self.failures}
+
+
 Verdicts = Mapping[date, Verdict]
 
 
+def read_bronze(lake: Lake, batches: Collection[date]) -> DataFrame:
+    """The typed rows of ``batches``. Only corrupt ones, for their sender, keep a ``file_name``."""
+    rows = lake.bronze.read(batches)
+    return rows.withColumn("file_name", F.when(F.isnotnull(CORRUPT), F.col("file_name")))
+
+
 def count_verdicts(lake: Lake, raw: DataFrame, batches: Collection[date] = ()) -> Verdicts:
     """Count all rules in one scan. Those of ``batches`` that have no rows get zeros."""
-    counters = list(lake.validation_reports.schema)[1:]
-    verdicts = {batch: dict.fromkeys(counters, 0) for batch in batches}
-    for batch, *counts in raw.groupBy(BATCH).agg(*failure_counts(lake.settings.rules)).collect():
-        verdicts[batch] = dict(zip(counters, counts, strict=True))
+    rules = lake.settings.rules
+    names = [rule.name for rule in rules]
+    verdicts = dict.fromkeys(batches, Verdict(0, 0, dict.fromkeys(names, 0)))
+    counted = raw.groupBy(BATCH).agg(*failure_counts(rules))
+    for batch, valid, invalid, *failures in counted.collect():
+        verdicts[batch] = Verdict(valid, invalid, dict(zip(names, failures, strict=True)))
     return verdicts
 
 
@@ -38,17 +78,18 @@ def store_bad_records(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[da
     lines = raw.where(F.isnotnull(CORRUPT)).selectExpr(
         BATCH, "file_name", "CAST(NULL AS bigint) AS line_no", f"{CORRUPT} AS {LINE}"
     )
-    findings = corrupt_lines(lines, lake.settings.feed)
-    return lake.bad_records.replace(findings, verdicts, _total(verdicts, "schema_corruption"))
+    size = sum(verdict.corrupt_records for verdict in verdicts.values())
+    return lake.bad_records.replace(corrupt_lines(lines, lake.settings.feed), verdicts, size)
 
 
 def store_quarantine(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[date, Written]:
     """Replace the rejected rows and the validation report of each batch in ``verdicts``."""
     rejected = invalid_rows(raw, lake.settings.rules)
-    counters = [(batch, *counts.values()) for batch, counts in verdicts.items()]
+    size = sum(verdict.invalid_rows for verdict in verdicts.values())
+    counters = [(day, *verdict.validation_report().values()) for day, verdict in verdicts.items()]
     reports = small_table(lake.spark, lake.validation_reports.schema, counters)
     writes = (
-        partial(lake.quarantine.replace, rejected, verdicts, _total(verdicts, "invalid_rows")),
+        partial(lake.quarantine.replace, rejected, verdicts, size),
         partial(lake.validation_reports.replace, reports, verdicts, len(verdicts)),
     )
     return side_by_side(lake.spark, writes)[0]
@@ -57,7 +98,8 @@ def store_quarantine(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[dat
 def store_silver(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[date, Written]:
     """Replace the silver of each batch in ``verdicts``."""
     trips = silver_rows(raw, [BATCH, *lake.settings.feed], lake.settings.rules)
-    return lake.silver.replace(trips, verdicts, _total(verdicts, "valid_rows"))
+    size = sum(verdict.valid_rows for verdict in verdicts.values())
+    return lake.silver.replace(trips, verdicts, size)
 
 
 def store_gold(lake: Lake, batches: Collection[date]) -> dict[date, dict[str, Written]]:

@@ -23,12 +23,16 @@ from tripforge.sources.tables import TABLES, empty_table
 log = logging.getLogger(__name__)
 
 PUBLISH_JOB = "publish"
+REPLAY_JOB = "replay"
 VALIDATE_JOB = "validate"
 
 
 @dataclass
 class Run:
-    """One pass of a job over some batches. They share its steps and have statistics each."""
+    """One pass of a job over some batches. They share its steps and have statistics each.
+
+    ``held`` are those that the quality gate kept from being published.
+    """
 
     run_id: str
     job: str
@@ -38,6 +42,7 @@ class Run:
     start_time: float = field(default_factory=time.time)
     end_time: float | None = None
     steps: list[dict[str, Any]] = field(default_factory=list)
+    held: set[date] = field(default_factory=set)
 
     @property
     def batches(self) -> list[date]:
@@ -64,6 +69,8 @@ class Run:
     def report(self, batch: date) -> str:
         """The JSON report of one batch."""
         members = {"ingestion_date": str(batch), **vars(self), "stats": self.stats[batch]}
+        if batch in members.pop("held"):
+            members["status"] = "held"
         return json.dumps(members, indent=2, default=vars)
 
 
@@ -106,11 +113,11 @@ class RunLog:
         return bodies.select(site, "_metadata.file_name", F.col("value").alias("body"))
 
     def attempts(self) -> DataFrame:
-        """The reports of publishing runs, numbered from 1 within each batch as ``attempt``."""
+        """The reports of runs that write silver, numbered from 1 in each batch as ``attempt``."""
         in_order = Window.partitionBy(BATCH).orderBy("file_name")
         return (
             read_reports(self.files(), self.prefix)
-            .where(F.col("job") == PUBLISH_JOB)
+            .where(F.col("job").isin(PUBLISH_JOB, REPLAY_JOB))
             .withColumn(BATCH, reported_batch())
             .select(
                 "*",
@@ -121,7 +128,9 @@ class RunLog:
         )
 
     def published_batches(self) -> set[date]:
-        """The batches whose latest publishing run succeeded."""
+        """The batches whose latest attempt succeeded."""
+        if not storage.exists(self.spark, self.root):
+            return set()
         latest = self.attempts().groupBy(BATCH).agg(F.max_by("status", "file_name").alias("status"))
         return {batch for batch, status in latest.collect() if status == "succeeded"}
 

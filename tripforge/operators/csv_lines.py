@@ -14,10 +14,10 @@ from tripforge.schema import CORRUPT, Schema, quoted
 
 LINE = "raw_line"
 
-# What a field must look like before it is cast; the cast then refuses February 30 and the like.
+# What a field must look like before it is cast; the cast then refuses 1.2.3 or February 30.
 _SHAPES = {
     "integer": r"[+-]?\d++",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    "double": r"[-.0-9eE+]++",
     "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?",
     "date": r"\d{4}-\d\d-\d\d",
 }
@@ -114,7 +114,7 @@ def _value(text: str, kind: str, allow_non_finite: bool) -> str:
 
 
 def _utc_instant(text: str) -> str:
-    """Read a time as UTC in any session. Appending ``Z`` would cost a zone lookup for each value."""
+    """Read a time as UTC in any session. Appending ``Z`` would cost a zone lookup per value."""
     epoch, clock = "TIMESTAMP_NTZ'1970-01-01 00:00:00'", f"try_cast({text} AS timestamp_ntz)"
     return f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, {clock}))"
 

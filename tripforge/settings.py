@@ -35,7 +35,8 @@ class Settings:
     """The settings of the daily jobs.
 
     ``feed`` lists the CSV fields in order; it may reorder the trip's fields and add others, which
-    pass through to quarantine and silver. ``bronze_folder_key`` is the name before the ``=`` in
+    pass through to quarantine and silver. A batch with more than ``max_invalid_share`` of its rows
+    rejected is held back; by default none is. ``bronze_folder_key`` is the name before the ``=`` in
     the folders that senders deliver to. ``gold_partitions`` overrides ``route_date`` per table.
     ``city`` and ``size_presets`` describe the batches that are generated for load tests.
     """
@@ -43,6 +44,7 @@ class Settings:
     paths: Paths = Paths()
     limits: Limits = Limits()
     extra_rules: Rules = ()
+    max_invalid_share: float = 1.0
     feed: Schema = field(default_factory=lambda: declared_schema("trip_schema"))
     bronze_folder_key: str = BATCH
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -53,6 +55,8 @@ class Settings:
     def __post_init__(self) -> None:
         if lacking := sorted(TRIP.items() - self.feed.items()):
             raise ValueError(f"the feed lacks the trip fields {lacking}")
+        if not 0 <= self.max_invalid_share <= 1:
+            raise ValueError(f"max_invalid_share must lie from 0 to 1: {self.max_invalid_share}")
         names = [rule.name for rule in self.rules]
         if len(set(names)) < len(names):
             raise ValueError(f"rule names must differ: {names}")

@@ -1,6 +1,6 @@
 """A table with one folder per daily batch, in which a batch is replaced without touching others."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
@@ -120,23 +120,24 @@ class BatchTable:
 
         ``max_rows`` is a bound on the number of rows, if the caller knows one.
         """
-        stored = set(self.batches())
-        # New batches are added together in one job. A stored one is overwritten in a job of its
-        # own, because only that also clears the inner folders which its new rows do not reach.
-        alone = [batch for batch in batches if len(batches) == 1 or batch in stored]
-        together = [batch for batch in batches if batch not in alone]
-
+        stored = set(self.batches()).intersection(batches)
         counts: dict[date, int] = {}
-        for some in batched(together, _BATCHES_PER_WRITE):
-            counts |= self._add_many(rows, some, max_rows)
-        writes = (partial(self._overwrite_one, rows, batch, max_rows) for batch in alone)
-        counts.update(zip(alone, side_by_side(self.spark, writes), strict=True))
+        new = [batch for batch in batches if batch not in stored]
+        if len(new) > 1:
+            counts |= self._write_together(rows, new, max_rows, self._append)
+        if len(stored) > 1 and not self.partition_by:
+            swapped = self._write_together(rows, stored, max_rows, self._swap_folders)
+            counts |= {batch: count for batch, count in swapped.items() if count}
+
+        # Only overwriting a batch's own folder also clears what its new rows do not reach.
+        rest = [batch for batch in batches if batch not in counts]
+        writes = (partial(self._overwrite_one, rows, batch, max_rows) for batch in rest)
+        counts.update(zip(rest, side_by_side(self.spark, writes), strict=True))
         return {batch: Written(self.folder(batch), counts[batch]) for batch in batches}
 
     def replace_partitions(self, rows: DataFrame, max_rows: int | None = None) -> None:
-        """Replace only the innermost folders in which ``rows`` fall; the others stay as they are."""
-        writer = self._root_writer(self._spread(rows, max_rows)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+        """Replace only the innermost folders in which ``rows`` fall, and leave the others."""
+        self._swap_folders(self._spread(rows, max_rows))
 
     def _overwrite_one(self, rows: DataFrame, batch: date, max_rows: int | None) -> int:
         seen = Observation()
@@ -146,29 +147,45 @@ class BatchTable:
         writer.option("partitionOverwriteMode", "static").save(self.folder(batch))
         return seen.get["written"]
 
-    def _add_many(
-        self, rows: DataFrame, batches: Sequence[date], max_rows: int | None
+    def _write_together(
+        self,
+        rows: DataFrame,
+        batches: Collection[date],
+        max_rows: int | None,
+        write: Callable[[DataFrame], None],
     ) -> dict[date, int]:
-        seen = Observation()
-        counters = (F.expr(f"count_if({BATCH} = DATE'{batch}') AS `{batch}`") for batch in batches)
-        own = self._spread(rows.where(in_batches(batches)), max_rows)
-        self._root_writer(own.observe(seen, *counters)).mode("append").save(self.root)
-        counts = {date.fromisoformat(batch): count for batch, count in seen.get.items()}
+        """Write many batches per scan of ``rows``, counting each one's rows on the way."""
+        counts: dict[date, int] = {}
+        for some in batched(sorted(batches), _BATCHES_PER_WRITE):
+            seen = Observation()
+            counters = (F.expr(f"count_if({BATCH} = DATE'{batch}') AS `{batch}`") for batch in some)
+            own = self._spread(rows.where(in_batches(some)), max_rows, len(some))
+            write(own.observe(seen, *counters))
+            counts |= {date.fromisoformat(batch): count for batch, count in seen.get.items()}
         for empty in (batch for batch in batches if not counts[batch]):
             storage.make_folder(self.spark, self.folder(empty))
         return counts
 
-    def _spread(self, rows: DataFrame, max_rows: int | None) -> DataFrame:
+    def _append(self, rows: DataFrame) -> None:
+        storage.append(self._root_writer(rows), self.root)
+
+    def _swap_folders(self, rows: DataFrame) -> None:
+        writer = self._root_writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+
+    def _spread(self, rows: DataFrame, max_rows: int | None, batch_count: int = 1) -> DataFrame:
         """Bring each folder's rows together, so that it gets few files.
 
         Rebalancing splits a hot folder over several tasks. It would also hand a small write with
-        hundreds of folders to a single task, so one that is known to be small uses all cores.
+        hundreds of folders to a single task, so there the cores are dealt out among the batches.
         """
         rows = rows.selectExpr(*map(quoted, self.schema))
-        if max_rows is not None and max_rows <= _SMALL_WRITE_ROWS:
-            cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartition(cores, BATCH, *self.partition_by)
-        return rows.hint("rebalance", BATCH, *self.partition_by)
+        if max_rows is None or max_rows > _SMALL_WRITE_ROWS:
+            return rows.hint("rebalance", BATCH, *self.partition_by)
+        cores = self.spark.sparkContext.defaultParallelism
+        cores_each = max(cores // batch_count, 1)
+        within_batch = F.pmod(F.hash(BATCH, *self.partition_by), F.lit(cores_each))
+        return rows.repartitionById(cores, F.unix_date(BATCH) * cores_each + within_batch)
 
     def _root_writer(self, rows: DataFrame) -> DataFrameWriter:
         keyed = rows.withColumnRenamed(BATCH, self.folder_key)

@@ -3,10 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripforge.concurrency import side_by_side
 from tripforge.operators.csv_lines import LINE, is_blank, parse_lines, to_line
 from tripforge.schema import BATCH, CORRUPT, Schema, declared_schema, quoted
 from tripforge.sources import storage
@@ -26,6 +28,13 @@ _WHOLE_LINES = {
 _PIECE = "piece"
 _LINES_PER_PIECE = 500_000
 
+# Lists the files of a batch that were exported. Readers skip names that start with an underscore.
+_EXPORT_LIST = "_EXPORTED"
+
+
+class DeliveredBatchError(FileExistsError):
+    """An export would replace files that a sender delivered, of which there may be no copy."""
+
 
 def is_record() -> Column:
     """Whether a numbered line is data: neither its file's first line nor blank."""
@@ -78,15 +87,24 @@ class Bronze:
     def write(
         self, rows: DataFrame, batches: Collection[date], max_rows: int | None = None
     ) -> dict[date, Written]:
-        """Replace ``batches`` by typed rows, written so that they read back unchanged."""
+        """Export typed rows as ``batches``, written so that they read back unchanged."""
         lines = rows.select(BATCH, to_line(self.schema).alias(LINE))
         return self.write_lines(lines, batches, max_rows)
 
     def write_lines(
         self, lines: DataFrame, batches: Collection[date], max_rows: int | None = None
     ) -> dict[date, Written]:
-        """Replace ``batches`` by ready-made ``raw_line`` values. Every file gets a header."""
-        return self._files.replace(lines.withColumnRenamed(LINE, self._header), batches, max_rows)
+        """Export ready-made ``raw_line`` values as ``batches``. Every file gets a header.
+
+        Earlier exports are replaced. A batch with any other file raises ``DeliveredBatchError``.
+        """
+        folders = [self._files.folder(batch) for batch in batches]
+        for folder in folders:
+            self._refuse_if_delivered(folder)
+        named = lines.withColumnRenamed(LINE, self._header)
+        written = self._files.replace(named, batches, max_rows)
+        side_by_side(self.spark, (partial(self._list_as_exported, folder) for folder in folders))
+        return written
 
     def land(self, lines: DataFrame, lines_per_piece: int = _LINES_PER_PIECE) -> None:
         """Restore files from an archive of ``batch_date, file_name, line_no, raw_line`` rows.
@@ -123,22 +141,39 @@ class Bronze:
         schema = {BATCH: "date", self._header: "string"}
         return BatchTable(self.spark, self.root, schema, (), "csv", _WHOLE_LINES, self.folder_key)
 
+    def _refuse_if_delivered(self, folder: str) -> None:
+        delivered = set(self._visible_names(folder))
+        if delivered and storage.exists(self.spark, listing := f"{folder}/{_EXPORT_LIST}"):
+            delivered -= set(storage.read_text(self.spark, listing).splitlines())
+        if delivered:
+            raise DeliveredBatchError(f"{folder} holds delivered files such as {min(delivered)}")
+
+    def _list_as_exported(self, folder: str) -> None:
+        names = "\n".join(self._visible_names(folder))
+        storage.write_text(self.spark, f"{folder}/{_EXPORT_LIST}", names)
+
+    def _visible_names(self, folder: str) -> list[str]:
+        names = storage.list_names(self.spark, folder)
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def _parse(self, lines: DataFrame, allow_non_finite: bool) -> DataFrame:
-        path = F.col("_metadata.file_path")
-
-        def folder_value(key: str) -> Column:
-            return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
-
-        piece = folder_value(_PIECE)
-        landed_name = _from_folder_name(F.substr(piece, F.instr(piece, "-") + 1))
-        name = F.when(path.contains(f"/{_PIECE}="), landed_name)
-        placed = lines.select(
-            folder_value(self.folder_key).cast("date").alias(BATCH),
-            name.otherwise(F.col("_metadata.file_name")).alias("file_name"),
-            LINE,
-        )
+        batch = _folder_value("_metadata.file_path", self.folder_key).cast("date").alias(BATCH)
+        placed = lines.select(batch, F.col("_metadata.file_path").alias("_path"), LINE)
         rows = parse_lines(placed, self.schema, allow_non_finite)
-        return rows.selectExpr(BATCH, *map(quoted, self.schema), CORRUPT, "file_name")
+        named = rows.withColumn("file_name", _delivered_name("_path"))
+        return named.selectExpr(BATCH, *map(quoted, self.schema), CORRUPT, "file_name")
+
+
+def _folder_value(path: str, key: str) -> Column:
+    return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
+
+
+def _delivered_name(path: str) -> Column:
+    """The name of the file at the URI ``path`` or, for a landed piece, of the file it is from."""
+    piece = _folder_value(path, _PIECE)
+    whole_file = _from_folder_name(F.substr(piece, F.instr(piece, "-") + 1))
+    own = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(path).contains(f"/{_PIECE}="), whole_file).otherwise(own)
 
 
 def _as_folder_name(name: str) -> Column:

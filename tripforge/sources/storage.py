@@ -1,9 +1,10 @@
-"""Folder listings and small text files on whichever file system a path names."""
+"""Folder listings, appends and small text files on whichever file system a path names."""
 
+import secrets
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +39,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def append(writer: DataFrameWriter, folder: str) -> None:
+    """Add the writer's rows to ``folder``, and nothing that a killed earlier write left behind.
+
+    Hadoop stages files under an attempt number and publishes all that it finds there. Spark leaves
+    that number at 0, so a plain append would also publish the leftovers and double their rows.
+    """
+    own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer.options(**own_staging).mode("append").save(folder)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -25,7 +25,7 @@ class GrowingFolder:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows from a batch job."""
-        rows.write.mode("append").parquet(self.root)
+        storage.append(rows.write.format("parquet"), self.root)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once."""

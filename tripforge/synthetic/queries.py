@@ -53,7 +53,7 @@ def _export_and_count(trips: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
 
     sound_id = F.when(F.isnull(CORRUPT), F.col("trip_id"))
     copies = (F.count(sound_id) - F.count_distinct(sound_id)).alias("duplicate_rows")
-    found = bronze.read().groupBy(BATCH).agg(*ingestion_counts(), copies)
+    found = bronze.read(allow_non_finite=True).groupBy(BATCH).agg(*ingestion_counts(), copies)
     # A missing passenger count looks the same as one that was never sent, so the faults are
     # counted where they are drawn.
     drawn = with_faults(trips, SEED, (BATCH, "trip_id")).groupBy(BATCH)
