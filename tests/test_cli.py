@@ -4,8 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import tripforge
+from tests.samples import DAY_1, deliver, line, values
 from tripforge.cli import main
 from tripforge.plans.validation import Limits
 from tripforge.settings import Settings
@@ -45,6 +47,27 @@ def test_a_generated_batch_goes_through_all_commands(command, tmp_path):
     ]
 
 
+def test_a_delivery_is_streamed_merged_audited_compacted_and_salvaged(command, lake, tmp_path):
+    # The second line is made up with a fare that breaks the schema.
+    deliver(f"{lake.bronze.root}/batch_date={DAY_1}", [line("a"), line("b", fare_amount="$9")])
+    assert command("catch-up")["accepted_path"] == lake.live_ingest.accepted.root
+    assert values(lake.live_ingest.accepted.read(), "trip_id") == ["a"]
+    assert command("merge", str(DAY_1)) == {"refreshed_dates": [str(DAY_1)]}
+    assert values(lake.running_revenue.table.read(), "total_fare") == [20.0]
+
+    assert command("run", str(DAY_1))["published"]
+    assert [(row["batch_date"], row["is_sound"]) for row in command("audit")] == [(str(DAY_1), True)]
+    assert command("compact", "--output", str(tmp_path / "compact"))[0]["row_count"] == 1
+    assert command("salvage", str(DAY_1), "--output", str(tmp_path / "mended"))["rows"] == 1
+
+
+def test_a_query_is_saved_to_a_new_folder_only(command, small_data, tmp_path):
+    arguments = ("query", "validation_report", "--data", small_data, "--output", f"{tmp_path}/out")
+    assert command(*arguments)["rows"] > 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        command(*arguments)
+
+
 def test_an_unknown_size_is_an_error(command):
     with pytest.raises(KeyError, match="huge"):
         command("generate", "2025-03-03", "--size", "huge")

@@ -29,6 +29,7 @@ def sum_and_mean(spark, numbers, partitions=1):
         ([-1.005], (-1.01, -1.01)),
         ([1e15, 0.01, -1e15], (0.01, 0.0)),
         ([2.5, None, math.nan, math.inf, -math.inf], (2.5, 2.5)),
+        ([1.7e308, 2.5, -1e300], (2.5, 2.5)),
         ([None, math.nan], (None, None)),
     ],
 )

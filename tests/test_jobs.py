@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import DAY_1, DAY_2, DAY_3, deliver, file_stamps, line, table, trip, values
 from tripforge.jobs import daily, queries
+from tripforge.jobs.audit import FINDINGS, audit_lake
 from tripforge.jobs.compaction import compact_silver
 from tripforge.jobs.drill import DrillOutage, LakeInOutage
 from tripforge.jobs.gate import publish_clean_batches
@@ -250,6 +251,19 @@ def test_a_replay_skips_unpublished_batches_and_a_backfill_finishes_a_broken_one
     assert values(lake.gold(PICKUP_HOUR_TRENDS).read(), "trip_count") == [2, 2]
 
 
+def test_the_audit_finds_layers_at_odds_until_their_batch_is_rerun(spark, lake):
+    for batch in (DAY_1, DAY_2):
+        send(lake, batch)
+    daily.backfill(lake)
+    lake.silver.replace_partitions(silver_rows(table(spark, [trip("a", vendor_id=None)])))
+    lake.quarantine.replace(lake.quarantine.read([DAY_2]), [DAY_1])
+
+    found = values(audit_lake(lake), BATCH, *FINDINGS, "is_sound")
+    assert found == [(DAY_1, 2, 1, 3, 4, False), (DAY_2, 0, 0, 0, 0, True)]
+    daily.run_batch(lake, DAY_1)
+    assert values(audit_lake(lake, [DAY_1, DAY_3]), BATCH, "is_sound") == [(DAY_1, True)]
+
+
 @pytest.mark.parametrize(("rows_per_file", "most_files"), [(1000, 1), (10, 4)])
 def test_compaction_keeps_every_row_in_fewer_files(spark, lake, rows_per_file, most_files):
     rows = [

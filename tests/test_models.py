@@ -148,7 +148,8 @@ def test_planted_oddities_are_the_only_anomalies_and_are_explained(spark):
         trip("duration", minutes=400),
     ]
     rows = table(spark, [*(usual(str(n)) for n in range(400)), usual("new", vendor_id="N"), *planted])
-    scores = anomalies.score_trips(rows, anomalies.learn_norms(rows))
+    measured = anomalies.measure_trips(rows)
+    scores = anomalies.score_trips(measured, anomalies.learn_norms(measured))
     assert values(scores.where("is_anomaly"), "trip_id", "main_reason") == sorted(
         (row["trip_id"], row["trip_id"]) for row in planted
     )

@@ -33,6 +33,15 @@ def test_a_member_of_the_wrong_type_costs_only_itself(spark):
     ]
 
 
+def test_counters_that_overflow_stop_no_job(spark):
+    garbage = validated(1, 2**63 - 1, 1)
+    garbage["stats"]["gold"] = {"a": {"rows": 2**63 - 1}, "b": {"rows": 1}, "c": {"rows": 1}}
+    reports = read_reports(files(spark, garbage, validated(2, 9, 1)))
+    assert values(run_history(reports), "gold_rows") == [None, None]
+    assert values(health.quality_alerts(reports), "checked_rows") == [10]
+    assert health.contradictions(reports).isEmpty()
+
+
 def test_an_unreadable_report_is_not_replaced_by_an_older_one(spark):
     runs = newest_runs(files(spark, validated(1, 1, 0), validated(2, 2, 0), "{"), limit=2)
     assert values(runs, "valid_rows", "report_count") == [(2, 1)]

@@ -75,6 +75,7 @@ def test_frequent_routes_stand_out_among_more_routes_than_are_tracked(spark):
         "IF(id % 400 = 0, '1:a', string(id)) AS pickup_zone", "':b' AS dropoff_zone"
     )
     assert frequent_routes(rows).collect() == [("1:a", ":b", pytest.approx(750, abs=300), 300_000)]
+    assert frequent_routes(rows.where("pickup_zone = 'nowhere'")).collect() == []
 
 
 def test_no_resent_trip_is_missed_and_few_are_mistaken(spark, medium_data):

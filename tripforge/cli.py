@@ -1,49 +1,101 @@
-"""The daily jobs as commands for ``spark-submit`` or a scheduler. Each prints its result as JSON."""
+"""The jobs as commands for ``spark-submit`` or a scheduler. Each prints its result as JSON."""
 
 import argparse
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tripforge.catalog import all_queries
 from tripforge.jobs import daily
+from tripforge.jobs.audit import audit_lake
+from tripforge.jobs.compaction import compact_silver
 from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.lake import Lake
 from tripforge.jobs.replay import replay_quarantine
 from tripforge.monitoring.reports import newest_runs
+from tripforge.quality.salvage import salvage_trips
+from tripforge.schema import BATCH
 from tripforge.settings import Settings
+from tripforge.sources.batch_table import Written
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the Spark session that the submitting environment configures."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     command, root, settings_file = (options.pop(key) for key in ("command", "lake", "settings"))
+    if root is None and command is not _query:
+        parser.error("this command needs --lake")
     settings = Settings.from_file(settings_file) if settings_file else Settings()
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripforge").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tripforge").getOrCreate()
-    print(json.dumps(command(Lake(spark, root, settings), **options), indent=2, default=vars))
+    result = command(spark if command is _query else Lake(spark, root, settings), **options)
+    print(json.dumps(result, indent=2, default=_plain))
 
 
 def _run(lake: Lake, batch: date, generate: str | int | None) -> dict[str, Any]:
-    return daily.run_batch(lake, batch, generate).stats[batch]
+    run = daily.run_batch(lake, batch, generate)
+    return {"published": batch not in run.held, **run.stats[batch]}
 
 
 def _validate(lake: Lake, batch: date) -> dict[str, Any]:
-    return daily.validate_batch(lake, batch).stats[batch]
+    stats = daily.validate_batch(lake, batch).stats[batch]
+    return {**stats, "quarantine_path": lake.quarantine.folder(batch)}
 
 
-def _backfill(lake: Lake) -> list[str]:
-    return [str(batch) for batch in daily.backfill(lake)]
+def _replay(lake: Lake) -> dict[str, int]:
+    return {str(batch): rows for batch, rows in sorted(replay_quarantine(lake).items())}
 
 
-def _replay(lake: Lake) -> dict[str, int]:
-    return {str(batch): rows for batch, rows in replay_quarantine(lake).items()}
+def _salvage(lake: Lake, batch: date, output: str) -> Written:
+    return _save(salvage_trips(lake.bad_records.read([batch]), lake.settings.rules), output)
+
+
+def _merge(lake: Lake, batch: date) -> dict[str, list[str]]:
+    return {"refreshed_dates": sorted(lake.running_revenue.apply(lake.bronze.read([batch])))}
+
+
+def _catch_up(lake: Lake) -> dict[str, str]:
+    job = lake.live_ingest
+    job.catch_up(lake.bronze.stream())
+    return {"accepted_path": job.accepted.root, "quarantine_path": job.quarantine.root}
+
+
+def _compact(lake: Lake, output: str) -> list[dict[str, Any]]:
+    return _records(compact_silver(lake, output).orderBy("route_date"))
+
+
+def _audit(lake: Lake, batches: list[date]) -> list[dict[str, Any]]:
+    return _records(audit_lake(lake, batches or None).orderBy(BATCH))
 
 
 def _recent_runs(lake: Lake, limit: int) -> list[dict[str, Any]]:
     runs = newest_runs(lake.run_log.files(), limit, lake.run_log.prefix).drop("site_id")
-    return [run.asDict() for run in runs.orderBy("file_name", ascending=False).collect()]
+    return _records(runs.orderBy("file_name", ascending=False))
+
+
+def _query(spark: SparkSession, name: str, data: str, output: str) -> Written:
+    return _save(all_queries()[name](spark, data), output)
+
+
+def _save(rows: DataFrame, new_folder: str) -> Written:
+    rows.write.parquet(new_folder)
+    return Written(new_folder, rows.sparkSession.read.parquet(new_folder).count())
+
+
+def _records(summary: DataFrame) -> list[dict[str, Any]]:
+    """A result with at most one row per calendar day, for printing."""
+    return [row.asDict() for row in summary.collect()]
+
+
+def _plain(value: date | Written) -> str | dict[str, Any]:
+    return value.isoformat() if isinstance(value, date) else vars(value)
 
 
 def _size(text: str) -> str | int:
@@ -52,27 +104,41 @@ def _size(text: str) -> str | int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripforge", description=__doc__)
-    parser.add_argument("--lake", required=True, help="the folder or URI that holds all layers")
-    parser.add_argument("--settings", help="a YAML or JSON settings file")
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: object, purpose: str, per_batch: bool) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose)
-        sub.set_defaults(command=command)
-        if per_batch:
-            sub.add_argument("batch", type=date.fromisoformat, help="the batch date, YYYY-MM-DD")
-        return sub
+    parser.add_argument("--lake", help="the folder or URI that holds all layers")
+    parser.add_argument("--settings", help="a YAML or JSON file with the lake's settings")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     sizes = "a number of trips, or a preset such as small, medium or large"
-    generate = add("generate", generate_batch, "invent a dirty bronze batch", per_batch=True)
-    generate.add_argument("--size", type=_size, default="small", help=sizes)
-    generate.add_argument("--seed", type=int, default=0)
-    run = add("run", _run, "publish a batch to quarantine, silver and gold", per_batch=True)
-    run.add_argument("--generate", type=_size, help=f"invent the batch first: {sizes}")
-    add("validate", _validate, "check a batch without publishing it", per_batch=True)
-    add("build-gold", daily.build_gold, "rebuild a batch's gold from its silver", per_batch=True)
-    add("backfill", _backfill, "publish all batches that are new or unfinished", per_batch=False)
-    add("replay", _replay, "release quarantined rows that now pass", per_batch=False)
-    recent = add("recent-runs", _recent_runs, "summarize the newest run reports", per_batch=False)
-    recent.add_argument("--limit", type=int, default=5)
+    arguments: dict[str, dict[str, Any]] = {
+        "batch": {"type": date.fromisoformat, "help": "the batch date, YYYY-MM-DD"},
+        "batches": {"type": date.fromisoformat, "nargs": "*", "help": "batch dates; default: all"},
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "--data": {"required": True, "help": "the folder of the input tables"},
+        "--output": {"required": True, "help": "a new folder for the result, as Parquet"},
+        "--size": {"type": _size, "default": "small", "help": sizes},
+        "--generate": {"type": _size, "help": f"invent the batch first: {sizes}"},
+        "--seed": {"type": int, "default": 0},
+        "--limit": {"type": int, "default": 5},
+    }
+
+    def add(usage: str, command: Callable[..., Any], purpose: str) -> None:
+        name, *taken = usage.split()
+        sub = commands.add_parser(name, help=purpose, description=purpose)
+        sub.set_defaults(command=command)
+        for argument in taken:
+            sub.add_argument(argument, **arguments[argument])
+
+    add("generate batch --size --seed", generate_batch, "invent a dirty bronze batch")
+    add("run batch --generate", _run, "publish a batch to quarantine, silver and gold")
+    add("validate batch", _validate, "check a batch without publishing it")
+    add("build-gold batch", daily.build_gold, "rebuild a batch's gold from its silver")
+    add("backfill", daily.backfill, "publish all batches that are new, held or unfinished")
+    add("replay", _replay, "release the quarantined rows that now pass")
+    add("salvage batch --output", _salvage, "win trips back from a batch's corrupt lines")
+    add("merge batch", _merge, "merge a batch into the current trips and their revenue")
+    add("catch-up", _catch_up, "check the bronze files that landed since the last call")
+    add("compact --output", _compact, "copy silver into few files per trip date")
+    add("audit batches", _audit, "check the stored layers against each other")
+    add("recent-runs --limit", _recent_runs, "summarize the newest run reports")
+    add("query name --data --output", _query, "run a query over a folder of tables")
     return parser

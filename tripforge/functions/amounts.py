@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 
 from tripforge.schema import quoted
 
+# From here on a value is no amount but a sender's stand-in for one, such as the greatest double.
+_TOO_LARGE = 1e18
 
-def _finite(column: str) -> str:
-    return f"IF(abs({quoted(column)}) < double('inf'), {quoted(column)}, NULL)"
+
+def _amount(column: str) -> str:
+    return f"IF(abs({quoted(column)}) < {_TOO_LARGE}, {quoted(column)}, NULL)"
 
 
 def finite(column: str) -> Column:
     """The column with NaN and the infinities turned into null."""
-    return F.expr(_finite(column))
+    return F.expr(f"IF(abs({quoted(column)}) < double('inf'), {quoted(column)}, NULL)")
 
 
 def exact_sum(column: str) -> Column:
-    """The decimal sum of the finite values, each taken to six places; null if there is none."""
-    amount = _finite(column)
+    """The decimal sum of the amounts, each taken to six places; null if there is none.
+
+    NaN, infinite and absurdly large values are skipped, so that one row cannot void a total.
+    """
+    amount = _amount(column)
     units = f"try_cast(sum(rint({amount})) AS decimal(22, 0))"
     millionths = f"sum(bigint(rint(({amount} - rint({amount})) * 1e6)))"
     return F.expr(f"{units} + {millionths} * 0.000001BD")
@@ -40,5 +46,5 @@ def money_sum(column: str) -> Column:
 
 
 def rounded_mean(column: str) -> Column:
-    """The exact mean of the finite values, rounded half up to two places."""
-    return to_money(exact_sum(column) / F.count(finite(column)))
+    """The exact mean of the same amounts, rounded half up to two places."""
+    return to_money(exact_sum(column) / F.count(F.expr(_amount(column))))

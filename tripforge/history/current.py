@@ -21,7 +21,14 @@ FIRST_BATCH = "first_batch_date"
 
 # Versions compete as they were delivered, so the categories' own spelling is stored too.
 _AS_SENT = {name: f"{name}_as_sent" for name in CATEGORIES}
-_STORED: Schema = {**SILVER, FIRST_BATCH: "date", **dict.fromkeys(_AS_SENT.values(), "string")}
+# Rivals are looked for by this hash of the id, which is a quarter of the id's size.
+_ID_HASH = "trip_id_hash"
+_STORED: Schema = {
+    **SILVER,
+    FIRST_BATCH: "date",
+    **dict.fromkeys(_AS_SENT.values(), "string"),
+    _ID_HASH: "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -49,8 +56,8 @@ class CurrentTrips:
         """Insert new trips, and replace stored ones by the rows of ``raw`` that beat them.
 
         The result is the same in whatever order and however often rows are merged. Of the stored
-        table only the ids are scanned in full. The dates that hold an arriving row or its stored
-        rival are rewritten, and become visible together.
+        table only the id hashes are scanned in full. The dates that hold an arriving row or its
+        stored rival are rewritten, and become visible together.
         """
         arrivals = valid_rows(raw, self.rules).selectExpr(BATCH, *TRIP, f"{BATCH} AS {FIRST_BATCH}")
         touched = self._dates_touched_by(arrivals) if self.table.version().folders else set()
@@ -59,13 +66,13 @@ class CurrentTrips:
             contenders, ["trip_id"], [DROPOFF], [BATCH, *TRIP], {FIRST_BATCH: F.min(FIRST_BATCH)}
         )
         spellings = {kept: F.col(name) for name, kept in _AS_SENT.items()}
-        self.table.commit(with_features(winners.withColumns(spellings)), touched)
+        stored = winners.withColumns({**spellings, _ID_HASH: F.xxhash64("trip_id")})
+        self.table.commit(with_features(stored), touched)
 
     def _dates_touched_by(self, arrivals: DataFrame) -> set[str]:
-        # Ids are compared by their shorter hash. A collision merely rewrites one more date.
-        id_hash = F.xxhash64("trip_id").alias("id_hash")
-        stored = self.table.read().select(id_hash, "route_date")
-        rivals = stored.join(arrivals.select(id_hash).distinct(), "id_hash", "left_semi")
+        # A collision of hashes merely rewrites one more date.
+        arriving = arrivals.select(F.xxhash64("trip_id").alias(_ID_HASH)).distinct()
+        rivals = self.table.read().join(arriving, _ID_HASH, "left_semi")
         dates = rivals.select("route_date").union(arrivals.select(route_date()))
         return day_names(dates, "route_date")
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tripforge.history.current import CurrentTrips, TripSummary, daily_revenue
 from tripforge.monitoring.run_log import RunLog
 from tripforge.plans.gold import GoldTable
 from tripforge.plans.silver import FEATURES
@@ -12,6 +13,7 @@ from tripforge.schema import BATCH, Schema
 from tripforge.settings import Settings
 from tripforge.sources.batch_table import BatchTable
 from tripforge.sources.bronze import Bronze
+from tripforge.streaming.publishing import BronzeIngest
 
 BAD_RECORDS: Schema = {
     BATCH: "date",
@@ -71,6 +73,19 @@ class Lake:
         partition_by = self.settings.gold_partitions.get(table.name, ("route_date",))
         return BatchTable(self.spark, root, table.schema, partition_by)
 
+    @property
+    def running_revenue(self) -> TripSummary:
+        """Daily vendor revenue across batches, and the current ``trips`` that it follows."""
+        root = self._path(self.settings.paths.current)
+        trips = CurrentTrips(self.spark, f"{root}/trips", self.settings.rules)
+        return TripSummary(trips, f"{root}/daily_vendor_revenue", daily_revenue)
+
+    @property
+    def live_ingest(self) -> BronzeIngest:
+        """The stream that checks bronze files as they land, ahead of the daily run."""
+        root = f"{self._path(self.settings.paths.streams)}/ingest"
+        return BronzeIngest(self.spark, root, self.settings.rules)
+
     @property
     def run_log(self) -> RunLog:
         """The reports of all runs."""

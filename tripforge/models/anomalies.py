@@ -58,16 +58,28 @@ def _aspects() -> list[_Aspect]:
     return aspects
 
 
-def learn_norms(trips: DataFrame, min_peers: int = 20) -> DataFrame:
+def measure_trips(trips: DataFrame) -> DataFrame:
+    """For each trip and aspect, its value in units and ``<aspect>_peers``, a hash of its group."""
+    columns = {}
+    for aspect in _aspects():
+        columns[aspect.name] = aspect.value / aspect.unit
+        columns[f"{aspect.name}_peers"] = F.xxhash64(F.lit(aspect.name), *aspect.peers)
+    return trips.withColumns(columns).select("trip_id", BATCH, *columns)
+
+
+def learn_norms(measured: DataFrame, min_peers: int = 20) -> DataFrame:
     """The ``centre`` and ``spread``, in units, of every ``aspect`` in each group of ``peers``.
 
     The row without ``peers`` covers all trips, and serves those with fewer than ``min_peers``.
     """
+    names = [aspect.name for aspect in _aspects()]
+    cells = ", ".join(f"{number}, {name}_peers, {name}" for number, name in enumerate(names))
     histograms = (
-        _measured(trips, _aspects())
+        measured.selectExpr(f"stack({len(names)}, {cells}) AS (number, peers, value)")
         .where(f"abs(value) < {_MAX_UNITS}")
-        .groupBy("aspect", "peers", F.expr(f"rint(value * {_BINS_PER_UNIT}) AS bin"))
+        .groupBy("number", "peers", F.expr(f"int(rint(value * {_BINS_PER_UNIT})) AS bin"))
         .count()
+        .withColumn("aspect", F.get(F.lit(names), "number"))
         .groupingSets([["aspect", "peers", "bin"], ["aspect", "bin"]], "aspect", "peers", "bin")
         .agg(F.sum("count").alias("in_bin"))
     )
@@ -87,47 +99,35 @@ def learn_norms(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     )
 
 
-def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score every trip against stored ``norms``.
+def score_trips(measured: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Score every measured trip against stored ``norms``.
 
     ``<aspect>_deviation`` is the signed distance from the peers' median in robust standard
     deviations, null if the trip lacks that aspect. ``anomaly_score`` is the largest in size,
     ``main_reason`` names its aspect, and ``is_anomaly`` tells whether it exceeds ``threshold``.
     """
-    aspects = _aspects()
+    names = [aspect.name for aspect in _aspects()]
     overall = {row.aspect: row for row in norms.where("peers IS NULL").collect()}
-
-    def deviation(name: str) -> Column:
+    # Every aspect looks up the same table by the same key, so it is shipped at most once.
+    of_peers = norms.select("peers", "centre", "spread")
+    scored = measured
+    for name in names:
         centre, spread = (
             F.coalesce(figure, F.lit(overall[name][figure] if name in overall else None))
             for figure in ("centre", "spread")
         )
-        signed = F.when(F.col("aspect") == name, (F.col("value") - centre) / spread)
-        return F.max(signed).alias(f"{name}_deviation")
-
-    scored = (
-        _measured(trips, aspects)
-        .join(norms, ["aspect", "peers"], "left")
-        .groupBy("trip_id", BATCH)
-        .agg(*(deviation(one.name) for one in aspects))
-    )
-    sizes = (f"struct(abs({x.name}_deviation) AS size, '{x.name}' AS aspect)" for x in aspects)
+        scored = (
+            scored.withColumnRenamed(f"{name}_peers", "peers")
+            .join(of_peers, "peers", "left")
+            .withColumn(f"{name}_deviation", (F.col(name) - centre) / spread)
+            .drop(name, *of_peers.columns)
+        )
+    sizes = (f"struct(abs({name}_deviation) AS size, '{name}' AS aspect)" for name in names)
     return scored.withColumn("worst", F.expr(f"greatest({', '.join(sizes)})")).selectExpr(
         "trip_id",
         BATCH,
         "zeroifnull(worst.size) AS anomaly_score",
         f"zeroifnull(worst.size) > {threshold} AS is_anomaly",
         "IF(worst.size IS NULL, NULL, worst.aspect) AS main_reason",
-        *(f"{one.name}_deviation" for one in aspects),
-    )
-
-
-def _measured(trips: DataFrame, aspects: list[_Aspect]) -> DataFrame:
-    """One row per trip and ``aspect``, with its ``value`` in units and a hash of its ``peers``."""
-    cells = (
-        cell
-        for one in aspects
-        for cell in (F.lit(one.name), F.xxhash64(*one.peers), one.value / one.unit)
+        *(f"{name}_deviation" for name in names),
     )
-    unpivoted = F.stack(F.lit(len(aspects)), *cells).alias("aspect", "peers", "value")
-    return trips.select("trip_id", BATCH, unpivoted)

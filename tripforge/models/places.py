@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripforge.operators.sketching import for_sketching
 from tripforge.schema import PICKUP_POINT
 from tripforge.sources.workspace import cached
 
@@ -48,7 +49,7 @@ def learn_zone_centres(trips: DataFrame) -> dict[str, Centre]:
     ``trips`` come from ``with_zone_listed``, so there is at most one centre per configured zone.
     """
     medians = (F.percentile_approx(name, 0.5, 200) for name in PICKUP_POINT)
-    centres = trips.where("is_listed").groupBy("pickup_zone").agg(*medians)
+    centres = for_sketching(trips.where("is_listed")).groupBy("pickup_zone").agg(*medians)
     return {zone: (x, y) for zone, x, y in sorted(centres.collect())}
 
 

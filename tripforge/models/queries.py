@@ -80,8 +80,10 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip for oddities in fare, distance, time and place that no rule covers."""
-    trips = materialize(current_trips(read_table(spark, data_dir, "trips_raw")), "trips")
-    return anomalies.score_trips(trips, materialize(anomalies.learn_norms(trips), "trip-norms"))
+    trips = current_trips(read_table(spark, data_dir, "trips_raw"))
+    measured = materialize(anomalies.measure_trips(trips), "measured-trips")
+    norms = materialize(anomalies.learn_norms(measured), "trip-norms")
+    return anomalies.score_trips(measured, norms)
 
 
 def _in_last_week(raw: DataFrame) -> Column:

@@ -13,13 +13,12 @@ from tripforge.operators.percentiles import exact_percentiles
 from tripforge.schema import BATCH
 from tripforge.sources.workspace import materialize
 
+# Counters that overflow are garbage from one site, and must not stop the reports on all others.
+_CHECKED_ROWS = "try_add(validation.valid_rows, validation.invalid_rows)"
+
 # Each consistency check by name: the left value, how it must compare, and the right value.
 CONSISTENCY_CHECKS = {
-    "rows_conserved": (
-        "ingestion.records_read",
-        "=",
-        "validation.valid_rows + validation.invalid_rows",
-    ),
+    "rows_conserved": ("ingestion.records_read", "=", _CHECKED_ROWS),
     "corrupt_agrees": ("ingestion.corrupt_records", "=", "validation.schema_corruption"),
     "silver_within_valid": ("silver.rows", "<=", "validation.valid_rows"),
 }
@@ -132,9 +131,9 @@ def rule_failures(reports: DataFrame) -> DataFrame:
         failures.where("rule_name NOT IN ('valid_rows', 'invalid_rows') AND failed IS NOT NULL")
         .groupBy("ingestion_date", "rule_name")
         .agg(
-            F.sum("failed").alias("failed_rows"),
-            F.sum("checked_rows").alias("checked_rows"),
-            F.try_divide(F.sum("failed"), F.sum("checked_rows")).alias("failure_share"),
+            F.try_sum("failed").alias("failed_rows"),
+            F.try_sum("checked_rows").alias("checked_rows"),
+            F.try_divide(F.try_sum("failed"), F.try_sum("checked_rows")).alias("failure_share"),
             F.count_if(F.col("failed") > 0).alias("sites_affected"),
         )
     )
@@ -142,7 +141,7 @@ def rule_failures(reports: DataFrame) -> DataFrame:
 
 def _final_validations(reports: DataFrame, min_checked_rows: int | None = None) -> DataFrame:
     """The ``validation`` counters of the last run that has them, per site and batch date."""
-    checked = F.expr("validation.valid_rows + validation.invalid_rows")
+    checked = F.expr(_CHECKED_ROWS)
     is_usable = checked.isNotNull() if min_checked_rows is None else checked >= min_checked_rows
     return (
         reports.select("site_id", "ingestion_date", "file_name", "stats.validation")

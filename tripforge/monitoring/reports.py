@@ -131,9 +131,6 @@ def _is_report(prefix: str) -> Column:
 
 
 def _output_counts() -> list[Column]:
-    gold_rows = F.aggregate(
-        F.map_values("stats.gold")["rows"],
-        F.lit(None).cast("bigint"),
-        lambda total, rows: F.coalesce(total + rows, total, rows),
-    )
+    counts = F.array_compact(F.map_values("stats.gold")["rows"])
+    gold_rows = F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("bigint"), F.try_add))
     return [F.col("stats.silver.rows").alias("silver_rows"), gold_rows.alias("gold_rows")]

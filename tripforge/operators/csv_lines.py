@@ -23,6 +23,9 @@ _SHAPES = {
 }
 _NON_FINITE = "NaN|-?Infinity"
 
+# What senders put around a number that is otherwise sound: 2.0 for 2, a dollar sign, padding.
+_DECORATIONS = {"integer": r"\A +|(\.0+)? *\z", "double": r"\A *\$?| +\z"}
+
 # A comma and the field after it: an optional quoted part, then anything up to the next comma.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
 
@@ -83,6 +86,34 @@ def corrupt_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def parse_leniently(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Like ``parse_lines``, but numbers are read through their decorations.
+
+    In place of ``_corrupt_record`` it adds the line's ``field_count``, the number of
+    ``cleaned_fields`` that only leniency could read, and that of ``unreadable_fields``.
+    """
+    values = {name: quoted(name) for name in schema}
+    for position, (name, kind) in enumerate(schema.items()):
+        if kind in _DECORATIONS:
+            bare = f"regexp_replace(get(_texts, {position}), r'{_DECORATIONS[kind]}', '')"
+            values[name] = f"coalesce({quoted(name)}, {_value(bare, kind, False)})"
+    carried = [quoted(name) for name in lines.columns if name != LINE]
+    fields = [f"{value} AS {quoted(name)}" for name, value in values.items()]
+    with_value = _count_values(schema)
+    with_text = f"size(array_remove(slice(_texts, 1, {len(schema)}), ''))"
+    return (
+        _typed(lines, schema, allow_non_finite=False)
+        .selectExpr(*carried, "_texts", _evaluated_once([*fields, f"{with_value} AS _strict"]))
+        .selectExpr(
+            *carried,
+            *map(quoted, schema),
+            "size(_texts) AS field_count",
+            f"{with_value} - _strict AS cleaned_fields",
+            f"{with_text} - {with_value} AS unreadable_fields",
+        )
+    )
+
+
 def _typed(lines: DataFrame, schema: Schema, allow_non_finite: bool) -> DataFrame:
     """Add ``_texts``, the fields as written, and the typed fields."""
     # Only lines with quotes need the pattern. It puts a line feed before each unquoted field.
@@ -121,5 +152,9 @@ def _utc_instant(text: str) -> str:
 
 def _is_corrupt(schema: Schema) -> str:
     """The field count is wrong, or fewer fields have a value than have text."""
-    with_value = " + ".join(f"IF({quoted(name)} IS NULL, 0, 1)" for name in schema)
-    return f"size(_texts) != {len(schema)} OR size(array_remove(_texts, '')) != {with_value}"
+    with_text = "size(array_remove(_texts, ''))"
+    return f"size(_texts) != {len(schema)} OR {with_text} != {_count_values(schema)}"
+
+
+def _count_values(schema: Schema) -> str:
+    return "(" + " + ".join(f"IF({quoted(name)} IS NULL, 0, 1)" for name in schema) + ")"

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripforge.operators.csv_lines import corrupt_lines
 from tripforge.plans.silver import current_trips
 from tripforge.plans.validation import valid_rows
 from tripforge.quality import duplicates, plausibility, profiling, rejections, timeliness
 from tripforge.quality.files import audit_files
+from tripforge.quality.salvage import salvage_trips
 from tripforge.quality.suggestions import suggest_rules
-from tripforge.schema import BATCH, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
+from tripforge.schema import BATCH, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIP
 from tripforge.sources.batch_table import batch_span, last_week_start
+from tripforge.sources.bronze import is_record
 from tripforge.sources.tables import read_table
+from tripforge.sources.workspace import materialize
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +21,12 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "bronze_lines"))
 
 
+def salvage_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the valid trips inside corrupt lines, naming the mends that each one needed."""
+    lines = read_table(spark, data_dir, "bronze_lines").where(is_record())
+    return salvage_trips(materialize(corrupt_lines(lines, TRIP), "bad-records"))
+
+
 def rule_profile_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each configured set of limits would accept or reject, before switching to it."""
     profiles = read_table(spark, data_dir, "rule_profiles")

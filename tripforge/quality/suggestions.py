@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.operators.rules import Rule, Rules, passes_all, required
+from tripforge.operators.sketching import for_sketching
 from tripforge.plans.silver import CATEGORIES
 from tripforge.plans.validation import STANDARD_RULES, valid_rows
 from tripforge.quality.profiling import CODED_FIELDS, as_compared, coded_values
@@ -92,10 +93,10 @@ def _learn_from_fields(history: DataFrame, tolerance: float) -> tuple[int, list[
     measures = _FIELD_RANGES | _RELATIONS
     tails = f"array({tolerance / 2}, {1 - tolerance / 2}), {round(10 / tolerance)}"
     bounds = (
-        f"approx_percentile(IF(abs({value}) < double('inf'), double({value}), NULL), {tails})"
+        f"approx_percentile(IF(abs({value}) < 1e300, double({value}), NULL), {tails})"
         for value in measures.values()
     )
-    size, filled, ranges = history.selectExpr(
+    size, filled, ranges = for_sketching(history).selectExpr(
         "count(*)",
         f"array({', '.join(f'count({name})' for name in TRIP)})",
         f"array({', '.join(bounds)})",
@@ -114,13 +115,13 @@ def _learn_from_fields(history: DataFrame, tolerance: float) -> tuple[int, list[
     return size, candidates
 
 
-def _widened(low: float, high: float) -> tuple[str, str]:
-    """Add a margin of a quarter of the range without crossing zero, in five significant digits."""
+def _widened(low: float, high: float) -> tuple[float, float]:
+    """Add a quarter of the range as a margin without crossing zero, to five significant digits."""
     margin = (high - low) / 4
     lowest = low - margin if low < 0 else max(low - margin, 0)
     return (
-        f"{Context(5, ROUND_FLOOR).create_decimal(repr(lowest)):f}",
-        f"{Context(5, ROUND_CEILING).create_decimal(repr(high + margin)):f}",
+        float(Context(5, ROUND_FLOOR).create_decimal(repr(lowest))),
+        float(Context(5, ROUND_CEILING).create_decimal(repr(high + margin))),
     )
 
 

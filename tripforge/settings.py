@@ -27,6 +27,8 @@ class Paths:
     quarantine: str = "quarantine"
     silver: str = "silver/trips"
     gold: str = "gold"
+    current: str = "current"
+    streams: str = "streams"
     reports: str = "reports"
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripforge.operators.sketching import for_sketching
 from tripforge.schema import BATCH, Schema
 from tripforge.sources.batch_table import BatchTable
 
@@ -23,8 +24,8 @@ class TripCounts:
     def add(self, rows: DataFrame) -> None:
         """Store the sketch of each batch in ``rows``, which holds all of its valid rows."""
         sketch = F.hll_sketch_agg(F.xxhash64("trip_id"), _LOG_REGISTERS).alias("sketch")
-        sketches = rows.groupBy(BATCH).agg(F.count("*").alias("valid_rows"), sketch)
-        self._table.replace_partitions(sketches)
+        batches = for_sketching(rows).groupBy(BATCH)
+        self._table.replace_partitions(batches.agg(F.count("*").alias("valid_rows"), sketch))
 
     def estimates(self) -> DataFrame:
         """Distinct trips per batch, per trailing week and to date, from the sketches alone."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripforge.operators.sketching import for_sketching
 from tripforge.plans.silver import with_features
 from tripforge.schema import ROUTE
 
@@ -24,7 +25,7 @@ def feature_percentiles(
     estimates = (F.percentile_approx(x, fractions, _RANK_ACCURACY).alias(x) for x in FEATURES)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        with_features(rows)
+        for_sketching(with_features(rows))
         .groupBy("vendor_id")
         .agg(F.count("*").alias("row_count"), *estimates)
         .unpivot(["vendor_id", "row_count"], list(FEATURES), "feature", "estimates")
@@ -45,9 +46,12 @@ def frequent_routes(rows: DataFrame, one_in: int = 500) -> DataFrame:
     sketches = (
         rows.dropna(subset=ROUTE)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate({route}, {tracked}) AS sketch"), F.count("*"))
+        .agg(F.expr(f"approx_top_k_accumulate({route}, {tracked})"), F.count("*"))
         .toDF("group", "sketch", "rows")
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
+        # Merging no sketches is an error, so without rows there must be no group either.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})"), F.sum("rows"))
+        .toDF("group", "sketch", "total_rows")
     )
     names = F.substr("item", F.instr("item", ":") + 1)
     first_length = F.substring_index("item", ":", 1).cast("int")

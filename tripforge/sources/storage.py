@@ -71,8 +71,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
-    system, location = _resolve(spark, path)
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = draft_path(path.rpartition("/")[0])
     write_text(spark, draft, text)
+    publish(spark, draft, path)
+
+
+def draft_path(folder: str) -> str:
+    """A new path inside ``folder`` that readers of the folder skip."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its final ``path``, which must not exist yet."""
+    system, location = _resolve(spark, path)
     if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by someone else")

@@ -1,5 +1,6 @@
 """Parquet folders that streams read from and append to."""
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -24,8 +25,18 @@ class GrowingFolder:
     schema: Schema
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows from a batch job."""
-        storage.append(rows.write.format("parquet"), self.root)
+        """Add rows from a batch job. They appear together, so no stream sees half of them."""
+        self.release(self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write a delivery where readers do not see it yet; returns what ``release`` takes."""
+        draft = storage.draft_path(self.root)
+        rows.write.parquet(draft)
+        return draft
+
+    def release(self, staged: str) -> None:
+        """Make a staged delivery visible."""
+        storage.publish(self.spark, staged, f"{self.root}/delivery-{uuid.uuid4().hex}")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of ``stream`` exactly once."""
@@ -40,7 +51,8 @@ class GrowingFolder:
         """All rows so far."""
         if not storage.exists(self.spark, self.root):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.root).drop(INCREMENT)
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.option("recursiveFileLookup", True).parquet(self.root)
 
     def stream(self, **source_options: str) -> DataFrame:
         """The rows as a stream, oldest files first. ``source_options`` go to the file source."""

@@ -4,10 +4,12 @@ A table is delivered in several increments. After each the job catches up and st
 increment but the first is processed by a job that resumed from its checkpoint.
 """
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripforge.concurrency import side_by_side
 from tripforge.functions.draws import integer_between, uniform
 from tripforge.sources.batch_table import batch_sizes, in_batches
 from tripforge.sources.bronze import Bronze
@@ -92,8 +94,8 @@ def _feed_trips(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> Da
 def _feed(job: StreamJob, table: str, increments: list[DataFrame]) -> DataFrame:
     inbox = GrowingFolder(job.spark, work_folder(job.spark, "inbox"), TABLES[table])
     stream = inbox.stream()
-    for rows in increments:
-        inbox.deliver(rows)
+    for staged in side_by_side(job.spark, (partial(inbox.stage, rows) for rows in increments)):
+        inbox.release(staged)
         job.catch_up(stream)
     return job.result()
 
