@@ -30,7 +30,8 @@ def lines_table(spark, texts):
     [
         ("passenger_count", ["2.0", "2 ", "two", "0x2", "2147483648", "٢"]),
         ("tolls_amount", ["n/a", "$14.20", "1d", "0x1p3", "NaN", "Infinity", " 1", "1e", "."]),
-        (PICKUP, ["2025-03-03", "2025-03-03T08:00:00", "2025-02-30 08:00:00", "2025-03-03 24:00:00"]),
+        (PICKUP, ["2025-03-03", "2025-03-03T08:00:00"]),
+        (PICKUP, ["2025-02-30 08:00:00", "2025-03-03 24:00:00"]),
         ("ingestion_date", ["2025-3-3", "2025-13-01", "2025-03-03 00:00:00", "today"]),
     ],
 )
@@ -57,7 +58,8 @@ def test_a_double_is_read_exactly_when_it_is_a_decimal_number(spark):
 def test_commas_split_only_outside_quotes(spark):
     texts = ['"a,b",1', '"say ""hi""","2"', 'plain"quote,3', '"",', "short", "long,4,", '"open,5']
     parsed = parse_lines(lines_table(spark, texts), {"name": "string", "size": "integer"})
-    assert set(values(parsed.selectExpr("*", f"isnull({CORRUPT}) AS ok"), "name", "size", "ok")) == {
+    checked = parsed.selectExpr("*", f"isnull({CORRUPT}) AS ok")
+    assert set(values(checked, "name", "size", "ok")) == {
         ("a,b", 1, True),
         ('say "hi"', 2, True),
         ('plain"quote', 3, True),

@@ -56,7 +56,8 @@ def test_a_delivery_is_streamed_merged_audited_compacted_and_salvaged(command, l
     assert values(lake.running_revenue.table.read(), "total_fare") == [20.0]
 
     assert command("run", str(DAY_1))["published"]
-    assert [(row["batch_date"], row["is_sound"]) for row in command("audit")] == [(str(DAY_1), True)]
+    (audited,) = command("audit")
+    assert (audited["batch_date"], audited["is_sound"]) == (str(DAY_1), True)
     assert command("compact", "--output", str(tmp_path / "compact"))[0]["row_count"] == 1
     assert command("salvage", str(DAY_1), "--output", str(tmp_path / "mended"))["rows"] == 1
 

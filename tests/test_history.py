@@ -30,7 +30,8 @@ def test_merging_in_any_order_and_twice_equals_choosing_among_all_rows(spark, tr
         trips.merge(table(spark, part))
     expected = current_trips(table(spark, TRIPS))
     assert values(trips.as_sent(), BATCH, *TRIP) == values(expected, BATCH, *TRIP)
-    assert values(trips.as_sent().where("trip_id = 'moved'"), BATCH, FIRST_BATCH) == [(DAY_2, DAY_1)]
+    moved = trips.as_sent().where("trip_id = 'moved'")
+    assert values(moved, BATCH, FIRST_BATCH) == [(DAY_2, DAY_1)]
 
 
 def test_invalid_rows_change_nothing(spark, revenue):

@@ -232,8 +232,8 @@ def test_a_replay_equals_a_fresh_run_under_the_looser_limits(spark, lake):
     assert values(lake.silver.read(), *SILVER) == values(fresh, *SILVER)
     assert values(lake.quarantine.read(), REASON) == ["fare_non_negative"]
     assert values(lake.validation_reports.read(), "valid_rows", "invalid_rows") == [(1, 0), (3, 1)]
-    revenue = lake.gold(DAILY_VENDOR_REVENUE).read()
-    assert values(revenue, BATCH, "vendor_id", "trip_count") == [(DAY_1, "CMT", 2), (DAY_2, "CMT", 1)]
+    revenue = values(lake.gold(DAILY_VENDOR_REVENUE).read(), BATCH, "vendor_id", "trip_count")
+    assert revenue == [(DAY_1, "CMT", 2), (DAY_2, "CMT", 1)]
     assert replay_quarantine(looser) == {}
 
 
@@ -251,6 +251,17 @@ def test_a_replay_skips_unpublished_batches_and_a_backfill_finishes_a_broken_one
     assert values(lake.gold(PICKUP_HOUR_TRENDS).read(), "trip_count") == [2, 2]
 
 
+def test_a_replay_warns_of_a_batch_whose_quarantine_a_validation_changed(lake, caplog):
+    for batch in (DAY_1, DAY_2):
+        send(lake, batch, [line("a"), line("b", passenger_count="8")])
+    daily.backfill(lake)
+    looser = replace(lake, settings=Settings(limits=queries.LOOSER_LIMITS))
+    daily.validate_batch(looser, DAY_1)
+    daily.validate_batch(lake, DAY_2)
+    assert replay_quarantine(looser) == {DAY_2: 1}
+    assert f"the quarantine of {DAY_1} no longer" in caplog.text
+
+
 def test_the_audit_finds_layers_at_odds_until_their_batch_is_rerun(spark, lake):
     for batch in (DAY_1, DAY_2):
         send(lake, batch)

@@ -147,7 +147,8 @@ def test_planted_oddities_are_the_only_anomalies_and_are_explained(spark):
         usual("pickup_latitude", pickup_latitude=40.77),
         trip("duration", minutes=400),
     ]
-    rows = table(spark, [*(usual(str(n)) for n in range(400)), usual("new", vendor_id="N"), *planted])
+    ordinary = [*(usual(str(n)) for n in range(400)), usual("new", vendor_id="N")]
+    rows = table(spark, [*ordinary, *planted])
     measured = anomalies.measure_trips(rows)
     scores = anomalies.score_trips(measured, anomalies.learn_norms(measured))
     assert values(scores.where("is_anomaly"), "trip_id", "main_reason") == sorted(

@@ -1,5 +1,6 @@
 """Reading run reports. The reports are made up for the tests, and some are broken on purpose."""
 
+import json
 from pathlib import Path
 
 from tests.samples import DAY_1, report_file, table, values
@@ -24,6 +25,24 @@ def test_only_whole_json_objects_are_reports(spark):
     assert values(history, "step_names", "gold_rows", "outcome") == [([], None, "failed")]
 
 
+def test_a_damaged_body_is_a_report_exactly_when_it_is_still_a_json_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except json.JSONDecodeError:
+            return False
+
+    report = validated(1, 90, 10) | {"steps": [{"name": "gold", "duration_seconds": 1.5}]}
+    report["stats"] |= {"gold": {"table": {"path": "a/b", "rows": 3}}, "unknown": [{"x": None}]}
+    whole = json.dumps(report, indent=1)
+    cuts = range(len(whole))
+    bodies = [whole[:at] for at in cuts]
+    bodies += [whole[:at] + other + whole[at + 1 :] for at in cuts for other in ("", *'x",:{}[]')]
+    readable = [number for number, text in enumerate(bodies) if is_object(text)]
+    expected = [report_file(1, number, "")["file_name"] for number in readable]
+    assert values(read_reports(files(spark, *bodies)), "file_name") == expected
+
+
 def test_a_member_of_the_wrong_type_costs_only_itself(spark):
     counts = {"valid_rows": 5, "invalid_rows": "many"}
     body = {"steps": "none", "end_time": 2.5, "stats": {"validation": counts, "silver": []}}

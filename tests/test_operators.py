@@ -42,9 +42,10 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     rows = [(key, value) for key, numbers in groups.items() for value in [*numbers, None]]
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.95, "most": 1.0}
     table = small_table(spark, {"key": "string", "x": "double"}, rows)
-    found = {key: rest for key, *rest in exact_percentiles(table, ["key"], "x", fractions).collect()}
-    assert found == {
-        key: pytest.approx([len(numbers), *np.quantile(numbers, list(fractions.values()))], rel=1e-12)
+    found = exact_percentiles(table, ["key"], "x", fractions).collect()
+    shares = list(fractions.values())
+    assert {key: figures for key, *figures in found} == {
+        key: pytest.approx([len(numbers), *np.quantile(numbers, shares)], rel=1e-12)
         for key, numbers in groups.items()
     }
 
@@ -92,8 +93,8 @@ def test_exactly_the_quota_is_chosen_however_rows_are_split(spark):
 
 def test_every_distinct_row_of_a_stratum_is_as_likely_to_be_drawn(spark):
     # In each of 400 strata, item 0 has fifty copies, which must not help it.
-    items = [*range(10), *[0] * 50]
-    rows = small_table(spark, {"stratum": "int", "item": "int"}, itertools.product(range(400), items))
+    items = itertools.product(range(400), [*range(10), *[0] * 50])
+    rows = small_table(spark, {"stratum": "int", "item": "int"}, items)
     sample = sample_per_stratum(rows.selectExpr("*", "stratum AS tag"), "stratum", 3, seed=5)
     numbers = defaultdict(list)
     for stratum, number, size in values(sample, "stratum", "sample_no", "stratum_rows"):

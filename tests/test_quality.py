@@ -90,8 +90,10 @@ def test_suggested_rules_fit_the_past_and_catch_what_is_new(spark):
 
 def test_a_suggestion_rejects_as_many_rows_as_it_says(spark, medium_data):
     suggestions = records(queries.suggest_quality_rules(spark, medium_data))
-    assert {row["kind"] for row in suggestions} == {"required", "range", "relation", "allowed_values"}
+    kinds = {row["kind"] for row in suggestions}
+    assert kinds == {"required", "range", "relation", "allowed_values"}
     adopted = [check(row["rule_name"], row["condition"]) for row in suggestions]
     valid = valid_rows(read_table(spark, medium_data, "trips_raw"))
     rejected = valid.selectExpr(*(f"count_if({rule.failure})" for rule in adopted)).first()
-    assert list(rejected) == [row["history_rejected"] + row["trial_rejected"] for row in suggestions]
+    announced = [row["history_rejected"] + row["trial_rejected"] for row in suggestions]
+    assert list(rejected) == announced

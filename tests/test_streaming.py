@@ -97,7 +97,8 @@ def test_a_wrong_clock_does_not_push_out_rows_that_are_on_time(feed):
         ],
     )
     assert values(job.result(), "pickups") == [1] * 12
-    assert values(job.set_aside.read(), "trip_id", "lag_days") == [("future", -400), ("too late", 4)]
+    set_aside = values(job.set_aside.read(), "trip_id", "lag_days")
+    assert set_aside == [("future", -400), ("too late", 4)]
 
 
 def test_a_late_row_joins_two_bursts(feed):

@@ -10,24 +10,38 @@ from tripforge.sources.tables import read_table
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue by week, vendor and payment type with every subtotal."""
+    """Report revenue by week, vendor and payment type with every subtotal.
+
+    ``rolled_up`` adds 4, 2 and 1 for the dimensions that a row sums over, so 7 is the grand total.
+    """
     fields = (PICKUP, "vendor_id", "payment_type", *revenue.CHARGES)
     return revenue.revenue_cube(_trips(spark, data_dir, *fields))
 
 
 def vendor_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each vendor's daily fares over time and against the market."""
+    """Follow each vendor's daily fares over time and against the market.
+
+    One row per vendor and day, with a seven-day and a running total, the ratio to the same day a
+    week before, and the vendor's share of that day's fares.
+    """
     return revenue.vendor_trend(_trips(spark, data_dir, PICKUP, "vendor_id", "fare_amount"))
 
 
 def zone_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each pickup zone's payment types side by side, with its card tip rate."""
+    """Lay out each pickup zone's payment types side by side, with its card tip rate.
+
+    One row per zone. Cash tips are not metered, so the tip rate covers card trips only.
+    """
     fields = ("pickup_zone", "payment_type", "fare_amount", "tip_amount")
     return revenue.payment_mix(_trips(spark, data_dir, *fields))
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the trips between every pair of zones."""
+    """Summarize the trips between every pair of zones.
+
+    One row per route: volume, mean distance and time, fares, its share of its origin's trips, and
+    the trips in the other direction.
+    """
     fields = (*ROUTE, PICKUP, DROPOFF, "trip_distance", "fare_amount")
     return routes.flow_matrix(_trips(spark, data_dir, *fields))
 
@@ -38,34 +52,53 @@ def top_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show trip speeds by pickup zone and hour of day, as a measure of congestion."""
+    """Show trip speeds by pickup zone and hour of day, as a measure of congestion.
+
+    Speeds are exact percentiles in miles per hour. A ``relative_speed`` below 1 marks an hour that
+    is slower than the zone's day as a whole.
+    """
     fields = ("pickup_zone", PICKUP, DROPOFF, "trip_distance")
     return routes.speed_profile(_trips(spark, data_dir, *fields))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by where vehicles end up when they follow the observed trips."""
+    """Rank zones by where vehicles end up when they follow the observed trips.
+
+    One row per zone. The ``score`` is a PageRank weighted by trips, and all scores sum to 1.
+    """
     return routes.flow_rank(_trips(spark, data_dir, *ROUTE))
 
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quickest travel time between any two zones by chaining observed routes."""
+    """Estimate the quickest travel time between any two zones by chaining observed routes.
+
+    One row per pair of connected zones, also where too few trips go directly.
+    """
     return routes.fastest_paths(_trips(spark, data_dir, *ROUTE, PICKUP, DROPOFF))
 
 
 def hourly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each zone a gap-free hourly series of pickups and dropoffs over all batch dates."""
+    """Give each zone a gap-free hourly series of pickups and dropoffs over all batch dates.
+
+    Vehicles pile up where ``net_inflow`` is positive and run short where it is negative.
+    """
     days = batch_span(read_table(spark, data_dir, "trips_raw"))
     return demand.hourly_grid(_trips(spark, data_dir, *ROUTE, PICKUP, DROPOFF), *days)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many trips each vendor has under way at once in every hour, to size fleets."""
+    """Find how many trips each vendor has under way at once in every hour, to size fleets.
+
+    One row per vendor and hour. Trips of over eight hours are taken for meters left running.
+    """
     return demand.concurrent_trips(_trips(spark, data_dir, "vendor_id", PICKUP, DROPOFF))
 
 
 def pickup_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join neighbouring busy map cells into pickup hotspots, independent of zone names."""
+    """Join neighbouring busy map cells into pickup hotspots, independent of zone names.
+
+    One row per busy cell, with the name and the size of its region.
+    """
     return demand.hotspot_regions(_trips(spark, data_dir, *PICKUP_POINT))
 
 

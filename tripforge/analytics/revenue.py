@@ -23,7 +23,8 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
         "payment_type": F.upper("payment_type"),
     }
     finest = trips.groupBy(*(column.alias(name) for name, column in dimensions.items())).agg(
-        F.count("*").alias("trips"), *(F.zeroifnull(exact_sum(name)).alias(name) for name in CHARGES)
+        F.count("*").alias("trips"),
+        *(F.zeroifnull(exact_sum(name)).alias(name) for name in CHARGES),
     )
     cube = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

@@ -73,7 +73,7 @@ def speed_profile(trips: DataFrame) -> DataFrame:
 
 
 def flow_rank(trips: DataFrame) -> DataFrame:
-    """Where vehicles end up in the long run if they follow the observed trips: weighted PageRank."""
+    """Where vehicles end up in the long run if they follow the trips: a weighted PageRank."""
     links = trips.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("source", "target", "weight")
     return pagerank(links).toDF("zone_name", "trips_out", "trips_in", "score")
 

@@ -14,8 +14,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query. Each takes a session and the folder of the input tables."""
-    packages = pkgutil.walk_packages(tripforge.__path__, "tripforge.")
-    modules = (importlib.import_module(one.name) for one in packages if one.name.endswith(".queries"))
+    paths = (found.name for found in pkgutil.walk_packages(tripforge.__path__, "tripforge."))
+    modules = (importlib.import_module(path) for path in paths if path.endswith(".queries"))
     return {
         name: function
         for module in modules

@@ -68,7 +68,7 @@ def restatements(trips: DataFrame) -> DataFrame:
     its predecessor out, and the totals are the running sums of those bookings.
     """
     in_order = Window.partitionBy("trip_id").orderBy(BATCH)
-    in_and_out = "stack(2, day, 1, fare_amount, old_day, -1, -old_fare) AS (route_date, trips, fare)"
+    bookings = "stack(2, day, 1, fare_amount, old_day, -1, -old_fare) AS (route_date, trips, fare)"
     changes = (
         trips.withColumn("takes_lead", F.col(DROPOFF) == F.max(DROPOFF).over(in_order))
         .where("takes_lead")
@@ -79,7 +79,7 @@ def restatements(trips: DataFrame) -> DataFrame:
             F.lag(route_date()).over(in_order).alias("old_day"),
             F.lag("fare_amount").over(in_order).alias("old_fare"),
         )
-        .selectExpr(BATCH, in_and_out)
+        .selectExpr(BATCH, bookings)
         .where("route_date IS NOT NULL")
         .groupBy("route_date", BATCH)
         .agg(F.sum("trips").alias("count_change"), F.zeroifnull(exact_sum("fare")).alias("fare"))

@@ -14,7 +14,10 @@ from tripforge.sources.workspace import work_folder
 
 
 def upsert_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the current trips from the older batches, then merge the two newest one by one."""
+    """Load the current trips from the older batches, then merge the two newest one by one.
+
+    One row per trip as it was delivered, with ``first_batch_date``, when it first arrived valid.
+    """
     trips = CurrentTrips(spark, work_folder(spark, "current-trips"))
     for delivery in _deliveries(read_table(spark, data_dir, "trips_raw"), single_batches=2):
         trips.merge(delivery)
@@ -22,7 +25,11 @@ def upsert_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily vendor revenue across batches, and mark the rows that the newest one changed."""
+    """Keep daily vendor revenue across batches, and mark the rows that the newest one changed.
+
+    One row per route date and vendor. Unlike in the per-batch gold table, a revised trip counts
+    once. Only the dates that the newest batch touches are rewritten.
+    """
     folder = work_folder(spark, "running-revenue")
     trips = CurrentTrips(spark, f"{folder}/trips")
     revenue = TripSummary(trips, f"{folder}/revenue", daily_revenue)
@@ -36,20 +43,29 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every published version of each trip with the batch dates between which it held."""
+    """List every published version of each trip with the batch dates between which it held.
+
+    ``valid_from`` is included and ``valid_to`` is not; the latter is null for the current version.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     return changes.version_history(batch_trips(raw, [BATCH, *MESSAGE_FIELDS]))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which published trips the second deliveries would add, remove or change."""
+    """Show which published trips the second deliveries would add, remove or change.
+
+    One row per batch and trip that differs, to judge a redelivery before rerunning its batch.
+    """
     resent = read_table(spark, data_dir, "trips_resent")
     first = read_table(spark, data_dir, "trips_raw").where(in_batches(batch_sizes(resent)))
     return changes.delivery_diff(batch_trips(first), batch_trips(resent))
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each day's revenue was restated as late and revised trips arrived."""
+    """Show how each day's revenue was restated as late and revised trips arrived.
+
+    One row per route date and batch that changed it: the totals as of that batch, and the change.
+    """
     fields = [BATCH, "trip_id", PICKUP, DROPOFF, "fare_amount"]
     return changes.restatements(batch_trips(read_table(spark, data_dir, "trips_raw"), fields))
 

@@ -29,7 +29,11 @@ LOOSER_LIMITS = Limits(passenger_count_min=0, passenger_count_max=8, min_trip_di
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every day's CSV files through all layers; one row per batch with each layer's size."""
+    """Take every day's CSV files through all layers; one row per batch with each layer's size.
+
+    The archived lines are landed as files and published by ``daily.run_batches``. All figures are
+    read back from storage, so they show what a consumer of the lake would find.
+    """
     lake = _lake_with_bronze(spark, data_dir)
     batches = lake.bronze.batches()
     daily.run_batches(lake, batches)
@@ -42,14 +46,22 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every day's CSV files without publishing them; returns the validation reports."""
+    """Check every day's CSV files without publishing them; returns the validation reports.
+
+    One row per batch: its valid rows, its invalid rows and the failures of each rule. This is the
+    way to check a delivery before publishing it, since silver and gold stay untouched.
+    """
     lake = _lake_with_bronze(spark, data_dir)
     daily.validate_batches(lake, lake.bronze.batches())
     return lake.validation_reports.read()
 
 
 def backfill_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the even days, then the odd ones, and let each backfill find what is still to do."""
+    """Land the even days, then the odd ones, and let each backfill find what is still to do.
+
+    The second backfill must fill gaps between published days, and the third finds nothing. One row
+    per batch: the run that published it, and its stored silver rows and fares.
+    """
     lake = _new_lake(spark)
     lines = read_table(spark, data_dir, "bronze_lines")
     is_even_day = F.dayofmonth(BATCH) % 2 == 0
@@ -63,7 +75,11 @@ def backfill_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV files as typed rows, keeping malformed lines with the fields that fit."""
+    """Read the CSV files as typed rows, keeping malformed lines with the fields that fit.
+
+    One row per line that is neither blank nor its file's first. ``_corrupt_record`` holds the line
+    if it has the wrong number of fields or one that does not fit its type.
+    """
     return _lake_with_bronze(spark, data_dir).bronze.read().drop("file_name")
 
 
@@ -73,7 +89,11 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every line that breaks the schema, with its place and cause, for its sender."""
+    """Set aside every line that breaks the schema, with its place and cause, for its sender.
+
+    The ``reason`` is too few fields, too many, or a bad value in ``first_bad_column``. A line that
+    merely fails a quality rule belongs in quarantine, not here.
+    """
     lines = read_table(spark, data_dir, "bronze_lines")
     table = _new_lake(spark).bad_records
     table.replace(corrupt_lines(lines.where(is_record()), TRIP), batch_sizes(lines))
@@ -81,7 +101,11 @@ def bad_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the well-formed rows as CSV batches and read them back unchanged."""
+    """Write the well-formed rows as CSV batches and read them back unchanged.
+
+    Invalid and repeated rows are exported too. Only empty text changes: CSV cannot tell it from
+    null.
+    """
     rows = read_table(spark, data_dir, "trips_raw").where(F.isnull(CORRUPT))
     sizes = batch_sizes(rows)
     bronze = _new_lake(spark).bronze
@@ -90,7 +114,11 @@ def export_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each batch's rejected rows and its validation report; returns the rows."""
+    """Store each batch's rejected rows and its validation report; returns the rows.
+
+    Rows are kept as delivered, repeats included, with the rules that they fail as a list and as
+    text.
+    """
     lake = _new_lake(spark)
     raw = read_table(spark, data_dir, "trips_raw")
     steps.store_quarantine(lake, raw, steps.count_verdicts(lake, raw))
@@ -98,32 +126,53 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each batch's valid trips once, with their features."""
+    """Publish each batch's valid trips once, with their features.
+
+    One row per batch and trip, read back from its folder by route date and vendor. A trip that is
+    sent again in a later batch appears in both; ``upsert_current_trips`` merges across batches.
+    """
     return _lake_with_silver(spark, data_dir).silver.read()
 
 
 def daily_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish fares, tips and trips per batch, day and vendor."""
+    """Publish fares, tips and trips per batch, day and vendor.
+
+    Extras, tax and tolls are not revenue and are left out. ``total_tip`` is null if no trip has a
+    tip.
+    """
     return _publish_gold_table(spark, data_dir, gold.DAILY_VENDOR_REVENUE)
 
 
 def zone_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mean distance and trips per batch, day and pickup zone."""
+    """Publish the mean distance and trips per batch, day and pickup zone.
+
+    The mean is exact and rounded half up, so 1.00 and 1.01 miles give 1.01.
+    """
     return _publish_gold_table(spark, data_dir, gold.ZONE_DISTANCE_SUMMARY)
 
 
 def pickup_hour_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish trips per batch, day and pickup hour."""
+    """Publish trips per batch, day and pickup hour.
+
+    A trip counts once, in the UTC hour in which it starts. Hours without trips have no row.
+    """
     return _publish_gold_table(spark, data_dir, gold.PICKUP_HOUR_TRENDS)
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish fares and trips per batch, day and payment type."""
+    """Publish fares and trips per batch, day and payment type.
+
+    Payment types are upper-cased but not trimmed, and unlisted or missing ones form groups of their
+    own.
+    """
     return _publish_gold_table(spark, data_dir, gold.PAYMENT_TYPE_SUMMARY)
 
 
 def build_gold_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the four gold tables from stored silver alone; one row per batch and table."""
+    """Build the four gold tables from stored silver alone; one row per batch and table.
+
+    ``trip_total`` must equal the batch's silver rows in all four tables.
+    """
     lake = _lake_with_silver(spark, data_dir)
     steps.store_gold(lake, lake.silver.batches())
     return (
@@ -138,7 +187,11 @@ def build_gold_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply second deliveries to just the silver folders they have trips for; a row per folder."""
+    """Apply second deliveries to just the silver folders they have trips for; a row per folder.
+
+    This suits a sender who resends only some dates or vendors. Folders that the second delivery
+    does not reach keep their first rows; ``rerun_replace_batch`` clears those too.
+    """
     silver = _lake_with_silver(spark, data_dir).silver
     resent = read_table(spark, data_dir, "trips_resent")
     silver.replace_partitions(silver_rows(resent), resent.count())
@@ -149,7 +202,10 @@ def rerun_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace redelivered batches in every layer; returns the stored daily vendor revenue."""
+    """Replace redelivered batches in every layer; returns the stored daily vendor revenue.
+
+    Nothing of a batch's first delivery remains, even if the second has no valid row at all.
+    """
     lake = _new_lake(spark)
     for delivery in ("trips_raw", "trips_resent"):
         raw = read_table(spark, data_dir, delivery)
@@ -158,7 +214,11 @@ def rerun_replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the recovery drill; one row per recorded attempt, with the trips that reached gold."""
+    """Run the recovery drill; one row per recorded attempt, with the trips that reached gold.
+
+    The newest batch fails after its first gold table and a backfill redoes it alone, so it has two
+    attempts. In a run that succeeded, ``gold_trips`` is four times ``silver_rows``.
+    """
     lake = _new_lake(spark)
     run_recovery_drill(lake, read_table(spark, data_dir, "trips_raw"))
     in_gold = _stored_gold(lake).groupBy(BATCH).agg(F.sum("trip_count").alias("trips"))
@@ -175,21 +235,30 @@ def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the batches with at most a tenth of their rows rejected, and hold the others."""
+    """Publish the batches with at most a tenth of their rows rejected, and hold the others.
+
+    One row per batch with its share of rejected rows, the ``decision`` and the rows in stored
+    silver.
+    """
     lake = replace(_new_lake(spark), settings=Settings(max_invalid_share=0.1))
     decisions = publish_clean_batches(lake, read_table(spark, data_dir, "trips_raw"))
     return _per_batch(decisions, _silver_totals(lake).drop("total_fare"))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish, loosen the passenger and distance limits, and release the rows that now pass."""
+    """Publish, loosen the passenger and distance limits, and release the rows that now pass.
+
+    One row per batch: the rows released and still quarantined, and silver before and after.
+    """
     lake = _new_lake(spark)
     raw = read_table(spark, data_dir, "trips_raw")
     verdicts = steps.count_verdicts(lake, raw)
     steps.store_quarantine(lake, raw, verdicts)
     before = steps.store_silver(lake, raw, verdicts)
     looser = replace(lake, settings=Settings(limits=LOOSER_LIMITS))
-    released = replay.release(looser, replay.recheck(looser, before))
+    rechecked = replay.recheck(looser, before)
+    replay.release(looser, rechecked)
+    released = {day: verdict.valid_rows for day, verdict in rechecked.items()}
     return _per_batch(
         _counts(spark, "released_rows", [(day, released.get(day, 0)) for day in before]),
         lake.quarantine.read().groupBy(BATCH).agg(F.count("*").alias("still_quarantined")),
@@ -199,7 +268,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite silver into few files per trip date; one row per date with its file counts."""
+    """Rewrite silver into few files per trip date; one row per date with its file counts.
+
+    The copy keeps every row and is checked against its source, which is left as it is.
+    """
     lake = _lake_with_silver(spark, data_dir)
     return compaction.compact_silver(lake, f"{lake.root}/silver/compacted")
 

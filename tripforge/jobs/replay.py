@@ -1,5 +1,6 @@
 """Releasing quarantined rows after the limits were loosened, without going back to bronze."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
@@ -14,9 +15,11 @@ from tripforge.operators.latest import keep_latest
 from tripforge.operators.lookup import attach
 from tripforge.plans.silver import silver_rows
 from tripforge.schema import BATCH, DROPOFF
-from tripforge.sources.batch_table import batch_sizes, in_batches
+from tripforge.sources.batch_table import in_batches
 from tripforge.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _TRIP_KEY = ["trip_id", BATCH]
 
 
@@ -24,28 +27,32 @@ def replay_quarantine(lake: Lake, run_id: str | None = None) -> dict[date, int]:
     """Bring the published batches in line with looser rules; returns the rows released by batch.
 
     Batches that were only validated or are held at the gate have no silver to release rows to, and
-    are left for a backfill. So are those of a replay that stops midway, as its report shows.
+    are left for a backfill. So are those of a replay that stops midway, as its report shows. A
+    batch whose quarantine a later validation changed is skipped with a warning, and needs a rerun.
     """
-    rechecked = recheck(lake, lake.run_log.published_batches())
-    if not rechecked:
-        return {}
-    with lake.run_log.record(REPLAY_JOB, rechecked, run_id) as run:
-        with run.step("transformation"):
-            released = release(lake, rechecked)
-            run.note("released_rows", released)
-        with run.step("gold"):
-            run.note("gold", steps.store_gold(lake, rechecked))
-    return released
+    published = lake.run_log.published_batches()
+    if outdated := published & lake.run_log.revalidated_batches():
+        days = ", ".join(map(str, sorted(outdated)))
+        log.warning("the quarantine of %s no longer complements its silver; run it again", days)
+    rechecked = recheck(lake, published - outdated)
+    if rechecked:
+        with lake.run_log.record(REPLAY_JOB, rechecked, run_id) as run:
+            with run.step("transformation"):
+                totals = release(lake, rechecked)
+                run.note("validation", {day: totals[day].validation_report() for day in totals})
+            with run.step("gold"):
+                run.note("gold", steps.store_gold(lake, rechecked))
+    return {batch: verdict.valid_rows for batch, verdict in rechecked.items()}
 
 
 def recheck(lake: Lake, batches: Collection[date]) -> steps.Verdicts:
-    """The present rules' verdicts on the stored quarantine, for batches in which some row passes."""
+    """The present rules' verdicts on stored quarantine, for the batches in which a row passes."""
     verdicts = steps.count_verdicts(lake, lake.quarantine.read(batches))
     return {batch: verdict for batch, verdict in verdicts.items() if verdict.valid_rows}
 
 
-def release(lake: Lake, rechecked: steps.Verdicts) -> dict[date, int]:
-    """Move the rows that passed ``recheck`` from quarantine to silver; returns how many by batch.
+def release(lake: Lake, rechecked: steps.Verdicts) -> steps.Verdicts:
+    """Move the rows that passed ``recheck`` to silver; returns the whole batches' new verdicts.
 
     They compete for their batch's silver like any others. The rest stay in quarantine with their
     new reasons, and the validation reports are brought up to date.
@@ -59,7 +66,7 @@ def release(lake: Lake, rechecked: steps.Verdicts) -> dict[date, int]:
     arrivals = silver_rows(held, [BATCH, *lake.settings.feed], lake.settings.rules)
     _merge_into_silver(lake, arrivals, rechecked)
     steps.store_quarantine(lake, held, totals)
-    return {batch: verdict.valid_rows for batch, verdict in rechecked.items()}
+    return totals
 
 
 def _merge_into_silver(lake: Lake, arrivals: DataFrame, batches: Collection[date]) -> None:

@@ -112,7 +112,3 @@ def store_gold(lake: Lake, batches: Collection[date]) -> dict[date, dict[str, Wr
         )
         tables = list(zip(GOLD_TABLES, side_by_side(lake.spark, writes), strict=True))
     return {batch: {table.name: written[batch] for table, written in tables} for batch in batches}
-
-
-def _total(verdicts: Verdicts, counter: str) -> int:
-    return sum(counts[counter] for counts in verdicts.values())

@@ -23,12 +23,20 @@ _METER = ("vendor_id", PICKUP, DROPOFF, "trip_distance", "fare_amount")
 
 
 def vendor_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each vendor's base fare, rate per mile and rate per minute."""
+    """Recover each vendor's base fare, rate per mile and rate per minute.
+
+    One row per vendor with enough trips. A large ``rmse`` means that it does not keep to one
+    tariff.
+    """
     return fit_tariffs(current_trips(read_table(spark, data_dir, "trips_raw"), _METER))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the duration of last week's trips from their distance, places and start time."""
+    """Predict the duration of last week's trips from their distance, places and start time.
+
+    The model is trained on the earlier batches, stored, and loaded again to score. One row per
+    trip.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     places_and_times = (*ROUTE, *PICKUP_POINT, *DROPOFF_POINT, PICKUP, DROPOFF)
     trips = current_trips(raw, [BATCH, "trip_id", "trip_distance", *places_and_times])
@@ -41,7 +49,11 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispute_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score last week's trips for the risk of a payment dispute."""
+    """Score last week's trips for the risk of a payment dispute.
+
+    The model is trained on the earlier batches, stored, and loaded again to score. One row per
+    trip, so that the riskiest fares can be reviewed first.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     trips = current_trips(raw, [BATCH, "trip_id", "payment_type", *_METER])
     trips = materialize(trips.where("payment_type IS NOT NULL"), "paid-trips")
@@ -53,7 +65,11 @@ def dispute_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_zone_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing or unlisted pickup zones from coordinates, checked on last week's trips."""
+    """Fill in missing or unlisted pickup zones from coordinates, checked on last week's trips.
+
+    Rows with the ``role`` imputed get a zone that they lacked. Those that are held_out have a known
+    zone, which shows how often the prediction is right.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     trips = _located_trips(raw, BATCH, "pickup_zone")
     trips = places.with_zone_listed(trips, read_table(spark, data_dir, "known_codes"))
@@ -66,12 +82,18 @@ def missing_zone_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the pickup points around twelve centres, as waiting places for vehicles."""
+    """Cluster the pickup points around twelve centres, as waiting places for vehicles.
+
+    One row per trip with a position, with its nearest centre.
+    """
     return places.cluster_pickups(_located_trips(read_table(spark, data_dir, "trips_raw")))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast last week's hourly pickups for every zone from the weeks before."""
+    """Forecast last week's hourly pickups for every zone from the weeks before.
+
+    One row per zone and hour, with ``forecast_trips`` beside ``actual_trips``.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     first, last = batch_span(raw)
     trips = current_trips(raw, ["pickup_zone", PICKUP])
@@ -79,7 +101,10 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trip for oddities in fare, distance, time and place that no rule covers."""
+    """Score every trip for oddities in fare, distance, time and place that no rule covers.
+
+    The score is the trip's largest deviation from comparable trips, and ``main_reason`` names it.
+    """
     trips = current_trips(read_table(spark, data_dir, "trips_raw"))
     measured = materialize(anomalies.measure_trips(trips), "measured-trips")
     norms = materialize(anomalies.learn_norms(measured), "trip-norms")

@@ -8,37 +8,62 @@ from tripforge.sources.tables import read_table
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Show each site's newest run reports with their step counts and layer statistics."""
+    """Show each site's newest run reports with their step counts and layer statistics.
+
+    One row for each readable report among a site's newest ``limit`` files.
+    """
     return newest_runs(read_table(spark, data_dir, "run_reports"), limit)
 
 
 def parse_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all readable reports into one typed run history."""
+    """Load all readable reports into one typed run history.
+
+    One row per report with its ``outcome``: complete, validate_only or failed. Cut-off, vanished
+    and unrelated files are skipped.
+    """
     return run_history(_reports(spark, data_dir))
 
 
 def step_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each step takes per batch date, and at which site it was slowest."""
+    """Show how long each step takes per batch date, and at which site it was slowest.
+
+    One row per batch date and step, failed runs and reruns included. The median and the 95th
+    percentile are exact.
+    """
     return health.step_durations(_reports(spark, data_dir))
 
 
 def batch_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List per site and day whether its batch was published, failed or never ran."""
+    """List per site and day whether its batch was published, failed or never ran.
+
+    Days in the ``state`` missing or failed are the ones to rerun; ``failed_step`` says where to
+    look.
+    """
     return health.batch_states(_reports(spark, data_dir))
 
 
 def run_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs whose counts contradict each other, a sign of lost or doubled rows."""
+    """Find runs whose counts contradict each other, a sign of lost or doubled rows.
+
+    One row per report and broken check, with the two values that disagree.
+    """
     return health.contradictions(_reports(spark, data_dir))
 
 
 def run_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag batches whose reject share jumps or whose volume drops against their site's last."""
+    """Flag batches whose reject share jumps or whose volume drops against their site's last.
+
+    One row per site and batch date, compared with up to seven batches before it. A batch that was
+    rerun counts by its last run.
+    """
     return health.quality_alerts(_reports(spark, data_dir))
 
 
 def rule_failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how often each rule fails per day across all sites."""
+    """Track how often each rule fails per day across all sites.
+
+    One row per batch date and rule, from the reports alone. A batch that was rerun counts once.
+    """
     return health.rule_failures(_reports(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ are left out. Any other column of the input, such as ``site_id``, passes through
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripforge.schema import Schema
+from tripforge.schema import Schema, ddl
 
 DEFAULT_PREFIX = "run_metrics"
 
@@ -22,9 +22,10 @@ REPORT: Schema = {
     "end_time": "double",
     "steps": "array<struct<name: string, duration_seconds: double>>",
 }
+# Rule counters are read as text and then cast, as one misfit would void a whole map of numbers.
 STATS: Schema = {
     "ingestion": "struct<records_read: bigint, corrupt_records: bigint>",
-    "validation": "map<string, bigint>",
+    "validation": "map<string, string>",
     "quarantine_path": "string",
     "silver": "struct<path: string, rows: bigint>",
     "gold": "map<string, struct<path: string, rows: bigint>>",
@@ -34,6 +35,7 @@ COMPLETE = "complete"
 VALIDATE_ONLY = "validate_only"
 FAILED = "failed"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INPUT_COUNTS = (
     "stats.ingestion.records_read",
     "stats.ingestion.corrupt_records",
@@ -49,29 +51,23 @@ def read_reports(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     run that reached gold is complete, one with validation counts alone only validated, and any
     other failed.
     """
+    # from_json reads past some syntax errors and ignores what follows an object. Counting the
+    # body as the elements of an array notices both.
+    in_brackets = F.concat(F.lit("["), "body", F.lit("]"))
+    schema = f"array<struct<{ddl(REPORT)}, stats struct<{ddl(STATS)}>>>"
+    parsed = F.from_json(in_brackets, schema, _STRICT_JSON)
+    counters = F.transform_values("stats.validation", lambda _, text: text.try_cast("bigint"))
 
-    # Members are cast one by one, so a job pays only for those it uses, and a value of the wrong
-    # type nulls just itself, where from_json would drop the whole map around it.
-    def members(path: str, schema: Schema) -> list[Column]:
-        return [
-            F.try_variant_get("_json", f"{path}.{name}", kind).alias(name)
-            for name, kind in schema.items()
-        ]
-
-    # Parsed as the only element of an array, a body with anything after its object is refused.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    is_one_object = F.col("body").rlike(r"\A\s*\{") & F.expr(
-        "_json IS NOT NULL AND try_variant_get(_json, '$[1]', 'variant') IS NULL"
-    )
-    stats = F.struct(*members("$[0].stats", STATS)).alias("stats")
     only_validated = F.isnotnull("stats.validation") & F.isnull("stats.ingestion")
     outcome = F.when(F.isnotnull("stats.gold"), COMPLETE).when(only_validated, VALIDATE_ONLY)
     return (
-        files.where(_is_report(prefix))
-        .select("*", F.explode(F.array(parsed)).alias("_json"))
-        .where(is_one_object)
-        .select(*files.drop("body").columns, *members("$[0]", REPORT), stats)
+        files.where(_is_report(prefix) & (F.json_array_length(in_brackets) == 1))
+        # Coming from a generator, the parsing is not copied into every filter that follows.
+        .select("*", F.explode(F.array(parsed)).alias("_objects"))
+        .where("get(_objects, 0) IS NOT NULL")
+        .select(*files.drop("body").columns, F.inline("_objects"))
         .withColumn("outcome", outcome.otherwise(FAILED))
+        .withColumn("stats", F.col("stats").withField("validation", counters))
     )
 
 

@@ -116,9 +116,8 @@ class RunLog:
         """The reports of runs that write silver, numbered from 1 in each batch as ``attempt``."""
         in_order = Window.partitionBy(BATCH).orderBy("file_name")
         return (
-            read_reports(self.files(), self.prefix)
+            self._reports()
             .where(F.col("job").isin(PUBLISH_JOB, REPLAY_JOB))
-            .withColumn(BATCH, reported_batch())
             .select(
                 "*",
                 F.row_number().over(in_order).alias("attempt"),
@@ -134,6 +133,20 @@ class RunLog:
         latest = self.attempts().groupBy(BATCH).agg(F.max_by("status", "file_name").alias("status"))
         return {batch for batch, status in latest.collect() if status == "succeeded"}
 
+    def revalidated_batches(self) -> set[date]:
+        """The batches that were validated with another result since their latest attempt.
+
+        Their quarantine then stems from other rules or another delivery than their silver.
+        """
+        result = F.struct("status", F.map_entries("stats.validation"))
+        attempt_file = F.when(F.col("job") != VALIDATE_JOB, F.col("file_name"))
+        differs = F.max_by(result, "file_name") != F.max_by(result, attempt_file)
+        batches = self._reports().groupBy(BATCH).agg(differs)
+        return {batch for batch, is_revalidated in batches.collect() if is_revalidated}
+
+    def _reports(self) -> DataFrame:
+        return read_reports(self.files(), self.prefix).withColumn(BATCH, reported_batch())
+
     def _write(self, run: Run, token: str) -> None:
         # Written without a Spark job, so that a run which lost its executors is still reported.
         started = datetime.fromtimestamp(run.start_time, UTC).strftime("%Y%m%dT%H%M%SZ_%f")

@@ -11,7 +11,10 @@ from tripforge.sources.tables import read_table
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every row with all the rules that it fails."""
+    """Tag every row with all the rules that it fails.
+
+    Every raw row comes back once, with ``validation_errors`` in rule order and ``is_valid``.
+    """
     return rules.tagged(read_table(spark, data_dir, "trips_raw"), STANDARD_RULES)
 
 
@@ -32,7 +35,11 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each batch's valid rows, invalid rows and failures per rule."""
+    """Count each batch's valid rows, invalid rows and failures per rule.
+
+    A row counts under every rule that it fails, so the rules can add up to more than the invalid
+    rows.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     return raw.groupBy(BATCH).agg(*rules.failure_counts(STANDARD_RULES))
 

@@ -34,7 +34,8 @@ def column_profile(raw: DataFrame, schema: Schema = TRIP) -> DataFrame:
         for position, (name, kind) in enumerate(schema.items())
     )
     unpivot = f"stack({len(schema)}, {', '.join(cells)}) AS (field, number, text, time)"
-    values = raw.selectExpr(BATCH, unpivot).groupBy(BATCH, "field", "number", "text", "time").count()
+    unpivoted = raw.selectExpr(BATCH, unpivot)
+    values = unpivoted.groupBy(unpivoted.columns).count()
 
     is_null = F.expr("number IS NULL AND text IS NULL AND time IS NULL")
     number, rows = finite("number"), F.col("count")
@@ -74,7 +75,7 @@ def as_compared(value: str) -> Column:
 
 
 def unknown_codes(raw: DataFrame, known_codes: DataFrame) -> DataFrame:
-    """The values that ``known_codes`` does not list, with the code meant if only spelling differs."""
+    """The values missing from ``known_codes``, with the code meant if only spelling differs."""
 
     def with_forms(rows: DataFrame, value: str) -> DataFrame:
         return rows.withColumns({"exact": as_compared(value), "loose": F.lower(F.trim(value))})

@@ -17,102 +17,166 @@ from tripforge.sources.workspace import materialize
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every delivered file for corrupt lines and for a changed header."""
+    """Audit every delivered file for corrupt lines and for a changed header.
+
+    One row per file. Fields are read by position, so a ``header_status`` of reordered or different
+    may mean values in the wrong columns even where no line is corrupt.
+    """
     return audit_files(read_table(spark, data_dir, "bronze_lines"))
 
 
 def salvage_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back the valid trips inside corrupt lines, naming the mends that each one needed."""
+    """Win back the valid trips inside corrupt lines, naming the mends that each one needed.
+
+    One row per trip; ``part_no`` tells apart those of lines that ran together.
+    """
     lines = read_table(spark, data_dir, "bronze_lines").where(is_record())
     return salvage_trips(materialize(corrupt_lines(lines, TRIP), "bad-records"))
 
 
 def rule_profile_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each configured set of limits would accept or reject, before switching to it."""
+    """Show what each configured set of limits would accept or reject, before switching to it.
+
+    One row per profile and batch. ``newly_rejected`` and ``newly_accepted`` are counted against the
+    standard limits.
+    """
     profiles = read_table(spark, data_dir, "rule_profiles")
     return rejections.profile_impact(read_table(spark, data_dir, "trips_raw"), profiles)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row and every unit of fare as quarantined, superseded or published."""
+    """Account for every row and every unit of fare as quarantined, superseded or published.
+
+    One row per batch, in which the three add up to what was delivered.
+    """
     return rejections.reconcile_layers(read_table(spark, data_dir, "trips_raw"))
 
 
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the vendors in each batch by their share of rejected rows."""
+    """Rank the vendors in each batch by their share of rejected rows.
+
+    One row per batch and vendor. Rank 1 is the cleanest, and ``top_rule`` is the rule to take up
+    with the vendor first.
+    """
     return rejections.vendor_scorecard(read_table(spark, data_dir, "trips_raw"))
 
 
 def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rules that fail together."""
+    """Find the rules that fail together.
+
+    One row per pair. An ``overlap`` near 1 points to a single cause or to a redundant rule.
+    """
     return rejections.rule_cooccurrence(read_table(spark, data_dir, "trips_raw"))
 
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each rejected trip whether a valid version had arrived by the newest batch."""
+    """Tell for each rejected trip whether a valid version had arrived by the newest batch.
+
+    One row per trip id. Its ``status`` is open, repaired, same_batch or accepted_before.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     return rejections.resolution(raw, as_of=batch_span(raw)[1])
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw twenty rejected rows for every combination of failed rules, for manual review."""
+    """Draw twenty rejected rows for every combination of failed rules, for manual review.
+
+    Copies count once, so a retry storm does not crowd out other rows. ``stratum_rows`` is the
+    number of different rows that a reason's sample stands for.
+    """
     return rejections.review_sample(read_table(spark, data_dir, "trips_raw"))
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that were delivered more than once, and the fields in which they disagree."""
+    """List the ids that were delivered more than once, and the fields in which they disagree.
+
+    The ``kind`` is copies if all rows agree, which is harmless, and conflict if deduplication has
+    to choose.
+    """
     return duplicates.repeated_ids(read_table(spark, data_dir, "trips_raw"))
 
 
 def double_billed_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group trips that look like one ride billed under several ids."""
+    """Group trips that look like one ride billed under several ids.
+
+    Such bills share vendor, route and distance, and both their times lie within two minutes. One
+    row per trip in a group; the earliest of each is the one to keep.
+    """
     fields = ["trip_id", PICKUP, DROPOFF, "fare_amount", *duplicates.RIDE]
     trips = current_trips(read_table(spark, data_dir, "trips_raw"), fields)
     return duplicates.double_billing(trips)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every trip field in every batch."""
+    """Profile every trip field in every batch.
+
+    One row per batch and field, over all delivered rows: nulls, exact distinct values, the range
+    and mean of numbers, and the length of the longest text.
+    """
     return profiling.column_profile(read_table(spark, data_dir, "trips_raw"))
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vendor, zone, payment and trip-type values that are not in the configured lists."""
+    """Find vendor, zone, payment and trip-type values that are not in the configured lists.
+
+    One row per field and value. ``suggested_code`` is set where only case or padding is off.
+    """
     known = read_table(spark, data_dir, "known_codes")
     return profiling.unknown_codes(read_table(spark, data_dir, "trips_raw"), known)
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each batch's fares and distances have moved from the week before."""
+    """Measure how far each batch's fares and distances have moved from the week before.
+
+    One row per batch and feature. A population stability index (``psi``) above about 0.2 is
+    commonly read as a real shift, such as a new tariff.
+    """
     return profiling.drift(valid_rows(read_table(spark, data_dir, "trips_raw")))
 
 
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag valid trips that are too long, too fast, future-dated or at odds with their position."""
+    """Flag valid trips that are too long, too fast, future-dated or at odds with their position.
+
+    One row per current trip that raises any flag, with all its ``flags``.
+    """
     ends = (PICKUP, DROPOFF, *PICKUP_POINT, *DROPOFF_POINT)
     fields = ["trip_id", BATCH, *ends, "trip_distance", "tip_amount"]
     return plausibility.implausible(current_trips(read_table(spark, data_dir, "trips_raw"), fields))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips charged far more or less per mile than their vendor's trips of that length."""
+    """Find trips charged far more or less per mile than their vendor's trips of that length.
+
+    One row per trip that lies over three interquartile ranges outside its peers' exact quartiles.
+    """
     fields = ["trip_id", "vendor_id", "trip_distance", "fare_amount"]
     trips = current_trips(read_table(spark, data_dir, "trips_raw"), fields)
     return plausibility.fare_outliers(trips)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each vendor's trips arrive, to know when a day's figures are complete."""
+    """Show how late each vendor's trips arrive, to know when a day's figures are complete.
+
+    One row per vendor and ``lag_days``, counting each trip at its first valid arrival.
+    """
     return timeliness.arrival_lags(valid_rows(read_table(spark, data_dir, "trips_raw")))
 
 
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches of two hours or more in which a vendor has no valid trip."""
+    """Find stretches of two hours or more in which a vendor has no valid trip.
+
+    One row per gap, from the last pickup before it to the first after. A busy vendor's gap is a
+    sign of lost data.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     return timeliness.feed_gaps(valid_rows(raw), *batch_span(raw))
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn candidate rules from the older batches, and try them on those of the last week."""
+    """Learn candidate rules from the older batches, and try them on those of the last week.
+
+    One row per rule: a ``condition`` that can go into the settings as it is, the rows that it would
+    reject, and whether it ``holds_up`` on the batches it was not learned from.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     return suggest_rules(raw, read_table(spark, data_dir, "known_codes"), last_week_start(raw))

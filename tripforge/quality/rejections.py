@@ -47,7 +47,7 @@ def profile_impact(raw: DataFrame, profiles: DataFrame, rules: Rules = STANDARD_
 
 
 def reconcile_layers(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Account for each batch's rows and fares as quarantined, superseded by a copy, or published."""
+    """Account for each batch's rows and fares as quarantined, superseded or published."""
     valid = passes_all(rules)
     delivered = (
         raw.withColumn("rejected_fare", F.when(~valid, F.col("fare_amount")))

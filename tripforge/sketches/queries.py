@@ -11,24 +11,36 @@ from tripforge.sources.workspace import work_folder
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct trips per batch, per trailing week and to date from stored sketches."""
+    """Estimate distinct trips per batch, per trailing week and to date from stored sketches.
+
+    One row per batch. The estimates have a standard error below 1%, and no old batch is read again.
+    """
     counts = TripCounts(spark, work_folder(spark, "trip-sketches"))
     counts.add(valid_rows(read_table(spark, data_dir, "trips_raw")))
     return counts.estimates()
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of fare, distance, duration and fare per mile for each vendor."""
+    """Estimate percentiles of fare, distance, duration and fare per mile for each vendor.
+
+    One row per vendor, feature and percentile, for tuning the validation limits.
+    """
     return feature_percentiles(valid_rows(read_table(spark, data_dir, "trips_raw")))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the busiest routes without keeping a count for every rare or free-text zone."""
+    """Find the busiest routes without keeping a count for every rare or free-text zone.
+
+    Every route with at least one in 500 rows is returned, and none with fewer than one in 1000.
+    """
     return frequent_routes(valid_rows(read_table(spark, data_dir, "trips_raw")))
 
 
 def approx_resent_trip_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each batch for ids that were probably delivered before, from stored Bloom filters."""
+    """Screen each batch for ids that were probably delivered before, from stored Bloom filters.
+
+    One row per batch and suspect id. No resent id is missed; under 1% of new ones are false alarms.
+    """
     raw = read_table(spark, data_dir, "trips_raw")
     screen = ResendScreen(spark, work_folder(spark, "id-filters"), capacity=raw.count())
     screen.remember(raw)

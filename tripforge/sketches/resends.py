@@ -50,7 +50,8 @@ class ResendScreen:
     @property
     def _table(self) -> BatchTable:
         """The filters. Their shape is part of the path, since another would miss every id."""
-        if storage.partition_values(self.spark, self.root, "blocks") not in ([], [f"{self._blocks}"]):
+        stored_shapes = storage.partition_values(self.spark, self.root, "blocks")
+        if stored_shapes not in ([], [str(self._blocks)]):
             raise ValueError(f"the filters at {self.root} have another capacity or error rate")
         return BatchTable(self.spark, f"{self.root}/blocks={self._blocks}", _FILTERS)
 

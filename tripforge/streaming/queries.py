@@ -27,7 +27,10 @@ INCREMENTS = 3
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick up CSV files as they land and route each line once; returns the tally of every file."""
+    """Pick up CSV files as they land and route each line once; returns the tally of every file.
+
+    Valid rows are accepted and all others quarantined. Repeats are kept for later steps to drop.
+    """
     job = _new_job(spark, BronzeIngest)
     bronze = Bronze(spark, work_folder(spark, "bronze"))
     stream = bronze.stream()
@@ -38,42 +41,67 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rule_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live counts of rule failures per vendor."""
+    """Keep live counts of rule failures per vendor.
+
+    One row per vendor and rule, with the first and the last batch in which it failed.
+    """
     return _feed_trips(spark, data_dir, RuleCounters)
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each valid trip message on once, however often it is resent."""
+    """Pass each valid trip message on once, however often it is resent.
+
+    A revision is a message of its own, so a trip id can come more than once.
+    """
     return _feed_trips(spark, data_dir, DistinctMessages)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a silver table with the newest valid version of each trip."""
+    """Keep a silver table with the newest valid version of each trip.
+
+    One row per trip across all batches, with its features. Invalid rows go to quarantine.
+    """
     return _feed_trips(spark, data_dir, SilverUpsert)
 
 
 def stream_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly revenue per vendor that corrects itself when a trip is revised."""
+    """Keep hourly revenue per vendor that corrects itself when a trip is revised.
+
+    A newer version takes back its predecessor's fare, even from another hour or vendor.
+    """
     return _feed_trips(spark, data_dir, VendorRevenue)
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count on-time pickups per zone in sliding one-hour windows."""
+    """Count on-time pickups per zone in sliding one-hour windows.
+
+    Windows start every quarter hour. Rows over three days late or dated in the future are set
+    aside.
+    """
     return _feed_trips(spark, data_dir, ZoneDemand)
 
 
 def stream_reject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect bursts of rejected trips from one vendor, such as a fleet of broken meters."""
+    """Detect bursts of rejected trips from one vendor, such as a fleet of broken meters.
+
+    One row per run of at least two rejected rows whose pickups are at most ten minutes apart.
+    """
     return _feed_trips(spark, data_dir, RejectBursts)
 
 
 def stream_repair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match rejected trips with valid versions that arrive within three days."""
+    """Match rejected trips with valid versions that arrive within three days.
+
+    One row per trip and pair of batches, so that quarantine cases can close by themselves.
+    """
     return _feed_trips(spark, data_dir, RepairMatches)
 
 
 def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a board of each site's latest run as reports arrive in no particular order."""
+    """Keep a board of each site's latest run as reports arrive in no particular order.
+
+    One row per site. ``failures_since_complete`` is what to alert on.
+    """
     files = read_table(spark, data_dir, "run_reports")
     turn = integer_between(uniform(0, "arrival", "site_id", "file_name"), 0, INCREMENTS - 1)
     increments = [files.where(turn == number) for number in range(INCREMENTS)]

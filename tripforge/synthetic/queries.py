@@ -19,17 +19,27 @@ SEED = 42
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a random twentieth of the trips one known fault each, to test the quality rules."""
+    """Give a random twentieth of the trips one known fault each, to test the quality rules.
+
+    One row per current trip; ``fault`` names what was done to it, or is null.
+    """
     return with_faults(current_trips(read_table(spark, data_dir, "trips_raw"), list(TRIP)), SEED)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append identical copies of exactly a fiftieth of the trips, to test deduplication."""
+    """Append identical copies of exactly a fiftieth of the trips, to test deduplication.
+
+    Every current trip comes once, and the chosen ones again with ``is_copy`` set.
+    """
     return with_copies(current_trips(read_table(spark, data_dir, "trips_raw"), list(TRIP)), SEED)
 
 
 def dirty_bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each batch's sound trips into dirty CSV files, and count the dirt that reads back."""
+    """Turn each batch's sound trips into dirty CSV files, and count the dirt that reads back.
+
+    One row per batch. Since the amounts of faults, copies and broken lines are known, ingestion and
+    the rules can be held against them.
+    """
     silver = silver_rows(read_table(spark, data_dir, "trips_raw"))
     trips = materialize(silver.select(BATCH, *TRIP), "sound-trips")
     return _export_and_count(trips, batch_sizes(trips))

@@ -43,7 +43,9 @@ class City:
     latitudes: Sequence[float] = (40.63, 40.85)
 
 
-def invent_trips(spark: SparkSession, sizes: Mapping[date, int], city: City, seed: int) -> DataFrame:
+def invent_trips(
+    spark: SparkSession, sizes: Mapping[date, int], city: City, seed: int
+) -> DataFrame:
     """``batch_date`` and the trip fields for ``sizes[batch]`` valid trips in each batch."""
 
     def draw(purpose: str) -> Column:
