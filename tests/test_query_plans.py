@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import DAY_1, table, trip
 from tripforge.operators.lookup import attach
 from tripforge.plans import gold, queries
 from tripforge.plans.silver import current_trips, silver_rows
-from tripforge.schema import CORRUPT
+from tripforge.quality.duplicates import repeated_ids
+from tripforge.quality.files import audit_files
+from tripforge.schema import BATCH, CORRUPT
 from tripforge.sources.tables import read_table
+from tripforge.synthetic.trips import City, invent_trips
 
 
 @pytest.fixture
@@ -26,6 +30,21 @@ def raw(spark, small_data):
     return read_table(spark, small_data, "trips_raw")
 
 
+@pytest.fixture
+def cluster(spark):
+    """A cluster in miniature: many partitions, and nothing small enough to broadcast."""
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def steps(text, name):
     return len(re.findall(rf"^\(\d+\) \w*{name}", text, re.MULTILINE))
 
@@ -66,18 +85,41 @@ def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, lake, capsys):
     assert 0 < max(map(int, sizes)) < 8000
 
 
-def test_a_hot_key_is_split_when_figures_are_attached(spark, plan):
-    # A small cluster in miniature: many partitions, and nothing small enough to broadcast.
-    settings = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    rows = session.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 999) AS key")
+def test_rows_that_only_look_small_are_not_broadcast_to_their_groups(spark, plan):
+    rows = spark.range(1).selectExpr("explode(sequence(1, 1000000000 + id)) AS key")
+    groups = spark.range(10**9).selectExpr("id AS key", "id AS figure")
+    assert steps(plan(rows.join(groups, "key")), "BroadcastExchange") == 1
+    assert steps(plan(attach(rows, groups, ["key"])), "BroadcastExchange") == 0
+
+
+def test_many_invented_trips_are_known_to_be_many(spark, plan):
+    trips = invent_trips(spark, {DAY_1: 10**9}, City(), seed=0)
+    assert steps(plan(trips), "Exchange") == 0
+    assert steps(plan(trips.join(trips.select("trip_id"), "trip_id")), "BroadcastExchange") == 0
+
+
+def test_a_hot_key_is_split_when_figures_are_attached(cluster, plan):
+    rows = cluster.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 999) AS key")
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan(joined)
+
+
+def test_a_hot_id_is_split_when_repeats_are_audited(cluster, plan):
+    fields = {name: F.lit(value) for name, value in trip("hot").items()}
+    fields |= {"trip_id": F.expr("IF(id % 3 = 0, 'hot', string(id))"), "extra": F.rand(1)}
+    audit = repeated_ids(cluster.range(0, 60_000, 1, 8).withColumns(fields))
+    assert audit.collect() == [("hot", 20_000, 1, 20_000, "conflict", ["extra"])]
+    assert "skew=true" in plan(audit)
+
+
+def test_a_huge_file_is_split_when_files_are_audited(cluster, plan):
+    lines = cluster.range(0, 60_000, 1, 8).selectExpr(
+        f"DATE'{DAY_1}' AS {BATCH}",
+        "IF(id % 3 = 1, 'huge', string(id % 999)) AS file_name",
+        "id AS line_no",
+        "md5(string(id)) AS raw_line",
+    )
+    audit = audit_files(lines)
+    assert sum(file.corrupt_records for file in audit.collect()) == 59_999
+    assert "skew=true" in plan(audit)

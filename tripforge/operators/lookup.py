@@ -11,9 +11,18 @@ def attach(
 ) -> DataFrame:
     """Join ``groups``, which has one row per key, to ``rows``. A null key matches a null key.
 
-    Joining on one struct gives ``groups`` a shuffle of its own even when it has just been
-    aggregated by ``keys``. Adaptive execution needs that: it then broadcasts ``groups`` if its
-    measured size allows, and otherwise splits a hot key's rows over several tasks.
+    Adaptive execution broadcasts ``groups`` if its measured size allows, and otherwise splits a hot
+    key's rows over several tasks. It would not split them if an aggregate by ``keys``, before or
+    after, shared the join's shuffle. Joining on one struct gives the join a shuffle of its own.
     """
-    key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(groups.select("*", key).drop(*keys), "_key", how).drop("_key")
+    key = F.struct(*keys)
+    keyed_rows = rows.withColumn("_key", key)
+    keyed_groups = groups.withColumn("_group_key", key).drop(*keys)
+    on = F.col("_key") == F.col("_group_key")
+    if how == "inner":
+        # An inner join may broadcast ``rows``, whose size Spark underestimates many times over if
+        # they are exploded or compress well. The left side of an outer join is never broadcast.
+        joined = keyed_rows.join(keyed_groups, on, "left").where("_key <=> _group_key")
+    else:
+        joined = keyed_rows.join(keyed_groups, on, how)
+    return joined.drop("_key", "_group_key")

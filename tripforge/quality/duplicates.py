@@ -25,7 +25,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         rows.groupBy("trip_id").agg(F.count("*").alias("row_count")).where("row_count > 1"),
         "repeated-ids",
     )
-    suspects = rows.join(repeats, "trip_id")
+    suspects = attach(rows, repeats, ["trip_id"])
     batches = suspects.groupBy("trip_id").agg(F.count_distinct(BATCH).alias("batch_count"))
 
     # A field differs if it has two values, or a value in some versions and null in others.

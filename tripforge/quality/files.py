@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.operators.csv_lines import LINE, is_blank, parse_lines
+from tripforge.operators.lookup import attach
 from tripforge.schema import BATCH, CORRUPT, TRIP, Schema
 from tripforge.sources.bronze import is_record
 from tripforge.sources.workspace import materialize
@@ -15,7 +16,7 @@ def audit_files(lines: DataFrame, schema: Schema = TRIP) -> DataFrame:
     """One row per file of numbered ``lines``: the state of its header and its line counts."""
     headers = lines.where("line_no = 1").select(*_FILE, F.col(LINE).alias("header"))
     # Stored, the headers have a known size, and the lines are not shuffled unless it is large.
-    marked = lines.join(materialize(headers, "file-headers"), _FILE, "left").select(
+    marked = attach(lines, materialize(headers, "file-headers"), _FILE, "left").select(
         *_FILE,
         "header",
         LINE,

@@ -15,7 +15,7 @@ from tripforge.sources import storage
 from tripforge.sources.tables import empty_table
 
 # A write of up to this many rows has no folder that is too large for one task.
-_SMALL_WRITE_ROWS = 1_000_000
+_SMALL_WRITE_ROWS = 400_000
 # A write counts the rows of each of its batches separately, so it takes only so many.
 _BATCHES_PER_WRITE = 64
 

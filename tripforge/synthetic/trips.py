@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.draws import integer_between, one_of, uniform
 from tripforge.functions.times import midnight
 from tripforge.schema import BATCH, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIP
-from tripforge.sources.tables import small_table
+from tripforge.sources.tables import empty_table
 
 # The named batch sizes, in trips.
 SIZE_PRESETS = {"small": 5_000, "medium": 50_000, "large": 200_000}
@@ -27,7 +28,6 @@ AMOUNT_RANGES = {
     "tolls_amount": (0.0, 10.0),
 }
 
-_TRIPS_PER_BLOCK = 25_000
 _TRIPS_PER_TASK = 1_000_000
 
 
@@ -85,13 +85,17 @@ def invent_trips(
 
 
 def numbered_rows(spark: SparkSession, sizes: Mapping[date, int]) -> DataFrame:
-    """``batch_date`` and ``number`` from 0, made in blocks so that a large batch is spread out."""
-    tasks = max(sum(sizes.values()) // _TRIPS_PER_TASK, spark.sparkContext.defaultParallelism)
+    """``batch_date`` and ``number`` from 0. The batches share one range, so tasks are even."""
+    if not sizes:
+        return empty_table(spark, {BATCH: "date", "number": "bigint"})
+    ends = list(accumulate(sizes.values()))
+    cases = " ".join(
+        f"WHEN id < {end} THEN struct(DATE'{batch}' AS batch, {end - size}L AS start)"
+        for (batch, size), end in zip(sizes.items(), ends, strict=True)
+    )
+    tasks = max(ends[-1] // _TRIPS_PER_TASK, spark.sparkContext.defaultParallelism)
     return (
-        small_table(spark, {BATCH: "date", "size": "bigint"}, sizes.items())
-        .where("size > 0")
-        .selectExpr("*", f"explode(sequence(0, size - 1, {_TRIPS_PER_BLOCK})) AS start")
-        .repartition(tasks)
-        .withColumn("end", F.least(F.col("start") + _TRIPS_PER_BLOCK, "size"))
-        .selectExpr(BATCH, "explode(sequence(start, end - 1)) AS number")
+        spark.range(0, ends[-1], numPartitions=tasks)
+        .selectExpr("id", f"CASE {cases} END AS span")
+        .selectExpr(f"span.batch AS {BATCH}", "id - span.start AS number")
     )
