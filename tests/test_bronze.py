@@ -1,5 +1,6 @@
 """Reading and writing CSV batches. The broken lines are made up for the tests."""
 
+import csv
 import gzip
 import itertools
 import re
@@ -70,6 +71,15 @@ def test_commas_split_only_outside_quotes(spark):
     }
 
 
+def test_every_mix_of_quotes_and_commas_splits_as_in_the_csv_module(spark):
+    texts = ["".join(letters) for letters in itertools.product('a,"\\', repeat=6)]
+    schema = {f"field_{number}": "string" for number in range(7)}
+    parsed = parse_lines(lines_table(spark, texts).selectExpr(LINE, f"{LINE} AS text"), schema)
+    for text, *fields in values(parsed.fillna(""), "text", *schema):
+        (expected,) = csv.reader([text])
+        assert fields == expected + [""] * (len(schema) - len(expected)), text
+
+
 def test_corruption_does_not_depend_on_the_columns_used(bronze):
     deliver(f"{bronze.root}/{BATCH}={DAY_1}", [line(), line(extra="n/a"), line() + ",", "", " "])
     assert tuple(bronze.read().agg(*ingestion_counts()).first()) == (3, 2)
@@ -127,6 +137,12 @@ def test_a_long_file_lands_in_pieces_without_losing_a_line(spark, bronze):
     assert values(bronze.read(), "trip_id", "file_name") == [(name, "a b.csv") for name in ids]
 
 
+def test_files_with_very_long_names_land_apart(spark, bronze):
+    archive = [(DAY_1, "я" * 100 + end, 2, line(end)) for end in "ab"]
+    bronze.land(small_table(spark, TABLES["bronze_lines"], archive))
+    assert sorted(dict(values(bronze.read(), "file_name", "trip_id")).values()) == ["a", "b"]
+
+
 def test_schemas_are_declared_by_name():
     declarations = {
         "fleet": [{"name": "car", "type": "String"}],

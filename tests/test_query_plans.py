@@ -74,7 +74,7 @@ def test_all_gold_tables_take_one_scan_and_one_more_shuffle(raw, plan):
 def test_lines_are_split_once_however_many_rules_use_them(spark, lake, plan):
     lake.bronze.write(table(spark, [trip("a")]), [DAY_1])
     text = plan(silver_rows(lake.bronze.read().drop("file_name")))
-    assert (text.count("regexp_replace"), steps(text, "Python")) == (1, 0)
+    assert (text.count("split(raw_line"), steps(text, "Python")) == (1, 0)
 
 
 def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, lake, capsys):

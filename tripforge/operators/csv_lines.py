@@ -28,6 +28,8 @@ _DECORATIONS = {"integer": r"\A +|(\.0+)? *\z", "double": r"\A *\$?| +\z"}
 
 # A comma and the field after it: an optional quoted part, then anything up to the next comma.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+# A doubled quote, or else the unquoted rest of a field, in which quotes are ordinary characters.
+_ESCAPE = r'(")"|\r([^\n]*+)'
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -116,9 +118,10 @@ def parse_leniently(lines: DataFrame, schema: Schema) -> DataFrame:
 
 def _typed(lines: DataFrame, schema: Schema, allow_non_finite: bool) -> DataFrame:
     """Add ``_texts``, the fields as written, and the typed fields."""
-    # Only lines with quotes need the pattern. It puts a line feed before each unquoted field.
-    unquoted = rf"substr(regexp_replace(',' || {LINE}, r'{_FIELD}', '\n$1$2'), 2)"
-    quoted_fields = rf"""split(replace({unquoted}, '""', '"'), '\n')"""
+    # Only lines with quotes need the patterns. As a line holds no line break, a line feed can mark
+    # the start of each field, and a carriage return the end of its quoted part.
+    marked = rf"regexp_replace(',' || {LINE}, r'{_FIELD}', '\n$1\r$2')"
+    quoted_fields = rf"split(substr(regexp_replace({marked}, r'{_ESCAPE}', '$1$2'), 2), '\n')"
     texts = f"""IF(contains({LINE}, '"'), {quoted_fields}, split({LINE}, ',')) AS _texts"""
     values = (
         f"{_value(f'get(_texts, {position})', kind, allow_non_finite)} AS {quoted(name)}"

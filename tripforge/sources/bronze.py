@@ -27,6 +27,7 @@ _WHOLE_LINES = {
 
 _PIECE = "piece"
 _LINES_PER_PIECE = 500_000
+_LONGEST_FOLDER_NAME = 230
 
 # Lists the files of a batch that were exported. Readers skip names that start with an underscore.
 _EXPORT_LIST = "_EXPORTED"
@@ -176,9 +177,13 @@ def _delivered_name(path: str) -> Column:
     return F.when(F.col(path).contains(f"/{_PIECE}="), whole_file).otherwise(own)
 
 
-def _as_folder_name(name: str) -> Column:
-    """URL-encode with ``~`` for ``%``, which leaves nothing for paths or URIs to escape again."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+def _as_folder_name(column: str) -> Column:
+    """URL-encode with ``~`` for ``%``, which leaves nothing for paths or URIs to escape again.
+
+    A name that would not fit a folder is known by its hash from then on.
+    """
+    encoded = F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(F.md5(column))
 
 
 def _from_folder_name(name: Column) -> Column:

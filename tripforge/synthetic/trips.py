@@ -38,7 +38,8 @@ class City:
     vendors: Sequence[str] = ("CMT", "VTS", "DDS")
     payment_types: Sequence[str] = ("card", "cash", "no_charge", "dispute")
     trip_types: Sequence[str] = ("street", "dispatch")
-    zones: Sequence[str] = ("Midtown", "Downtown", "Uptown", "Queens", "Brooklyn", "Bronx")
+    pickup_zones: Sequence[str] = ("Midtown", "Downtown", "Uptown", "Queens", "Brooklyn", "Bronx")
+    dropoff_zones: Sequence[str] = pickup_zones
     longitudes: Sequence[float] = (-74.05, -73.75)
     latitudes: Sequence[float] = (40.63, 40.85)
 
@@ -60,8 +61,8 @@ def invent_trips(
         "vendor_id": city.vendors,
         "payment_type": city.payment_types,
         "trip_type": city.trip_types,
-        "pickup_zone": city.zones,
-        "dropoff_zone": city.zones,
+        "pickup_zone": city.pickup_zones,
+        "dropoff_zone": city.dropoff_zones,
     }
     drawn = {name: one_of(draw(name), choices) for name, choices in codes.items()}
     drawn |= {name: integer_between(draw(name), *ends) for name, ends in WHOLE_RANGES.items()}
