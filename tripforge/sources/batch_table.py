@@ -1,5 +1,6 @@
 """A table with one folder per daily batch, in which a batch is replaced without touching others."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -14,6 +15,8 @@ from tripforge.schema import BATCH, Schema, ddl, quoted
 from tripforge.sources import storage
 from tripforge.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # A write of up to this many rows has no folder that is too large for one task.
 _SMALL_WRITE_ROWS = 400_000
 # A write counts the rows of each of its batches separately, so it takes only so many.
@@ -133,6 +136,8 @@ class BatchTable:
         rest = [batch for batch in batches if batch not in counts]
         writes = (partial(self._overwrite_one, rows, batch, max_rows) for batch in rest)
         counts.update(zip(rest, side_by_side(self.spark, writes), strict=True))
+        for batch in batches:
+            log.info("stored %d rows at %s", counts[batch], self.folder(batch))
         return {batch: Written(self.folder(batch), counts[batch]) for batch in batches}
 
     def replace_partitions(self, rows: DataFrame, max_rows: int | None = None) -> None:
