@@ -139,6 +139,15 @@ def test_a_backfill_takes_gaps_and_failed_runs_but_nothing_else(lake):
     ]
 
 
+def test_a_long_backfill_is_split_into_runs(lake):
+    lake = replace(lake, settings=Settings(batches_per_run=2))
+    for batch in (DAY_1, DAY_2, DAY_3):
+        send(lake, batch)
+    assert daily.backfill(lake) == lake.silver.batches() == [DAY_1, DAY_2, DAY_3]
+    first, second, third = (report["run_id"] for report in reports(lake))
+    assert first == second != third
+
+
 def test_a_batch_is_unfinished_while_it_is_being_replaced(lake):
     with lake.run_log.record("publish", [DAY_1]):
         pass

@@ -33,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings.from_file(settings_file) if settings_file else Settings()
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tripforge").setLevel(logging.INFO)
+    if options.pop("verbose"):
+        logging.getLogger("tripforge").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tripforge").getOrCreate()
     result = command(spark if command is _query else Lake(spark, root, settings), **options)
     print(json.dumps(result, indent=2, default=_plain))
@@ -106,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripforge", description=__doc__)
     parser.add_argument("--lake", help="the folder or URI that holds all layers")
     parser.add_argument("--settings", help="a YAML or JSON file with the lake's settings")
+    parser.add_argument("--verbose", action="store_true", help="log every step and stored batch")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     sizes = "a number of trips, or a preset such as small, medium or large"

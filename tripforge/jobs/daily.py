@@ -1,13 +1,14 @@
 """The daily jobs: publish a batch, only validate it, rebuild its gold, or catch up on many.
 
 Every job replaces whole batches, so running one again is safe and is the way to recover from a
-failure. A backfill does not loop over its days: all batches go through each step together.
+failure. A backfill does not loop over its days: many batches go through each step together.
 """
 
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -76,8 +77,8 @@ def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None
     """
     delivered = lake.bronze.batches() if raw is None else batch_sizes(raw)
     pending = sorted(set(delivered) - lake.run_log.published_batches())
-    if pending:
-        run_batches(lake, pending, raw, run_id)
+    for batches in batched(pending, lake.settings.batches_per_run):
+        run_batches(lake, batches, raw, run_id)
     return pending
 
 

@@ -40,6 +40,7 @@ class Settings:
     pass through to quarantine and silver. A batch with more than ``max_invalid_share`` of its rows
     rejected is held back; by default none is. ``bronze_folder_key`` is the name before the ``=`` in
     the folders that senders deliver to. ``gold_partitions`` overrides ``route_date`` per table.
+    ``batches_per_run`` bounds what a backfill caches at once, and what it must redo if it fails.
     ``city`` and ``size_presets`` describe the batches that are generated for load tests.
     """
 
@@ -48,6 +49,7 @@ class Settings:
     extra_rules: Rules = ()
     max_invalid_share: float = 1.0
     feed: Schema = field(default_factory=lambda: declared_schema("trip_schema"))
+    batches_per_run: int = 31
     bronze_folder_key: str = BATCH
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
     report_prefix: str = DEFAULT_PREFIX
