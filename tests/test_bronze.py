@@ -94,6 +94,13 @@ def test_the_folder_decides_the_batch_and_other_batches_are_not_read(bronze):
     assert bronze.batches() == [DAY_1, DAY_2]
 
 
+def test_a_stray_folder_is_no_batch(bronze, caplog):
+    for name in (DAY_1, f"{DAY_1}.bak"):
+        deliver(f"{bronze.root}/{BATCH}={name}", [line()])
+    assert bronze.batches() == values(bronze.read(), BATCH) == [DAY_1]
+    assert f"{DAY_1}.bak" in caplog.text
+
+
 def test_compressed_files_and_windows_line_ends_are_read(bronze):
     folder = Path(bronze.root, f"{BATCH}={DAY_1}")
     folder.mkdir()

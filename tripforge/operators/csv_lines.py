@@ -23,8 +23,8 @@ _SHAPES = {
 }
 _NON_FINITE = "NaN|-?Infinity"
 
-# What senders put around a number that is otherwise sound: 2.0 for 2, a dollar sign, padding.
-_DECORATIONS = {"integer": r"\A +|(\.0+)? *\z", "double": r"\A *\$?| +\z"}
+# What senders add to a number that is otherwise sound, besides spaces: 2.0 for 2, a dollar sign.
+_DECORATIONS = {"integer": r"\.0++\z", "double": r"\A\$"}
 
 # A comma and the field after it: an optional quoted part, then anything up to the next comma.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
@@ -97,7 +97,7 @@ def parse_leniently(lines: DataFrame, schema: Schema) -> DataFrame:
     values = {name: quoted(name) for name in schema}
     for position, (name, kind) in enumerate(schema.items()):
         if kind in _DECORATIONS:
-            bare = f"regexp_replace(get(_texts, {position}), r'{_DECORATIONS[kind]}', '')"
+            bare = f"regexp_replace(trim(get(_texts, {position})), r'{_DECORATIONS[kind]}', '')"
             values[name] = f"coalesce({quoted(name)}, {_value(bare, kind, False)})"
     carried = [quoted(name) for name in lines.columns if name != LINE]
     fields = [f"{value} AS {quoted(name)}" for name, value in values.items()]

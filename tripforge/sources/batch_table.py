@@ -79,14 +79,19 @@ class BatchTable:
     options: Mapping[str, str] = field(default_factory=dict)
     folder_key: str = BATCH
 
-    def folder(self, batch: date) -> str:
+    def folder(self, batch: date | str) -> str:
         """The path of one batch."""
         return f"{self.root}/{self.folder_key}={batch}"
 
     def batches(self) -> list[date]:
         """The stored batches, oldest first, those without rows included."""
-        values = storage.partition_values(self.spark, self.root, self.folder_key)
-        return [date.fromisoformat(value) for value in values]
+        batches = []
+        for value in storage.partition_values(self.spark, self.root, self.folder_key):
+            try:
+                batches.append(date.fromisoformat(value))
+            except ValueError:
+                log.warning("skipping %s: it is not named after a date", self.folder(value))
+        return batches
 
     def folders(self, batches: Collection[date] | None = None) -> list[str]:
         """The paths of ``batches`` (default: all). One that is not stored is an error."""

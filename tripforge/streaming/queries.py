@@ -4,6 +4,7 @@ A table is delivered in several increments. After each the job catches up and st
 increment but the first is processed by a job that resumed from its checkpoint.
 """
 
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -24,6 +25,7 @@ from tripforge.streaming.repeats import DistinctMessages
 from tripforge.streaming.sites import SiteStatus
 
 INCREMENTS = 3
+_ROWS_PER_PARTITION = 5_000_000
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +33,11 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Valid rows are accepted and all others quarantined. Repeats are kept for later steps to drop.
     """
-    job = _new_job(spark, BronzeIngest)
+    archive = read_table(spark, data_dir, "bronze_lines")
+    job = BronzeIngest(spark, work_folder(spark, "stream"))
     bronze = Bronze(spark, work_folder(spark, "bronze"))
     stream = bronze.stream()
-    for lines in _in_batch_order(read_table(spark, data_dir, "bronze_lines")):
+    for lines in _in_batch_order(archive, list(batch_sizes(archive))):
         bronze.land(lines)
         job.catch_up(stream)
     return job.result()
@@ -105,18 +108,20 @@ def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "run_reports")
     turn = integer_between(uniform(0, "arrival", "site_id", "file_name"), 0, INCREMENTS - 1)
     increments = [files.where(turn == number) for number in range(INCREMENTS)]
-    return _feed(_new_job(spark, SiteStatus), "run_reports", increments)
+    return _feed(_new_job(spark, SiteStatus, files.count()), "run_reports", increments)
 
 
-def _new_job(spark: SparkSession, kind: type[StreamJob]) -> StreamJob:
-    """Every state partition is committed in every increment, so there is just one per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return kind(spark, work_folder(spark, "stream"), state_partitions=cores)
+def _new_job(spark: SparkSession, kind: type[StreamJob], rows: int) -> StreamJob:
+    """Every increment commits every state partition, so there are no more than the rows need."""
+    partitions = max(rows // _ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return kind(spark, work_folder(spark, "stream"), state_partitions=partitions)
 
 
 def _feed_trips(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    increments = _in_batch_order(read_table(spark, data_dir, "trips_raw"))
-    return _feed(_new_job(spark, kind), "trips_raw", increments)
+    raw = read_table(spark, data_dir, "trips_raw")
+    sizes = batch_sizes(raw)
+    job = _new_job(spark, kind, sum(sizes.values()))
+    return _feed(job, "trips_raw", _in_batch_order(raw, list(sizes)))
 
 
 def _feed(job: StreamJob, table: str, increments: list[DataFrame]) -> DataFrame:
@@ -128,7 +133,6 @@ def _feed(job: StreamJob, table: str, increments: list[DataFrame]) -> DataFrame:
     return job.result()
 
 
-def _in_batch_order(rows: DataFrame) -> list[DataFrame]:
-    batches = list(batch_sizes(rows))
+def _in_batch_order(rows: DataFrame, batches: list[date]) -> list[DataFrame]:
     cuts = sorted({len(batches) * number // INCREMENTS for number in range(INCREMENTS + 1)})
     return [rows.where(in_batches(batches[start:end])) for start, end in pairwise(cuts)]
