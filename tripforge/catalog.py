@@ -1,21 +1,30 @@
-"""The queries of the library by name: the public functions of its ``queries`` modules."""
+"""The queries on trips by name: the public functions of the ``queries`` modules."""
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tripforge
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "analytics",
+    "history",
+    "jobs",
+    "models",
+    "monitoring",
+    "plans",
+    "quality",
+    "sketches",
+    "streaming",
+    "synthetic",
+)
+
 
 def all_queries() -> dict[str, Query]:
     """Every query. Each takes a session and the folder of the input tables."""
-    paths = (found.name for found in pkgutil.walk_packages(tripforge.__path__, "tripforge."))
-    modules = (importlib.import_module(path) for path in paths if path.endswith(".queries"))
+    modules = (importlib.import_module(f"tripforge.{package}.queries") for package in PACKAGES)
     return {
         name: function
         for module in modules

@@ -2,6 +2,8 @@
 
 import secrets
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -39,6 +41,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove just that one afterwards."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def append(writer: DataFrameWriter, folder: str) -> None:
     """Add the writer's rows to ``folder``, and nothing that a killed earlier write left behind.
 

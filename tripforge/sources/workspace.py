@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripforge.sources.storage import own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -35,10 +39,47 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and later plans know the true size.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The tables of one job with several steps; see ``scratch_tables``.
+
+    Once a step's table is written its shuffle files are of no more use, so Spark is told to drop
+    them at once. The job then needs disk for its largest shuffle, not for the sum of all.
+    """
+
+    def __init__(self, folder: str, purpose: str):
+        self._folder = folder
+        self._purpose = purpose
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` until the job ends."""
+        with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES_SETTING, "true"):
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` for use after the job has ended."""
+        with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES_SETTING, "true"):
+            return materialize(rows, self._purpose)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """A new folder for a job's intermediate tables, which is removed when the block ends."""
+    with own_folder(spark, shared_folder(spark), f"{purpose}-steps") as folder:
+        yield Scratch(folder, purpose)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 @contextmanager
@@ -48,3 +89,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
