@@ -9,15 +9,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tripforge.plain_sql import plain_sql, with_shared
-from tripforge.sources.tables import TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if Path(path := f"{data_dir}/{name}.parquet").exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

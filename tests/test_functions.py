@@ -29,7 +29,12 @@ def sum_and_mean(spark, numbers, partitions=1):
         ([-1.005], (-1.01, -1.01)),
         ([1e15, 0.01, -1e15], (0.01, 0.0)),
         ([2.5, None, math.nan, math.inf, -math.inf], (2.5, 2.5)),
-        ([1.7e308, 2.5, -1e300], (2.5, 2.5)),
+        ([2e18, 5.0], (2e18, 1e18)),
+        ([2e18, 5.25, -2e18], (5.25, 1.75)),
+        ([1.7e308, 2.5], (1.7e308, 8.5e307)),
+        ([10.0049996], (10.0, 10.0)),
+        ([0.004999999999999999], (0.0, 0.0)),
+        ([1048575.995, -0.001, 0.001], (1048576.0, 349525.33)),
         ([None, math.nan], (None, None)),
     ],
 )

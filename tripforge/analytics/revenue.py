@@ -1,9 +1,11 @@
 """Revenue by week, vendor, day and payment type."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripforge.functions.amounts import exact_sum, to_money
+from tripforge.functions.amounts import Total
 from tripforge.plans.silver import route_date
 
 # The amounts that together make up what a rider is charged.
@@ -24,14 +26,15 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
     }
     finest = trips.groupBy(*(column.alias(name) for name, column in dimensions.items())).agg(
         F.count("*").alias("trips"),
-        *(F.zeroifnull(exact_sum(name)).alias(name) for name in CHARGES),
+        *(Total.of(name).or_zero().alias(name) for name in CHARGES),
     )
+    totals = {name: Total.stored(name).summed() for name in CHARGES}
     cube = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("trips").alias("trip_count"),
-        to_money(F.sum("fare_amount")).alias("total_fare"),
-        to_money(F.sum("tip_amount")).alias("total_tip"),
-        to_money(F.sum(F.expr(" + ".join(CHARGES)))).alias("total_charged"),
+        totals["fare_amount"].money().alias("total_fare"),
+        totals["tip_amount"].money().alias("total_tip"),
+        reduce(Total.__add__, totals.values()).money().alias("total_charged"),
     )
     return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
 
@@ -39,18 +42,19 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
 def vendor_trend(trips: DataFrame) -> DataFrame:
     """Each vendor's daily fares with a seven-day and a running total, growth and market share."""
     days = trips.groupBy("vendor_id", route_date().alias("route_date"))
-    daily = days.agg(exact_sum("fare_amount").alias("fare"))
+    daily = days.agg(Total.of("fare_amount").alias("fare"))
 
     calendar = Window.partitionBy("vendor_id").orderBy(F.unix_date("route_date"))
-    total = to_money("fare")
-    week_before = to_money(F.sum("fare").over(calendar.rangeBetween(-7, -7)))
-    all_vendors = to_money(F.sum("fare").over(Window.partitionBy("route_date")))
+    fare = Total.stored("fare")
+    total = fare.money()
+    week_before = fare.summed(calendar.rangeBetween(-7, -7)).money()
+    all_vendors = fare.summed(Window.partitionBy("route_date")).money()
     return daily.select(
         "vendor_id",
         "route_date",
         total.alias("total_fare"),
-        to_money(F.sum("fare").over(calendar.rangeBetween(-6, 0))).alias("fare_7d"),
-        to_money(F.sum("fare").over(calendar)).alias("running_fare"),
+        fare.summed(calendar.rangeBetween(-6, 0)).money().alias("fare_7d"),
+        fare.summed(calendar).money().alias("running_fare"),
         F.try_divide(total, week_before).alias("week_ratio"),
         F.try_divide(total, all_vendors).alias("day_share"),
     )
@@ -61,7 +65,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     payment = F.upper("payment_type")
     tipped_by_card = (payment == "CARD") & F.isnotnull("tip_amount")
     is_listed = payment.isin([name.upper() for name in PAYMENT_TYPES]).eqNullSafe(True)
-    tip_rate = F.try_divide(exact_sum("tip").cast("double"), exact_sum("fare").cast("double"))
+    tip_rate = F.try_divide(Total.of("tip").as_double(), Total.of("fare").as_double())
     return (
         trips.withColumn("tip", F.when(tipped_by_card, F.col("tip_amount")))
         .withColumn("fare", F.when(tipped_by_card, F.col("fare_amount")))

@@ -1,7 +1,7 @@
 WITH charged AS (
     SELECT date_trunc('week', route_date)::DATE AS week_start, vendor_id,
         upper(payment_type) AS payment_type,
-        coalesce(try_cast(COLUMNS('_amount$|^extra$|^mta_tax$') AS DECIMAL(28, 6)), 0)
+        coalesce(try_cast(COLUMNS('_amount$|^extra$|^mta_tax$')::TEXT AS DECIMAL(38, 20)), 0)
     FROM current_trips
 )
 SELECT grouping(week_start, vendor_id, payment_type)::INTEGER AS rolled_up,

@@ -1,6 +1,6 @@
 WITH routes AS (
     SELECT route_date, pickup_zone, dropoff_zone,
-        round(sum(try_cast(fare_amount AS DECIMAL(28, 6))), 2)::DOUBLE AS total_fare,
+        round(sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS total_fare,
         count(*) AS trip_count
     FROM current_trips
     WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL

@@ -1,5 +1,5 @@
 WITH daily AS (
-    SELECT vendor_id, route_date, sum(try_cast(fare_amount AS DECIMAL(28, 6))) AS fare
+    SELECT vendor_id, route_date, sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))) AS fare
     FROM current_trips
     GROUP BY ALL
 ), paired AS (

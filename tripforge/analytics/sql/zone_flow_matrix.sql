@@ -1,7 +1,7 @@
 WITH routes AS (
     SELECT pickup_zone, dropoff_zone, count(*) AS trip_count, avg(trip_distance) AS avg_distance,
         avg(secs) / 60 AS avg_minutes,
-        round(sum(try_cast(fare_amount AS DECIMAL(28, 6))), 2)::DOUBLE AS total_fare
+        round(sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS total_fare
     FROM current_trips
     WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
     GROUP BY ALL

@@ -1,22 +1,21 @@
 """Exact sums and means of decimal amounts that are stored as doubles.
 
 Adding doubles gives a result that depends on the order of the rows, so a rerun could move a total
-by a cent. Casting each row to a decimal cures that but is slow. Here every amount is split into
-whole units and millionths, both of which add up without error in primitive arithmetic, and a
-decimal is formed only once per group.
+by a cent. Adding decimals cures that, but no decimal type has the range of a double. So a total has
+two parts: whole multiples of 2^20, which add up without error as doubles until about 10^22, and a
+decimal rest. Every finite amount reaches the total, which is rounded once.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tripforge.schema import quoted
 
-# From here on a value is no amount but a sender's stand-in for one, such as the greatest double.
-_TOO_LARGE = 1e18
-
-
-def _amount(column: str) -> str:
-    return f"IF(abs({quoted(column)}) < {_TOO_LARGE}, {quoted(column)}, NULL)"
+_UNIT = 2**20
+# From here on doubles are whole numbers, so a total has no cents to round.
+_CENTLESS = 1e16
+# One digit short of the widest type, because Spark gives up decimal places to widen a sum.
+_DECIMAL = "decimal(37, 20)"
 
 
 def finite(column: str) -> Column:
@@ -24,27 +23,73 @@ def finite(column: str) -> Column:
     return F.expr(f"IF(abs({quoted(column)}) < double('inf'), {quoted(column)}, NULL)")
 
 
-def exact_sum(column: str) -> Column:
-    """The decimal sum of the amounts, each taken to six places; null if there is none.
-
-    NaN, infinite and absurdly large values are skipped, so that one row cannot void a total.
-    """
-    amount = _amount(column)
-    units = f"try_cast(sum(rint({amount})) AS decimal(22, 0))"
-    millionths = f"sum(bigint(rint(({amount} - rint({amount})) * 1e6)))"
-    return F.expr(f"{units} + {millionths} * 0.000001BD")
-
-
-def to_money(exact: Column | str) -> Column:
-    """A decimal rounded half up to two places, as a double."""
-    return F.round(exact, 2).cast("double")
+class Total:
+    """An exact sum, ``bulk + rest``. Both are null if no amount went into it."""
+
+    def __init__(self, bulk: Column, rest: Column):
+        self.bulk = bulk
+        self.rest = rest.cast(_DECIMAL)
+
+    @classmethod
+    def of(cls, column: str) -> "Total":
+        """The aggregate sum of the finite amounts, each taken as its shortest decimal form."""
+        amount = quoted(column)
+        bulk = f"(rint({amount} / {_UNIT}) * {_UNIT})"
+        # Casting a double to a decimal is slow, and needless for the usual amount in whole cents.
+        is_usual = f"abs({amount}) < 1e5 AND rint({amount} * 100) / 100 = {amount}"
+        cents = f"sum(IF({is_usual}, bigint(rint({amount} * 100)), 0))"
+        cents = f"CAST({cents} * 0.01BD AS decimal(19, 2))"
+        other = f"""sum(CASE
+            WHEN {is_usual} OR NOT abs({amount}) < double('inf') THEN NULL
+            WHEN abs({amount}) < {_CENTLESS}
+                THEN CAST({amount} AS {_DECIMAL}) - CAST(bigint({bulk}) AS decimal(17, 0))
+            ELSE int({amount} - {bulk}) END)"""
+        other = f"CAST(coalesce({other}, 0) AS {_DECIMAL})"
+        bulk_sum = f"sum(IF(abs({amount}) < double('inf'), {bulk}, NULL))"
+        rest = f"IF({bulk_sum} IS NULL, NULL, {cents} + {other})"
+        return cls(F.expr(bulk_sum), F.expr(rest))
+
+    @classmethod
+    def stored(cls, column: str) -> "Total":
+        """The total in a column that ``alias`` has made."""
+        return cls(F.col(column)["bulk"], F.col(column)["rest"])
+
+    def alias(self, name: str) -> Column:
+        """The total as one column, still unrounded, for a later step to add up further."""
+        return F.struct(self.bulk.alias("bulk"), self.rest.alias("rest")).alias(name)
+
+    def summed(self, over: WindowSpec | None = None) -> "Total":
+        """The sum of such totals, as an aggregate or ``over`` a window."""
+        sums = F.sum(self.bulk), F.sum(self.rest)
+        return Total(*(sums if over is None else (part.over(over) for part in sums)))
+
+    def or_zero(self) -> "Total":
+        """The total, or zero in place of null."""
+        return Total(F.zeroifnull(self.bulk), F.zeroifnull(self.rest))
+
+    def __add__(self, other: "Total") -> "Total":
+        return Total(self.bulk + other.bulk, self.rest + other.rest)
+
+    def __sub__(self, other: "Total") -> "Total":
+        return Total(self.bulk - other.bulk, self.rest - other.rest)
+
+    def money(self, divided_by: Column | None = None) -> Column:
+        """The total or its quotient, rounded half up to two places, as a double."""
+        exact, rough = self.bulk.try_cast("decimal(17, 0)") + self.rest, self.as_double()
+        if divided_by is not None:
+            exact, rough = F.try_divide(exact, divided_by), F.try_divide(rough, divided_by)
+        return F.when(F.abs(self.bulk) < _CENTLESS, F.round(exact, 2)).otherwise(F.round(rough, 2))
+
+    def as_double(self) -> Column:
+        """The total without rounding to cents."""
+        return self.bulk + self.rest.cast("double")
 
 
 def money_sum(column: str) -> Column:
-    """The exact sum, rounded half up to two places."""
-    return to_money(exact_sum(column))
+    """The exact sum of the finite amounts, rounded half up to two places; null without any."""
+    return Total.of(column).money()
 
 
 def rounded_mean(column: str) -> Column:
     """The exact mean of the same amounts, rounded half up to two places."""
-    return to_money(exact_sum(column) / F.count(F.expr(_amount(column))))
+    return Total.of(column).money(divided_by=F.count(finite(column)))

@@ -7,7 +7,7 @@ copies of it were sent.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripforge.functions.amounts import exact_sum, to_money
+from tripforge.functions.amounts import Total
 from tripforge.functions.labels import names_where
 from tripforge.plans.silver import route_date
 from tripforge.schema import BATCH, DROPOFF, MESSAGE_FIELDS, TRIP
@@ -82,16 +82,17 @@ def restatements(trips: DataFrame) -> DataFrame:
         .selectExpr(BATCH, bookings)
         .where("route_date IS NOT NULL")
         .groupBy("route_date", BATCH)
-        .agg(F.sum("trips").alias("count_change"), F.zeroifnull(exact_sum("fare")).alias("fare"))
+        .agg(F.sum("trips").alias("count_change"), Total.of("fare").or_zero().alias("fare"))
     )
 
     so_far = Window.partitionBy("route_date").orderBy(BATCH)
-    total = F.sum("fare").over(so_far)
+    fare = Total.stored("fare")
+    total = fare.summed(so_far)
     return changes.select(
         "route_date",
         BATCH,
         F.sum("count_change").over(so_far).alias("trip_count"),
-        to_money(total).alias("total_fare"),
+        total.money().alias("total_fare"),
         "count_change",
-        to_money(F.round(total, 2) - F.round(total - F.col("fare"), 2)).alias("fare_change"),
+        F.round(total.money() - (total - fare).money(), 2).alias("fare_change"),
     ).where("count_change != 0 OR fare_change != 0")

@@ -7,8 +7,8 @@ WITH trips_before AS (
     ) = 1
 ), totals AS (
     SELECT is_final, route_date, vendor_id,
-        round(sum(try_cast(fare_amount AS DECIMAL(28, 6))), 2)::DOUBLE AS total_fare,
-        round(sum(try_cast(tip_amount AS DECIMAL(28, 6))), 2)::DOUBLE AS total_tip,
+        round(sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS total_fare,
+        round(sum(try_cast(tip_amount::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS total_tip,
         count(*) AS trip_count
     FROM (
         SELECT *, true AS is_final FROM current_trips

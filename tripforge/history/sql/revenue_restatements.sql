@@ -8,7 +8,7 @@ WITH batches AS (
     ) = 1
 ), totals AS (
     SELECT route_date, as_of, count(trip_id) AS trips,
-        coalesce(round(sum(try_cast(fare_amount AS DECIMAL(28, 6))), 2), 0) AS fare
+        coalesce(round(sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))), 2), 0) AS fare
     FROM (FROM batches, (SELECT DISTINCT route_date FROM known))
     LEFT JOIN known USING (as_of, route_date)
     GROUP BY ALL

@@ -6,7 +6,7 @@ WITH lines AS (
     GROUP BY batch_date
 ), published AS (
     SELECT batch_date, count(*) AS trips,
-        round(sum(try_cast(fare_amount AS DECIMAL(28, 6))), 2)::DOUBLE AS fare,
+        round(sum(try_cast(fare_amount::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS fare,
         count(DISTINCT (day, vendor_id)) + count(DISTINCT (day, pickup_zone))
             + count(DISTINCT (day, hour(tpep_pickup_datetime)))
             + count(DISTINCT (day, upper(payment_type))) AS summaries

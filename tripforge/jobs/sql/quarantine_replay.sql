@@ -20,6 +20,6 @@ SELECT batch_date,
     count(*) FILTER (NOT passes) AS still_quarantined,
     count(DISTINCT trip_id) FILTER (passed_before) AS silver_before,
     count(*) FILTER (wins) AS silver_after,
-    round(sum(try_cast(IF(wins, fare_amount, 0) AS DECIMAL(28, 6))), 2)::DOUBLE AS total_fare
+    round(sum(try_cast(IF(wins, fare_amount, 0)::TEXT AS DECIMAL(38, 20))), 2)::DOUBLE AS total_fare
 FROM ranked
 GROUP BY batch_date

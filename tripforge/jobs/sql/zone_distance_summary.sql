@@ -1,7 +1,10 @@
--- The mean is rounded half up in whole numbers, from millionths of a mile to hundredths.
+-- The mean is rounded half up in whole numbers, from 10^-18 of a mile to hundredths.
 SELECT batch_date, tpep_pickup_datetime::DATE AS route_date, pickup_zone,
-    ((sum(millionths) + 5000 * count(millionths)) // (10000 * count(millionths)))::DOUBLE / 100
+    ((sum(parts) // count(parts) + 5000000000000000) // 10000000000000000)::DOUBLE / 100
         AS avg_distance,
     count(*) AS trip_count
-FROM (SELECT *, try_cast(trip_distance * 1e6 AS HUGEINT) AS millionths FROM batch_trips)
+FROM (
+    SELECT *, replace(try_cast(trip_distance::TEXT AS DECIMAL(38, 18))::TEXT, '.', '')::HUGEINT AS parts
+    FROM batch_trips
+)
 GROUP BY ALL

@@ -7,7 +7,7 @@ from itertools import batched, combinations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripforge.functions.amounts import exact_sum, to_money
+from tripforge.functions.amounts import Total
 from tripforge.operators.rules import ERRORS, REASON, Rules, failure_counts, passes_all
 from tripforge.operators.sampling import sample_per_stratum
 from tripforge.plans.silver import batch_trips
@@ -55,28 +55,26 @@ def reconcile_layers(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         .agg(
             F.count("*").alias("raw_rows"),
             F.count_if(~valid).alias("quarantined_rows"),
-            exact_sum("fare_amount").alias("raw_fare"),
-            exact_sum("rejected_fare").alias("quarantined_fare"),
+            Total.of("fare_amount").alias("raw_fare"),
+            Total.of("rejected_fare").alias("quarantined_fare"),
         )
     )
     published = (
         batch_trips(raw, [BATCH, "fare_amount"], rules)
         .groupBy(BATCH)
-        .agg(F.count("*").alias("silver_rows"), exact_sum("fare_amount").alias("silver_fare"))
+        .agg(F.count("*").alias("silver_rows"), Total.of("fare_amount").alias("silver_fare"))
     )
-    remainders = {
-        f"superseded_{unit}": F.expr(f"raw_{unit} - quarantined_{unit} - silver_{unit}")
-        for unit in ("rows", "fare")
-    }
     layers = ("raw", "quarantined", "superseded", "silver")
+    fares = {layer: Total.stored(f"{layer}_fare").or_zero() for layer in layers}
+    fares["superseded"] = fares["raw"] - fares["quarantined"] - fares["silver"]
     return (
         delivered.join(published, BATCH, "left")
         .fillna(0)
-        .withColumns(remainders)
+        .withColumn("superseded_rows", F.expr("raw_rows - quarantined_rows - silver_rows"))
         .select(
             BATCH,
             *(f"{layer}_rows" for layer in layers),
-            *(to_money(f"{layer}_fare").alias(f"{layer}_fare") for layer in layers),
+            *(fares[layer].money().alias(f"{layer}_fare") for layer in layers),
         )
     )
 

@@ -14,5 +14,5 @@ SELECT batch_date, count(*) AS raw_rows,
     round(sum(IF(fate = 'quarantined', fare, 0)), 2)::DOUBLE AS quarantined_fare,
     round(sum(IF(fate = 'superseded', fare, 0)), 2)::DOUBLE AS superseded_fare,
     round(sum(IF(fate = 'silver', fare, 0)), 2)::DOUBLE AS silver_fare
-FROM (SELECT *, coalesce(try_cast(fare_amount AS DECIMAL(28, 6)), 0) AS fare FROM fates)
+FROM (SELECT *, coalesce(try_cast(fare_amount::TEXT AS DECIMAL(38, 20)), 0) AS fare FROM fates)
 GROUP BY batch_date
