@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 import tripforge
-from tests.samples import DAY_1, deliver, line, values
+from tests.samples import DAY_1, DAY_2, deliver, line, table, trip, values
 from tripforge.cli import main
+from tripforge.jobs.lake import Lake
+from tripforge.plans.silver import silver_rows
 from tripforge.plans.validation import Limits
 from tripforge.settings import Settings
 
@@ -24,8 +26,16 @@ def command(lake, capsys):
     return run
 
 
-def test_a_generated_batch_goes_through_all_commands(command, tmp_path):
-    assert command("generate", "2025-03-03", "--size", "small")["rows"] == 5102
+def test_a_load_test_goes_through_all_commands(spark, command, lake, tmp_path):
+    source = Lake(spark, str(tmp_path / "source"))
+    trips = [trip(str(number), vendor_id="ABC"[number % 3]) for number in range(5000)]
+    trips += [trip(str(number), batch_date=DAY_2) for number in range(100)]
+    source.silver.replace(silver_rows(table(spark, trips)), [DAY_1, DAY_2])
+
+    def export(batch):
+        return command("--lake", source.root, "load-test", batch, "--test-lake", lake.root)
+
+    assert export("2025-03-03")["rows"] == 5102
     counts = command("validate", "2025-03-03")["validation"]
     assert counts["valid_rows"] + counts["invalid_rows"] == 5102
     assert counts["schema_corruption"] == 2
@@ -37,11 +47,12 @@ def test_a_generated_batch_goes_through_all_commands(command, tmp_path):
     released = command("--settings", str(looser), "replay")
     assert released == {"2025-03-03": counts["passenger_count_range"]}
 
-    stats = command("run", "2025-03-04", "--generate", "100")
+    export("2025-03-04")
+    stats = command("run", "2025-03-04")
     assert stats["ingestion"] == {"records_read": 103, "corrupt_records": 1}
     recent = command("recent-runs", "--limit", "3")
     assert [(run["ingestion_date"], run["step_count"]) for run in recent] == [
-        ("2025-03-04", 5),
+        ("2025-03-04", 4),
         ("2025-03-03", 2),
         ("2025-03-03", 4),
     ]
@@ -69,11 +80,6 @@ def test_a_query_is_saved_to_a_new_folder_only(command, small_data, tmp_path):
         command(*arguments)
 
 
-def test_an_unknown_size_is_an_error(command):
-    with pytest.raises(KeyError, match="huge"):
-        command("generate", "2025-03-03", "--size", "huge")
-
-
 def test_the_example_settings_load():
     pytest.importorskip("yaml")
     settings = Settings.from_file(str(EXAMPLE))

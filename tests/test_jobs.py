@@ -12,7 +12,6 @@ from tripforge.jobs.audit import FINDINGS, audit_lake
 from tripforge.jobs.compaction import compact_silver
 from tripforge.jobs.drill import DrillOutage, LakeInOutage
 from tripforge.jobs.gate import publish_clean_batches
-from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.replay import replay_quarantine
 from tripforge.operators.rules import REASON, check
 from tripforge.plans.gold import DAILY_VENDOR_REVENUE, GOLD_TABLES, PICKUP_HOUR_TRENDS
@@ -23,6 +22,7 @@ from tripforge.settings import Paths, Settings
 from tripforge.sources.batch_table import MissingBatchError, batch_sizes
 from tripforge.sources.bronze import DeliveredBatchError
 from tripforge.sources.tables import read_table
+from tripforge.synthetic.dirt import export_dirty
 
 DELIVERY = [
     line("a"),
@@ -213,12 +213,13 @@ def test_a_held_batch_is_published_once_it_is_redelivered_clean(lake):
 
 
 def test_a_load_test_never_replaces_a_delivery(lake):
-    generate_batch(lake, DAY_1, 10)
-    assert generate_batch(lake, DAY_1, 20).rows == lake.bronze.read().count() == 22
+    trips = table(lake.spark, [trip(str(number)) for number in range(20)])
+    export_dirty(lake.bronze, trips.where("trip_id < '2'"), seed=0)
+    assert export_dirty(lake.bronze, trips, seed=0)[DAY_1].rows == lake.bronze.read().count() == 22
     send(lake, DAY_1)
     delivered = file_stamps(lake.bronze.root)
     with pytest.raises(DeliveredBatchError, match="part.csv"):
-        daily.run_batch(lake, DAY_1, generate=10)
+        export_dirty(lake.bronze, trips, seed=0)
     assert file_stamps(lake.bronze.root) == delivered
 
 

@@ -13,7 +13,6 @@ from tripforge.quality.duplicates import repeated_ids
 from tripforge.quality.files import audit_files
 from tripforge.schema import BATCH, CORRUPT
 from tripforge.sources.tables import read_table
-from tripforge.synthetic.trips import City, invent_trips
 
 
 @pytest.fixture
@@ -92,12 +91,6 @@ def test_rows_that_only_look_small_are_not_broadcast_to_their_groups(spark, plan
     assert steps(plan(attach(rows, groups, ["key"])), "BroadcastExchange") == 0
 
 
-def test_many_invented_trips_are_known_to_be_many(spark, plan):
-    trips = invent_trips(spark, {DAY_1: 10**9}, City(), seed=0)
-    assert steps(plan(trips), "Exchange") == 0
-    assert steps(plan(trips.join(trips.select("trip_id"), "trip_id")), "BroadcastExchange") == 0
-
-
 def test_a_hot_key_is_split_when_figures_are_attached(cluster, plan):
     rows = cluster.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 999) AS key")
     joined = attach(rows, rows.groupBy("key").count(), ["key"])

@@ -1,21 +1,18 @@
-"""Invented trips, and the faults, copies and broken lines that are added to trips."""
+"""The faults, copies and broken lines that are added to trips."""
 
 import math
 from collections import Counter
-from datetime import timedelta
 
 import pytest
 
-from tests.samples import DAY_1, DAY_2, records, table, trip, values
+from tests.samples import records, table, trip, values
 from tripforge.plans.silver import batch_trips, current_trips
-from tripforge.plans.validation import invalid_rows
-from tripforge.schema import BATCH, CORRUPT, DROPOFF, PICKUP, TRIP
+from tripforge.schema import CORRUPT, DROPOFF, PICKUP, TRIP
 from tripforge.sources.batch_table import batch_sizes
 from tripforge.sources.bronze import Bronze
 from tripforge.sources.tables import read_table
 from tripforge.synthetic import queries
 from tripforge.synthetic.dirt import BROKEN_LINE, FAULTS, export_dirty, with_copies, with_faults
-from tripforge.synthetic.trips import City, invent_trips
 
 SPOILED = {
     None: lambda row: {},
@@ -33,29 +30,6 @@ def sound_trips(spark, medium_data):
     return {row["trip_id"]: row for row in records(trips)}
 
 
-def test_invented_trips_are_valid_distinct_and_in_range(spark):
-    city = City(vendors=("A", "B"))
-    trips = invent_trips(spark, {DAY_1: 30_000, DAY_2: 1}, city, seed=1)
-    assert invalid_rows(trips.selectExpr("*", f"NULL AS {CORRUPT}")).isEmpty()
-    rows = records(trips)
-    assert Counter(row[BATCH] for row in rows) == {DAY_1: 30_000, DAY_2: 1}
-    assert len({row["trip_id"] for row in rows}) == len(rows)
-    assert {row["vendor_id"] for row in rows} == {"A", "B"}
-    assert {row["passenger_count"] for row in rows} == {1, 2, 3, 4}
-    for row in rows:
-        assert row[PICKUP].date() == row["ingestion_date"] == row[BATCH]
-        assert timedelta(minutes=5) <= row[DROPOFF] - row[PICKUP] <= timedelta(minutes=90)
-        assert 2.48 <= row["fare_amount"] / row["trip_distance"] <= 4.52
-        assert city.latitudes[0] <= row["pickup_latitude"] <= city.latitudes[1]
-
-
-def test_a_stand_in_has_the_volumes_of_the_feed(spark, small_data):
-    sizes = batch_sizes(read_table(spark, small_data, "trips_raw"))
-    assert batch_sizes(queries.generate_trips(spark, small_data)) == sizes
-    exported = queries.generate_bronze(spark, small_data)
-    assert dict(values(exported, BATCH, "source_trips")) == sizes
-
-
 def test_each_fault_spoils_just_its_field_in_one_trip_of_a_hundred(spark, medium_data, sound_trips):
     rows = records(queries.inject_faults(spark, medium_data))
     assert len(rows) == len(sound_trips)
@@ -91,12 +65,12 @@ def test_the_seed_alone_decides_which_trips_are_spoiled(spark):
 
 
 def test_an_export_is_repeatable_and_only_its_broken_lines_are_corrupt(spark, tmp_path):
-    bronze, sizes = Bronze(spark, str(tmp_path)), {DAY_1: 4000}
-    trips = invent_trips(spark, sizes, City(), seed=1)
-    export_dirty(bronze, trips, sizes, seed=1)
+    bronze = Bronze(spark, str(tmp_path))
+    trips = table(spark, [trip(str(number)) for number in range(4000)])
+    export_dirty(bronze, trips, seed=1)
     first = values(bronze.read(), *TRIP, CORRUPT)
     assert Counter(row[-1] for row in first) == {None: 4080, BROKEN_LINE: 2}
-    export_dirty(bronze, trips.repartition(3), sizes, seed=1)
+    export_dirty(bronze, trips.repartition(3), seed=1)
     assert values(bronze.read(), *TRIP, CORRUPT) == first
 
 

@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -13,14 +14,14 @@ from tripforge.catalog import all_queries
 from tripforge.jobs import daily
 from tripforge.jobs.audit import audit_lake
 from tripforge.jobs.compaction import compact_silver
-from tripforge.jobs.generation import generate_batch
 from tripforge.jobs.lake import Lake
 from tripforge.jobs.replay import replay_quarantine
 from tripforge.monitoring.reports import newest_runs
 from tripforge.quality.salvage import salvage_trips
 from tripforge.schema import BATCH
-from tripforge.settings import Settings
+from tripforge.settings import Paths, Settings
 from tripforge.sources.batch_table import Written
+from tripforge.synthetic.dirt import export_dirty
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(result, indent=2, default=_plain))
 
 
-def _run(lake: Lake, batch: date, generate: str | int | None) -> dict[str, Any]:
-    run = daily.run_batch(lake, batch, generate)
+def _run(lake: Lake, batch: date) -> dict[str, Any]:
+    run = daily.run_batch(lake, batch)
     return {"published": batch not in run.held, **run.stats[batch]}
 
 
@@ -72,6 +73,11 @@ def _compact(lake: Lake, output: str) -> list[dict[str, Any]]:
     return _records(compact_silver(lake, output).orderBy("route_date"))
 
 
+def _load_test(lake: Lake, batch: date, test_lake: str, seed: int) -> Written | None:
+    bronze = replace(lake.bronze, root=f"{test_lake}/{Paths().bronze}")
+    return export_dirty(bronze, lake.silver.read([batch]), seed).get(batch)
+
+
 def _audit(lake: Lake, batches: list[date]) -> list[dict[str, Any]]:
     return _records(audit_lake(lake, batches or None).orderBy(BATCH))
 
@@ -99,10 +105,6 @@ def _plain(value: date | Written) -> str | dict[str, Any]:
     return value.isoformat() if isinstance(value, date) else vars(value)
 
 
-def _size(text: str) -> str | int:
-    return int(text) if text.isdigit() else text
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripforge", description=__doc__)
     parser.add_argument("--lake", help="the folder or URI that holds all layers")
@@ -110,15 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verbose", action="store_true", help="log every step and stored batch")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    sizes = "a number of trips, or a preset such as small, medium or large"
     arguments: dict[str, dict[str, Any]] = {
         "batch": {"type": date.fromisoformat, "help": "the batch date, YYYY-MM-DD"},
         "batches": {"type": date.fromisoformat, "nargs": "*", "help": "batch dates; default: all"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
         "--data": {"required": True, "help": "the folder of the input tables"},
         "--output": {"required": True, "help": "a new folder for the result, as Parquet"},
-        "--size": {"type": _size, "default": "small", "help": sizes},
-        "--generate": {"type": _size, "help": f"invent the batch first: {sizes}"},
+        "--test-lake": {"required": True, "help": "the root of a lake for load tests"},
         "--seed": {"type": int, "default": 0},
         "--limit": {"type": int, "default": 5},
     }
@@ -130,8 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in taken:
             sub.add_argument(argument, **arguments[argument])
 
-    add("generate batch --size --seed", generate_batch, "invent a dirty bronze batch")
-    add("run batch --generate", _run, "publish a batch to quarantine, silver and gold")
+    add("run batch", _run, "publish a batch to quarantine, silver and gold")
     add("validate batch", _validate, "check a batch without publishing it")
     add("build-gold batch", daily.build_gold, "rebuild a batch's gold from its silver")
     add("backfill", daily.backfill, "publish all batches that are new, held or unfinished")
@@ -140,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge batch", _merge, "merge a batch into the current trips and their revenue")
     add("catch-up", _catch_up, "check the bronze files that landed since the last call")
     add("compact --output", _compact, "copy silver into few files per trip date")
+    add("load-test batch --test-lake --seed", _load_test, "export silver as a dirty delivery")
     add("audit batches", _audit, "check the stored layers against each other")
     add("recent-runs --limit", _recent_runs, "summarize the newest run reports")
     add("query name --data --output", _query, "run a query over a folder of tables")

@@ -11,7 +11,6 @@ from tripforge.operators.rules import Rules, check
 from tripforge.plans.gold import GOLD_TABLES
 from tripforge.plans.validation import Limits, trip_rules
 from tripforge.schema import BATCH, CORRUPT, TRIP, Schema, declared_schema
-from tripforge.synthetic.trips import SIZE_PRESETS, City
 
 try:
     import yaml
@@ -41,7 +40,6 @@ class Settings:
     rejected is held back; by default none is. ``bronze_folder_key`` is the name before the ``=`` in
     the folders that senders deliver to. ``gold_partitions`` overrides ``route_date`` per table.
     ``batches_per_run`` bounds what a backfill caches at once, and what it must redo if it fails.
-    ``city`` and ``size_presets`` describe the batches that are generated for load tests.
     """
 
     paths: Paths = Paths()
@@ -53,8 +51,6 @@ class Settings:
     bronze_folder_key: str = BATCH
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
     report_prefix: str = DEFAULT_PREFIX
-    city: City = City()
-    size_presets: Mapping[str, int] = field(default_factory=SIZE_PRESETS.copy)
 
     def __post_init__(self) -> None:
         if lacking := sorted(TRIP.items() - self.feed.items()):
@@ -80,7 +76,6 @@ class Settings:
         converters = {
             "paths": lambda given: Paths(**given),
             "limits": lambda given: Limits(**given),
-            "city": lambda given: City(**given),
             "extra_rules": lambda given: tuple(check(**rule) for rule in given),
             "feed": _feed_schema,
         }

@@ -1,6 +1,6 @@
 """Spoiling sound trips in known ways. The same seed always spoils the same trips."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from tripforge.functions.draws import one_of, uniform
 from tripforge.operators.csv_lines import LINE, to_line
 from tripforge.operators.sampling import choose_exactly
 from tripforge.schema import BATCH, DROPOFF, PICKUP
-from tripforge.sources.batch_table import Written
+from tripforge.sources.batch_table import Written, batch_sizes
 from tripforge.sources.bronze import Bronze
-from tripforge.synthetic.trips import numbered_rows
+from tripforge.sources.tables import small_table
 
 # Each fault by name: the field that it spoils and the value that it puts there.
 FAULTS = {
@@ -58,15 +58,13 @@ def with_copies(
     return marked.select(*trips.columns, is_copy)
 
 
-def export_dirty(
-    bronze: Bronze, trips: DataFrame, sizes: Mapping[date, int], seed: int
-) -> dict[date, Written]:
-    """Replace bronze batches by ``trips`` with faults, then copies, then broken lines added.
-
-    ``sizes`` gives each batch's number of trips.
-    """
+def export_dirty(bronze: Bronze, trips: DataFrame, seed: int) -> dict[date, Written]:
+    """Export the batches of sound ``trips`` with faults, then copies, then broken lines added."""
+    sizes = batch_sizes(trips)
     rows = with_copies(with_faults(trips, seed, (BATCH, "trip_id")), seed, within=[BATCH])
-    broken_counts = {day: max(size // TRIPS_PER_BROKEN_LINE, 1) for day, size in sizes.items()}
-    broken = numbered_rows(bronze.spark, broken_counts).select(BATCH, F.lit(BROKEN_LINE))
+    counts = [(day, max(size // TRIPS_PER_BROKEN_LINE, 1)) for day, size in sizes.items()]
+    broken = small_table(bronze.spark, {BATCH: "date", "lines": "integer"}, counts).select(
+        BATCH, F.explode(F.array_repeat(F.lit(BROKEN_LINE), "lines"))
+    )
     lines = rows.select(BATCH, to_line(bronze.schema).alias(LINE)).union(broken)
-    return bronze.write_lines(lines, sizes, max_rows=2 * sum(sizes.values()) + len(sizes))
+    return bronze.write_lines(lines, sizes)

@@ -1,19 +1,14 @@
-"""Load-test data made from, or modelled on, the trips of a data folder."""
-
-from collections.abc import Mapping
-from datetime import date
+"""Load-test data made from the trips of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.plans.silver import current_trips, silver_rows
 from tripforge.schema import BATCH, CORRUPT, TRIP
-from tripforge.sources.batch_table import batch_sizes
 from tripforge.sources.bronze import Bronze, ingestion_counts
 from tripforge.sources.tables import read_table
 from tripforge.sources.workspace import materialize, work_folder
 from tripforge.synthetic.dirt import export_dirty, with_copies, with_faults
-from tripforge.synthetic.trips import City, invent_trips
 
 SEED = 42
 
@@ -42,24 +37,8 @@ def dirty_bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = silver_rows(read_table(spark, data_dir, "trips_raw"))
     trips = materialize(silver.select(BATCH, *TRIP), "sound-trips")
-    return _export_and_count(trips, batch_sizes(trips))
-
-
-def generate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent a stand-in for the feed: the same batches and volumes, but no real trip."""
-    sizes = batch_sizes(read_table(spark, data_dir, "trips_raw"))
-    return invent_trips(spark, sizes, City(), SEED)
-
-
-def generate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write that stand-in as dirty CSV batches, and count the dirt that reads back."""
-    sizes = batch_sizes(read_table(spark, data_dir, "trips_raw"))
-    return _export_and_count(invent_trips(spark, sizes, City(), SEED), sizes)
-
-
-def _export_and_count(trips: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
-    bronze = Bronze(trips.sparkSession, work_folder(trips.sparkSession, "dirty-bronze"))
-    export_dirty(bronze, trips, sizes, SEED)
+    bronze = Bronze(spark, work_folder(spark, "dirty-bronze"))
+    export_dirty(bronze, trips, SEED)
 
     sound_id = F.when(F.isnull(CORRUPT), F.col("trip_id"))
     copies = (F.count(sound_id) - F.count_distinct(sound_id)).alias("duplicate_rows")
