@@ -121,3 +121,39 @@ def test_lineage_is_cut_in_the_shared_folder(spark, sales):
     assert values(stored, "amount") == [1]
     shared = workspace.shared_folder(spark).removeprefix("file:")
     assert all(f"{shared}/test-" in path for path in stored.inputFiles())
+
+
+def test_a_rerun_scans_its_rows_once_and_a_failed_one_loses_nothing(spark, batches, sales):
+    days = [DAY_1, DAY_2, DAY_3]
+    batches.replace(sales(*((day, "a", 1) for day in days)), days)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            scanned.add(len(chunk))
+            yield chunk
+
+    revised = batches.read().withColumn("vendor", F.lit("b"))
+    batches.replace(revised.mapInArrow(counted, revised.schema), days)
+    assert scanned.value == 3
+    with pytest.raises(Exception, match="disk full"):
+        batches.replace(batches.read().withColumn("amount", F.raise_error("disk full") + 1), days)
+    assert values(batches.read(), "vendor") == ["b"] * 3
+    assert len(list(Path(batches.root).iterdir())) == 3
+
+
+def test_a_folder_key_may_also_be_a_stored_column(batches, sales):
+    clashing = replace(batches, folder_key="amount")
+    clashing.replace(sales((DAY_1, "a", 1), (DAY_1, "b", 2), (DAY_2, "a", 3)), [DAY_1, DAY_2])
+    clashing.replace_partitions(sales((DAY_1, "b", 4)))
+    assert values(clashing.read(), *SALES) == [(DAY_1, "a", 1), (DAY_1, "b", 4), (DAY_2, "a", 3)]
+
+
+def test_scratch_tables_go_with_their_job_and_its_result_stays(spark, sales):
+    settings = spark.conf.getAll
+    with workspace.scratch_tables(spark, "test") as scratch:
+        step = scratch.store(sales((DAY_1, "a", 1)))
+        result = scratch.result(step)
+    assert not storage.exists(spark, step.inputFiles()[0])
+    assert values(result, "amount") == [1]
+    assert settings.items() <= spark.conf.getAll.items()

@@ -107,9 +107,8 @@ def export_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     null.
     """
     rows = read_table(spark, data_dir, "trips_raw").where(F.isnull(CORRUPT))
-    sizes = batch_sizes(rows)
     bronze = _new_lake(spark).bronze
-    bronze.write(rows, sizes, sum(sizes.values()))
+    bronze.write(rows, batch_sizes(rows))
     return bronze.read(allow_non_finite=True).select(BATCH, *TRIP)
 
 
@@ -194,7 +193,7 @@ def rerun_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = _lake_with_silver(spark, data_dir).silver
     resent = read_table(spark, data_dir, "trips_resent")
-    silver.replace_partitions(silver_rows(resent), resent.count())
+    silver.replace_partitions(silver_rows(resent))
     folders = silver.read().groupBy(BATCH, *silver.partition_by)
     return folders.agg(
         F.count("*").alias("trip_count"), money_sum("fare_amount").alias("total_fare")
@@ -289,8 +288,7 @@ def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = _new_lake(spark)
     raw = read_table(spark, data_dir, "trips_raw")
-    sizes = batch_sizes(raw)
-    lake.silver.replace(silver_rows(raw), sizes, sum(sizes.values()))
+    lake.silver.replace(silver_rows(raw), batch_sizes(raw))
     return lake
 
 
@@ -301,8 +299,7 @@ def _publish_gold_table(spark: SparkSession, data_dir: str, table: gold.GoldTabl
     silver = silver_rows(raw, [BATCH, *(name for name in TRIP if name in used)])
     stored = _new_lake(spark).gold(table)
     with cached(table.summarize(silver)) as summary:
-        sizes = batch_sizes(summary)
-        stored.replace(summary, sizes, sum(sizes.values()))
+        stored.replace(summary, batch_sizes(summary))
     return stored.read()
 
 

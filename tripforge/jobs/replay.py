@@ -87,16 +87,13 @@ def _merge_into_silver(lake: Lake, arrivals: DataFrame, batches: Collection[date
         "replayed-folders",
     )
     may_vanish = F.expr("rivals > 0 AND involved = contenders")
-    size, shrinking = touched.agg(
-        F.sum("contenders"), F.collect_set(F.when(may_vanish, F.col(BATCH)))
-    ).first()
+    shrinking = touched.agg(F.collect_set(F.when(may_vanish, F.col(BATCH)))).first()[0]
 
     def winners(contenders: DataFrame, among: Column) -> DataFrame:
         return keep_latest(contenders.unionByName(arrivals).where(among), _TRIP_KEY, [DROPOFF])
 
     in_touched = attach(stored, touched, folder, "left_semi")
-    lake.silver.replace_partitions(winners(in_touched, ~in_batches(shrinking)), size)
+    lake.silver.replace_partitions(winners(in_touched, ~in_batches(shrinking)))
     # A folder whose last trip moves elsewhere can only go by overwriting its whole batch.
     if shrinking:
-        whole = materialize(winners(stored, in_batches(shrinking)), "replayed-batches")
-        lake.silver.replace(whole, shrinking, whole.count())
+        lake.silver.replace(winners(stored, in_batches(shrinking)), shrinking)

@@ -78,19 +78,17 @@ def store_bad_records(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[da
     lines = raw.where(F.isnotnull(CORRUPT)).selectExpr(
         BATCH, "file_name", "CAST(NULL AS bigint) AS line_no", f"{CORRUPT} AS {LINE}"
     )
-    size = sum(verdict.corrupt_records for verdict in verdicts.values())
-    return lake.bad_records.replace(corrupt_lines(lines, lake.settings.feed), verdicts, size)
+    return lake.bad_records.replace(corrupt_lines(lines, lake.settings.feed), verdicts)
 
 
 def store_quarantine(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[date, Written]:
     """Replace the rejected rows and the validation report of each batch in ``verdicts``."""
     rejected = invalid_rows(raw, lake.settings.rules)
-    size = sum(verdict.invalid_rows for verdict in verdicts.values())
     counters = [(day, *verdict.validation_report().values()) for day, verdict in verdicts.items()]
     reports = small_table(lake.spark, lake.validation_reports.schema, counters)
     writes = (
-        partial(lake.quarantine.replace, rejected, verdicts, size),
-        partial(lake.validation_reports.replace, reports, verdicts, len(verdicts)),
+        partial(lake.quarantine.replace, rejected, verdicts),
+        partial(lake.validation_reports.replace, reports, verdicts),
     )
     return side_by_side(lake.spark, writes)[0]
 
@@ -98,16 +96,14 @@ def store_quarantine(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[dat
 def store_silver(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[date, Written]:
     """Replace the silver of each batch in ``verdicts``."""
     trips = silver_rows(raw, [BATCH, *lake.settings.feed], lake.settings.rules)
-    size = sum(verdict.valid_rows for verdict in verdicts.values())
-    return lake.silver.replace(trips, verdicts, size)
+    return lake.silver.replace(trips, verdicts)
 
 
 def store_gold(lake: Lake, batches: Collection[date]) -> dict[date, dict[str, Written]]:
     """Replace the gold tables of ``batches`` from their stored silver, which is scanned once."""
     with cached(summarize_all(lake.silver.read(batches))) as summaries:
-        size = summaries.count()
         writes = (
-            partial(lake.gold(table).replace, table.pick(summaries), batches, size)
+            partial(lake.gold(table).replace, table.pick(summaries), batches)
             for table in GOLD_TABLES
         )
         tables = list(zip(GOLD_TABLES, side_by_side(lake.spark, writes), strict=True))

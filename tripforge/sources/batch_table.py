@@ -1,10 +1,11 @@
 """A table with one folder per daily batch, in which a batch is replaced without touching others."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,11 +15,12 @@ from tripforge.concurrency import side_by_side
 from tripforge.schema import BATCH, Schema, ddl, quoted
 from tripforge.sources import storage
 from tripforge.sources.tables import empty_table
+from tripforge.sources.workspace import scratch_tables, session_setting
 
 log = logging.getLogger(__name__)
 
-# A write of up to this many rows has no folder that is too large for one task.
-_SMALL_WRITE_ROWS = 400_000
+_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_BATCH_NAME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A write counts the rows of each of its batches separately, so it takes only so many.
 _BATCHES_PER_WRITE = 64
 
@@ -62,9 +64,21 @@ def in_batches(batches: Collection[date]) -> Column:
     return F.expr(f"{BATCH} IN ({dates})" if batches else "false")
 
 
+def batch_named(name: Column) -> Column:
+    """The batch that a folder is named after; null unless ``name`` is a real ``yyyy-MM-dd``."""
+    return F.when(name.rlike(rf"\A{_BATCH_NAME}\z"), name.try_cast("date"))
+
+
+def _as_batch(name: str) -> date | None:
+    try:
+        return date.fromisoformat(name) if re.fullmatch(_BATCH_NAME, name) else None
+    except ValueError:
+        return None
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """Files under ``root/batch_date=<date>/``, further split by ``partition_by``.
+    """Files under ``root/<folder_key>=<date>/``, further split by ``partition_by``.
 
     ``schema`` lists all columns, ``batch_date`` included. Reads always use it, so an empty batch
     is readable and the partition value ``01`` stays text. Text that cannot be a folder name (too
@@ -87,9 +101,9 @@ class BatchTable:
         """The stored batches, oldest first, those without rows included."""
         batches = []
         for value in storage.partition_values(self.spark, self.root, self.folder_key):
-            try:
-                batches.append(date.fromisoformat(value))
-            except ValueError:
+            if batch := _as_batch(value):
+                batches.append(batch)
+            else:
                 log.warning("skipping %s: it is not named after a date", self.folder(value))
         return batches
 
@@ -112,99 +126,93 @@ class BatchTable:
         if not folders:
             return empty_table(self.spark, schema)
 
-        stored = {self.folder_key if name == BATCH else name: t for name, t in self.schema.items()}
-        stored |= dict.fromkeys(self._in_full.values(), "string")
-        reader = self.spark.read.schema(ddl(stored)).options(basePath=self.root, **self.options)
-        rows = reader.format(self.format).load(folders)
-        if with_file:
-            rows = rows.select("*", "_metadata.file_path")
-        rows = self._without_stand_ins(rows.withColumnRenamed(self.folder_key, BATCH))
-        return rows.selectExpr(*map(quoted, schema))
-
-    def replace(
-        self, rows: DataFrame, batches: Collection[date], max_rows: int | None = None
-    ) -> dict[date, Written]:
+        stored = {**self.schema, **dict.fromkeys(self._in_full.values(), "string")}
+        del stored[BATCH]
+
+        def load(columns: Schema, base: str, paths: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(ddl(columns)).options(basePath=base, **self.options)
+            rows = reader.format(self.format).load(paths)
+            return rows.select("*", "_metadata.file_path") if with_file else rows
+
+        if self.folder_key in stored:
+            # Spark would put the folder's date in place of the stored column of the same name.
+            dated = (
+                load(stored, folder, [folder]).withColumn(BATCH, F.lit(folder[-10:]).cast("date"))
+                for folder in folders
+            )
+            rows = reduce(DataFrame.union, dated)
+        else:
+            rows = load({**stored, self.folder_key: "date"}, self.root, folders)
+            rows = rows.withColumnRenamed(self.folder_key, BATCH)
+        return self._without_stand_ins(rows).selectExpr(*map(quoted, schema))
+
+    def replace(self, rows: DataFrame, batches: Collection[date]) -> dict[date, Written]:
         """Make each of ``batches`` hold exactly its ``rows``, even if it has none.
 
-        ``max_rows`` is a bound on the number of rows, if the caller knows one.
+        The batches are written together into a draft folder and only then put in place. So a write
+        that fails loses nothing, and ``rows`` may come from the very batches that they replace.
         """
-        stored = set(self.batches()).intersection(batches)
         counts: dict[date, int] = {}
-        new = [batch for batch in batches if batch not in stored]
-        if len(new) > 1:
-            counts |= self._write_together(rows, new, max_rows, self._append)
-        if len(stored) > 1 and not self.partition_by:
-            swapped = self._write_together(rows, stored, max_rows, self._swap_folders)
-            counts |= {batch: count for batch, count in swapped.items() if count}
-
-        # Only overwriting a batch's own folder also clears what its new rows do not reach.
-        rest = [batch for batch in batches if batch not in counts]
-        writes = (partial(self._overwrite_one, rows, batch, max_rows) for batch in rest)
-        counts.update(zip(rest, side_by_side(self.spark, writes), strict=True))
+        for some in batched(sorted(batches), _BATCHES_PER_WRITE):
+            with storage.own_folder(self.spark, self.root, "_draft") as draft:
+                counts |= self._write_draft(rows, some, f"{draft}/rows")
+                moves = (partial(self._put_in_place, f"{draft}/rows", batch) for batch in some)
+                side_by_side(self.spark, moves)
         for batch in batches:
             log.info("stored %d rows at %s", counts[batch], self.folder(batch))
         return {batch: Written(self.folder(batch), counts[batch]) for batch in batches}
 
-    def replace_partitions(self, rows: DataFrame, max_rows: int | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace only the innermost folders in which ``rows`` fall, and leave the others."""
-        self._swap_folders(self._spread(rows, max_rows))
 
-    def _overwrite_one(self, rows: DataFrame, batch: date, max_rows: int | None) -> int:
+        def overwrite(own: DataFrame, path: str, folders: Sequence[str]) -> None:
+            writer = self._writer(own, folders).option("partitionOverwriteMode", "dynamic")
+            self._save(writer.mode("overwrite"), path)
+
+        if self.folder_key == BATCH or self.folder_key not in self.schema:
+            keyed = self._spread(rows).withColumnRenamed(BATCH, self.folder_key)
+            overwrite(keyed, self.root, [self.folder_key, *self.partition_by])
+            return
+        # The folder key is also a stored column, so no one write can span batches.
+        with scratch_tables(self.spark, "partitions") as scratch:
+            rows = scratch.store(rows)
+            for batch in batch_sizes(rows):
+                own = self._spread(rows.where(in_batches([batch]))).drop(BATCH)
+                overwrite(own, self.folder(batch), self.partition_by)
+
+    def _write_draft(self, rows: DataFrame, batches: Sequence[date], draft: str) -> dict[date, int]:
+        """Write ``batches`` in one scan of ``rows``, counting each one's rows on the way."""
         seen = Observation()
-        own = self._spread(rows.where(in_batches([batch])), max_rows)
-        own = own.observe(seen, F.expr("count(*) AS written")).drop(BATCH)
-        writer = self._writer(own, self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").save(self.folder(batch))
-        return seen.get["written"]
-
-    def _write_together(
-        self,
-        rows: DataFrame,
-        batches: Collection[date],
-        max_rows: int | None,
-        write: Callable[[DataFrame], None],
-    ) -> dict[date, int]:
-        """Write many batches per scan of ``rows``, counting each one's rows on the way."""
-        counts: dict[date, int] = {}
-        for some in batched(sorted(batches), _BATCHES_PER_WRITE):
-            seen = Observation()
-            counters = (F.expr(f"count_if({BATCH} = DATE'{batch}') AS `{batch}`") for batch in some)
-            own = self._spread(rows.where(in_batches(some)), max_rows, len(some))
-            write(own.observe(seen, *counters))
-            counts |= {date.fromisoformat(batch): count for batch, count in seen.get.items()}
-        for empty in (batch for batch in batches if not counts[batch]):
-            storage.make_folder(self.spark, self.folder(empty))
-        return counts
-
-    def _append(self, rows: DataFrame) -> None:
-        storage.append(self._root_writer(rows), self.root)
-
-    def _swap_folders(self, rows: DataFrame) -> None:
-        writer = self._root_writer(rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
-
-    def _spread(self, rows: DataFrame, max_rows: int | None, batch_count: int = 1) -> DataFrame:
-        """Bring each folder's rows together, so that it gets few files.
-
-        Rebalancing splits a hot folder over several tasks. It would also hand a small write with
-        hundreds of folders to a single task, so there the cores are dealt out among the batches.
-        """
+        counters = (F.expr(f"count_if({BATCH} = DATE'{batch}') AS `{batch}`") for batch in batches)
+        own = self._spread(rows.where(in_batches(batches))).observe(seen, *counters)
+        self._save(self._writer(own, [BATCH, *self.partition_by]), draft)
+        return {date.fromisoformat(batch): count for batch, count in seen.get.items()}
+
+    def _put_in_place(self, draft: str, batch: date) -> None:
+        written, folder = f"{draft}/{BATCH}={batch}", self.folder(batch)
+        storage.make_folder(self.spark, written)
+        if not storage.exists(self.spark, folder):
+            storage.publish(self.spark, written, folder)
+            return
+        nothing = empty_table(self.spark, self.schema).write.partitionBy(BATCH).mode("overwrite")
+        nothing.option("partitionOverwriteMode", "static").json(folder)
+        for name in storage.list_names(self.spark, written):
+            storage.publish(self.spark, f"{written}/{name}", f"{folder}/{name}")
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, but let Spark split a hot folder over several tasks."""
         rows = rows.selectExpr(*map(quoted, self.schema))
-        if max_rows is None or max_rows > _SMALL_WRITE_ROWS:
-            return rows.hint("rebalance", BATCH, *self.partition_by)
-        cores = self.spark.sparkContext.defaultParallelism
-        cores_each = max(cores // batch_count, 1)
-        within_batch = F.pmod(F.hash(BATCH, *self.partition_by), F.lit(cores_each))
-        return rows.repartitionById(cores, F.unix_date(BATCH) * cores_each + within_batch)
-
-    def _root_writer(self, rows: DataFrame) -> DataFrameWriter:
-        keyed = rows.withColumnRenamed(BATCH, self.folder_key)
-        return self._writer(keyed, [self.folder_key, *self.partition_by])
+        return rows.hint("rebalance", BATCH, *self.partition_by)
 
     def _writer(self, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
         writer = self._with_stand_ins(rows).write.format(self.format)
         return writer.options(**self.options).partitionBy(*folders)
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        # Making folders takes time however few their rows, so no task is too small to be worth it.
+        with session_setting(self.spark, _SMALLEST_TASK_SETTING, "1b"):
+            writer.save(path)
+
     @property
     def _in_full(self) -> dict[str, str]:
         """For each text partition column, the data column that keeps its unsafe values."""
@@ -222,6 +230,6 @@ class BatchTable:
         # Two scans of disjoint folders, so that a filter on the column still prunes the first.
         for name, in_full in self._in_full.items():
             marked = F.col(name).startswith(_STAND_IN_MARK).eqNullSafe(True)
-            restored = rows.where(marked).withColumn(name, F.col(in_full))
+            restored = rows.where(marked).withColumn(name, F.coalesce(in_full, name))
             rows = rows.where(~marked).unionByName(restored)
         return rows

@@ -85,16 +85,12 @@ class Bronze:
         lines = reader.options(**source_options).schema(f"{LINE} string").csv(self.root)
         return self._parse(lines, allow_non_finite=False)
 
-    def write(
-        self, rows: DataFrame, batches: Collection[date], max_rows: int | None = None
-    ) -> dict[date, Written]:
+    def write(self, rows: DataFrame, batches: Collection[date]) -> dict[date, Written]:
         """Export typed rows as ``batches``, written so that they read back unchanged."""
         lines = rows.select(BATCH, to_line(self.schema).alias(LINE))
-        return self.write_lines(lines, batches, max_rows)
+        return self.write_lines(lines, batches)
 
-    def write_lines(
-        self, lines: DataFrame, batches: Collection[date], max_rows: int | None = None
-    ) -> dict[date, Written]:
+    def write_lines(self, lines: DataFrame, batches: Collection[date]) -> dict[date, Written]:
         """Export ready-made ``raw_line`` values as ``batches``. Every file gets a header.
 
         Earlier exports are replaced. A batch with any other file raises ``DeliveredBatchError``.
@@ -103,7 +99,7 @@ class Bronze:
         for folder in folders:
             self._refuse_if_delivered(folder)
         named = lines.withColumnRenamed(LINE, self._header)
-        written = self._files.replace(named, batches, max_rows)
+        written = self._files.replace(named, batches)
         side_by_side(self.spark, (partial(self._list_as_exported, folder) for folder in folders))
         return written
 

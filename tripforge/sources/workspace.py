@@ -1,6 +1,7 @@
 """Places for intermediate results, none of which depends on one executor staying alive."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DROP_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_settings_lock = threading.Lock()
+_changed_settings: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -73,13 +77,20 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting of the session until the last of the blocks that want it has ended."""
+    with _settings_lock:
+        blocks, before = _changed_settings.get((spark, name)) or (0, spark.conf.get(name))
+        _changed_settings[spark, name] = blocks + 1, before
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _settings_lock:
+            blocks, before = _changed_settings.pop((spark, name))
+            if blocks > 1:
+                _changed_settings[spark, name] = blocks - 1, before
+            else:
+                spark.conf.set(name, before)
 
 
 @contextmanager
