@@ -95,7 +95,7 @@ def test_the_folder_decides_the_batch_and_other_batches_are_not_read(bronze):
 
 
 def test_a_stray_folder_is_no_batch(bronze, caplog):
-    for name in (DAY_1, f"{DAY_1}.bak"):
+    for name in (DAY_1, f"{DAY_1}.bak", "20250310", "2025-02-30"):
         deliver(f"{bronze.root}/{BATCH}={name}", [line()])
     assert bronze.batches() == values(bronze.read(), BATCH) == [DAY_1]
     assert f"{DAY_1}.bak" in caplog.text
@@ -140,14 +140,27 @@ def test_a_long_file_lands_in_pieces_without_losing_a_line(spark, bronze):
     ids = [f"trip {number:02}" for number in range(25)]
     archive = [(DAY_1, "a b.csv", no, text) for no, text in enumerate([HEADER, *map(line, ids)], 1)]
     bronze.land(small_table(spark, TABLES["bronze_lines"], archive), lines_per_piece=10)
-    assert len(list(Path(bronze.root).rglob("*.txt"))) == 3
+    assert len(list(Path(bronze.root).rglob("part-*.csv"))) == 3
     assert values(bronze.read(), "trip_id", "file_name") == [(name, "a b.csv") for name in ids]
+    bronze.land(small_table(spark, TABLES["bronze_lines"], archive[:4]), lines_per_piece=10)
+    assert values(bronze.read(), "trip_id") == ids[:3]
 
 
-def test_files_with_very_long_names_land_apart(spark, bronze):
+def test_files_with_very_long_names_keep_them(spark, bronze):
     archive = [(DAY_1, "я" * 100 + end, 2, line(end)) for end in "ab"]
     bronze.land(small_table(spark, TABLES["bronze_lines"], archive))
-    assert sorted(dict(values(bronze.read(), "file_name", "trip_id")).values()) == ["a", "b"]
+    expected = [("я" * 100 + end, end, None) for end in "ab"]
+    assert values(bronze.read(), "file_name", "trip_id", CORRUPT) == expected
+
+
+def test_lines_of_control_characters_are_corrupt_and_not_blank(spark, bronze):
+    # The traces of torn writes are made up.
+    texts = ["\0\0\0", " \x1a", " \t\f", ""]
+    deliver(f"{bronze.root}/{BATCH}={DAY_1}", texts)
+    archive = [(DAY_2, "a.csv", no, text) for no, text in enumerate(["\0", *texts], 1)]
+    bronze.land(small_table(spark, TABLES["bronze_lines"], archive))
+    expected = [(day, text) for day in (DAY_1, DAY_2) for text in (" \x1a", "\0\0\0")]
+    assert values(bronze.read(), BATCH, CORRUPT) == expected
 
 
 def test_schemas_are_declared_by_name():

@@ -59,6 +59,14 @@ def test_each_line_is_routed_once(spark, tmp_path):
     assert values(job.quarantine.read(), BATCH, REASON) == [(DAY_1, "positive_distance")]
 
 
+def test_the_stream_skips_stray_folders_and_keeps_torn_lines(spark, tmp_path):
+    bronze, job = Bronze(spark, str(tmp_path / "in")), BronzeIngest(spark, str(tmp_path / "job"))
+    for name in (DAY_1, f"{DAY_1}.bak", "20250310"):
+        deliver(f"{bronze.root}/{BATCH}={name}", [line("a"), "\0\0"])
+    job.catch_up(bronze.stream())
+    assert job.result().collect() == [(DAY_1, "part.csv", 1, 1, 1, 20.0)]
+
+
 def test_counters_count_late_rows_once(feed):
     job = feed(RuleCounters, [rejected("a", batch_date=DAY_2)], [rejected("a"), trip("b")])
     assert job.result().collect() == [("CMT", "fare_non_negative", 2, DAY_1, DAY_2)]

@@ -5,14 +5,15 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripforge.concurrency import side_by_side
 from tripforge.operators.csv_lines import LINE, is_blank, parse_lines, to_line
 from tripforge.schema import BATCH, CORRUPT, Schema, declared_schema, quoted
 from tripforge.sources import storage
-from tripforge.sources.batch_table import BatchTable, Written
+from tripforge.sources.batch_table import BatchTable, Written, batch_named
 
 # With special characters that no line can hold, the CSV source passes whole lines. It still drops
 # each file's header and blank lines, splits large files and reads compressed ones.
@@ -25,9 +26,11 @@ _WHOLE_LINES = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_PIECE = "piece"
+_LANDED = "landed_file"
 _LINES_PER_PIECE = 500_000
 _LONGEST_FOLDER_NAME = 230
+# Marks a folder that is named after the hash of a longer name. That name then precedes each line.
+_STAND_IN = "~~"
 
 # Lists the files of a batch that were exported. Readers skip names that start with an underscore.
 _EXPORT_LIST = "_EXPORTED"
@@ -71,9 +74,7 @@ class Bronze:
 
         ``batches`` defaults to all; one without a folder raises ``MissingBatchError``.
         """
-        reader = self.spark.read.options(recursiveFileLookup="true", **_WHOLE_LINES)
-        lines = reader.schema(f"{LINE} string").csv(self._files.folders(batches))
-        return self._parse(lines, allow_non_finite)
+        return self._parse(_lines(self.spark.read, self._files.folders(batches)), allow_non_finite)
 
     def stream(self, **source_options: str) -> DataFrame:
         """The same rows as ``read``, as a stream of newly landed files.
@@ -81,9 +82,8 @@ class Bronze:
         ``source_options`` go to the file source, for example ``maxBytesPerTrigger``.
         """
         storage.make_folder(self.spark, self.root)
-        reader = self.spark.readStream.options(recursiveFileLookup="true", **_WHOLE_LINES)
-        lines = reader.options(**source_options).schema(f"{LINE} string").csv(self.root)
-        return self._parse(lines, allow_non_finite=False)
+        reader = self.spark.readStream.options(**source_options)
+        return self._parse(_lines(reader, self.root), allow_non_finite=False)
 
     def write(self, rows: DataFrame, batches: Collection[date]) -> dict[date, Written]:
         """Export typed rows as ``batches``, written so that they read back unchanged."""
@@ -106,26 +106,28 @@ class Bronze:
     def land(self, lines: DataFrame, lines_per_piece: int = _LINES_PER_PIECE) -> None:
         """Restore files from an archive of ``batch_date, file_name, line_no, raw_line`` rows.
 
-        A long file is cut into pieces that are written in parallel. A piece that does not begin
-        with the file's own header gets the standard one, so that no data line is taken for it.
-        Landing a file again replaces its pieces.
+        Each file becomes a folder of pieces, which are written in parallel and begin with the
+        standard header in place of line 1. Landing a file again replaces all of its pieces.
         """
-        number = F.floor(F.col("line_no") / lines_per_piece)
-        is_header = F.col("line_no") == 1
-        in_order = Window.partitionBy(BATCH, _PIECE).orderBy(~is_header, "line_no")
-        lacks_header = (F.col("position") == 1) & ~is_header
-        texts = F.when(lacks_header, F.array(F.lit(self._header), LINE)).otherwise(F.array(LINE))
+        encoded = _as_folder_name("file_name")
+        fits = F.length(encoded).between(1, _LONGEST_FOLDER_NAME)
+        folder = F.when(fits, encoded).otherwise(F.concat(F.lit(_STAND_IN), F.md5("file_name")))
+        line = F.when(fits, F.col(LINE)).otherwise(F.concat_ws(",", encoded, LINE))
         (
-            lines.where(~(is_header & is_blank()))
-            .withColumn(_PIECE, F.concat_ws("-", number, _as_folder_name("file_name")))
-            .withColumn("position", F.row_number().over(in_order))
-            .select(F.col(BATCH).alias(self.folder_key), _PIECE, "position", F.posexplode(texts))
-            .sortWithinPartitions(self.folder_key, _PIECE, "position", "pos")
-            .select(self.folder_key, _PIECE, "col")
+            lines.select(
+                F.col(BATCH).alias(self.folder_key),
+                folder.alias(_LANDED),
+                "line_no",
+                F.when(is_record(), line).otherwise(" ").alias(self._header),
+            )
+            .hint("rebalance", self.folder_key, _LANDED)
+            .sortWithinPartitions(self.folder_key, _LANDED, "line_no")
+            .drop("line_no")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.folder_key, _PIECE)
-            .text(self.root)
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_piece)
+            .options(**_WHOLE_LINES)
+            .partitionBy(self.folder_key, _LANDED)
+            .csv(self.root)
         )
 
     @property
@@ -154,32 +156,44 @@ class Bronze:
         return [name for name in names if not name.startswith(("_", "."))]
 
     def _parse(self, lines: DataFrame, allow_non_finite: bool) -> DataFrame:
-        batch = _folder_value("_metadata.file_path", self.folder_key).cast("date").alias(BATCH)
-        placed = lines.select(batch, F.col("_metadata.file_path").alias("_path"), LINE)
-        rows = parse_lines(placed, self.schema, allow_non_finite)
-        named = rows.withColumn("file_name", _delivered_name("_path"))
-        return named.selectExpr(BATCH, *map(quoted, self.schema), CORRUPT, "file_name")
+        landed = _folder_value(_LANDED)
+        is_stand_in = F.col("_path").contains(f"/{_LANDED}={_STAND_IN}")
+        line = F.when(is_stand_in, F.substr(LINE, F.instr(LINE, ",") + 1)).otherwise(F.col(LINE))
+        own_name = F.replace(F.substring_index("_path", "/", -1), F.lit("+"), F.lit("%2B"))
+        name = (
+            F.when(is_stand_in, _from_folder_name(F.substring_index(LINE, ",", 1)))
+            .when(F.col("_path").contains(f"/{_LANDED}="), _from_folder_name(landed))
+            .otherwise(F.url_decode(own_name))
+        )
+        placed = lines.select(
+            batch_named(_folder_value(self.folder_key)).alias(BATCH),
+            name.alias("file_name"),
+            line.alias(LINE),
+        )
+        rows = parse_lines(placed.where(F.isnotnull(BATCH)), self.schema, allow_non_finite)
+        return rows.selectExpr(BATCH, *map(quoted, self.schema), CORRUPT, "file_name")
+
 
+def _lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The ``_path`` and ``raw_line`` of every line that is neither a header nor blank.
 
-def _folder_value(path: str, key: str) -> Column:
-    return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
+    Only the CSV source can drop the header of a file that is read in splits. It also takes a line
+    of control characters for blank, the usual trace of a torn write, so a text scan adds those.
+    """
+    reader = reader.schema(f"{LINE} string").option("recursiveFileLookup", True)
+    columns = F.col("_metadata.file_path").alias("_path"), LINE
+    is_torn = F.col(LINE).rlike(r"\A[\x00-\x20]*+\z") & ~is_blank()
+    torn = reader.format("text").load(paths).select(*columns).where(is_torn)
+    return reader.format("csv").options(**_WHOLE_LINES).load(paths).select(*columns).union(torn)
 
 
-def _delivered_name(path: str) -> Column:
-    """The name of the file at the URI ``path`` or, for a landed piece, of the file it is from."""
-    piece = _folder_value(path, _PIECE)
-    whole_file = _from_folder_name(F.substr(piece, F.instr(piece, "-") + 1))
-    own = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(F.col(path).contains(f"/{_PIECE}="), whole_file).otherwise(own)
+def _folder_value(key: str) -> Column:
+    return F.substring_index(F.substring_index("_path", f"/{key}=", -1), "/", 1)
 
 
 def _as_folder_name(column: str) -> Column:
-    """URL-encode with ``~`` for ``%``, which leaves nothing for paths or URIs to escape again.
-
-    A name that would not fit a folder is known by its hash from then on.
-    """
-    encoded = F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
-    return F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(F.md5(column))
+    """URL-encode with ``~`` for ``%``, which leaves nothing for paths or URIs to escape again."""
+    return F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
 def _from_folder_name(name: Column) -> Column:
