@@ -19,6 +19,7 @@ from tripforge.plans.silver import SILVER, silver_rows
 from tripforge.plans.validation import Limits
 from tripforge.schema import BATCH, TRIP
 from tripforge.settings import Paths, Settings
+from tripforge.sources import storage
 from tripforge.sources.batch_table import MissingBatchError, batch_sizes
 from tripforge.sources.bronze import DeliveredBatchError
 from tripforge.sources.tables import read_table
@@ -156,6 +157,17 @@ def test_a_batch_is_unfinished_while_it_is_being_replaced(lake):
     assert lake.run_log.published_batches() == {DAY_1}
 
 
+@pytest.mark.parametrize("kept", [0, 80])
+def test_a_rerun_whose_report_is_cut_off_leaves_its_batch_pending(lake, kept):
+    for _ in range(2):
+        with lake.run_log.record("publish", [DAY_1]):
+            pass
+    assert lake.run_log.published_batches() == {DAY_1}
+    newest = max(Path(lake.run_log.root).glob("*.json"))
+    storage.write_text(lake.spark, str(newest), newest.read_text()[:kept])
+    assert lake.run_log.published_batches() == set()
+
+
 def test_the_recovery_drill_records_both_attempts(spark, small_data):
     raw = read_table(spark, small_data, "trips_raw")
     read, published = batch_sizes(raw), batch_sizes(silver_rows(raw))

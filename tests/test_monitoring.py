@@ -87,3 +87,9 @@ def test_the_reports_that_runs_write_can_be_monitored(lake):
     assert values(history, "ingestion_date", "step_names", "valid_rows", "outcome") == [
         (str(DAY_1), ["validation"], 3, "validate_only")
     ]
+
+
+def test_a_body_that_goes_on_after_a_bracket_is_no_report(spark):
+    bodies = ["{}]", "{},1]", "{},{}] x", '{"stats": {"gold": {"t": {"rows": 3}}}}] junk', "{}"]
+    files = table(spark, [report_file(1, *file) for file in enumerate(bodies)], TABLES["run_reports"])
+    assert values(read_reports(files), "file_name") == [report_file(1, 4, "")["file_name"]]

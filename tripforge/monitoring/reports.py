@@ -52,7 +52,8 @@ def read_reports(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     other failed.
     """
     # from_json reads past some syntax errors and ignores what follows an object. Counting the
-    # body as the elements of an array notices both.
+    # body and a mark after it as the elements of an array notices both, and a body that closes it.
+    is_whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
     in_brackets = F.concat(F.lit("["), "body", F.lit("]"))
     schema = f"array<struct<{ddl(REPORT)}, stats struct<{ddl(STATS)}>>>"
     parsed = F.from_json(in_brackets, schema, _STRICT_JSON)
@@ -61,10 +62,10 @@ def read_reports(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     only_validated = F.isnotnull("stats.validation") & F.isnull("stats.ingestion")
     outcome = F.when(F.isnotnull("stats.gold"), COMPLETE).when(only_validated, VALIDATE_ONLY)
     return (
-        files.where(_is_report(prefix) & (F.json_array_length(in_brackets) == 1))
+        files.where(_is_report(prefix) & is_whole)
         # Coming from a generator, the parsing is not copied into every filter that follows.
         .select("*", F.explode(F.array(parsed)).alias("_objects"))
-        .where("get(_objects, 0) IS NOT NULL")
+        .where("size(_objects) = 1 AND get(_objects, 0) IS NOT NULL")
         .select(*files.drop("body").columns, F.inline("_objects"))
         .withColumn("outcome", outcome.otherwise(FAILED))
         .withColumn("stats", F.col("stats").withField("validation", counters))

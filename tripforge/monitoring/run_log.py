@@ -26,6 +26,8 @@ PUBLISH_JOB = "publish"
 REPLAY_JOB = "replay"
 VALIDATE_JOB = "validate"
 
+_START_RECORD = ".started"
+
 
 @dataclass
 class Run:
@@ -88,12 +90,13 @@ class RunLog:
     ) -> Iterator[Run]:
         """Report the enclosed work as one run, and pass on its error if it fails.
 
-        The reports are first written with the status ``running``. If the application is killed
-        while it replaces a published batch, that batch is thus known to be unfinished.
+        A start record with the status ``running`` is written first and never touched again. It
+        stands for the run until a whole report has been published beside it, so a batch is known
+        to be unfinished at whatever point the application is killed.
         """
         token = uuid.uuid4().hex[:12]
         run = Run(run_id or token, job, {batch: {} for batch in batches})
-        self._write(run, token)
+        self._write(run, token, _START_RECORD)
         try:
             yield run
             run.status = "succeeded"
@@ -109,8 +112,14 @@ class RunLog:
         if not storage.exists(self.spark, self.root):
             return empty_table(self.spark, TABLES["run_reports"])
         bodies = self.spark.read.option("ignoreMissingFiles", True).text(self.root, wholetext=True)
-        site = F.lit(site_id).cast("bigint").alias("site_id")
-        return bodies.select(site, "_metadata.file_name", F.col("value").alias("body"))
+        stored_as = F.col("_metadata.file_name")
+        report = F.regexp_replace(stored_as, rf"\Q{_START_RECORD}\E\z", "").alias("file_name")
+        rank = F.struct(F.isnotnull(F.try_parse_json("value")), ~stored_as.endswith(_START_RECORD))
+        return (
+            bodies.select(report, "value", rank.alias("rank"))
+            .groupBy(F.lit(site_id).cast("bigint").alias("site_id"), "file_name")
+            .agg(F.max_by("value", "rank").alias("body"))
+        )
 
     def attempts(self) -> DataFrame:
         """The reports of runs that write silver, numbered from 1 in each batch as ``attempt``."""
@@ -147,12 +156,12 @@ class RunLog:
     def _reports(self) -> DataFrame:
         return read_reports(self.files(), self.prefix).withColumn(BATCH, reported_batch())
 
-    def _write(self, run: Run, token: str) -> None:
+    def _write(self, run: Run, token: str, suffix: str = "") -> None:
         # Written without a Spark job, so that a run which lost its executors is still reported.
         started = datetime.fromtimestamp(run.start_time, UTC).strftime("%Y%m%dT%H%M%SZ_%f")
 
         def write(batch: date) -> None:
-            path = f"{self.root}/{self.prefix}_{started}_{batch}_{token}.json"
-            storage.write_text(self.spark, path, run.report(batch))
+            path = f"{self.root}/{self.prefix}_{started}_{batch}_{token}.json{suffix}"
+            storage.publish_text(self.spark, path, run.report(batch))
 
         side_by_side(self.spark, (partial(write, batch) for batch in run.batches))
