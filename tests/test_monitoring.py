@@ -91,5 +91,5 @@ def test_the_reports_that_runs_write_can_be_monitored(lake):
 
 def test_a_body_that_goes_on_after_a_bracket_is_no_report(spark):
     bodies = ["{}]", "{},1]", "{},{}] x", '{"stats": {"gold": {"t": {"rows": 3}}}}] junk', "{}"]
-    files = table(spark, [report_file(1, *file) for file in enumerate(bodies)], TABLES["run_reports"])
-    assert values(read_reports(files), "file_name") == [report_file(1, 4, "")["file_name"]]
+    found = values(read_reports(files(spark, *bodies)), "file_name")
+    assert found == [report_file(1, 4, "")["file_name"]]

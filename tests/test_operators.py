@@ -18,7 +18,6 @@ from tripforge.operators.sampling import choose_exactly, sample_per_stratum
 from tripforge.sources.tables import small_table
 
 EDGES = {"source": "string", "target": "string", "weight": "bigint"}
-BOTH_WAYS = pytest.mark.parametrize("memory_limit", [2**20, 0], ids=["in tasks", "by joins"])
 
 
 def test_attach_matches_null_keys(spark):
@@ -59,22 +58,20 @@ def test_components_are_followed_across_blocks(spark):
     assert dict(values(found, "node", "component")) == brute_force.least_connected(pairs)
 
 
-@BOTH_WAYS
-def test_pagerank_solves_the_equations_of_the_walk(spark, memory_limit):
+def test_pagerank_solves_the_equations_of_the_walk(spark):
     links = [("a", "b", 3), ("a", "a", 1), ("b", "c", 2), ("b", "a", 2), ("d", "c", 5)]
-    ranked = graphs.pagerank(small_table(spark, EDGES, links), 0.3, 1e-7, memory_limit)
+    ranked = graphs.pagerank(small_table(spark, EDGES, links), 0.3, 1e-7)
     expected = brute_force.pagerank(links, damping=0.3)
     assert dict(values(ranked, "node", "score")) == pytest.approx(expected, abs=1e-7)
     assert values(ranked, "node", "weight_out", "weight_in")[:2] == [("a", 4, 3), ("b", 4, 3)]
 
 
-@BOTH_WAYS
-def test_shortest_paths_equal_those_of_trying_every_stopover(spark, memory_limit):
+def test_shortest_paths_equal_those_of_trying_every_stopover(spark):
     chance = random.Random(4)
     pairs = chance.sample(list(itertools.permutations("abcdefghi", 2)), 20)
     legs = {pair: chance.randint(1, 4) for pair in pairs}
     edges = small_table(spark, EDGES, [(*pair, weight) for pair, weight in legs.items()])
-    found = graphs.shortest_paths(edges, memory_limit).collect()
+    found = graphs.shortest_paths(edges).collect()
     assert {(a, b): tuple(way) for a, b, *way in found} == brute_force.shortest_paths(legs)
 
 

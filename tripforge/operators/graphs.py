@@ -1,146 +1,97 @@
 """PageRank and shortest paths over weighted edges ``source, target, weight`` between named nodes.
 
-Graphs aggregated from trips are usually small, and a Spark job per iteration would then be all
-overhead. Each operator measures its edges first: up to ``memory_limit`` bytes the iterations run
-inside tasks, and beyond it as joins whose lineage is cut in the shared folder.
+Both iterate as joins against edges that are partitioned and cached once, and cut their lineage in
+the shared folder.
 """
 
-import heapq
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.operators.lookup import attach
-from tripforge.sources.workspace import materialize
+from tripforge.sources.workspace import cached, scratch_tables
 
-_MEMORY_LIMIT = 32 * 2**20
+_STEPS_PER_ROUND = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    memory_limit: int = _MEMORY_LIMIT,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``weight_out``, ``weight_in`` and ``score``.
 
     The score is the long-run share of a walk that with chance ``damping`` follows an edge chosen
-    by weight, and otherwise, or at a dead end, jumps to any node. Iteration stops once all scores
-    together move by less than ``tolerance``.
+    by weight, and otherwise, or at a dead end, jumps to any node. Iteration stops once a round of
+    steps moves all scores together by less than ``tolerance``.
     """
-    edges = materialize(edges, "pagerank-edges")
-    ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)"
-    totals = (F.sum(name).alias(name) for name in ("weight_out", "weight_in"))
-    nodes = edges.selectExpr(ends).groupBy("node").agg(*totals)
-    if _size_in_bytes(edges) <= memory_limit:
-        return nodes.join(_rank_in_task(edges, damping, tolerance), "node")
-    return nodes.join(_rank_by_joins(edges, nodes, damping, tolerance), "node")
-
-
-def shortest_paths(edges: DataFrame, memory_limit: int = _MEMORY_LIMIT) -> DataFrame:
+    with scratch_tables(edges.sparkSession, "pagerank") as scratch:
+        edges = scratch.store(edges)
+        ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)"
+        totals = (F.sum(name).alias(name) for name in ("weight_out", "weight_in"))
+        nodes = scratch.store(edges.selectExpr(ends).groupBy("node").agg(*totals))
+        size, leaving = nodes.agg(F.count("*"), F.expr("count_if(weight_out > 0)")).first()
+        even = 1 / max(size, 1)
+        scores = nodes.withColumn("score", F.lit(even))
+        followed, moved = damping * leaving * even, 1.0
+
+        with cached(_steps(edges, nodes, damping)) as steps:
+            while size and moved >= tolerance:
+                walked = _walk(scores, steps, jump=(1 - followed) * even)
+                before = scores.withColumnRenamed("score", "old")
+                scores = scratch.store(before.join(walked, "node"))
+                total, walking, moved = scores.selectExpr(
+                    "sum(score)", "sum(IF(weight_out > 0, score, 0))", "sum(abs(score - old))"
+                ).first()
+                scores = scores.withColumn("score", F.col("score") / total).drop("old")
+                followed = damping * walking / total
+        return scratch.result(scores)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and other ``target`` that it reaches: the best way there.
 
     Weights are positive whole numbers, one per pair of nodes. ``cost`` is the least summed weight,
     ``hops`` the fewest edges that achieve it, and ``weight`` that of the direct edge, if any.
-    """
-    edges = materialize(edges, "path-edges")
-    fits = _size_in_bytes(edges) <= memory_limit
-    paths = _paths_per_source(edges) if fits else _paths_by_joins(edges)
-    return paths.join(edges, ["source", "target"], "left")
-
-
-def _size_in_bytes(edges: DataFrame) -> int:
-    return edges.selectExpr("sum(octet_length(source) + octet_length(target) + 64)").first()[0] or 0
-
-
-def _rank_in_task(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def iterate(links: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([links["source"], links["target"]]))
-        source, target = np.split(codes, 2)
-        weight = links["weight"].to_numpy(float)
-        chance = damping * weight / np.bincount(source, weight)[source]
-        score, moved = np.full(len(names), 1 / len(names)), np.inf
-        while moved >= tolerance:
-            followed = np.bincount(target, score[source] * chance, len(names))
-            updated = followed + (1 - followed.sum()) / len(names)
-            score, moved = updated, np.abs(updated - score).sum()
-        return pd.DataFrame({"node": names, "score": score})
-
-    return edges.groupBy().applyInPandas(iterate, "node string, score double")
 
-
-def _rank_by_joins(
-    edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
+    This is Bellman-Ford for all sources at once. Each pass extends only the paths that the last
+    one improved, and stores only those that it improves itself.
+    """
+    with scratch_tables(edges.sparkSession, "shortest-paths") as scratch:
+        edges = scratch.store(edges)
+        direct = edges.where("source != target")
+        found = [direct.selectExpr("source", "target", "bigint(weight) AS cost", "1 AS hops")]
+        with cached(direct.withColumnRenamed("source", "via").repartition("via")) as legs:
+            while not found[-1].isEmpty():
+                extended = (
+                    found[-1]
+                    .withColumnRenamed("target", "via")
+                    .join(legs, "via")
+                    .where("source != target")
+                    .selectExpr("source", "target", "cost + weight AS cost", "hops + 1 AS hops")
+                )
+                improved = _best_ways([*found, extended]).where(F.col("hops") > len(found))
+                found.append(scratch.store(improved))
+        return scratch.result(_best_ways(found).join(edges, ["source", "target"], "left"))
+
+
+def _steps(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each edge. Loops without a chance keep every node in each step's result."""
     outgoing = attach(edges, nodes.withColumnRenamed("node", "source"), ["source"])
     chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-    steps = materialize(outgoing.select("source", "target", chance), "pagerank-steps")
-
-    size = nodes.count()
-    scores = nodes.withColumns({"score": F.lit(1 / size), "moved": F.lit(1.0)})
-    walking = F.sum(F.when(F.col("weight_out") > 0, damping * F.col("score")))
-    while True:
-        scores = materialize(scores, "pagerank-scores")
-        moved, followed = scores.agg(F.sum("moved"), walking).first()
-        if moved < tolerance:
-            return scores.select("node", "score")
-        arrivals = (
-            steps.join(scores, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("arrived"))
-        )
-        updated = F.zeroifnull("arrived") + (1 - followed) / size
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
+    return outgoing.select("source", "target", chance).union(loops).repartition("source")
+
+
+def _walk(scores: DataFrame, steps: DataFrame, jump: float) -> DataFrame:
+    """The scores after a round of steps, which take one shuffle each and no action in between."""
+    for _ in range(_STEPS_PER_ROUND):
         scores = (
-            scores.join(arrivals, "node", "left")
-            .withColumns({"moved": F.abs(updated - F.col("score")), "score": updated})
-            .drop("arrived")
+            steps.join(scores.selectExpr("node AS source", "score"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg((F.sum(F.col("score") * F.col("chance")) + jump).alias("score"))
         )
+    return scores
 
 
-def _paths_per_source(edges: DataFrame) -> DataFrame:
-    """Dijkstra's algorithm from every source, with the sources spread over the cluster."""
-    context = edges.sparkSession.sparkContext
-    shared = context.broadcast(edges.select("source", "target", "weight").toArrow().to_pydict())
-
-    def search(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leaving: dict[str, list[tuple[str, int]]] = {}
-        for source, target, weight in zip(*shared.value.values(), strict=True):
-            leaving.setdefault(source, []).append((target, weight))
-        for source in (name for chunk in chunks for name in chunk["source"]):
-            settled, queue = {}, [(0, 0, source)]
-            while queue:
-                cost, hops, node = heapq.heappop(queue)
-                if node in settled:
-                    continue
-                settled[node] = (source, node, cost, hops)
-                for target, weight in leaving.get(node, ()):
-                    if target not in settled:
-                        heapq.heappush(queue, (cost + weight, hops + 1, target))
-            del settled[source]
-            yield pd.DataFrame(settled.values(), columns=["source", "target", "cost", "hops"])
-
-    sources = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return sources.mapInPandas(search, "source string, target string, cost bigint, hops int")
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford for all sources at once. Each pass extends only the paths found by the last."""
-    best = edges.selectExpr("source", "target", "weight AS cost", "1 AS hops")
-    best = frontier = best.where("source != target")
-    hops = 1
-    while not frontier.isEmpty():
-        hops += 1
-        extended = (
-            frontier.withColumnRenamed("target", "via")
-            .join(edges.withColumnRenamed("source", "via"), "via")
-            .where("source != target")
-            .selectExpr("source", "target", "cost + weight AS cost", "hops + 1 AS hops")
-        )
-        pairs = best.unionByName(extended).groupBy("source", "target")
-        best = pairs.agg(F.min(F.struct("cost", "hops")).alias("way"))
-        best = materialize(best.select("source", "target", "way.*"), "best-paths")
-        frontier = best.where(F.col("hops") == hops)
-    return best
+def _best_ways(ways: list[DataFrame]) -> DataFrame:
+    pairs = reduce(DataFrame.union, ways).groupBy("source", "target")
+    best = pairs.agg(F.min(F.struct("cost", "hops")).alias("way"))
+    return best.select("source", "target", "way.*")
