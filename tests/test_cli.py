@@ -12,6 +12,7 @@ from tripforge.cli import main
 from tripforge.jobs.lake import Lake
 from tripforge.plans.silver import silver_rows
 from tripforge.plans.validation import Limits
+from tripforge.schema import TRIP
 from tripforge.settings import Settings
 
 EXAMPLE = Path(tripforge.__file__).parent.parent / "settings.example.yaml"
@@ -73,6 +74,25 @@ def test_a_delivery_is_streamed_merged_audited_compacted_and_salvaged(command, l
     assert command("salvage", str(DAY_1), "--output", str(tmp_path / "mended"))["rows"] == 1
 
 
+def test_every_command_reads_and_keeps_the_configured_feed(spark, command, lake, tmp_path):
+    swapped = {"fare_amount": "tip_amount", "tip_amount": "fare_amount"}
+    feed = {"car": "string", **{swapped.get(name, name): kind for name, kind in TRIP.items()}}
+    settings = tmp_path / "feed.json"
+    settings.write_text(json.dumps({"feed": [{"name": n, "type": t} for n, t in feed.items()]}))
+    lake = Lake(spark, lake.root, Settings.from_file(str(settings)))
+    # The second line is made up with a passenger count that breaks the schema.
+    lines = [f"van,{line('a')}", f"cab,{line('b', passenger_count='2.0')}"]
+    deliver(f"{lake.bronze.root}/batch_date={DAY_1}", lines)
+    for job in (["catch-up"], ["merge", str(DAY_1)], ["validate", str(DAY_1)]):
+        command("--settings", str(settings), *job)
+    command("--settings", str(settings), "salvage", str(DAY_1), "--output", f"{tmp_path}/mended")
+
+    columns = ("car", "fare_amount", "tip_amount")
+    assert values(lake.live_ingest.accepted.read(), *columns) == [("van", 4.0, 20.0)]
+    assert values(lake.running_revenue.trips.silver(), *columns) == [("van", 4.0, 20.0)]
+    assert values(spark.read.parquet(f"{tmp_path}/mended"), *columns) == [("cab", 4.0, 20.0)]
+
+
 def test_a_query_is_saved_to_a_new_folder_only(command, small_data, tmp_path):
     arguments = ("query", "validation_report", "--data", small_data, "--output", f"{tmp_path}/out")
     assert command(*arguments)["rows"] > 0

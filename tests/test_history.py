@@ -1,11 +1,12 @@
 """Tables that follow each trip's newest version."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from tests.awkward import TRIPS
-from tests.samples import DAY_1, DAY_2, DAY_3, MORNING, table, trip, values
+from tests.samples import DAY_1, DAY_2, DAY_3, MORNING, file_stamps, table, trip, values
 from tripforge.history.current import FIRST_BATCH, CurrentTrips, TripSummary, daily_revenue
 from tripforge.plans.silver import current_trips
 from tripforge.schema import BATCH, TRIP
@@ -57,3 +58,19 @@ def test_a_refresh_that_was_missed_is_made_up_for(spark, trips, revenue):
     trips.merge(table(spark, [on_day("a", DAY_1)]))
     revenue.apply(table(spark, [on_day("b", DAY_1 + timedelta(days=9))]))
     assert values(revenue.table.read(), "trip_count") == [1, 1]
+
+
+def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, trips):
+    trips = replace(trips, rows_per_file=10)
+    batch = table(spark, [trip(str(number)) for number in range(50)])
+    trips.merge(batch)
+    stamps, loaded = file_stamps(trips.root), set(trips.table.read().inputFiles())
+
+    trips.merge(batch)
+    assert file_stamps(trips.root) == stamps
+    trips.merge(table(spark, [trip("new"), trip("3", minutes=5)]))
+    assert loaded < set(trips.table.read().inputFiles())
+    trips.merge(table(spark, [trip("7", minutes=45, fare_amount=30.0)]))
+    assert len(loaded - set(trips.table.read().inputFiles())) == 1
+    assert values(trips.silver(), "fare_amount") == [20.0] * 50 + [30.0]
+    assert trips.table.retired_folders(versions_kept=1) == []

@@ -56,7 +56,8 @@ def _replay(lake: Lake) -> dict[str, int]:
 
 
 def _salvage(lake: Lake, batch: date, output: str) -> Written:
-    return _save(salvage_trips(lake.bad_records.read([batch]), lake.settings.rules), output)
+    mended = salvage_trips(lake.bad_records.read([batch]), lake.settings.rules, lake.settings.feed)
+    return _save(mended, output)
 
 
 def _merge(lake: Lake, batch: date) -> dict[str, list[str]]:

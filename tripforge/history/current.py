@@ -1,21 +1,22 @@
 """Stored tables that follow every trip's newest valid version as batches arrive."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.functions.times import hour_start
 from tripforge.operators.latest import keep_latest
 from tripforge.operators.rules import Rules
 from tripforge.plans.gold import DAILY_VENDOR_REVENUE
-from tripforge.plans.silver import CATEGORIES, SILVER, route_date, with_features
+from tripforge.plans.silver import CATEGORIES, FEATURES, SILVER, with_features
 from tripforge.plans.validation import STANDARD_RULES, valid_rows
-from tripforge.schema import BATCH, DROPOFF, PICKUP, TRIP, Schema
-from tripforge.sources.tables import day_names, empty_table
-from tripforge.sources.versioned_table import VersionedTable
+from tripforge.schema import BATCH, DROPOFF, PICKUP, TRIP, Schema, quoted
+from tripforge.sources.tables import empty_table
+from tripforge.sources.versioned_table import FILE, VersionedTable
+from tripforge.sources.workspace import scratch_tables
 
 FIRST_BATCH = "first_batch_date"
 
@@ -23,58 +24,89 @@ FIRST_BATCH = "first_batch_date"
 _AS_SENT = {name: f"{name}_as_sent" for name in CATEGORIES}
 # Rivals are looked for by this hash of the id, which is a quarter of the id's size.
 _ID_HASH = "trip_id_hash"
-_STORED: Schema = {
-    **SILVER,
-    FIRST_BATCH: "date",
-    **dict.fromkeys(_AS_SENT.values(), "string"),
-    _ID_HASH: "bigint",
-}
 
 
 @dataclass(frozen=True)
 class CurrentTrips:
-    """One row per trip over all batches, with its features, partitioned by ``route_date``."""
+    """One row per trip over all batches, with its features, partitioned by ``route_date``.
+
+    ``feed`` lists the stored fields. A file has at most ``rows_per_file`` rows, which is what the
+    revision of one trip rewrites.
+    """
 
     spark: SparkSession
     root: str
     rules: Rules = STANDARD_RULES
+    feed: Schema = field(default_factory=lambda: TRIP)
+    rows_per_file: int = 250_000
 
     @property
     def table(self) -> VersionedTable:
         """The table that holds the trips."""
-        return VersionedTable(self.spark, self.root, _STORED, "route_date")
+        spellings = dict.fromkeys(_AS_SENT.values(), "string")
+        schema = {**self._silver_schema, FIRST_BATCH: "date", **spellings, _ID_HASH: "bigint"}
+        return VersionedTable(self.spark, self.root, schema, "route_date", self.rows_per_file)
 
     def silver(self) -> DataFrame:
         """The trips in the columns of silver."""
-        return self.table.read().select(*SILVER)
+        return self.table.read().selectExpr(*map(quoted, self._silver_schema))
 
     def as_sent(self) -> DataFrame:
         """The trips as they were delivered, with the batch in which each first arrived valid."""
-        return _as_sent(self.table.read())
+        return self._as_sent(self.table.read())
 
     def merge(self, raw: DataFrame) -> None:
         """Insert new trips, and replace stored ones by the rows of ``raw`` that beat them.
 
         The result is the same in whatever order and however often rows are merged. Of the stored
-        table only the id hashes are scanned in full. The dates that hold an arriving row or its
-        stored rival are rewritten, and become visible together.
+        table only the id hashes are scanned in full, and only arrivals and their rivals compete.
+        New trips are appended, just the files that lose a row are rewritten, and all changes become
+        visible together. Rows that change nothing cause no write.
         """
-        arrivals = valid_rows(raw, self.rules).selectExpr(BATCH, *TRIP, f"{BATCH} AS {FIRST_BATCH}")
-        touched = self._dates_touched_by(arrivals) if self.table.version().folders else set()
-        contenders = _as_sent(self.table.read(touched)).unionByName(arrivals)
-        winners = keep_latest(
-            contenders, ["trip_id"], [DROPOFF], [BATCH, *TRIP], {FIRST_BATCH: F.min(FIRST_BATCH)}
+        fields = map(quoted, self.feed)
+        valid = valid_rows(raw, self.rules).selectExpr(BATCH, *fields, f"{BATCH} AS {FIRST_BATCH}")
+        arrivals = self._winners(valid)
+        if not self.table.version().folders:
+            self.table.commit(_as_stored(arrivals))
+            return
+        with scratch_tables(self.spark, "merge") as scratch:
+            changes = scratch.store(self._changes(scratch.store(arrivals)))
+            if losing := _files(changes, "rival_file"):
+                losing.discard(None)
+                stored = self.table.read_paths(losing).drop(FILE)
+                spared = stored.join(changes.select("trip_id"), "trip_id", "left_anti")
+                self.table.amend(spared.unionByName(_as_stored(changes.drop("rival_file"))), losing)
+
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        """The trips that ``arrivals`` add or alter, with the file of the row that each replaces."""
+        everything = self.table.read_paths(self.table.version().paths())
+        hashes = arrivals.select(F.xxhash64("trip_id").alias(_ID_HASH))
+        hits = everything.join(hashes, _ID_HASH, "left_semi")
+        near = self.table.read_paths(_files(hits, FILE))
+        rivals = self._as_sent(near.join(arrivals.select("trip_id"), "trip_id", "left_semi"), FILE)
+        # The file is the last tie-breaker, so a stored row beats its own copy.
+        winners = self._winners(
+            rivals.unionByName(arrivals, allowMissingColumns=True),
+            rival_file=F.max(FILE),
+            rival_first_batch=F.max(F.when(F.isnotnull(FILE), F.col(FIRST_BATCH))),
         )
-        spellings = {kept: F.col(name) for name, kept in _AS_SENT.items()}
-        stored = winners.withColumns({**spellings, _ID_HASH: F.xxhash64("trip_id")})
-        self.table.commit(with_features(stored), touched)
+        is_change = F.isnull(FILE) | (F.col(FIRST_BATCH) < F.col("rival_first_batch"))
+        return winners.where(is_change).drop(FILE, "rival_first_batch")
 
-    def _dates_touched_by(self, arrivals: DataFrame) -> set[str]:
-        # A collision of hashes merely rewrites one more date.
-        arriving = arrivals.select(F.xxhash64("trip_id").alias(_ID_HASH)).distinct()
-        rivals = self.table.read().join(arriving, _ID_HASH, "left_semi")
-        dates = rivals.select("route_date").union(arrivals.select(route_date()))
-        return day_names(dates, "route_date")
+    @staticmethod
+    def _winners(contenders: DataFrame, **aggregates: Column) -> DataFrame:
+        ranked = [name for name in contenders.columns if name != FIRST_BATCH]
+        in_order = contenders.selectExpr(*map(quoted, ranked), FIRST_BATCH)
+        aggregates = {FIRST_BATCH: F.min(FIRST_BATCH), **aggregates}
+        return keep_latest(in_order, ["trip_id"], [DROPOFF], ranked, aggregates)
+
+    def _as_sent(self, stored: DataFrame, *more: str) -> DataFrame:
+        fields = (f"{quoted(_AS_SENT.get(name, name))} AS {quoted(name)}" for name in self.feed)
+        return stored.selectExpr(BATCH, *fields, FIRST_BATCH, *more)
+
+    @property
+    def _silver_schema(self) -> Schema:
+        return {BATCH: "date", **self.feed, **FEATURES}
 
 
 @dataclass(frozen=True)
@@ -124,6 +156,10 @@ def hourly_revenue(silver: DataFrame) -> DataFrame:
     return DAILY_VENDOR_REVENUE.summarize(silver, ["route_date", hour])
 
 
-def _as_sent(stored: DataFrame) -> DataFrame:
-    fields = (f"{_AS_SENT.get(name, name)} AS {name}" for name in TRIP)
-    return stored.selectExpr(BATCH, *fields, FIRST_BATCH)
+def _as_stored(trips: DataFrame) -> DataFrame:
+    spellings = {kept: F.col(name) for name, kept in _AS_SENT.items()}
+    return with_features(trips.withColumns({**spellings, _ID_HASH: F.xxhash64("trip_id")}))
+
+
+def _files(rows: DataFrame, file_column: str) -> set[str | None]:
+    return {file for (file,) in rows.select(file_column).distinct().collect()}

@@ -77,14 +77,14 @@ class Lake:
     def running_revenue(self) -> TripSummary:
         """Daily vendor revenue across batches, and the current ``trips`` that it follows."""
         root = self._path(self.settings.paths.current)
-        trips = CurrentTrips(self.spark, f"{root}/trips", self.settings.rules)
+        trips = CurrentTrips(self.spark, f"{root}/trips", self.settings.rules, self.settings.feed)
         return TripSummary(trips, f"{root}/daily_vendor_revenue", daily_revenue)
 
     @property
     def live_ingest(self) -> BronzeIngest:
         """The stream that checks bronze files as they land, ahead of the daily run."""
         root = f"{self._path(self.settings.paths.streams)}/ingest"
-        return BronzeIngest(self.spark, root, self.settings.rules)
+        return BronzeIngest(self.spark, root, self.settings.rules, feed=self.settings.feed)
 
     @property
     def run_log(self) -> RunLog:

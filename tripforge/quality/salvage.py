@@ -11,7 +11,7 @@ from tripforge.functions.labels import names_where
 from tripforge.operators.csv_lines import LINE, parse_leniently
 from tripforge.operators.rules import Rules
 from tripforge.plans.validation import STANDARD_RULES, valid_rows
-from tripforge.schema import BATCH, CORRUPT, TRIP
+from tripforge.schema import BATCH, CORRUPT, TRIP, Schema, quoted
 
 # A record ends in a date. If anything but a time or a comma follows one, a line break was lost.
 _LOST_LINE_BREAK = r"(?<=,\d{4}-\d\d-\d\d)(?=[^, T])"
@@ -19,27 +19,34 @@ _LOST_LINE_BREAK = r"(?<=,\d{4}-\d\d-\d\d)(?=[^, T])"
 # The mends in the order in which they are listed.
 MENDS = {
     "line_split": "parts > 1",
-    "surplus_dropped": f"field_count > {len(TRIP)}",
+    "surplus_dropped": "surplus > 0",
     "number_cleaned": "cleaned_fields > 0",
     "value_dropped": "unreadable_fields > 0",
 }
 
 
-def salvage_trips(bad_records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def salvage_trips(
+    bad_records: DataFrame, rules: Rules = STANDARD_RULES, feed: Schema = TRIP
+) -> DataFrame:
     """The valid trips within ``bad_records``, each with its line, ``part_no`` and ``mends``.
 
     A record may lose one unreadable value; several are a sign that its fields have shifted. It
-    may lose surplus fields if all others are readable and its closing date is in place.
+    may lose surplus fields if all others are readable and its last field is in place. Run-on
+    lines are split only if the ``feed`` ends in a date, which shows where a record ends.
     """
     place = [BATCH, "file_name", "line_no"]
-    parts = F.split(LINE, _LOST_LINE_BREAK)
+    *_, last_field = feed
+    parts = F.split(LINE, _LOST_LINE_BREAK) if feed[last_field] == "date" else F.array(LINE)
     records = bad_records.select(
         *place, F.size(parts).alias("parts"), F.posexplode(parts).alias("part", LINE)
     )
-    surplus, unreadable = F.col("field_count") - len(TRIP), F.col("unreadable_fields")
+    surplus, unreadable = F.col("field_count") - len(feed), F.col("unreadable_fields")
     is_whole = (surplus == 0) & (unreadable <= 1)
-    has_appendix = (surplus > 0) & (unreadable == 0) & F.isnotnull("ingestion_date")
-    mended = parse_leniently(records, TRIP).where(is_whole | has_appendix)
-    return valid_rows(mended.withColumn(CORRUPT, F.lit(None)), rules).select(
-        *place, (F.col("part") + 1).alias("part_no"), *TRIP, names_where(MENDS).alias("mends")
+    has_appendix = (surplus > 0) & (unreadable == 0) & F.isnotnull(quoted(last_field))
+    mended = parse_leniently(records, feed).where(is_whole | has_appendix)
+    return valid_rows(mended.withColumns({CORRUPT: F.lit(None), "surplus": surplus}), rules).select(
+        *place,
+        (F.col("part") + 1).alias("part_no"),
+        *map(quoted, feed),
+        names_where(MENDS).alias("mends"),
     )

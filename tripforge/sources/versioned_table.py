@@ -6,9 +6,11 @@ that file exists, readers and reruns see the old version. There must be one writ
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +19,29 @@ from tripforge.schema import Schema, ddl, quoted
 from tripforge.sources import storage
 from tripforge.sources.tables import day_names, empty_table
 
+FILE = "_file"
+
 _WHOLE_TABLE = ""
+_FILE_NAME = re.compile(r"/[^/]+\.parquet\Z")
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folder of each partition, and how much of its input the table had ``consumed``."""
+    """The folders or single files of each partition, and how much input the table had ``consumed``."""
 
     number: int = 0
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Mapping[str, list[str]] = field(default_factory=dict)
     consumed: int = 0
 
     def changed_since(self, earlier: "Version") -> set[str]:
         """The partitions that were added, rewritten or emptied after ``earlier``."""
-        return {partition for partition, _ in self.folders.items() ^ earlier.folders.items()}
+        names = self.folders.keys() | earlier.folders.keys()
+        return {name for name in names if self.folders.get(name) != earlier.folders.get(name)}
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders and files of ``partitions`` (default: all)."""
+        names = self.folders if partitions is None else partitions
+        return [path for name in names for path in self.folders.get(name, ())]
 
 
 @dataclass(frozen=True)
@@ -41,6 +52,7 @@ class VersionedTable:
     root: str
     schema: Schema
     partition_by: str | None = None
+    rows_per_file: int = 250_000
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number (default: the newest). Version 0 is the empty table."""
@@ -55,16 +67,18 @@ class VersionedTable:
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of ``partitions`` (default: all) in ``version`` (default: the newest)."""
-        paths = [
-            f"{self._data}/{folder}"
-            for partition, folder in (version or self.version()).folders.items()
-            if partitions is None or partition in partitions
-        ]
+        return self.read_paths((version or self.version()).paths(partitions)).drop(FILE)
+
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders or files, each with its ``FILE``."""
         if not paths:
-            return empty_table(self.spark, self.schema)
+            return empty_table(self.spark, {**self.schema, FILE: "string"})
         reader = self.spark.read.schema(ddl({**self.schema, "write": "string"}))
-        rows = reader.option("basePath", self._data).parquet(*paths)
-        return rows.selectExpr(*map(quoted, self.schema))
+        reader = reader.option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{path}" for path in paths))
+        levels = 3 if self.partition_by else 2
+        file = f"substring_index(_metadata.file_path, '/', -{levels}) AS {FILE}"
+        return rows.selectExpr(*map(quoted, self.schema), file)
 
     def commit(
         self, rows: DataFrame, partitions: Collection[str] | None = None, consumed: int = 0
@@ -73,33 +87,54 @@ class VersionedTable:
         previous = self.version()
         kept = {} if partitions is None else previous.folders
         folders = {name: folder for name, folder in kept.items() if name not in partitions}
-        version = Version(previous.number + 1, folders | self._write(rows), consumed)
-        text = json.dumps(asdict(version), indent=2)
-        storage.publish_text(self.spark, self._version_file(version.number), text)
+        self._publish(Version(previous.number + 1, folders | self._write(rows), consumed))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored rows with their ``keys``. A key keeps its partition."""
+    def amend(self, rows: DataFrame, replaced_files: Collection[str] = ()) -> None:
+        """Publish a version that has ``rows`` in place of ``replaced_files``, and all other files."""
+        previous = self.version()
+        split = {file.rpartition("/")[0] for file in replaced_files}
+        folders = self._write(rows)
+        for partition, paths in previous.folders.items():
+            listed = (self._files_in(path) if path in split else [path] for path in paths)
+            if kept := [path for path in chain.from_iterable(listed) if path not in replaced_files]:
+                folders[partition] = [*kept, *folders.get(partition, ())]
+        self._publish(Version(previous.number + 1, folders))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Insert ``rows`` in place of stored rows with their ``keys``; returns their partitions.
+
+        A key must keep its partition.
+        """
         if touched := day_names(rows, self.partition_by):
             others = attach(self.read(touched), rows, keys, "left_anti")
             self.commit(others.unionByName(rows), touched)
+        return touched
 
     def retired_folders(self, versions_kept: int = 2) -> list[str]:
         """The folders that only older versions use, for a retention policy to expire."""
-        newest = self.version().number
-        used = [set(self.version(number).folders.values()) for number in range(newest + 1)]
+        versions = (self.version(number) for number in range(self.version().number + 1))
+        used = [{_FILE_NAME.sub("", path) for path in version.paths()} for version in versions]
         retired = set().union(*used[:-versions_kept]).difference(*used[-versions_kept:])
         return sorted(f"{self._data}/{folder}" for folder in retired)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self._data}/{folder}"
         by = [self.partition_by] if self.partition_by else []
         spread = rows.selectExpr(*map(quoted, self.schema)).hint("rebalance", *by)
-        spread.write.partitionBy(*by).parquet(path)
+        spread.write.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*by).parquet(path)
         if not self.partition_by:
-            return {_WHOLE_TABLE: folder}
+            return {_WHOLE_TABLE: [folder]}
         days = storage.partition_values(self.spark, path, self.partition_by)
-        return {day: f"{folder}/{self.partition_by}={day}" for day in days}
+        return {day: [f"{folder}/{self.partition_by}={day}"] for day in days}
+
+    def _files_in(self, folder: str) -> list[str]:
+        names = storage.list_names(self.spark, f"{self._data}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
+    def _publish(self, version: Version) -> None:
+        text = json.dumps(asdict(version), indent=2)
+        storage.publish_text(self.spark, self._version_file(version.number), text)
 
     @property
     def _data(self) -> str:

@@ -81,13 +81,19 @@ class DatedLog:
         writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day, INCREMENT).parquet(self.root)
 
-    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
-        """The rows of ``days`` (default: all), each with the ``increment`` that added it."""
+    def read(
+        self, days: Collection[date | str] | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """The rows of ``days`` (default: all), each with the ``increment`` that added it.
+
+        ``with_file`` adds each row's ``file_path``; a filter on it skips all other files.
+        """
         schema = {**self.schema, INCREMENT: "bigint"}
+        file = {"file_path": "string"} if with_file else {}
         stored = set(storage.partition_values(self.spark, self.root, self.day))
         wanted = stored if days is None else stored.intersection(map(str, days))
         if not wanted:
-            return empty_table(self.spark, schema)
+            return empty_table(self.spark, schema | file)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.root)
         rows = reader.parquet(*(f"{self.root}/{self.day}={day}" for day in sorted(wanted)))
-        return rows.selectExpr(*map(quoted, schema))
+        return rows.selectExpr(*map(quoted, schema), *(f"_metadata.{name}" for name in file))

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripforge.operators.rules import Rules
 from tripforge.plans.validation import STANDARD_RULES
+from tripforge.schema import TRIP, Schema
 
 # State lives on the executors' disks, and each increment uploads only what it changed.
 _STATE_ON_DISK = {
@@ -29,13 +30,15 @@ class StreamJob(ABC):
 
     Every sink can take an increment twice without harm, so a job started again on the same
     ``root`` carries on without losing or repeating rows. ``state_partitions`` (default: the
-    session's shuffle partitions) is fixed by the first run.
+    session's shuffle partitions) is fixed by the first run. Jobs that store whole trips store the
+    fields of ``feed``.
     """
 
     spark: SparkSession
     root: str
     rules: Rules = STANDARD_RULES
     state_partitions: int | None = None
+    feed: Schema = field(default_factory=lambda: TRIP)
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripforge.functions.amounts import money_sum
 from tripforge.history.current import CurrentTrips, TripSummary, hourly_revenue
 from tripforge.plans.validation import REJECTION, invalid_rows, valid_rows
-from tripforge.schema import BATCH, CORRUPT, TRIP
+from tripforge.schema import BATCH, CORRUPT
 from tripforge.sources.workspace import cached
 from tripforge.streaming.folders import GrowingFolder
 from tripforge.streaming.job import StreamJob
@@ -21,7 +21,7 @@ class BronzeIngest(StreamJob):
     @property
     def accepted(self) -> GrowingFolder:
         """The valid rows, repeats included, with the file that each came from."""
-        schema = {BATCH: "date", "file_name": "string", **TRIP}
+        schema = {BATCH: "date", "file_name": "string", **self.feed}
         return GrowingFolder(self.spark, f"{self.root}/accepted", schema)
 
     @property
@@ -62,12 +62,12 @@ class SilverUpsert(StreamJob):
     @property
     def trips(self) -> CurrentTrips:
         """The table that increments are merged into."""
-        return CurrentTrips(self.spark, f"{self.root}/trips", self.rules)
+        return CurrentTrips(self.spark, f"{self.root}/trips", self.rules, self.feed)
 
     @property
     def quarantine(self) -> GrowingFolder:
         """The invalid rows with their reasons."""
-        schema = {BATCH: "date", **TRIP, **REJECTION}
+        schema = {BATCH: "date", **self.feed, **REJECTION}
         return GrowingFolder(self.spark, f"{self.root}/quarantine", schema)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -86,7 +86,7 @@ class VendorRevenue(StreamJob):
     @property
     def revenue(self) -> TripSummary:
         """The totals, and the current trips that they are computed from."""
-        trips = CurrentTrips(self.spark, f"{self.root}/trips", self.rules)
+        trips = CurrentTrips(self.spark, f"{self.root}/trips", self.rules, self.feed)
         return TripSummary(trips, f"{self.root}/revenue", hourly_revenue)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:

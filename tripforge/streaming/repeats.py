@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripforge.operators.lookup import attach
 from tripforge.plans.silver import SILVER, route_date
 from tripforge.plans.validation import valid_rows
 from tripforge.schema import MESSAGE_FIELDS
 from tripforge.sources.tables import day_names
+from tripforge.sources.workspace import scratch_tables
 from tripforge.streaming.folders import INCREMENT, DatedLog
 from tripforge.streaming.job import StreamJob
 
+_HASH = "message_hash"
+
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key out of every few thousand neighbouring rows, without state or shuffle.
@@ -36,7 +40,8 @@ class DistinctMessages(StreamJob):
     """Passes each valid trip message on once, in the increment in which it first appears.
 
     A resend can come at any time, so nothing may be forgotten. It has the pickup time of its
-    original, though, so an increment is compared only with the messages of its own pickup dates.
+    original, though, so an increment probes only the stored hashes of its own pickup dates. Whole
+    messages are read only from files with a hit, and compared only where the hashes agree.
     """
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -51,13 +56,16 @@ class DistinctMessages(StreamJob):
     def messages(self) -> DatedLog:
         """The messages passed on. Consumers pick up the new ones by their ``increment``."""
         schema = {name: SILVER[name] for name in (*MESSAGE_FIELDS, "route_date")}
+        schema[_HASH] = "bigint"
         return DatedLog(self.spark, f"{self.root}/messages", schema, "route_date")
 
-    def _append_new(self, arrivals: DataFrame, increment: int) -> None:
-        known = self.messages.read(day_names(arrivals, "route_date"))
-        first_seen = (
-            known.unionByName(arrivals.withColumn(INCREMENT, F.lit(increment)))
-            .groupBy(*arrivals.columns)
-            .agg(F.min(INCREMENT).alias(INCREMENT))
-        )
-        self.messages.put_increment(first_seen.where(F.col(INCREMENT) == increment), increment)
+    def _append_new(self, rows: DataFrame, increment: int) -> None:
+        with scratch_tables(rows.sparkSession, "messages") as scratch:
+            arrivals = scratch.store(rows.distinct().withColumn(_HASH, F.xxhash64(*MESSAGE_FIELDS)))
+            known = self.messages.read(day_names(arrivals, "route_date"), with_file=True)
+            earlier = known.where(F.col(INCREMENT) < increment)
+            hits = earlier.join(arrivals.select(_HASH), _HASH, "left_semi")
+            files = [file for (file,) in hits.select("file_path").distinct().collect()]
+            suspects = hits.where(F.col("file_path").isin(files))
+            new = attach(arrivals, suspects, MESSAGE_FIELDS, "left_anti")
+            self.messages.put_increment(new, increment)
