@@ -96,5 +96,7 @@ def test_a_new_batch_is_screened_against_stored_filters(spark, tmp_path):
     screen.remember(table(spark, [trip("a"), trip("b", batch_date=DAY_2)]))
     arrivals = table(spark, [trip(name, batch_date=DAY_3) for name in "aacc"] + [trip("b")])
     assert values(screen.screen(arrivals), BATCH, "trip_id", "row_count") == [(DAY_3, "a", 2)]
-    with pytest.raises(ValueError, match="another capacity"):
-        ResendScreen(spark, str(tmp_path), capacity=10**6).screen(arrivals)
+
+    grown = ResendScreen(spark, str(tmp_path), capacity=10**6)
+    grown.remember(table(spark, [trip("c", batch_date=DAY_2)]))
+    assert values(grown.screen(arrivals), "trip_id") == ["a", "c"]

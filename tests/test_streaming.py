@@ -10,6 +10,7 @@ from tripforge.operators.rules import REASON
 from tripforge.schema import BATCH, RAW_TRIP
 from tripforge.sources.bronze import Bronze
 from tripforge.sources.tables import TABLES
+from tripforge.sources.versioned_table import VersionedTable
 from tripforge.streaming.demand import ZoneDemand
 from tripforge.streaming.folders import INCREMENT, GrowingFolder
 from tripforge.streaming.publishing import BronzeIngest, SilverUpsert, VendorRevenue
@@ -117,6 +118,20 @@ def test_a_late_row_joins_two_bursts(feed):
     ]
 
 
+def test_a_burst_crosses_midnight_and_only_its_days_are_chained_again(spark, feed):
+    to_midnight = 16 * 60
+    first = [rejected("a", to_midnight - 12), rejected("b", to_midnight + 8)]
+    first += [rejected("c", 9000), rejected("d", 9010), rejected("e", to_midnight + 18.01)]
+    job = feed(RejectBursts, first, [rejected("f", to_midnight - 2)])
+    found = values(job.result(), "burst_start", "rejected_rows")
+    assert [((start - MORNING).total_seconds() / 60, rows) for start, rows in found] == [
+        (to_midnight - 12, 3),
+        (9000, 2),
+    ]
+    runs = VersionedTable(spark, f"{job.root}/runs", {})
+    assert runs.version().changed_since(runs.version(1)) == {str(DAY_1)}
+
+
 def test_each_repair_is_matched_once_whichever_half_comes_first(feed):
     repairs = [trip("a", batch_date=DAY_1 + timedelta(days=wait)) for wait in (-1, 0, 3, 4)]
     job = feed(

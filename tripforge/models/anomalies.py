@@ -16,7 +16,8 @@ from tripforge.schema import BATCH, DROPOFF_POINT, PICKUP_POINT
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
-# Quartiles are read off histograms with this many bins per unit, and this many units either way.
+# Quartiles are read off histograms with this many bins per unit. Values beyond this many units
+# either way count in the end bins.
 _BINS_PER_UNIT = 10
 _MAX_UNITS = 100_000
 
@@ -76,7 +77,8 @@ def learn_norms(measured: DataFrame, min_peers: int = 20) -> DataFrame:
     cells = ", ".join(f"{number}, {name}_peers, {name}" for number, name in enumerate(names))
     histograms = (
         measured.selectExpr(f"stack({len(names)}, {cells}) AS (number, peers, value)")
-        .where(f"abs(value) < {_MAX_UNITS}")
+        .where("abs(value) < double('inf')")
+        .withColumn("value", clipped(F.col("value"), -_MAX_UNITS, _MAX_UNITS))
         .groupBy("number", "peers", F.expr(f"int(rint(value * {_BINS_PER_UNIT})) AS bin"))
         .count()
         .withColumn("aspect", F.get(F.lit(names), "number"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripforge.models.inputs import clipped, log_miles
 from tripforge.plans.silver import duration_minutes
-from tripforge.sources.workspace import cached
+from tripforge.sources.workspace import scratch_tables
 
 _FARE_INPUTS = ("log_miles", "log_minutes", "log_miles_squared", "log_minutes_squared", "vendor_id")
 
@@ -61,7 +61,8 @@ def train_dispute_model(trips: DataFrame, path: str) -> None:
 
     inputs = ["fare_level", *_OVERCHARGE_BANDS]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    with cached(priced.groupBy("label", *inputs).count().coalesce(1)) as bins:
+    with scratch_tables(trips.sparkSession, "dispute-bins") as scratch:
+        bins = scratch.store(priced.groupBy("label", *inputs).count())
         regression = LogisticRegression(weightCol="count", regParam=0.0001, tol=0.0001)
         risk = regression.fit(assembler.transform(bins))
     PipelineModel([hasher, usual_fare, overcharge, assembler, risk]).save(path)

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -23,17 +21,13 @@ _CELLS_PER_DEGREE = 1024
 def nearest_centre(centres: Sequence[Centre]) -> Column:
     """The index of the centre that is closest to the pickup, with degrees as a flat plane."""
 
-    @F.pandas_udf("int")
-    def nearest(longitude: pd.Series, latitude: pd.Series) -> pd.Series:
-        x, y = longitude.to_numpy(), latitude.to_numpy()
-        best, least = np.zeros(len(x), np.int32), np.full(len(x), np.inf)
-        for index, (centre_x, centre_y) in enumerate(centres):
-            squared = (x - centre_x) ** 2 + (y - centre_y) ** 2
-            best[squared < least] = index
-            np.minimum(least, squared, out=least)
-        return pd.Series(best)
-
-    return nearest(*PICKUP_POINT)
+    def ranked(centre: Column, index: Column) -> Column:
+        x, y = (F.col(name) - centre[axis] for axis, name in enumerate(PICKUP_POINT))
+        return F.struct(x * x + y * y, index.alias("index"))
+
+    # A loop over a literal keeps the generated code small, however many centres there are.
+    listed = F.expr(f"array({', '.join(f'array({x}D, {y}D)' for x, y in centres)})")
+    return F.array_min(F.transform(listed, ranked))["index"]
 
 
 def with_zone_listed(trips: DataFrame, known_codes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A suggestion's ``condition`` is Spark SQL that can be put into the ``extra_rules`` setting as is.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -93,7 +94,7 @@ def _learn_from_fields(history: DataFrame, tolerance: float) -> tuple[int, list[
     measures = _FIELD_RANGES | _RELATIONS
     tails = f"array({tolerance / 2}, {1 - tolerance / 2}), {round(10 / tolerance)}"
     bounds = (
-        f"approx_percentile(IF(abs({value}) < 1e300, double({value}), NULL), {tails})"
+        f"approx_percentile(IF(abs({value}) < double('inf'), double({value}), NULL), {tails})"
         for value in measures.values()
     )
     size, filled, ranges = for_sketching(history).selectExpr(
@@ -119,10 +120,9 @@ def _widened(low: float, high: float) -> tuple[float, float]:
     """Add a quarter of the range as a margin without crossing zero, to five significant digits."""
     margin = (high - low) / 4
     lowest = low - margin if low < 0 else max(low - margin, 0)
-    return (
-        float(Context(5, ROUND_FLOOR).create_decimal(repr(lowest))),
-        float(Context(5, ROUND_CEILING).create_decimal(repr(high + margin))),
-    )
+    lower = float(Context(5, ROUND_FLOOR).create_decimal(repr(lowest)))
+    upper = float(Context(5, ROUND_CEILING).create_decimal(repr(high + margin)))
+    return max(lower, -sys.float_info.max), min(upper, sys.float_info.max)
 
 
 def _learn_codes(

@@ -3,26 +3,28 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.schema import BATCH, CORRUPT, Schema
-from tripforge.sources import storage
 from tripforge.sources.batch_table import BatchTable
 
-_BITS_PER_BLOCK = 2**18
-_FILTERS: Schema = {BATCH: "date", "block": "bigint", "set_bits": "array<int>"}
+# The size of Spark's bitmaps.
+_BITS_PER_BLOCK = 2**15
+_HASHES = 3
+_BITS = [f"int(pmod(xxhash64(trip_id, {number}), {_BITS_PER_BLOCK}))" for number in range(_HASHES)]
+_FILTERS: Schema = {BATCH: "date", "blocks": "bigint", "block": "bigint", "bitmap": "binary"}
 
 
 @dataclass(frozen=True)
 class ResendScreen:
-    """One Bloom filter per batch under ``root``, sized for ``capacity`` ids in all batches.
+    """One blocked Bloom filter per batch under ``root``, sized for ``capacity`` ids in all batches.
 
-    Each id sets a single bit, and a filter is stored as the positions of its set bits, block by
-    block: three to four bytes per id. All filters have the same shape, so an id is looked up in
-    one block only, the blocks are joined like any table, and no filter is ever held in one place.
-    A resent id is always found. A new one is mistaken for resent with a chance of at most
-    ``error_rate``, however many batches there are.
+    An id sets three bits in one block. To screen a batch, the blocks of all earlier batches are
+    merged by OR, so each id meets one bitmap and no filter is ever held in one place. A resent id
+    is always found. Up to the capacity, a new one is mistaken for resent with a chance of at most
+    ``error_rate``. The capacity can be raised later: an older filter then stands in for each of
+    the blocks into which its own have been split, and keeps the errors that it already makes.
     """
 
     spark: SparkSession
@@ -32,33 +34,47 @@ class ResendScreen:
 
     def remember(self, raw: DataFrame) -> None:
         """Store the filter of each batch in ``raw``, which holds all of its rows."""
-        blocks = self._addressed(raw).groupBy(BATCH, "block")
-        self._table.replace_partitions(blocks.agg(F.collect_set("bit").alias("set_bits")))
+        blocks = self._blocks
+        bits = _addressed(raw, blocks).withColumn("bit", F.explode(F.array(*map(F.expr, _BITS))))
+        filters = bits.groupBy(BATCH, "block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        self._table.replace_partitions(filters.withColumn("blocks", F.lit(blocks).cast("bigint")))
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Each batch's ids that an earlier remembered batch probably had, with their rows."""
-        ids = self._addressed(raw).groupBy(BATCH, "trip_id", "block", "bit").count()
-        filters = self._table.read().toDF("seen_in", "seen_block", "set_bits")
-        is_hit = f"block = seen_block AND seen_in < {BATCH} AND array_contains(set_bits, bit)"
-        resent = ids.join(filters, F.expr(is_hit), "left_semi")
+        stored = self._table.read()
+        blocks = stored.agg(F.max("blocks")).first()[0] or 1
+        ids = _addressed(raw, blocks).groupBy(BATCH, "block", "trip_id").count()
+        split = F.explode(F.sequence("block", F.lit(blocks - 1), "blocks")).alias("block")
+        asked = _addressed(raw, blocks).select(BATCH, "block").distinct()
+        in_time = Window.partitionBy("block").orderBy(F.unix_date(BATCH))
+        earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+        seen = (
+            stored.select(BATCH, split, "bitmap")
+            .unionByName(asked, allowMissingColumns=True)
+            .withColumn("seen", F.bitmap_or_agg("bitmap").over(earlier))
+            .where("bitmap IS NULL")
+            .selectExpr(f"{BATCH} AS asked_by", "block AS asked_block", "seen")
+        )
+        is_hit = " AND ".join([f"{BATCH} = asked_by", "block = asked_block", *map(_is_set, _BITS)])
+        resent = ids.join(seen, F.expr(is_hit), "left_semi")
         return resent.select(BATCH, "trip_id", F.col("count").alias("row_count"))
 
     @property
     def _blocks(self) -> int:
-        return max(math.ceil(self.capacity / self.error_rate / _BITS_PER_BLOCK), 1)
+        """A power of two, so that every block of a smaller filter splits into whole blocks."""
+        bits_per_id = -_HASHES / math.log(1 - self.error_rate ** (1 / _HASHES))
+        return 2 ** math.ceil(math.log2(max(self.capacity * bits_per_id / _BITS_PER_BLOCK, 1)))
 
     @property
     def _table(self) -> BatchTable:
-        """The filters. Their shape is part of the path, since another would miss every id."""
-        stored_shapes = storage.partition_values(self.spark, self.root, "blocks")
-        if stored_shapes not in ([], [str(self._blocks)]):
-            raise ValueError(f"the filters at {self.root} have another capacity or error rate")
-        return BatchTable(self.spark, f"{self.root}/blocks={self._blocks}", _FILTERS)
-
-    def _addressed(self, raw: DataFrame) -> DataFrame:
-        return raw.where(f"trip_id IS NOT NULL AND {CORRUPT} IS NULL").selectExpr(
-            BATCH,
-            "trip_id",
-            f"pmod(xxhash64(trip_id) DIV {_BITS_PER_BLOCK}, {self._blocks}) AS block",
-            f"int(pmod(xxhash64(trip_id), {_BITS_PER_BLOCK})) AS bit",
-        )
+        # One batch sets few of the bits, and zstd shrinks such bitmaps far more than Snappy.
+        return BatchTable(self.spark, self.root, _FILTERS, options={"compression": "zstd"})
+
+
+def _is_set(bit: str) -> str:
+    return f"getbit(int(conv(hex(substring(seen, int({bit} / 8) + 1, 1)), 16, 10)), {bit} % 8) = 1"
+
+
+def _addressed(raw: DataFrame, blocks: int) -> DataFrame:
+    sound = raw.where(f"trip_id IS NOT NULL AND {CORRUPT} IS NULL")
+    return sound.selectExpr(BATCH, "trip_id", f"pmod(xxhash64(trip_id), {blocks}) AS block")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripforge.functions.times import MICROS, MINUTE, period_number
+from tripforge.functions.times import DAY, MICROS, MINUTE, period_number, utc_date
 from tripforge.operators.rules import ERRORS, passes_all
 from tripforge.plans.validation import invalid_rows
 from tripforge.schema import BATCH, CORRUPT, PICKUP, Schema
 from tripforge.sources.batch_table import batch_sizes
 from tripforge.sources.versioned_table import VersionedTable
+from tripforge.sources.workspace import cached
 from tripforge.streaming.folders import INCREMENT, DatedLog, GrowingFolder
 from tripforge.streaming.job import StreamJob
 
@@ -70,8 +71,10 @@ class RejectBursts(StreamJob):
     """Finds runs of a vendor's rejected rows whose pickups are at most ``gap_minutes`` apart.
 
     A session window would sort all of a vendor's rows in one task. Rows in the same slot of
-    ``gap_minutes`` always share a burst, so the state is one summary per vendor and slot, and the
-    bursts are chained from those. A row may be as late as it likes and still join two bursts.
+    ``gap_minutes`` always share a burst, so the state is one summary per vendor and slot. An
+    increment emits the slots that it changed and chains just their days anew; the two runs at the
+    ends of each day are joined up on reading. A row may be as late as it likes and still join two
+    bursts.
     """
 
     gap_minutes: int = 10
@@ -81,38 +84,56 @@ class RejectBursts(StreamJob):
         slots = (
             invalid_rows(stream, self.rules)
             .dropna(subset=["vendor_id", PICKUP])
-            .groupBy("vendor_id", period_number(PICKUP, self.gap_minutes * MINUTE).alias("slot"))
+            .groupBy(
+                "vendor_id",
+                utc_date(PICKUP).alias("day"),
+                period_number(PICKUP, self.gap_minutes * MINUTE).alias("slot"),
+            )
             .agg(
-                F.min(PICKUP).alias("first_pickup"),
-                F.max(PICKUP).alias("last_pickup"),
+                F.min(PICKUP).alias("burst_start"),
+                F.max(PICKUP).alias("burst_end"),
                 F.count("*").alias("rejected_rows"),
                 F.count(CORRUPT).alias("corrupt_rows"),
             )
         )
-        return {"slots": slots.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return {"slots": slots.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _publish(self, slots: DataFrame, _increment: int) -> None:
-        in_time = Window.partitionBy("vendor_id").orderBy("slot")
-        pause = F.unix_micros("first_pickup") - F.lag(F.unix_micros("last_pickup")).over(in_time)
-        bursts = (
-            slots.withColumn("starts_burst", pause > self.gap_minutes * MINUTE * MICROS)
+        runs = self._table("runs").read()
+        since_midnight, until_midnight = (
+            F.pmod(sign * F.unix_seconds(end), F.lit(DAY))
+            for sign, end in ((1, "burst_start"), (-1, "burst_end"))
+        )
+        may_go_on = F.least(since_midnight, until_midnight) <= self.gap_minutes * MINUTE
+        joined = self._chained(runs.where(may_go_on), "vendor_id")
+        bursts = runs.where(~may_go_on).select(*_BURSTS).union(joined.select(*_BURSTS))
+        return bursts.where(F.col("rejected_rows") >= self.min_rows)
+
+    def _publish(self, changed: DataFrame, _increment: int) -> None:
+        slots = self._table("slots", slot="bigint")
+        with cached(changed):
+            days = slots.upsert(changed, ["vendor_id", "day", "slot"])
+        if days:
+            self._table("runs").commit(self._chained(slots.read(days), "vendor_id", "day"), days)
+
+    def _chained(self, parts: DataFrame, *within: str) -> DataFrame:
+        in_time = Window.partitionBy(*within).orderBy("burst_start")
+        pause = F.unix_micros("burst_start") - F.lag(F.unix_micros("burst_end")).over(in_time)
+        return (
+            parts.withColumn("starts_burst", pause > self.gap_minutes * MINUTE * MICROS)
             .withColumn("burst", F.count_if("starts_burst").over(in_time))
-            .groupBy("vendor_id", "burst")
+            .groupBy(*within, "burst")
             .agg(
-                F.min("first_pickup").alias("burst_start"),
-                F.max("last_pickup").alias("burst_end"),
+                F.min("burst_start").alias("burst_start"),
+                F.max("burst_end").alias("burst_end"),
                 F.sum("rejected_rows").alias("rejected_rows"),
                 F.sum("corrupt_rows").alias("corrupt_rows"),
             )
         )
-        self._table.commit(bursts.where(F.col("rejected_rows") >= self.min_rows))
 
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/bursts", _BURSTS)
+    def _table(self, name: str, **more: str) -> VersionedTable:
+        schema = {**_BURSTS, "day": "date", **more}
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, "day")
 
 
 @dataclass(frozen=True)
