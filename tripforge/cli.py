@@ -14,9 +14,10 @@ from tripforge.catalog import all_queries
 from tripforge.jobs import daily
 from tripforge.jobs.audit import audit_lake
 from tripforge.jobs.compaction import compact_silver
+from tripforge.jobs.erasure import Erased, erase_trips
 from tripforge.jobs.lake import Lake
 from tripforge.jobs.replay import replay_quarantine
-from tripforge.monitoring.reports import newest_runs
+from tripforge.monitoring.reports import newest_runs, run_details
 from tripforge.quality.salvage import salvage_trips
 from tripforge.schema import BATCH
 from tripforge.settings import Paths, Settings
@@ -83,9 +84,23 @@ def _audit(lake: Lake, batches: list[date]) -> list[dict[str, Any]]:
     return _records(audit_lake(lake, batches or None).orderBy(BATCH))
 
 
+def _erase(lake: Lake, ids: str) -> dict[str, Erased]:
+    erased = erase_trips(lake, lake.spark.read.parquet(ids))
+    return {str(batch): rows for batch, rows in erased.items()}
+
+
 def _recent_runs(lake: Lake, limit: int) -> list[dict[str, Any]]:
-    runs = newest_runs(lake.run_log.files(), limit, lake.run_log.prefix).drop("site_id")
-    return _records(runs.orderBy("file_name", ascending=False))
+    log = lake.run_log
+    files = log.files()
+    summaries = newest_runs(files, limit, log.prefix).drop("site_id")
+    runs = {
+        run["file_name"]: {**run, "path": f"{log.root}/{run['file_name']}", "stats": {}}
+        for run in _records(summaries.orderBy("file_name", ascending=False))
+    }
+    for found in run_details(files, limit, log.prefix).where("statistic != ''").collect():
+        value = found.text_value if found.number_value is None else found.number_value
+        runs[found.file_name]["stats"][found.statistic] = value
+    return list(runs.values())
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str) -> Written:
@@ -102,7 +117,7 @@ def _records(summary: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict() for row in summary.collect()]
 
 
-def _plain(value: date | Written) -> str | dict[str, Any]:
+def _plain(value: date | Written | Erased) -> str | dict[str, Any]:
     return value.isoformat() if isinstance(value, date) else vars(value)
 
 
@@ -120,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "the folder of the input tables"},
         "--output": {"required": True, "help": "a new folder for the result, as Parquet"},
         "--test-lake": {"required": True, "help": "the root of a lake for load tests"},
+        "--ids": {"required": True, "help": "a Parquet table with a column trip_id"},
         "--seed": {"type": int, "default": 0},
         "--limit": {"type": int, "default": 5},
     }
@@ -141,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, "check the bronze files that landed since the last call")
     add("compact --output", _compact, "copy silver into few files per trip date")
     add("load-test batch --test-lake --seed", _load_test, "export silver as a dirty delivery")
+    add("erase --ids", _erase, "erase trips from quarantine and silver, and restate gold")
     add("audit batches", _audit, "check the stored layers against each other")
-    add("recent-runs --limit", _recent_runs, "summarize the newest run reports")
+    add("recent-runs --limit", _recent_runs, "show the newest run reports with all statistics")
     add("query name --data --output", _query, "run a query over a folder of tables")
     return parser

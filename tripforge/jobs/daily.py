@@ -1,7 +1,7 @@
 """The daily jobs: publish a batch, only validate it, rebuild its gold, or catch up on many.
 
 Every job replaces whole batches, so running one again is safe and is the way to recover from a
-failure. A backfill does not loop over its days: many batches go through each step together.
+failure. No job loops over its days: ``batches_per_run`` batches go through each step together.
 """
 
 from collections.abc import Collection, Iterator
@@ -26,16 +26,14 @@ def run_batch(lake: Lake, batch: date, run_id: str | None = None) -> Run:
 
     A batch without a bronze folder raises ``MissingBatchError``.
     """
-    return run_batches(lake, [batch], run_id=run_id)
+    return _publish(lake, [batch], None, run_id)
 
 
 def run_batches(
     lake: Lake, batches: Collection[date], raw: DataFrame | None = None, run_id: str | None = None
-) -> Run:
+) -> list[Run]:
     """``run_batch`` for many days. Typed ``raw`` rows, if given, stand in for the CSV files."""
-    with lake.run_log.record(PUBLISH_JOB, batches, run_id) as run:
-        _publish(lake, run, raw)
-    return run
+    return [_publish(lake, some, raw, run_id) for some in _in_runs(lake, batches)]
 
 
 def validate_batch(lake: Lake, batch: date, run_id: str | None = None) -> Run:
@@ -43,13 +41,12 @@ def validate_batch(lake: Lake, batch: date, run_id: str | None = None) -> Run:
 
     Invalid rows never fail the job; a batch without a bronze folder does.
     """
-    return validate_batches(lake, [batch], run_id)
+    return _validate(lake, [batch], run_id)
 
 
-def validate_batches(lake: Lake, batches: Collection[date], run_id: str | None = None) -> Run:
+def validate_batches(lake: Lake, batches: Collection[date], run_id: str | None = None) -> list[Run]:
     """``validate_batch`` for many days."""
-    with lake.run_log.record(VALIDATE_JOB, batches, run_id) as run, _validated(lake, run):
-        return run
+    return [_validate(lake, some, run_id) for some in _in_runs(lake, batches)]
 
 
 def build_gold(lake: Lake, batch: date) -> dict[str, Written]:
@@ -57,7 +54,7 @@ def build_gold(lake: Lake, batch: date) -> dict[str, Written]:
 
     A batch without a silver folder raises ``MissingBatchError``.
     """
-    return steps.store_gold(lake, [batch])[batch]
+    return lake.settings.gold_retry.call(partial(steps.store_gold, lake, [batch]))[batch]
 
 
 def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None) -> list[date]:
@@ -68,18 +65,30 @@ def backfill(lake: Lake, raw: DataFrame | None = None, run_id: str | None = None
     """
     delivered = lake.bronze.batches() if raw is None else batch_sizes(raw)
     pending = sorted(set(delivered) - lake.run_log.published_batches())
-    for batches in batched(pending, lake.settings.batches_per_run):
-        run_batches(lake, batches, raw, run_id)
+    run_batches(lake, pending, raw, run_id)
     return pending
 
 
-def _publish(lake: Lake, run: Run, raw: DataFrame | None = None) -> None:
-    with _validated(lake, run, raw) as (rows, verdicts), run.step("transformation"):
-        clean = clean_batches(lake, verdicts)
-        run.held.update(verdicts.keys() - clean.keys())
-        run.note("silver", steps.store_silver(lake, rows, clean))
-    with run.step("gold"):
-        run.note("gold", steps.store_gold(lake, clean))
+def _in_runs(lake: Lake, batches: Collection[date]) -> Iterator[tuple[date, ...]]:
+    return batched(sorted(batches), lake.settings.batches_per_run)
+
+
+def _publish(
+    lake: Lake, batches: Collection[date], raw: DataFrame | None, run_id: str | None
+) -> Run:
+    with lake.run_log.record(PUBLISH_JOB, batches, run_id) as run:
+        with _validated(lake, run, raw) as (rows, verdicts), run.step("transformation"):
+            clean = clean_batches(lake, verdicts)
+            run.held.update(verdicts.keys() - clean.keys())
+            run.note("silver", steps.store_silver(lake, rows, clean))
+        store_gold = partial(steps.store_gold, lake, clean)
+        run.note("gold", run.retried_step("gold", lake.settings.gold_retry, store_gold))
+    return run
+
+
+def _validate(lake: Lake, batches: Collection[date], run_id: str | None) -> Run:
+    with lake.run_log.record(VALIDATE_JOB, batches, run_id) as run, _validated(lake, run):
+        return run
 
 
 @contextmanager
@@ -87,23 +96,26 @@ def _validated(
     lake: Lake, run: Run, raw: DataFrame | None = None
 ) -> Iterator[tuple[DataFrame, steps.Verdicts]]:
     """Read and check the run's batches. CSV is parsed once and stays cached while this is open."""
+
+    def ingest() -> tuple[DataFrame, steps.Verdicts]:
+        caches.close()
+        if raw is None:
+            parsed = caches.enter_context(cached(steps.read_bronze(lake, run.batches)))
+            return parsed, steps.count_verdicts(lake, parsed, run.batches)
+        given = raw.where(in_batches(run.batches))
+        counted = steps.count_verdicts(lake, given)
+        if missing := [str(batch) for batch in run.batches if batch not in counted]:
+            raise MissingBatchError(f"the given rows hold no batch {', '.join(missing)}")
+        return given, counted
+
     with ExitStack() as caches:
-        with run.step("ingestion"):
-            if raw is None:
-                rows = caches.enter_context(cached(steps.read_bronze(lake, run.batches)))
-                verdicts = steps.count_verdicts(lake, rows, run.batches)
-                stores = [steps.store_quarantine, steps.store_bad_records]
-            else:
-                rows = raw.where(in_batches(run.batches))
-                verdicts = steps.count_verdicts(lake, rows)
-                stores = [steps.store_quarantine]
-            if missing := [str(batch) for batch in run.batches if batch not in verdicts]:
-                raise MissingBatchError(f"the given rows hold no batch {', '.join(missing)}")
-            # Monitoring knows a run that only validates by its lack of ingestion counts.
-            if run.job != VALIDATE_JOB:
-                run.note("ingestion", {day: verdicts[day].ingestion_report() for day in verdicts})
+        rows, verdicts = run.retried_step("ingestion", lake.settings.ingestion_retry, ingest)
+        # Monitoring knows a run that only validates by its lack of ingestion counts.
+        if run.job != VALIDATE_JOB:
+            run.note("ingestion", {day: verdicts[day].ingestion_report() for day in verdicts})
 
         with run.step("validation"):
+            stores = [steps.store_quarantine, *([steps.store_bad_records] if raw is None else [])]
             writes = (partial(store, lake, rows, verdicts) for store in stores)
             quarantined = side_by_side(lake.spark, writes)[0]
             run.note("validation", {day: verdicts[day].validation_report() for day in verdicts})

@@ -1,14 +1,21 @@
-"""A recovery drill: break a run halfway through gold and let a backfill repair it."""
+"""Drills that stage storage faults, to show that retries and backfills get over them."""
 
 import logging
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
 
-from tripforge.jobs.daily import backfill, run_batches
+from tripforge.concurrency import side_by_side
+from tripforge.jobs.daily import backfill, run_batch, run_batches
 from tripforge.jobs.lake import Lake
 from tripforge.plans.gold import GOLD_TABLES, GoldTable
 from tripforge.sources.batch_table import BatchTable, batch_sizes
+from tripforge.sources.bronze import Bronze
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +37,45 @@ class LakeInOutage(Lake):
         return stored if table == GOLD_TABLES[0] else _UnreachableTable(**vars(stored))
 
 
+@dataclass(frozen=True)
+class FlakyLake(Lake):
+    """A lake whose storage fails the first tries of ingestion and, after one table, of gold."""
+
+    ingestion_faults: int = 0
+    gold_faults: int = 0
+    _uses: Counter = field(default_factory=Counter)
+
+    @property
+    def bronze(self) -> Bronze:
+        if self._is_down("bronze", self.ingestion_faults):
+            raise DrillOutage(f"{super().bronze.root} is unreachable")
+        return super().bronze
+
+    def gold(self, table: GoldTable) -> BatchTable:
+        stored = super().gold(table)
+        is_down = table != GOLD_TABLES[0] and self._is_down(table.name, self.gold_faults)
+        return _UnreachableTable(**vars(stored)) if is_down else stored
+
+    def _is_down(self, layer: str, faults: int) -> bool:
+        self._uses[layer] += 1
+        return self._uses[layer] <= faults
+
+
+def run_retry_drill(lake: Lake, faults: Mapping[date, tuple[int, int]]) -> None:
+    """Run each batch by itself, with so many ``faults`` in its ingestion and in its gold.
+
+    A batch that runs out of tries is reported as failed, and the others go on.
+    """
+
+    def run(batch: date) -> None:
+        try:
+            run_batch(FlakyLake(lake.spark, lake.root, lake.settings, *faults[batch]), batch)
+        except DrillOutage as outage:
+            log.info("the batch of %s ran out of tries: %s", batch, outage)
+
+    side_by_side(lake.spark, (partial(run, batch) for batch in faults))
+
+
 def run_recovery_drill(lake: Lake, raw: DataFrame) -> None:
     """Publish ``raw`` with an outage during its newest batch, then restart.
 

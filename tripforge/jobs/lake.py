@@ -1,5 +1,6 @@
 """The stored tables of one installation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from tripforge.schema import BATCH, Schema
 from tripforge.settings import Settings
 from tripforge.sources.batch_table import BatchTable
 from tripforge.sources.bronze import Bronze
+from tripforge.sources.tables import TABLES
 from tripforge.streaming.publishing import BronzeIngest
 
 BAD_RECORDS: Schema = {
@@ -44,13 +46,19 @@ class Lake:
     def bad_records(self) -> BatchTable:
         """The lines that broke the schema, as JSON that can be sent back to their sender."""
         root = f"{self._path(self.settings.paths.quarantine)}/bad_records"
-        return BatchTable(self.spark, root, BAD_RECORDS, format="json")
+        return self._table(root, BAD_RECORDS, format="json")
+
+    @property
+    def held_files(self) -> BatchTable:
+        """The numbered lines of files with an unknown header, exactly as they were delivered."""
+        root = f"{self._path(self.settings.paths.quarantine)}/held_files"
+        return self._table(root, TABLES["bronze_lines"])
 
     @property
     def quarantine(self) -> BatchTable:
         """The rejected rows with their reasons."""
         root = f"{self._path(self.settings.paths.quarantine)}/invalid_rows"
-        return BatchTable(self.spark, root, {BATCH: "date", **self.settings.feed, **REJECTION})
+        return self._table(root, {BATCH: "date", **self.settings.feed, **REJECTION})
 
     @property
     def validation_reports(self) -> BatchTable:
@@ -58,20 +66,20 @@ class Lake:
         root = f"{self._path(self.settings.paths.quarantine)}/validation_report"
         counters = ["valid_rows", "invalid_rows", *(rule.name for rule in self.settings.rules)]
         schema = {BATCH: "date", **dict.fromkeys(counters, "bigint")}
-        return BatchTable(self.spark, root, schema, format="json")
+        return self._table(root, schema, format="json")
 
     @property
     def silver(self) -> BatchTable:
         """Each batch's trips, by route date and vendor."""
         root = self._path(self.settings.paths.silver)
         schema = {BATCH: "date", **self.settings.feed, **FEATURES}
-        return BatchTable(self.spark, root, schema, ("route_date", "vendor_id"))
+        return self._table(root, schema, ("route_date", "vendor_id"))
 
     def gold(self, table: GoldTable) -> BatchTable:
         """One of the reporting tables."""
         root = f"{self._path(self.settings.paths.gold)}/{table.name}"
         partition_by = self.settings.gold_partitions.get(table.name, ("route_date",))
-        return BatchTable(self.spark, root, table.schema, partition_by)
+        return self._table(root, table.schema, partition_by)
 
     @property
     def running_revenue(self) -> TripSummary:
@@ -92,6 +100,12 @@ class Lake:
         root = self._path(self.settings.paths.reports)
         return RunLog(self.spark, root, self.settings.report_prefix)
 
+    def _table(
+        self, root: str, schema: Schema, partition_by: Sequence[str] = (), format: str = "parquet"
+    ) -> BatchTable:
+        key = self.settings.folder_key
+        return BatchTable(self.spark, root, schema, partition_by, format, folder_key=key)
+
     def _path(self, configured: str) -> str:
         is_absolute = configured.startswith("/") or ":/" in configured
         return configured if is_absolute else f"{self.root}/{configured}"

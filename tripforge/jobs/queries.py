@@ -1,31 +1,38 @@
 """The batch jobs run over a data folder. Each fills a new lake and returns what it stored."""
 
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.concurrency import side_by_side
 from tripforge.functions.amounts import money_sum
 from tripforge.jobs import compaction, daily, replay, steps
-from tripforge.jobs.drill import run_recovery_drill
+from tripforge.jobs.drill import run_recovery_drill, run_retry_drill
+from tripforge.jobs.erasure import Erased, erase_trips
 from tripforge.jobs.gate import publish_clean_batches
 from tripforge.jobs.lake import Lake
+from tripforge.jobs.realignment import realign_files
 from tripforge.operators.csv_lines import corrupt_lines
 from tripforge.plans import gold
 from tripforge.plans.silver import silver_rows
 from tripforge.plans.validation import Limits
+from tripforge.retry import Retry
 from tripforge.schema import BATCH, CORRUPT, PICKUP, TRIP
 from tripforge.settings import Settings
-from tripforge.sources.batch_table import batch_sizes
+from tripforge.sources.batch_table import batch_sizes, batch_span
 from tripforge.sources.bronze import ingestion_counts, is_record
 from tripforge.sources.tables import read_table, small_table
 from tripforge.sources.workspace import cached, work_folder
 
 LOOSER_LIMITS = Limits(passenger_count_min=0, passenger_count_max=8, min_trip_distance=0.0)
+# Unrelated trips share this id, so it is nobody's to have erased.
+PLACEHOLDER_ID = "00000000-0000-0000-0000-000000000000"
+# The usual numbers of tries, without the waits that a real outage would need.
+DRILL_SETTINGS = Settings(ingestion_retry=Retry(3, 0.01), gold_retry=Retry(2, 0.01))
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +225,7 @@ def restart_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The newest batch fails after its first gold table and a backfill redoes it alone, so it has two
     attempts. In a run that succeeded, ``gold_trips`` is four times ``silver_rows``.
     """
-    lake = _new_lake(spark)
+    lake = replace(_new_lake(spark), settings=Settings(gold_retry=Retry(0, 0)))
     run_recovery_drill(lake, read_table(spark, data_dir, "trips_raw"))
     in_gold = _stored_gold(lake).groupBy(BATCH).agg(F.sum("trip_count").alias("trips"))
     return _per_batch(lake.run_log.attempts(), in_gold).select(
@@ -275,6 +282,69 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_silver(lake, f"{lake.root}/silver/compacted")
 
 
+def retry_storage_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every batch through staged storage faults; one row per batch with its tries and outcome.
+
+    The day of the month, modulo 6 and 4, says how many tries of ingestion and of gold fail. A batch
+    whose fault outlasts its retries fails in that step, and the others are published as usual.
+    """
+    lake = replace(_lake_with_bronze(spark, data_dir), settings=DRILL_SETTINGS)
+    faults = {batch: (batch.day % 6, batch.day % 4) for batch in lake.bronze.batches()}
+    run_retry_drill(lake, faults)
+
+    def tries(step: str) -> Column:
+        own = F.filter("steps", lambda entry: entry["name"] == step)
+        return F.zeroifnull(F.get(own, 0)["tries"]).alias(f"{step}_tries")
+
+    succeeded, records_read = F.col("status") == "succeeded", F.col("stats.ingestion.records_read")
+    in_gold = _stored_gold(lake).groupBy(BATCH).agg(F.sum("trip_count").alias("trips"))
+    return _per_batch(lake.run_log.attempts(), _silver_totals(lake), in_gold).select(
+        BATCH,
+        "status",
+        F.when(~succeeded, F.col("last_step")).alias("failed_step"),
+        tries("ingestion"),
+        tries("gold"),
+        records_read,
+        F.when(records_read.isNotNull(), F.col("silver_rows")).alias("silver_rows"),
+        F.when(succeeded, F.col("trips")).alias("gold_trips"),
+    )
+
+
+def realign_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair files with reordered columns and hold those with unknown headers; one row per line.
+
+    The usable files are stored as bronze batches that the daily run can read.
+    """
+    return realign_files(_new_lake(spark), read_table(spark, data_dir, "bronze_lines"))
+
+
+def erase_trips_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, then erase the trips of the newest second delivery from all stored layers.
+
+    One row per batch: the rows that it lost, and what quarantine, silver and gold hold afterwards.
+    """
+    lake = _new_lake(spark)
+    raw, resent = (read_table(spark, data_dir, name) for name in ("trips_raw", "trips_resent"))
+    batches = batch_sizes(raw)
+    daily.run_batches(lake, batches, raw)
+    newest = resent.where(F.col(BATCH) == batch_span(resent)[1])
+    erased = erase_trips(lake, newest.where(F.col("trip_id") != PLACEHOLDER_ID))
+
+    losses = [(batch, *astuple(erased.get(batch, Erased()))) for batch in batches]
+    columns = {BATCH: "date", "quarantine_erased": "bigint", "silver_erased": "bigint"}
+    layers = {
+        "quarantine_rows": lake.quarantine.read(),
+        "silver_rows": lake.silver.read(),
+        "gold_rows": _stored_gold(lake),
+    }
+    revenue = lake.gold(gold.DAILY_VENDOR_REVENUE).read()
+    return _per_batch(
+        small_table(spark, columns, losses),
+        *(rows.groupBy(BATCH).agg(F.count("*").alias(name)) for name, rows in layers.items()),
+        revenue.groupBy(BATCH).agg(money_sum("total_fare").alias("total_fare")),
+    )
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, work_folder(spark, "lake"))
 

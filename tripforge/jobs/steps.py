@@ -18,7 +18,7 @@ from tripforge.plans.validation import invalid_rows
 from tripforge.schema import BATCH, CORRUPT
 from tripforge.sources.batch_table import Written
 from tripforge.sources.tables import small_table
-from tripforge.sources.workspace import cached
+from tripforge.sources.workspace import scratch_tables
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,13 @@ def store_silver(lake: Lake, raw: DataFrame, verdicts: Verdicts) -> dict[date, W
     return lake.silver.replace(trips, verdicts)
 
 
-def store_gold(lake: Lake, batches: Collection[date]) -> dict[date, dict[str, Written]]:
-    """Replace the gold tables of ``batches`` from their stored silver, which is scanned once."""
-    with cached(summarize_all(lake.silver.read(batches))) as summaries:
+def store_gold(
+    lake: Lake, batches: Collection[date], silver: DataFrame | None = None
+) -> dict[date, dict[str, Written]]:
+    """Replace the gold tables of ``batches`` from one scan of ``silver`` (default: the stored)."""
+    silver = lake.silver.read(batches) if silver is None else silver
+    with scratch_tables(lake.spark, "gold") as scratch:
+        summaries = scratch.store(summarize_all(silver))
         writes = (
             partial(lake.gold(table).replace, table.pick(summaries), batches)
             for table in GOLD_TABLES

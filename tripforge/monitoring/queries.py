@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripforge.monitoring import health
-from tripforge.monitoring.reports import newest_runs, read_reports, run_history
+from tripforge.monitoring.reports import newest_runs, read_reports, run_details, run_history
 from tripforge.sources.tables import read_table
 
 
@@ -15,6 +15,14 @@ def monitoring_summary(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
     return newest_runs(read_table(spark, data_dir, "run_reports"), limit)
 
 
+def recent_run_details(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """Show where each site's newest run reports lie and every statistic that they record.
+
+    One row per report and statistic, the counts of single rules and the output paths included.
+    """
+    return run_details(read_table(spark, data_dir, "run_reports"), limit)
+
+
 def parse_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all readable reports into one typed run history.
 

@@ -20,7 +20,7 @@ REPORT: Schema = {
     "ingestion_date": "string",
     "start_time": "double",
     "end_time": "double",
-    "steps": "array<struct<name: string, duration_seconds: double>>",
+    "steps": "array<struct<name: string, duration_seconds: double, tries: int>>",
 }
 # Rule counters are read as text and then cast, as one misfit would void a whole map of numbers.
 STATS: Schema = {
@@ -94,20 +94,40 @@ def newest_runs(files: DataFrame, limit: int = 5, prefix: str = DEFAULT_PREFIX)
 
     An unreadable one is not replaced by an older one, so ``report_count`` shows that it is missing.
     """
-    site = Window.partitionBy("site_id")
-    newest = (
-        files.where(_is_report(prefix))
-        .withColumn("age", F.row_number().over(site.orderBy(F.desc("file_name"))))
-        .where(F.col("age") <= limit)
-    )
-    return read_reports(newest, prefix).select(
+    return read_reports(_newest_files(files, limit, prefix), prefix).select(
         "site_id",
         "file_name",
         "ingestion_date",
         F.zeroifnull(F.array_size("steps")).alias("step_count"),
         *_INPUT_COUNTS,
         *_output_counts(),
-        F.count("*").over(site).alias("report_count"),
+        F.count("*").over(Window.partitionBy("site_id")).alias("report_count"),
+    )
+
+
+def run_details(files: DataFrame, limit: int = 5, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The same reports as ``newest_runs``, with their path and one row for every ``statistic``.
+
+    A statistic is a number or text anywhere inside ``stats``, named by its members joined with
+    dots. A report without any has one row with an empty name.
+    """
+    newest = _newest_files(files, limit, prefix).withColumn("text", F.col("body"))
+    stats = F.try_variant_get(F.try_parse_json("text"), "$.stats", "variant")
+    statistics = _numbers_and_texts(stats, most_levels=F.regexp_count("text", F.lit(r"\{")))
+    is_text = F.to_json("value").startswith('"')
+    return (
+        read_reports(newest, prefix)
+        .select("*", F.inline_outer(statistics))
+        .select(
+            "site_id",
+            "file_name",
+            F.concat_ws("/", "site_id", "file_name").alias("report_path"),
+            "ingestion_date",
+            F.zeroifnull(F.array_size("steps")).alias("step_count"),
+            F.coalesce(F.substr("name", F.lit(2)), F.lit("")).alias("statistic"),
+            F.when(~is_text, F.col("value").cast("double")).alias("number_value"),
+            F.when(is_text, F.col("value").cast("string")).alias("text_value"),
+        )
     )
 
 
@@ -122,6 +142,33 @@ def reported_batch() -> Column:
     return F.when(written.rlike(r"\A\d{4}-\d\d-\d\d\z"), written.try_cast("date"))
 
 
+def _newest_files(files: DataFrame, limit: int, prefix: str) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("file_name")))
+    return files.where(_is_report(prefix)).withColumn("age", age).where(F.col("age") <= limit)
+
+
+def _numbers_and_texts(tree: Column, most_levels: Column) -> Column:
+    """The dotted ``name`` and the ``value`` of each number and text in a variant's objects."""
+
+    def members(name: Column, value: Column) -> Column:
+        return F.transform(
+            F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")),
+            lambda member: F.struct(
+                F.concat(name, F.lit("."), member["key"]).alias("name"),
+                member["value"].alias("value"),
+            ),
+        )
+
+    def open_objects(found: Column, _level: Column) -> Column:
+        return F.flatten(
+            F.transform(found, lambda at: F.coalesce(members(at["name"], at["value"]), F.array(at)))
+        )
+
+    top = members(F.lit(""), tree).cast("array<struct<name: string, value: variant>>")
+    leaves = F.aggregate(F.array_repeat(F.lit(0), most_levels), top, open_objects)
+    return F.filter(leaves, lambda leaf: F.to_json(leaf["value"]).rlike(r'\A["\d-]'))
+
+
 def _is_report(prefix: str) -> Column:
     name = F.col("file_name")
     return name.startswith(f"{prefix}_") & name.endswith(".json")

@@ -4,7 +4,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripforge.concurrency import side_by_side
 from tripforge.monitoring.reports import DEFAULT_PREFIX, last_step, read_reports, reported_batch
+from tripforge.retry import Retry, T
 from tripforge.schema import BATCH
 from tripforge.sources import storage
 from tripforge.sources.tables import TABLES, empty_table
@@ -63,6 +64,16 @@ class Run:
             entry["duration_seconds"] = round(time.monotonic() - began, 2)
             log.info("run %s: %s", self.run_id, entry)
 
+    def retried_step(self, name: str, retry: Retry, action: Callable[[], T]) -> T:
+        """Run ``action`` as one step under ``retry``, and note how many ``tries`` it began."""
+
+        def counted() -> T:
+            self.steps[-1]["tries"] = self.steps[-1].get("tries", 0) + 1
+            return action()
+
+        with self.step(name):
+            return retry.call(counted)
+
     def note(self, member: str, values: Mapping[date, Any]) -> None:
         """Set one member of the statistics for each batch in ``values``."""
         for batch, value in values.items():

@@ -10,6 +10,7 @@ from tripforge.monitoring.reports import DEFAULT_PREFIX
 from tripforge.operators.rules import Rules, check
 from tripforge.plans.gold import GOLD_TABLES
 from tripforge.plans.validation import Limits, trip_rules
+from tripforge.retry import Retry
 from tripforge.schema import BATCH, CORRUPT, TRIP, Schema, declared_schema
 
 try:
@@ -38,8 +39,9 @@ class Settings:
     ``feed`` lists the CSV fields in order; it may reorder the trip's fields and add others, which
     pass through to quarantine and silver. A batch with more than ``max_invalid_share`` of its rows
     rejected is held back; by default none is. ``bronze_folder_key`` is the name before the ``=`` in
-    the folders that senders deliver to. ``gold_partitions`` overrides ``route_date`` per table.
-    ``batches_per_run`` bounds what a backfill caches at once, and what it must redo if it fails.
+    the folders that senders deliver to, and ``folder_key`` that in the other layers.
+    ``gold_partitions`` overrides ``route_date`` per table. ``batches_per_run`` bounds what a job
+    caches at once, and what it must redo if it fails. Only ingestion and gold are ever retried.
     """
 
     paths: Paths = Paths()
@@ -49,8 +51,11 @@ class Settings:
     feed: Schema = field(default_factory=lambda: declared_schema("trip_schema"))
     batches_per_run: int = 31
     bronze_folder_key: str = BATCH
+    folder_key: str = BATCH
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
     report_prefix: str = DEFAULT_PREFIX
+    ingestion_retry: Retry = Retry(retries=3, wait_seconds=0.75)
+    gold_retry: Retry = Retry(retries=2, wait_seconds=1.0)
 
     def __post_init__(self) -> None:
         if lacking := sorted(TRIP.items() - self.feed.items()):
@@ -78,6 +83,8 @@ class Settings:
             "limits": lambda given: Limits(**given),
             "extra_rules": lambda given: tuple(check(**rule) for rule in given),
             "feed": _feed_schema,
+            "ingestion_retry": lambda given: Retry(**given),
+            "gold_retry": lambda given: Retry(**given),
         }
         converted = {key: converters[key](values[key]) for key in converters.keys() & values.keys()}
         return cls(**{**values, **converted})
