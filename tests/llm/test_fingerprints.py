@@ -39,7 +39,7 @@ def test_a_fingerprint_follows_the_definition(spark):
     tuples = []
     for origin in range(-(2**31), 2**31, 2**28):
         least = sorted(range(len(kmers)), key=lambda at: (values[at] - origin) % 2**32)[:3]
-        tuples.append((origin << 32, [kmers[at] for at in sorted(least)]))
+        tuples.append((origin << 32, [values[at] % 2**32 for at in sorted(least)]))
     found = with_fingerprints(documents(spark, [(1, text)]), k=2, tuple_size=3, length=16)
     assert found.first().fingerprint == spark_hashes(spark, ["bigint", "array<bigint>"], tuples)
 
