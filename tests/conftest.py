@@ -1,14 +1,18 @@
 """One Spark session for all tests, and the data folders that they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.samples import Record, in_order, records, table
+from tripforge.catalog import Query
 from tripforge.jobs.lake import Lake
+from tripforge.sources.tables import TABLES
 from tripforge.sources.workspace import SHARED_FOLDER_SETTING
 
 
@@ -63,3 +67,15 @@ def distant_time_zone(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     yield
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a query on hand-made tables; returns its sorted rows, with floats to nine places."""
+
+    def run(query: Query, trips_raw: Sequence[Record] = (), **others: list[Record]) -> list[tuple]:
+        for name, rows in {"trips_raw": trips_raw, **others}.items():
+            pq.write_table(table(spark, rows, TABLES[name]).toArrow(), tmp_path / f"{name}.parquet")
+        return in_order(*(row.values() for row in records(query(spark, str(tmp_path)))))
+
+    return run

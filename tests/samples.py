@@ -89,3 +89,19 @@ def file_stamps(folder: str) -> dict[Path, int]:
     files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
     assert files, f"nothing is stored at {folder}"
     return files
+
+
+def in_order(*rows: Iterable) -> list[tuple]:
+    """Rows as sorted tuples with their floats to nine places, ready to be compared."""
+    rounded = ((round(v, 9) + 0.0 if isinstance(v, float) else v for v in row) for row in rows)
+    return sorted(map(tuple, rounded), key=lambda row: list(map(str, row)))
+
+
+def later(**interval: float) -> datetime:
+    """The usual pickup time, moved by an interval such as ``days=1``."""
+    return MORNING + timedelta(**interval)
+
+
+def day(number: int) -> date:
+    """The first batch date for 1, the next for 2, and so on."""
+    return DAY_1 + timedelta(days=number - 1)

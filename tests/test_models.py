@@ -8,13 +8,16 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import run_shared_sql
 from tests.samples import DAY_1, MORNING, table, trip, values
 from tripforge.models import anomalies, disputes, duration, places, queries
 from tripforge.models.forecast import forecast_week
 from tripforge.models.tariffs import fit_tariffs
-from tripforge.schema import PICKUP, PICKUP_POINT
+from tripforge.schema import BATCH, DROPOFF, PICKUP, PICKUP_POINT
+from tripforge.sources.batch_table import last_week_start
+from tripforge.sources.tables import read_table
 
 WEEK = timedelta(days=7)
 TRIPS = """SELECT *, batch_date > (SELECT max(batch_date) - 7 FROM trips_raw) AS is_held_out
@@ -161,3 +164,24 @@ def test_every_trip_gets_a_score_and_few_are_anomalies(spark, medium_data, trips
     assert sorted(found.trip_id) == sorted(trips.trip_id)
     assert np.isfinite(found.anomaly_score).all()
     assert 0 < found.is_anomaly.mean() < 0.1
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "other_value"),
+    [
+        (queries.trip_duration_model, DROPOFF, f"{PICKUP} + INTERVAL 400 MINUTES"),
+        (queries.dispute_risk_model, "payment_type", "'dispute'"),
+    ],
+)
+def test_held_out_labels_never_reach_a_model(spark, small_data, tmp_path, query, label, other_value):
+    raw = read_table(spark, small_data, "trips_raw")
+    # With one row per id, a changed label cannot move a trip between the two periods.
+    raw = raw.join(raw.groupBy("trip_id").count().where("count = 1"), "trip_id", "left_semi")
+    changed = F.when(F.col(BATCH) >= last_week_start(raw), F.expr(other_value))
+    found = []
+    for name, value in {"true": F.col(label), "changed": F.coalesce(changed, label)}.items():
+        raw.withColumn(label, value).write.parquet(f"{tmp_path}/{name}/trips_raw.parquet")
+        found.append(result(query, spark, f"{tmp_path}/{name}").set_index("trip_id"))
+    before, after = found[0], found[1].loc[found[0].index]
+    assert (before.iloc[:, 0] != after.iloc[:, 0]).mean() > 0.8
+    assert list(after.iloc[:, 1]) == pytest.approx(list(before.iloc[:, 1]), rel=1e-6)

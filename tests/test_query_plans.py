@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import DAY_1, table, trip
+from tripforge.models.places import nearest_centre
 from tripforge.operators.lookup import attach
 from tripforge.plans import gold, queries
 from tripforge.plans.silver import current_trips, silver_rows
 from tripforge.quality.duplicates import repeated_ids
 from tripforge.quality.files import audit_files
 from tripforge.schema import BATCH, CORRUPT
+from tripforge.sketches.resends import ResendScreen
 from tripforge.sources.tables import read_table
 
 
@@ -116,3 +118,15 @@ def test_a_huge_file_is_split_when_files_are_audited(cluster, plan):
     audit = audit_files(lines)
     assert sum(file.corrupt_records for file in audit.collect()) == 59_999
     assert "skew=true" in plan(audit)
+
+
+def test_the_nearest_centre_is_chosen_without_python(raw, plan):
+    assert steps(plan(raw.select(nearest_centre([(0.0, 0.0), (1.0, -1e-05)]))), "Python") == 0
+
+
+def test_each_id_is_screened_by_one_equi_join(spark, raw, plan, tmp_path):
+    screen = ResendScreen(spark, str(tmp_path), capacity=1000)
+    screen.remember(raw)
+    text = plan(screen.screen(raw))
+    assert (steps(text, "Join"), steps(text, "NestedLoopJoin"), steps(text, "Python")) == (1, 0, 0)
+    assert "bitmap_or_agg" in text

@@ -27,7 +27,7 @@ CONSISTENCY_CHECKS = {
 def step_durations(reports: DataFrame) -> DataFrame:
     """Per batch date and step: how often it ran, how long it took, and where it took longest."""
     keys = ["ingestion_date", "step_name"]
-    entry = F.inline("steps").alias("step_name", "seconds")
+    entry = F.inline("steps").alias("step_name", "seconds", "tries")
     steps = reports.select("site_id", "ingestion_date", entry)
     steps = materialize(steps.where("step_name IS NOT NULL AND seconds IS NOT NULL"), "run-steps")
     totals = steps.groupBy(keys).agg(
