@@ -21,6 +21,9 @@ from tripforge.sources.workspace import scratch_tables
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 LEAST_LANGUAGE_SCORE = 0.5
+# Line deduplication has already cut the inner lines of an item out of all but the first document
+# that holds it. What is left of it is still a leak, so less than a whole item must be enough here.
+LEAST_CONTAINMENT = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the ``benchmark`` table. Null texts stay."""
-    marked = mark_contaminated(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds a good part of an item of ``benchmark``. Null texts stay."""
+    items = read_corpus_table(spark, sf_dir, "benchmark")
+    marked = mark_contaminated(_wrapped(docs), items, LEAST_CONTAINMENT)
     return _unwrapped(marked.where(~F.col("contaminated")))
 
 
