@@ -167,17 +167,17 @@ def test_every_trip_gets_a_score_and_few_are_anomalies(spark, medium_data, trips
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "other_value"),
+    ("query", "label", "other"),
     [
         (queries.trip_duration_model, DROPOFF, f"{PICKUP} + INTERVAL 400 MINUTES"),
         (queries.dispute_risk_model, "payment_type", "'dispute'"),
     ],
 )
-def test_held_out_labels_never_reach_a_model(spark, small_data, tmp_path, query, label, other_value):
+def test_held_out_labels_never_reach_a_model(spark, small_data, tmp_path, query, label, other):
     raw = read_table(spark, small_data, "trips_raw")
     # With one row per id, a changed label cannot move a trip between the two periods.
     raw = raw.join(raw.groupBy("trip_id").count().where("count = 1"), "trip_id", "left_semi")
-    changed = F.when(F.col(BATCH) >= last_week_start(raw), F.expr(other_value))
+    changed = F.when(F.col(BATCH) >= last_week_start(raw), F.expr(other))
     found = []
     for name, value in {"true": F.col(label), "changed": F.coalesce(changed, label)}.items():
         raw.withColumn(label, value).write.parquet(f"{tmp_path}/{name}/trips_raw.parquet")

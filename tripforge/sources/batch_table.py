@@ -200,7 +200,7 @@ class BatchTable:
             storage.publish(self.spark, f"{written}/{name}", f"{folder}/{name}")
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together, but let Spark split a hot folder over several tasks."""
+        """Bring each folder's rows together, but let Spark split a hot folder over tasks."""
         rows = rows.selectExpr(*map(quoted, self.schema))
         return rows.hint("rebalance", BATCH, *self.partition_by)
 

@@ -27,7 +27,7 @@ _FILE_NAME = re.compile(r"/[^/]+\.parquet\Z")
 
 @dataclass(frozen=True)
 class Version:
-    """The folders or single files of each partition, and how much input the table had ``consumed``."""
+    """The folders or files of each partition, and how much input the table had ``consumed``."""
 
     number: int = 0
     folders: Mapping[str, list[str]] = field(default_factory=dict)
@@ -90,7 +90,7 @@ class VersionedTable:
         self._publish(Version(previous.number + 1, folders | self._write(rows), consumed))
 
     def amend(self, rows: DataFrame, replaced_files: Collection[str] = ()) -> None:
-        """Publish a version that has ``rows`` in place of ``replaced_files``, and all other files."""
+        """Publish a version with ``rows`` in place of ``replaced_files``, and all other files."""
         previous = self.version()
         split = {file.rpartition("/")[0] for file in replaced_files}
         folders = self._write(rows)
