@@ -59,7 +59,8 @@ def test_summed_normal_equations_solve_a_ring_and_scores_are_calibrated(spark):
 
 
 def test_junk_is_told_from_prose_among_odd_rows(spark):
-    sound = [prose(n, 30 + n).translate(str.maketrans("0123456789", "aeioulnrst")) for n in range(90)]
+    letters = str.maketrans("0123456789", "aeioulnrst")
+    sound = [prose(n, 30 + n).translate(letters) for n in range(90)]
     # The junk is made up: menus, shouting and stuttering.
     spoilers = [lambda t: t.replace(" ", " | "), lambda t: t.upper(), lambda t: f"{t[:4]} " * 70]
     texts = [text if n % 2 else spoilers[n % 3](text) for n, text in enumerate(sound)]

@@ -28,8 +28,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). Only a document's last piece can
-    be shorter. ``tokenizer_file`` is a definition for the ``tokenizers`` library, which is read here
-    and sent with the tasks. No special tokens are added, and it neither truncates nor pads.
+    be shorter. ``tokenizer_file`` is a definition for the ``tokenizers`` library, which is read
+    here and sent with the tasks. No special tokens are added, and it neither truncates nor pads.
 
     A null or empty text is the one token ``end_id``. Every row gets its pieces, whatever its id.
     """
