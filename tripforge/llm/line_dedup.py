@@ -7,21 +7,26 @@ of each line (Sandes et al., 2020) rules out most remaining pairs before any wor
 """
 
 import math
+import operator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.documents import doc_key, exact_share, unused_name, with_findings
-from tripforge.llm.expressions import indices, let
+from tripforge.llm.expressions import count_below, indices, let
+from tripforge.operators.lookup import attach
 from tripforge.sources.workspace import Scratch, scratch_tables
 
-# Words are counted in this many hashed slots, which bounds the table that every task receives.
-_SLOTS = 1 << 19
+# Words are counted by so many bits of their hash, which bounds the table that every task receives.
+_SLOT_BITS = 19
 # Counts are kept as grades on a logarithmic scale; 127 grades reach beyond 10^12.
 _GRADES_PER_DOUBLING = 3
 _GRADE_SHIFT = 56
+# The rarest words, up to this share of all uses, have one half of the bitmap to themselves.
+_RARE_SHARE = 0.4
 # How many of its prefix words a line first tries, in search of any one earlier match.
 _FIRST_TRIES = 3
 
@@ -44,8 +49,9 @@ def remove_repeated_lines(
     """
     similarity = _Similarity(exact_share(threshold))
     texts = docs.select(doc_key(), "text")
+    all_lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     with scratch_tables(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.store(_first_of_each_word_set(texts, _rarity_grades(texts), similarity))
+        lines = scratch.store(_distinct_lines(all_lines, _Rarity.count(all_lines), similarity))
         later = _later_matches(texts, lines, similarity, block_lines, scratch)
         kept = scratch.result(
             lines.join(later, "line", "left_anti")
@@ -67,10 +73,15 @@ class _Similarity:
         missing = F.call_function("div", size * _long(spare.numerator), _long(spare.denominator))
         return missing.cast("int") + 1
 
+    def in_short_prefix(self) -> Column:
+        """Whether an entry can be the first shared word with a line that is at least as large."""
+        part, whole = self.threshold.as_integer_ratio()
+        return F.col("words_left") * _long(whole + part) >= F.col("size") * _long(2 * part)
+
     def may_match(self) -> Column:
         """The bitmap, length and positional filters, for two entries of the same word."""
         sizes = F.col("a.size"), F.col("b.size")
-        differing = _differing_bits("low_bits") + _differing_bits("high_bits")
+        differing = _differing_bits("rare_bits") + _differing_bits("common_bits")
         part, whole = self.threshold.as_integer_ratio()
         return (
             (differing * _long(whole + part) <= (sizes[0] + sizes[1]) * _long(whole - part))
@@ -79,7 +90,7 @@ class _Similarity:
         )
 
     def matches(self) -> Column:
-        """The exact test, on the words themselves."""
+        """The exact test, on the whole sets of words."""
         return self._is_enough(F.size(F.array_intersect("a.words", "b.words")))
 
     def _is_enough(self, overlap: Column) -> Column:
@@ -95,67 +106,84 @@ def _differing_bits(name: str) -> Column:
     return F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")))
 
 
-def _words(text: Column, separators: str = "\t\v\f\r") -> Column:
-    """Splitting at one plain character is several times faster than at a pattern."""
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def _spaced(text: Column, separators: str = "\t\v\f\r") -> Column:
+    """``text`` with spaces for ``separators``: splitting at one character is far the fastest."""
+    has_any = reduce(operator.or_, (text.contains(separator) for separator in separators))
+    return F.when(has_any, F.regexp_replace(text, f"[{separators}]", " ")).otherwise(text)
+
+
+def _word_set(line: Column) -> Column:
+    """The 64-bit hashes of the distinct words of ``line``."""
+    hashes = F.transform(F.split(_spaced(line), " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_SLOTS - 1).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - _SLOT_BITS)
 
 
-def _rarity_grades(texts: DataFrame) -> Column:
-    """A literal array with the grade of every slot, from the counts of all words.
+@dataclass(frozen=True)
+class _Rarity:
+    """The grade of every slot, as a literal array, and the grade from which words are common.
 
     Words that share a slot share a grade. That can cost candidates but never a match, since the
     filters hold under any one order of the words.
     """
-    grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(127)).cast("tinyint")
-    graded = (
-        texts.select(F.explode(_words(F.col("text"), "\t\n\v\f\r")).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
-        .agg(grade.alias("grade"))
-    )
-    every_slot = texts.sparkSession.range(_SLOTS).select(F.col("id").cast("int").alias("slot"))
-    entry = F.col("slot") * 128 + F.coalesce("grade", F.lit(0))
-    entries = F.sort_array(F.collect_list(entry))
-    in_order = F.transform(entries, lambda packed: (packed % 128).cast("string"))
-    listed = every_slot.join(graded, "slot", "left").agg(F.array_join(in_order, ",")).first()[0]
-    return F.split(F.lit(listed), ",").cast("array<tinyint>")
-
 
-def _first_of_each_word_set(texts: DataFrame, grades: Column, similarity: _Similarity) -> DataFrame:
+    grades: Column
+    middle_grade: int
+
+    @classmethod
+    def count(cls, lines: DataFrame) -> "_Rarity":
+        """Count all words of ``lines``."""
+        grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(127)).cast("int")
+        graded = (
+            lines.select(F.explode(F.split(_spaced(F.col("text")), " ")).alias("word"))
+            .groupBy(_slot(F.xxhash64("word")).alias("id"))
+            .agg(grade.alias("grade"), F.count("*").alias("uses"))
+        )
+        slots = lines.sparkSession.range(1 << _SLOT_BITS).join(graded, "id", "left").fillna(0)
+        entries = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("grade")))
+        in_order = F.transform(entries, lambda entry: (entry % 128).cast("string"))
+        middle = F.percentile("grade", _RARE_SHARE, F.col("uses"))
+        listed, middle_grade = slots.agg(F.array_join(in_order, ","), middle).first()
+        return cls(F.split(F.lit(listed), ",").cast("array<bigint>"), int(middle_grade or 0))
+
+    def token(self, word_hash: Column) -> Column:
+        """A number for a word that sorts it by its grade, and then by its hash."""
+        # Without nulls in their type, tokens are sorted as primitives, several times faster.
+        grade = F.coalesce(self.grades[_slot(word_hash)], _long(0))
+        own = F.shiftrightunsigned(word_hash, 64 - _GRADE_SHIFT)
+        return F.shiftleft(grade, _GRADE_SHIFT).bitwiseOR(own)
+
+
+def _distinct_lines(lines: DataFrame, rarity: _Rarity, similarity: _Similarity) -> DataFrame:
     """The earliest line with each set of words: its place, size, bitmap and prefix.
 
     All other lines are removed without a comparison, and their copies shrink before the shuffle.
     """
 
-    def token(word_hash: Column) -> Column:
-        grade = F.shiftleft(grades[_slot(word_hash)].cast("bigint"), _GRADE_SHIFT)
-        return grade.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _GRADE_SHIFT))
-
-    def bitmap(half: int) -> Column:
+    def bitmap(first: Column | int, count: Column) -> Column:
         def flip(bits: Column, word: Column) -> Column:
             bit = F.call_function("shiftleft", _long(1), word.bitwiseAND(63).cast("int"))
-            return F.when(word.bitwiseAND(64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
+            return bits.bitwiseXOR(bit)
 
-        return F.aggregate("tokens", _long(0), flip)
+        return F.aggregate(F.slice("tokens", first, count), _long(0), flip)
 
-    hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(_word_set(F.col("text")), rarity.token))
+    rare_words = count_below(F.col("tokens"), _long(rarity.middle_grade << _GRADE_SHIFT))
     line = F.struct(
         "doc",
         "line_no",
         F.size("tokens").alias("size"),
-        bitmap(0).alias("low_bits"),
-        bitmap(64).alias("high_bits"),
+        bitmap(1, F.col("rare_words")).alias("rare_bits"),
+        bitmap(F.col("rare_words") + 1, F.size("tokens")).alias("common_bits"),
         F.slice("tokens", 1, similarity.prefix_length(F.size("tokens"))).alias("prefix"),
     )
     return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(F.col("text").rlike(r"\S"))
-        .select("doc", "line_no", F.sort_array(F.transform(hashes, token)).alias("tokens"))
+        lines.where(F.col("text").rlike(r"\S"))
+        .select("doc", "line_no", tokens.alias("tokens"))
+        .withColumn("rare_words", rare_words)
         .select(
             F.xxhash64("tokens").alias("digest"),
             F.xxhash64(F.lit(1), "tokens").alias("second_digest"),
@@ -175,7 +203,7 @@ def _later_matches(
     One match is enough, so the pairs in a group of near copies are never listed: a first join stops
     at a line's first match, and only the few lines that it leaves open meet all their candidates.
     """
-    paired = scratch.store(_entries_with_a_candidate(lines, similarity, block_lines))
+    paired = _entries_with_a_candidate(lines, similarity, block_lines, scratch)
     suspects = scratch.store(_with_words(texts, lines, paired, block_lines))
     found = scratch.store(_first_matches(suspects, similarity))
     still_open = suspects.join(found, "line", "left_anti")
@@ -183,21 +211,25 @@ def _later_matches(
 
 
 def _entries_with_a_candidate(
-    lines: DataFrame, similarity: _Similarity, block_lines: int
+    lines: DataFrame, similarity: _Similarity, block_lines: int, scratch: Scratch
 ) -> DataFrame:
     """The prefix words at which a line passes the filters against some other line.
 
-    Words that are common enough to fill a block pass untested; the later joins split them.
+    The larger line of a pair finds the smaller one among the short prefixes, and is then found by
+    it. Words that are common enough to fill a block pass untested; the later joins split them.
     """
-    entries = lines.select(
-        "line", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token")
-    ).withColumn("words_left", F.col("size") - F.col("position"))
-    entries = entries.drop("position")
+    listed = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    words_left = (F.col("size") - F.col("position")).alias("words_left")
+    entries = listed.select("token", "line", "size", words_left, "rare_bits", "common_bits")
     is_common = F.col("token") >= int(math.log2(block_lines) * _GRADES_PER_DOUBLING) << _GRADE_SHIFT
-    rare = entries.where(~is_common)
+    probes = entries.where(~is_common)
+    index = probes.where(similarity.in_short_prefix())
     candidate = _same("token") & similarity.may_match() & ~_same("line")
-    paired = rare.alias("a").join(rare.alias("b").hint("merge"), candidate, "left_semi")
-    return paired.unionByName(entries.where(is_common)).select("line", "token", "words_left")
+    larger = probes.alias("a").join(index.alias("b").hint("merge"), candidate, "left_semi")
+    larger = scratch.store(larger)
+    smaller = index.alias("a").join(larger.alias("b").hint("shuffle_hash"), candidate, "left_semi")
+    paired = larger.union(smaller).union(entries.where(is_common))
+    return scratch.store(paired.select("line", "token", "words_left").distinct())
 
 
 def _with_words(
@@ -207,7 +239,8 @@ def _with_words(
     blocks = paired.groupBy("token").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
     entry = F.struct(F.hash("token").alias("draw"), "token", "words_left", "blocks")
     entries = (
-        paired.join(blocks, "token")
+        attach(paired, blocks.where("blocks > 1"), ["token"], "left")
+        .fillna({"blocks": 1})
         .groupBy("line")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
@@ -221,11 +254,11 @@ def _with_words(
     def look_up(parts: Column) -> Column:
         return F.transform(
             "wanted",
-            lambda line: line.withField("words", F.array_distinct(_words(parts[line["line_no"]]))),
+            lambda line: line.withField("words", _word_set(parts[line["line_no"]])),
         )
 
     return (
-        texts.join(wanted, "doc")
+        texts.join(wanted.hint("shuffle_hash"), "doc")
         .select(F.inline(let(F.split("text", "\n"), look_up)))
         .withColumn("place", F.struct("doc", "line_no"))
         .drop("doc", "line_no")
@@ -271,7 +304,7 @@ def _in_own_block(lines: DataFrame, entries: Column) -> DataFrame:
 
 def _is_earlier_candidate(similarity: _Similarity) -> Column:
     is_earlier = F.col("b.place") < F.col("a.place")
-    return _same("token") & _same("block") & similarity.may_match() & is_earlier
+    return _same("token") & _same("block") & similarity.may_match() & ~_same("line") & is_earlier
 
 
 def _same(name: str) -> Column:
