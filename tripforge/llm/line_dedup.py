@@ -8,6 +8,7 @@ of each line (Sandes et al., 2020) rules out most remaining pairs before any wor
 
 import math
 import operator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -18,18 +19,29 @@ from pyspark.sql import functions as F
 from tripforge.llm.documents import doc_key, exact_share, unused_name, with_findings
 from tripforge.llm.expressions import count_below, indices, let
 from tripforge.operators.lookup import attach
-from tripforge.sources.workspace import Scratch, scratch_tables
+from tripforge.sources.workspace import Scratch, scratch_tables, session_setting
 
 # Words are counted by so many bits of their hash, which bounds the table that every task receives.
 _SLOT_BITS = 19
-# Counts are kept as grades on a logarithmic scale; 127 grades reach beyond 10^12.
-_GRADES_PER_DOUBLING = 3
-_GRADE_SHIFT = 56
+# With these, each task counts all slots in flat arrays, which takes a third off that pass.
+_COUNT_IN_ARRAYS = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
+}
+# Lets Spark join without sorting the texts where it measures that the other side's parts are small.
+_HASH_JOINS = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+# Counts are kept as grades from 0 to 63 on a logarithmic scale, in the top bits of a token.
+_GRADES_PER_DOUBLING = 2
+_TOP_GRADE = 63
+_GRADE_SHIFT = 25
 # The rarest words, up to this share of all uses, have one half of the bitmap to themselves.
 _RARE_SHARE = 0.4
 # How many of its prefix words a line first tries, in search of any one earlier match.
 _FIRST_TRIES = 3
 
+_OTHER_SPACES = "\t\v\f\r"
+_LINE_SUMMARY = ("line", "size", "rare_bits", "common_bits")
+
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = False, block_lines: int = 16_384
@@ -49,10 +61,13 @@ def remove_repeated_lines(
     """
     similarity = _Similarity(exact_share(threshold))
     texts = docs.select(doc_key(), "text")
-    all_lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    with scratch_tables(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.store(_distinct_lines(all_lines, _Rarity.count(all_lines), similarity))
-        later = _later_matches(texts, lines, similarity, block_lines, scratch)
+    spark = docs.sparkSession
+    with scratch_tables(spark, "line-dedup") as scratch, session_setting(spark, *_HASH_JOINS):
+        lines = scratch.store(_distinct_lines(texts))
+        entries = _prefix_entries(lines, _Rarity.count(lines), similarity)
+        paired = scratch.store(_with_a_candidate(entries, similarity, block_lines))
+        suspects = scratch.store(_with_words(texts, lines, paired, block_lines))
+        later = _later_matches(suspects, similarity, scratch)
         kept = scratch.result(
             lines.join(later, "line", "left_anti")
             .groupBy("doc")
@@ -73,11 +88,6 @@ class _Similarity:
         missing = F.call_function("div", size * _long(spare.numerator), _long(spare.denominator))
         return missing.cast("int") + 1
 
-    def in_short_prefix(self) -> Column:
-        """Whether an entry can be the first shared word with a line that is at least as large."""
-        part, whole = self.threshold.as_integer_ratio()
-        return F.col("words_left") * _long(whole + part) >= F.col("size") * _long(2 * part)
-
     def may_match(self) -> Column:
         """The bitmap, length and positional filters, for two entries of the same word."""
         sizes = F.col("a.size"), F.col("b.size")
@@ -106,28 +116,47 @@ def _differing_bits(name: str) -> Column:
     return F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")))
 
 
-def _spaced(text: Column, separators: str = "\t\v\f\r") -> Column:
-    """``text`` with spaces for ``separators``: splitting at one character is far the fastest."""
-    has_any = reduce(operator.or_, (text.contains(separator) for separator in separators))
-    return F.when(has_any, F.regexp_replace(text, f"[{separators}]", " ")).otherwise(text)
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) == ""
 
 
-def _word_set(line: Column) -> Column:
-    """The 64-bit hashes of the distinct words of ``line``."""
-    hashes = F.transform(F.split(_spaced(line), " "), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+def _distinct_words(line: Column) -> Column:
+    """Other white space is rare, and splitting at one plain character is far the fastest."""
+    has_others = reduce(operator.or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(line, r"\s", " ")).otherwise(line)
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The earliest place of each ``line`` that has words, with 32-bit ``hashes`` of those.
+
+    Its exact copies are removed without a comparison, and shrink before the shuffle.
+    """
+    hashes = F.transform(_distinct_words(F.col("text")), lambda word: F.hash(word))
+    return (
+        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(~_is_blank(F.col("text")))
+        .select(
+            F.xxhash64("text").alias("digest"),
+            F.xxhash64(F.lit(1), "text").alias("second_digest"),
+            F.struct("doc", "line_no", hashes.alias("hashes")).alias("copy"),
+        )
+        .groupBy("digest", "second_digest")
+        .agg(F.min("copy").alias("first"))
+        .select("first.*", F.monotonically_increasing_id().alias("line"))
+    )
 
 
 def _slot(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - _SLOT_BITS)
+    return F.shiftrightunsigned(word_hash, 32 - _SLOT_BITS)
 
 
 @dataclass(frozen=True)
 class _Rarity:
     """The grade of every slot, as a literal array, and the grade from which words are common.
 
-    Words that share a slot share a grade. That can cost candidates but never a match, since the
-    filters hold under any one order of the words.
+    Words that share a slot share a grade, and a few share their whole hash. That can add
+    candidates but never loses a match, since the filters hold under any one order of the words.
     """
 
     grades: Column
@@ -135,136 +164,121 @@ class _Rarity:
 
     @classmethod
     def count(cls, lines: DataFrame) -> "_Rarity":
-        """Count all words of ``lines``."""
-        grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(127)).cast("int")
+        """Count in how many of all ``lines`` each word occurs."""
+        grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(_TOP_GRADE)).cast("int")
         graded = (
-            lines.select(F.explode(F.split(_spaced(F.col("text")), " ")).alias("word"))
-            .groupBy(_slot(F.xxhash64("word")).alias("id"))
+            lines.select(F.explode("hashes").alias("word"))
+            .groupBy(_slot(F.col("word")).alias("id"))
             .agg(grade.alias("grade"), F.count("*").alias("uses"))
         )
         slots = lines.sparkSession.range(1 << _SLOT_BITS).join(graded, "id", "left").fillna(0)
-        entries = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("grade")))
-        in_order = F.transform(entries, lambda entry: (entry % 128).cast("string"))
+        entries = F.sort_array(F.collect_list(F.col("id") * (_TOP_GRADE + 1) + F.col("grade")))
+        in_order = F.transform(entries, lambda entry: (entry % (_TOP_GRADE + 1)).cast("string"))
         middle = F.percentile("grade", _RARE_SHARE, F.col("uses"))
-        listed, middle_grade = slots.agg(F.array_join(in_order, ","), middle).first()
-        return cls(F.split(F.lit(listed), ",").cast("array<bigint>"), int(middle_grade or 0))
+        with ExitStack() as settings:
+            for name, value in _COUNT_IN_ARRAYS.items():
+                settings.enter_context(session_setting(lines.sparkSession, name, value))
+            listed, middle_grade = slots.agg(F.array_join(in_order, ","), middle).first()
+        return cls(F.split(F.lit(listed), ",").cast("array<int>"), int(middle_grade or 0))
 
     def token(self, word_hash: Column) -> Column:
         """A number for a word that sorts it by its grade, and then by its hash."""
+        grade = F.shiftleft(self.grades[_slot(word_hash)], _GRADE_SHIFT)
         # Without nulls in their type, tokens are sorted as primitives, several times faster.
-        grade = F.coalesce(self.grades[_slot(word_hash)], _long(0))
-        own = F.shiftrightunsigned(word_hash, 64 - _GRADE_SHIFT)
-        return F.shiftleft(grade, _GRADE_SHIFT).bitwiseOR(own)
+        return F.coalesce(grade.bitwiseOR(word_hash.bitwiseAND((1 << _GRADE_SHIFT) - 1)), F.lit(0))
 
 
-def _distinct_lines(lines: DataFrame, rarity: _Rarity, similarity: _Similarity) -> DataFrame:
-    """The earliest line with each set of words: its place, size, bitmap and prefix.
-
-    All other lines are removed without a comparison, and their copies shrink before the shuffle.
-    """
+def _prefix_entries(lines: DataFrame, rarity: _Rarity, similarity: _Similarity) -> DataFrame:
+    """Each ``token`` of each line's prefix, with what the filters need to know of the line."""
 
     def bitmap(first: Column | int, count: Column) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            bit = F.call_function("shiftleft", _long(1), word.bitwiseAND(63).cast("int"))
-            return bits.bitwiseXOR(bit)
+        def flip(bits: Column, token: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), token))
 
         return F.aggregate(F.slice("tokens", first, count), _long(0), flip)
 
-    tokens = F.sort_array(F.transform(_word_set(F.col("text")), rarity.token))
-    rare_words = count_below(F.col("tokens"), _long(rarity.middle_grade << _GRADE_SHIFT))
-    line = F.struct(
-        "doc",
-        "line_no",
-        F.size("tokens").alias("size"),
-        bitmap(1, F.col("rare_words")).alias("rare_bits"),
-        bitmap(F.col("rare_words") + 1, F.size("tokens")).alias("common_bits"),
-        F.slice("tokens", 1, similarity.prefix_length(F.size("tokens"))).alias("prefix"),
-    )
-    return (
-        lines.where(F.col("text").rlike(r"\S"))
-        .select("doc", "line_no", tokens.alias("tokens"))
-        .withColumn("rare_words", rare_words)
+    size, rare_words = F.size("tokens"), F.col("rare_words")
+    first_common = F.lit(rarity.middle_grade << _GRADE_SHIFT)
+    entries = (
+        lines.select("line", F.sort_array(F.transform("hashes", rarity.token)).alias("tokens"))
+        .withColumn("rare_words", count_below(F.col("tokens"), first_common))
         .select(
-            F.xxhash64("tokens").alias("digest"),
-            F.xxhash64(F.lit(1), "tokens").alias("second_digest"),
-            line.alias("line"),
+            "line",
+            size.alias("size"),
+            bitmap(1, rare_words).alias("rare_bits"),
+            bitmap(rare_words + 1, size).alias("common_bits"),
+            "tokens",
         )
-        .groupBy("digest", "second_digest")
-        .agg(F.min("line").alias("first"))
-        .select("first.*", F.monotonically_increasing_id().alias("line"))
+        .select("*", F.posexplode(F.slice("tokens", 1, similarity.prefix_length(size))))
+        .withColumns({"token": F.col("col"), "words_left": F.col("size") - F.col("pos")})
     )
+    # The filters run for every two entries of a token, and are faster without checks for null.
+    columns = ("token", "words_left", *_LINE_SUMMARY)
+    return entries.select(*(F.coalesce(name, F.lit(0)).alias(name) for name in columns))
 
 
-def _later_matches(
-    texts: DataFrame, lines: DataFrame, similarity: _Similarity, block_lines: int, scratch: Scratch
-) -> DataFrame:
-    """Each ``line`` that matches an earlier one.
+def _with_a_candidate(entries: DataFrame, similarity: _Similarity, block_lines: int) -> DataFrame:
+    """The ``entries`` that pass the filters against an entry of some other line.
 
-    One match is enough, so the pairs in a group of near copies are never listed: a first join stops
-    at a line's first match, and only the few lines that it leaves open meet all their candidates.
+    Those of a word that is common enough to fill a block meet only themselves here, and so pass
+    untested; the later joins split them into blocks.
     """
-    paired = _entries_with_a_candidate(lines, similarity, block_lines, scratch)
-    suspects = scratch.store(_with_words(texts, lines, paired, block_lines))
-    found = scratch.store(_first_matches(suspects, similarity))
-    still_open = suspects.join(found, "line", "left_anti")
-    return found.unionByName(_remaining_matches(still_open, suspects, similarity))
-
+    crowded = int(math.log2(block_lines) * _GRADES_PER_DOUBLING) << _GRADE_SHIFT
 
-def _entries_with_a_candidate(
-    lines: DataFrame, similarity: _Similarity, block_lines: int, scratch: Scratch
-) -> DataFrame:
-    """The prefix words at which a line passes the filters against some other line.
+    def key(side: str) -> Column:
+        token = F.col(f"{side}.token")
+        return F.when(token >= crowded, F.xxhash64(token, f"{side}.line")).otherwise(token)
 
-    The larger line of a pair finds the smaller one among the short prefixes, and is then found by
-    it. Words that are common enough to fill a block pass untested; the later joins split them.
-    """
-    listed = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    words_left = (F.col("size") - F.col("position")).alias("words_left")
-    entries = listed.select("token", "line", "size", words_left, "rare_bits", "common_bits")
-    is_common = F.col("token") >= int(math.log2(block_lines) * _GRADES_PER_DOUBLING) << _GRADE_SHIFT
-    probes = entries.where(~is_common)
-    index = probes.where(similarity.in_short_prefix())
-    candidate = _same("token") & similarity.may_match() & ~_same("line")
-    larger = probes.alias("a").join(index.alias("b").hint("merge"), candidate, "left_semi")
-    larger = scratch.store(larger)
-    smaller = index.alias("a").join(larger.alias("b").hint("shuffle_hash"), candidate, "left_semi")
-    paired = larger.union(smaller).union(entries.where(is_common))
-    return scratch.store(paired.select("line", "token", "words_left").distinct())
+    passes = (F.col("a.token") >= crowded) | (similarity.may_match() & ~_same("line"))
+    candidate = (key("a") == key("b")) & passes
+    return entries.alias("a").join(entries.alias("b").hint("merge"), candidate, "left_semi")
 
 
 def _with_words(
     texts: DataFrame, lines: DataFrame, paired: DataFrame, block_lines: int
 ) -> DataFrame:
-    """The lines of the ``paired`` entries, each with its ``words`` and those ``entries``."""
+    """The lines of the ``paired`` entries, with those ``entries`` and 64-bit hashed ``words``."""
     blocks = paired.groupBy("token").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
     entry = F.struct(F.hash("token").alias("draw"), "token", "words_left", "blocks")
     entries = (
         attach(paired, blocks.where("blocks > 1"), ["token"], "left")
         .fillna({"blocks": 1})
-        .groupBy("line")
+        .groupBy(*_LINE_SUMMARY)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     wanted = (
-        lines.drop("prefix")
+        lines.drop("hashes")
         .join(entries, "line")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("*")).alias("wanted"))
     )
 
     def look_up(parts: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda line: line.withField("words", _word_set(parts[line["line_no"]])),
-        )
+        def with_own_words(line: Column) -> Column:
+            words = _distinct_words(parts[line["line_no"]])
+            return line.withField("words", F.transform(words, lambda word: F.xxhash64(word)))
+
+        return F.transform("wanted", with_own_words)
 
     return (
-        texts.join(wanted.hint("shuffle_hash"), "doc")
+        texts.join(wanted, "doc")
         .select(F.inline(let(F.split("text", "\n"), look_up)))
         .withColumn("place", F.struct("doc", "line_no"))
         .drop("doc", "line_no")
     )
 
 
+def _later_matches(suspects: DataFrame, similarity: _Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``line`` of ``suspects`` that matches an earlier one.
+
+    One match is enough, so the pairs in a group of near copies are never listed: a first join stops
+    at a line's first match, and only the few lines that it leaves open meet all their candidates.
+    """
+    found = scratch.store(_first_matches(suspects, similarity))
+    still_open = suspects.join(found, "line", "left_anti")
+    return found.union(_remaining_matches(still_open, suspects, similarity))
+
+
 def _first_matches(suspects: DataFrame, similarity: _Similarity) -> DataFrame:
     """The lines that find an earlier match in their own block under a few of their words.
 
@@ -288,13 +302,10 @@ def _remaining_matches(lines: DataFrame, suspects: DataFrame, similarity: _Simil
         .select(F.col("a.line").alias("later"), F.col("b.line").alias("earlier"))
         .distinct()
     )
-    words = suspects.select("line", "size", "words")
-    return (
-        candidates.join(words.alias("b"), F.col("earlier") == F.col("b.line"))
-        .join(words.alias("a"), (F.col("later") == F.col("a.line")) & similarity.matches())
-        .select(F.col("later").alias("line"))
-        .distinct()
-    )
+    for key, side in (("earlier", "b"), ("later", "a")):
+        words = suspects.select(F.col("line").alias(key), F.struct("size", "words").alias(side))
+        candidates = attach(candidates, words, [key])
+    return candidates.where(similarity.matches()).select(F.col("later").alias("line")).distinct()
 
 
 def _in_own_block(lines: DataFrame, entries: Column) -> DataFrame:
@@ -316,7 +327,7 @@ def _keep_lines(docs: DataFrame, kept: DataFrame, how: str) -> DataFrame:
     outcome = unused_name(docs, "outcome")
 
     def rebuilt(line_nos: Column, parts: Column) -> Column:
-        blank = F.filter(indices(F.size(parts)), lambda line_no: ~parts[line_no].rlike(r"\S"))
+        blank = F.filter(indices(F.size(parts)), lambda line_no: _is_blank(parts[line_no]))
         return let(
             F.sort_array(F.concat(F.coalesce(line_nos, F.array()), blank)),
             lambda staying: F.struct(
