@@ -7,7 +7,8 @@ few nodes that neighbouring blocks share.
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +22,17 @@ def block_components(edges: DataFrame, block: Sequence[str]) -> DataFrame:
     piece, so the caller must choose blocks whose size is bounded.
     """
 
-    def least_connected(ends: list[int]) -> list[int]:
-        parent = {node: node for node in ends}
-
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(ends[::2], ends[1::2], strict=True):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        return [root(node) for node in ends]
-
-    @F.pandas_udf("array<bigint>")
-    def label(blocks: pd.Series) -> pd.Series:
-        return blocks.map(lambda ends: least_connected(ends.tolist()))
+    @F.arrow_udf("array<bigint>")
+    def label(blocks: pa.Array) -> pa.Array:
+        """Hook the roots of each edge's ends together and jump pointers, for all blocks at once."""
+        ends = np.column_stack([blocks.value_parent_indices(), blocks.flatten()])
+        nodes, numbers = np.unique(ends, axis=0, return_inverse=True)
+        a, b = numbers.reshape(-1, 2).T
+        least = np.arange(len(nodes))
+        while (least[a] != least[b]).any():
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            least = least[least]
+        return type(blocks).from_arrays(blocks.offsets, nodes[least[numbers.ravel()], 1])
 
     return (
         edges.groupBy(*block)
