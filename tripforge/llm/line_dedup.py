@@ -8,7 +8,8 @@ of each line (Sandes et al., 2020) rules out most remaining pairs before any wor
 
 import math
 import operator
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -28,8 +29,12 @@ _COUNT_IN_ARRAYS = {
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
 }
-# Lets Spark join without sorting the texts where it measures that the other side's parts are small.
-_HASH_JOINS = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+_JOB_SETTINGS = {
+    # The grades reach the tasks as a subquery. As a literal they would be copied into every plan.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # Join without sorting the texts where the other side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 # Counts are kept as grades from 0 to 63 on a logarithmic scale, in the top bits of a token.
 _GRADES_PER_DOUBLING = 2
 _TOP_GRADE = 63
@@ -61,10 +66,9 @@ def remove_repeated_lines(
     """
     similarity = _Similarity(exact_share(threshold))
     texts = docs.select(doc_key(), "text")
-    spark = docs.sparkSession
-    with scratch_tables(spark, "line-dedup") as scratch, session_setting(spark, *_HASH_JOINS):
+    with scratch_tables(docs.sparkSession, "line-dedup") as scratch, _settings(docs, _JOB_SETTINGS):
         lines = scratch.store(_distinct_lines(texts))
-        entries = _prefix_entries(lines, _Rarity.count(lines), similarity)
+        entries = _prefix_entries(lines, _Rarity.count(lines, scratch), similarity)
         paired = scratch.store(_with_a_candidate(entries, similarity, block_lines))
         suspects = scratch.store(_with_words(texts, lines, paired, block_lines))
         later = _later_matches(suspects, similarity, scratch)
@@ -108,6 +112,14 @@ class _Similarity:
         return overlap * _long(whole + part) >= (F.col("a.size") + F.col("b.size")) * _long(part)
 
 
+@contextmanager
+def _settings(rows: DataFrame, values: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as stack:
+        for name, value in values.items():
+            stack.enter_context(session_setting(rows.sparkSession, name, value))
+        yield
+
+
 def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
@@ -153,7 +165,7 @@ def _slot(word_hash: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Rarity:
-    """The grade of every slot, as a literal array, and the grade from which words are common.
+    """The grade of every slot, as one array, and the grade from which words are common.
 
     Words that share a slot share a grade, and a few share their whole hash. That can add
     candidates but never loses a match, since the filters hold under any one order of the words.
@@ -163,7 +175,7 @@ class _Rarity:
     middle_grade: int
 
     @classmethod
-    def count(cls, lines: DataFrame) -> "_Rarity":
+    def count(cls, lines: DataFrame, scratch: Scratch) -> "_Rarity":
         """Count in how many of all ``lines`` each word occurs."""
         grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(_TOP_GRADE)).cast("int")
         graded = (
@@ -173,13 +185,11 @@ class _Rarity:
         )
         slots = lines.sparkSession.range(1 << _SLOT_BITS).join(graded, "id", "left").fillna(0)
         entries = F.sort_array(F.collect_list(F.col("id") * (_TOP_GRADE + 1) + F.col("grade")))
-        in_order = F.transform(entries, lambda entry: (entry % (_TOP_GRADE + 1)).cast("string"))
+        in_order = F.transform(entries, lambda entry: (entry % (_TOP_GRADE + 1)).cast("int"))
         middle = F.percentile("grade", _RARE_SHARE, F.col("uses"))
-        with ExitStack() as settings:
-            for name, value in _COUNT_IN_ARRAYS.items():
-                settings.enter_context(session_setting(lines.sparkSession, name, value))
-            listed, middle_grade = slots.agg(F.array_join(in_order, ","), middle).first()
-        return cls(F.split(F.lit(listed), ",").cast("array<int>"), int(middle_grade or 0))
+        with _settings(lines, _COUNT_IN_ARRAYS):
+            table = scratch.store(slots.agg(in_order.alias("grades"), middle.alias("middle")))
+        return cls(table.select("grades").scalar(), int(table.select("middle").first()[0] or 0))
 
     def token(self, word_hash: Column) -> Column:
         """A number for a word that sorts it by its grade, and then by its hash."""
