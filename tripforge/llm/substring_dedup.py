@@ -2,7 +2,7 @@
 
 Windows are partitioned the way k-mer counters do it (Li et al., 2013; Deorowicz et al., 2015).
 A window's minimiser is the least hash among its short runs of words, so equal windows have the same
-one. Neighbouring windows mostly share it, too, and travel to its bucket as a single string, a
+one. Neighbouring windows mostly share it, too, and travel to its bucket as one packed string, a
 super-k-mer. That moves about three times the text instead of once per word of a window. In a
 bucket the windows are sorted and compared word by word.
 """
@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.batches import pieces, run_starts, whole_groups
+from tripforge.llm.batches import PIECE_BYTES, pieces, run_starts, whole_groups
 from tripforge.llm.documents import DOC_KEY, doc_key, readable_text, unused_name, with_findings
 from tripforge.llm.expressions import let
+from tripforge.llm.string_codec import StringCodec
 from tripforge.llm.words import Words, window_hashes, window_starts
 from tripforge.sources.workspace import Scratch, scratch_tables
 
@@ -37,21 +38,21 @@ def remove_repeated_passages(
     Words are the unchanged runs between ASCII white space. A word is removed if it lies in a window
     of ``window_words`` words that also starts anywhere else, in the same document or another. All
     occurrences go, so there are no ties to break, and windows are judged on the input. Each span is
-    the ``start`` and ``end`` (exclusive) of removed words, counted from 0. Kept words keep the white
-    space after them. The other two settings affect only how the work is spread.
+    the ``start`` and ``end`` (exclusive) of removed words, counted from 0. Kept words keep the
+    white space after them. The other two settings affect only how the work is spread.
 
     A null text stays null and has no words; a text shorter than a window is never changed. Repeated
     rows are repetitions like any other, and ids may be null. Texts may have any length.
     """
     if window_words < 1 or minimiser_words < 1:
         raise ValueError("windows and minimisers need at least one word")
-    scheme = _Scheme(window_words, min(minimiser_words, window_words))
     texts = docs.select(doc_key(), readable_text())
+    scheme = _Scheme(window_words, min(minimiser_words, window_words), StringCodec.fitted_to(texts))
     with scratch_tables(docs.sparkSession, "substring-dedup") as scratch:
         crowded = _crowded_minimisers(texts, scheme, bucket_strings, scratch)
         strings = texts.mapInArrow(
-            lambda batches: _without_copies(scheme.super_kmers(batches, crowded)),
-            f"bucket bigint, {DOC_KEY}, start int, end int, words string, is_repeated boolean",
+            lambda batches: _packed(scheme.super_kmers(batches, crowded), scheme.codec),
+            f"bucket bigint, {DOC_KEY}, start int, end int, words binary, is_repeated boolean",
         )
         # A copy travels without its words, so it can go to any task.
         bucket = F.when(F.isnull("words"), F.xxhash64("doc", "start")).otherwise(F.col("bucket"))
@@ -72,6 +73,7 @@ class _Scheme:
 
     window_words: int
     minimiser_words: int
+    codec: StringCodec
 
     def minimiser_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many ``strings`` each ``minimiser`` would bring to its bucket."""
@@ -105,10 +107,10 @@ class _Scheme:
 
     def repeated_spans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans of the repeated windows among super-k-mers that are sorted by bucket."""
-        for buckets in whole_groups(pieces(batches, "words"), "bucket"):
+        for buckets in whole_groups(pieces(batches, "words", PIECE_BYTES // 2), "bucket"):
             yield buckets.filter(buckets["is_repeated"]).select(["doc", "start", "end"])
             strings = buckets.filter(pc.is_valid(buckets["words"]))
-            words = Words.of(strings["words"])
+            words = Words.of(self.codec.unpack(strings["words"]))
             starts, row, position = self._windows(words)
             is_open = ~strings["is_repeated"].to_numpy(zero_copy_only=False)
             found = np.flatnonzero(self._occur_again(words, starts) & is_open[row])
@@ -177,8 +179,8 @@ def _crowded_minimisers(
     return np.sort(crowded.select("minimiser").toArrow()["minimiser"].to_numpy())
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the strings that a task sees several times, and send the words of only one of them."""
+def _packed(batches: Iterator[pa.RecordBatch], codec: StringCodec) -> Iterator[pa.RecordBatch]:
+    """Compress the strings. Those that a task sees several times are marked, and sent only once."""
     sent: set[str] = set()
     for batch in batches:
         encoded = batch["words"].dictionary_encode()
@@ -190,7 +192,7 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         is_spare[first[uses > 1]] = [string in sent for string in common]
         if len(sent) < _REMEMBERED_STRINGS:
             sent.update(common)
-        words = pc.if_else(is_spare, None, batch["words"])
+        words = codec.pack(pc.if_else(is_spare, None, batch["words"]))
         batch = batch.drop_columns("words").append_column("words", words)
         yield batch.append_column("is_repeated", pa.array(is_repeated))
 
