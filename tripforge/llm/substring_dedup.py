@@ -50,7 +50,8 @@ def remove_repeated_passages(
     scheme = _Scheme(window_words, min(minimiser_words, window_words), StringCodec.fitted_to(texts))
     with scratch_tables(docs.sparkSession, "substring-dedup") as scratch:
         crowded = _crowded_minimisers(texts, scheme, bucket_strings, scratch)
-        strings = texts.mapInArrow(
+        # Which copy is sent depends on the order of the rows, so a retried task must see the same.
+        strings = texts.sortWithinPartitions("doc").mapInArrow(
             lambda batches: _packed(scheme.super_kmers(batches, crowded), scheme.codec),
             f"bucket bigint, {DOC_KEY}, start int, end int, words binary, is_repeated boolean",
         )
