@@ -8,11 +8,12 @@ training. A text's language is the one in which its code is shortest.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.batches import (
@@ -193,18 +194,13 @@ def _commonest(counts: DataFrame, max_ngrams: int) -> pa.Table:
         grade = F.floor(F.log2("uses") * _GRADES_PER_DOUBLING)
         rank = grade * _TIE_BREAKS + F.pmod(F.xxhash64("ngram"), F.lit(_TIE_BREAKS))
         ranked = scratch.store(counts).withColumn("rank", rank)
-        share = max_ngrams // max(ranked.select("lang").distinct().count(), 1)
-        so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("rank")))
-        cuts = (
-            ranked.groupBy("lang", "rank")
-            .count()
-            .withColumn("so_far", so_far)
-            .where(F.col("so_far") <= share)
-            .groupBy("lang")
-            .agg(F.min("rank").alias("cut"))
-        )
-        kept = ranked.join(cuts, "lang").where("rank >= cut")
-        return kept.select("lang", "ngram", "uses").toArrow()
+        histogram = ranked.groupBy("lang", "rank").count().toArrow().to_pandas()
+        histogram = histogram.sort_values("rank", ascending=False)
+        share = max_ngrams // max(histogram["lang"].nunique(), 1)
+        fitting = histogram[histogram.groupby("lang")["count"].cumsum() <= share]
+        cuts = chain.from_iterable(fitting.groupby("lang")["rank"].min().items())
+        cut = F.create_map(*map(F.lit, cuts)).cast("map<string, bigint>")[F.col("lang")]
+        return ranked.where(F.col("rank") >= cut).select("lang", "ngram", "uses").toArrow()
 
 
 def _ngram_counts(texts: pa.Array, order: int) -> pa.Table:
