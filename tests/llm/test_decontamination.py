@@ -20,7 +20,9 @@ def shingle_set(text):
 def test_items_of_every_size_are_found_exactly(spark):
     chance = random.Random(0)
     items = [(n, prose(-n - 1, words)) for n, words in enumerate([5, 9, 14, 20, 37, 70, 400] * 3)]
-    docs = []
+    instruction = prose(999, 30)
+    items += [(100 + n, f"{instruction} {prose(500 + n, n)}") for n in range(20)]
+    docs = [(-1, instruction)]
     for n in range(300):
         leak = chance.choice(items)[1]
         leak = edited(leak, n, chance.randint(0, 1 + len(leak) // 100))
@@ -34,13 +36,14 @@ def test_items_of_every_size_are_found_exactly(spark):
     }
     found = find_benchmark_items(documents(spark, docs), benchmark(spark, items))
     assert bag(records(found), *found.columns) == expected
-    assert 100 < len(expected) < 250
+    assert 100 < len({doc_id for doc_id, _, _ in expected}) < 270
 
 
 def test_layout_ties_odd_rows_and_clashing_columns(spark):
     # The test items are made up.
     question = "What is the boiling point of water in Été?"
-    items = [(8, question), (7, question), (7, question), (9, prose(1, 150_000)[-70:].split(" ", 1)[1])]
+    very_end = " ".join(prose(1, 150_000).split()[-10:])
+    items = [(8, question), (7, question), (7, question), (9, very_end)]
     items += [(None, prose(2, 20)), (10, None), (11, ""), (12, "one")]
     docs = [
         *corpus.odd_docs(),

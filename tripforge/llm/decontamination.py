@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.documents import doc_key, exact_share, readable_text, with_findings
 from tripforge.llm.expressions import let, windows
+from tripforge.operators.lookup import attach
 from tripforge.sources.workspace import scratch_tables
 
 # A containing document shares at least so many sketch values, which a stock phrase seldom does.
 _LEAST_SHARED_VALUES = 3
+# A shingle of more items than this, such as a common instruction, enters a sketch only if the item
+# has too few others. Otherwise every document with that phrase would meet all of those items.
+_MOST_ITEMS_PER_VALUE = 16
+# An index of up to this many fixed-width rows is broadcast, and a larger one is shuffled.
 _BROADCAST_ROWS = 500_000
 
 
@@ -102,13 +107,20 @@ def _sketched_items(items: DataFrame, threshold: Fraction, width: int) -> DataFr
         scaled = size.cast("bigint") * spare.numerator
         return F.call_function("div", scaled, F.lit(spare.denominator)).cast("int")
 
+    hashes = F.array_distinct(_shingle_hashes(width))
+    values = items.select("item", F.explode(hashes).alias("value"))
+    stock = values.groupBy("value").agg((F.count("*") > _MOST_ITEMS_PER_VALUE).alias("is_stock"))
+    ranked = (
+        attach(values, stock, ["value"])
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("is_stock", "value"))).alias("ranked"))
+    )
     size = F.size("shingles")
     partition = F.ceil(F.log2(size))
     sketch_length = may_lack(F.pow(2, partition)) + _LEAST_SHARED_VALUES
-    sketch = F.slice(F.sort_array(F.array_distinct(_shingle_hashes(width))), 1, sketch_length)
     return (
-        items.select("item", _shingles(width).alias("shingles"), "text")
-        .where(size > 0)
+        items.select("item", _shingles(width).alias("shingles"))
+        .join(ranked, "item")
         .select(
             F.monotonically_increasing_id().alias("number"),
             "item",
@@ -116,7 +128,7 @@ def _sketched_items(items: DataFrame, threshold: Fraction, width: int) -> DataFr
             size.alias("size"),
             may_lack(size).alias("may_lack"),
             partition.alias("partition"),
-            sketch.alias("sketch"),
+            F.slice("ranked.value", 1, sketch_length).alias("sketch"),
         )
     )
 
