@@ -34,6 +34,10 @@ _JOB_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # Join without sorting the texts where the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The stored tables are mostly hashes, which hardly compress.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    # The filters cannot overflow, and checking for that would slow their inner loop.
+    "spark.sql.ansi.enabled": "false",
 }
 # Counts are kept as grades from 0 to 63 on a logarithmic scale, in the top bits of a token.
 _GRADES_PER_DOUBLING = 2
@@ -144,18 +148,19 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
     Its exact copies are removed without a comparison, and shrink before the shuffle.
     """
-    hashes = F.transform(_distinct_words(F.col("text")), lambda word: F.hash(word))
+    hashes = F.transform(_distinct_words(F.col("first.text")), lambda word: F.hash(word))
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(~_is_blank(F.col("text")))
         .select(
             F.xxhash64("text").alias("digest"),
             F.xxhash64(F.lit(1), "text").alias("second_digest"),
-            F.struct("doc", "line_no", hashes.alias("hashes")).alias("copy"),
+            F.struct("doc", "line_no", "text").alias("copy"),
         )
         .groupBy("digest", "second_digest")
         .agg(F.min("copy").alias("first"))
-        .select("first.*", F.monotonically_increasing_id().alias("line"))
+        .select("first.doc", "first.line_no", hashes.alias("hashes"))
+        .withColumn("line", F.monotonically_increasing_id())
     )
 
 
@@ -163,15 +168,21 @@ def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 32 - _SLOT_BITS)
 
 
+def _mask(grade: Column, slot: Column) -> Column:
+    """The bits to flip in any hash of ``slot`` so that it begins with ``grade``."""
+    own_bits = F.shiftright(slot, _SLOT_BITS + _GRADE_SHIFT - 32)
+    return F.shiftleft(grade.cast("int").bitwiseXOR(own_bits), _GRADE_SHIFT)
+
+
 @dataclass(frozen=True)
 class _Rarity:
-    """The grade of every slot, as one array, and the grade from which words are common.
+    """The ``_mask`` of every slot, as one array, and the grade from which words are common.
 
     Words that share a slot share a grade, and a few share their whole hash. That can add
     candidates but never loses a match, since the filters hold under any one order of the words.
     """
 
-    grades: Column
+    masks: Column
     middle_grade: int
 
     @classmethod
@@ -185,17 +196,16 @@ class _Rarity:
         )
         slots = lines.sparkSession.range(1 << _SLOT_BITS).join(graded, "id", "left").fillna(0)
         entries = F.sort_array(F.collect_list(F.col("id") * (_TOP_GRADE + 1) + F.col("grade")))
-        in_order = F.transform(entries, lambda entry: (entry % (_TOP_GRADE + 1)).cast("int"))
+        in_order = F.transform(entries, lambda entry, slot: _mask(entry % (_TOP_GRADE + 1), slot))
         middle = F.percentile("grade", _RARE_SHARE, F.col("uses"))
         with _settings(lines, _COUNT_IN_ARRAYS):
-            table = scratch.store(slots.agg(in_order.alias("grades"), middle.alias("middle")))
-        return cls(table.select("grades").scalar(), int(table.select("middle").first()[0] or 0))
+            table = scratch.store(slots.agg(in_order.alias("masks"), middle.alias("middle")))
+        return cls(table.select("masks").scalar(), int(table.select("middle").first()[0] or 0))
 
     def token(self, word_hash: Column) -> Column:
         """A number for a word that sorts it by its grade, and then by its hash."""
-        grade = F.shiftleft(self.grades[_slot(word_hash)], _GRADE_SHIFT)
         # Without nulls in their type, tokens are sorted as primitives, several times faster.
-        return F.coalesce(grade.bitwiseOR(word_hash.bitwiseAND((1 << _GRADE_SHIFT) - 1)), F.lit(0))
+        return F.coalesce(word_hash.bitwiseXOR(self.masks[_slot(word_hash)]), F.lit(0))
 
 
 def _prefix_entries(lines: DataFrame, rarity: _Rarity, similarity: _Similarity) -> DataFrame:
