@@ -57,10 +57,10 @@ class Scratch:
         self._folder = folder
         self._purpose = purpose
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Materialize ``rows`` until the job ends."""
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Materialize ``rows`` until the job ends. ``options`` go to the Parquet writer."""
         with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES_SETTING, "true"):
-            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", **options)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows`` for use after the job has ended."""
@@ -102,6 +102,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
