@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.llm import test_jaccard_join, test_line_dedup
+from tests.llm.corpus import bag
 from tests.samples import records
 from tripforge.llm import queries
 
@@ -25,6 +27,28 @@ def test_a_query_matches_its_sql(spark, small_data, query):
     assert_matches_sql(query, spark, small_data)
 
 
+@pytest.mark.parametrize(
+    ("query", "brute_force"),
+    [
+        (queries.line_dedup, test_line_dedup.brute_force),
+        (queries.near_duplicate_classes, test_jaccard_join.brute_force),
+    ],
+)
+def test_a_query_matches_brute_force(spark, small_data, query, brute_force):
+    docs = [(doc_id, row["text"]) for doc_id, row in by_id(small_data, "documents").items()]
+    found = query(spark, small_data)
+    assert bag(records(found), *found.columns) == brute_force(docs)
+
+
+def test_just_the_documents_that_quote_an_item_are_contaminated(spark, medium_data):
+    items = pq.read_table(f"{medium_data}/benchmark.parquet")["text"].to_pylist()
+    docs = by_id(medium_data, "documents")
+    quoting = {doc_id: any(item in row["text"] for item in items) for doc_id, row in docs.items()}
+    rows = records(queries.benchmark_contamination(spark, medium_data))
+    assert any(quoting.values())
+    assert {row["doc_id"]: row["contaminated"] for row in rows} == quoting
+
+
 def test_held_out_languages_are_recognized(spark, medium_data):
     docs = by_id(medium_data, "documents")
     rows = records(queries.language_predictions(spark, medium_data))
