@@ -185,3 +185,9 @@ def test_held_out_labels_never_reach_a_model(spark, small_data, tmp_path, query,
     before, after = found[0], found[1].loc[found[0].index]
     assert (before.iloc[:, 0] != after.iloc[:, 0]).mean() > 0.8
     assert list(after.iloc[:, 1]) == pytest.approx(list(before.iloc[:, 1]), rel=1e-6)
+
+
+def test_absurd_values_count_in_the_end_bins_of_the_norms(spark):
+    rows = [trip(str(number), tolls_amount=1e305 if number else 0.0) for number in range(5)]
+    norms = anomalies.learn_norms(anomalies.measure_trips(table(spark, rows)))
+    assert values(norms.where("aspect = 'surcharges'"), "centre") == [100_000]

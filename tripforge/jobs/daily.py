@@ -98,6 +98,7 @@ def _validated(
     """Read and check the run's batches. CSV is parsed once and stays cached while this is open."""
 
     def ingest() -> tuple[DataFrame, steps.Verdicts]:
+        # Release what an earlier try has cached.
         caches.close()
         if raw is None:
             parsed = caches.enter_context(cached(steps.read_bronze(lake, run.batches)))

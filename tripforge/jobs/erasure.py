@@ -25,6 +25,7 @@ def erase_trips(lake: Lake, requests: DataFrame) -> dict[date, Erased]:
     Returns what the batches with such a trip lost; no file of another batch is touched. Null,
     repeated and unknown ids change nothing. Bronze, bad records and reports stay as they are.
     Gold is restated first, so a job that stops in between finds the trips again when it is rerun.
+    If it stops while a batch's files are being moved in, the audit names that batch for a new run.
     """
     with scratch_tables(lake.spark, "erasure") as scratch:
         ids = scratch.store(requests.select("trip_id").distinct())
