@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOC_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+DOC_KEY = f"doc {_KEY_TYPE}"
 
 
 def doc_key() -> Column:
@@ -14,8 +15,8 @@ def doc_key() -> Column:
 
     It includes a hash of the text, so different texts under a null or repeated id stay apart.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("doc")
+    # With the very type that a stored key has, joins need no cast and can reuse a shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE).alias("doc")
 
 
 def readable_text() -> Column:
