@@ -6,6 +6,7 @@ exact similarities. A tile hands back one row per text, so the pairs in a large
 are counted by many tasks but never listed.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -25,6 +26,7 @@ from tripforge.sources.workspace import Scratch, scratch_tables
 
 # A text takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
+_LEAST_BLOCK_PLACES = 96
 _SHINGLES_PER_PRODUCT = 2048
 
 
@@ -149,13 +151,16 @@ def _home_blocks(nodes: DataFrame, branches: DataFrame, block_texts: int) -> Dat
     """A ``home`` block for each node of ``branches``, which its near copies tend to share.
 
     Nodes follow the least node that they share a branch with, and the one that that one follows.
-    A crowd of followers is dealt into as many blocks as it needs.
+    A crowd of followers is dealt into as many blocks as it needs, or as give every task a tile.
     """
     leaders = branches.groupBy("branch").agg(F.min("node").alias("via"))
     follows = branches.join(leaders, "branch").groupBy("node").agg(F.min("via").alias("via"))
     members = follows.join(follows.toDF("via", "leader"), "via").join(nodes, "node")
     places = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
-    crowds = members.groupBy("leader").agg(F.ceil(places / block_texts).alias("blocks"))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_share_the_work = F.least(places / _LEAST_BLOCK_PLACES, F.lit(math.sqrt(2 * tasks)))
+    blocks = F.ceil(F.greatest(places / block_texts, to_share_the_work))
+    crowds = members.groupBy("leader").agg(blocks.alias("blocks"))
     home = F.xxhash64("leader", F.pmod(F.xxhash64("digest"), "blocks"))
     return members.join(crowds, "leader").select("node", "doc", "copies", home.alias("home"))
 
