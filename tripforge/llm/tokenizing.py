@@ -29,16 +29,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). Only a document's last piece can
     be shorter. ``tokenizer_file`` is a definition for the ``tokenizers`` library, which is read
-    here and sent with the tasks. No special tokens are added, and it neither truncates nor pads.
+    here and broadcast. No special tokens are added, and it neither truncates nor pads.
 
     A null or empty text is the one token ``end_id``. Every row gets its pieces, whatever its id.
     """
     if max_tokens < 1:
         raise ValueError(f"a piece must hold at least one token, not {max_tokens}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        # A Python worker keeps its copy of a broadcast between tasks, and so the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for rows in pieces(batches, piece_bytes=4 << 20):
             ids, offsets = encoder.encode(rows["text"])
             totals = np.diff(offsets) + 1
@@ -61,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, a task encodes each word only once."""
+    """Encodes texts. If the tokenizer drops white space, it encodes a common word only once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
