@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripforge.operators.lookup import attach
 from tripforge.sources.workspace import Scratch
 
 
@@ -26,13 +27,13 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
-    joined = links.join(_least_neighbours(links, "low"), "low", "left")
+    joined = attach(links, _least_neighbours(links, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to its least one."""
-    joined = links.join(_least_neighbours(links, "high"), "high")
+    joined = attach(links, _least_neighbours(links, "high"), ["high"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

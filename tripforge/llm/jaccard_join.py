@@ -22,6 +22,7 @@ from tripforge.llm.batches import offsets_of, pieces, run_starts, whole_groups
 from tripforge.llm.components import connected_components
 from tripforge.llm.documents import DOC_KEY, doc_key, exact_share, readable_text, unused_name
 from tripforge.llm.lsh_forest import Forest, shingle_hashes
+from tripforge.operators.lookup import attach
 from tripforge.sources.workspace import Scratch, scratch_tables
 
 # A text takes one place in a block for every so many shingles.
@@ -95,7 +96,7 @@ def _classified(
         nodes = scratch.store(_distinct_texts(signed))
         depths = forest.depths(nodes, threshold, target_recall)
         branches = scratch.store(forest.branches(nodes, depths))
-        homes = scratch.store(_home_blocks(nodes, branches, block_texts))
+        homes = scratch.store(_home_blocks(nodes, branches, block_texts, scratch))
         linked = scratch.store(_verify(_tiles(texts, homes, branches, width), share))
         classes = _classes(nodes, linked, scratch)
         return scratch.result(
@@ -147,22 +148,25 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _home_blocks(nodes: DataFrame, branches: DataFrame, block_texts: int) -> DataFrame:
+def _home_blocks(
+    nodes: DataFrame, branches: DataFrame, block_texts: int, scratch: Scratch
+) -> DataFrame:
     """A ``home`` block for each node of ``branches``, which its near copies tend to share.
 
     Nodes follow the least node that they share a branch with, and the one that that one follows.
     A crowd of followers is dealt into as many blocks as it needs, or as give every task a tile.
     """
     leaders = branches.groupBy("branch").agg(F.min("node").alias("via"))
-    follows = branches.join(leaders, "branch").groupBy("node").agg(F.min("via").alias("via"))
-    members = follows.join(follows.toDF("via", "leader"), "via").join(nodes, "node")
+    follows = attach(branches, leaders, ["branch"]).groupBy("node").agg(F.min("via").alias("via"))
+    members = attach(follows, follows.toDF("via", "leader"), ["via"]).join(nodes, "node")
+    members = scratch.store(members.drop("signature"))
     places = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_share_the_work = F.least(places / _LEAST_BLOCK_PLACES, F.lit(math.sqrt(2 * tasks)))
     blocks = F.ceil(F.greatest(places / block_texts, to_share_the_work))
     crowds = members.groupBy("leader").agg(blocks.alias("blocks"))
     home = F.xxhash64("leader", F.pmod(F.xxhash64("digest"), "blocks"))
-    return members.join(crowds, "leader").select("node", "doc", "copies", home.alias("home"))
+    return attach(members, crowds, ["leader"]).select("node", "doc", "copies", home.alias("home"))
 
 
 def _tiles(texts: DataFrame, homes: DataFrame, branches: DataFrame, width: int) -> DataFrame:
@@ -173,7 +177,7 @@ def _tiles(texts: DataFrame, homes: DataFrame, branches: DataFrame, width: int)
     housed = branches.join(homes.select("node", "home"), "node")
     present = housed.groupBy("branch").agg(F.collect_set("home").alias("homes"))
     visits = (
-        branches.join(present, "branch")
+        attach(branches, present, ["branch"])
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("visits"))
     )
@@ -288,4 +292,5 @@ def _classes(nodes: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame
     classes = members.groupBy("component").agg(
         _first_doc().alias("first"), F.sum("copies").alias("class_size")
     )
-    return members.join(classes, "component").select("digest", "first", "class_size", "n_links")
+    classified = attach(members, classes, ["component"])
+    return classified.select("digest", "first", "class_size", "n_links")
