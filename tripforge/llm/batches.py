@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 2 << 20
+# Executors keep the buffers of their largest Arrow batch outside the heap for as long as they live.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def piece_bounds(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:

@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.batches import offsets_of, pieces, run_starts, whole_groups
+from tripforge.llm.batches import SMALL_BATCHES, offsets_of, pieces, run_starts, whole_groups
 from tripforge.llm.components import connected_components
 from tripforge.llm.documents import DOC_KEY, doc_key, exact_share, readable_text, unused_name
 from tripforge.llm.lsh_forest import Forest, shingle_hashes
 from tripforge.operators.lookup import attach
-from tripforge.sources.workspace import Scratch, scratch_tables
+from tripforge.sources.workspace import Scratch, scratch_tables, session_setting
 
 # A text takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
@@ -86,7 +86,8 @@ def _classified(
     """Each row's ``doc``, ``n_links`` and ``class_size``, and the ``first`` doc of its class."""
     share = exact_share(threshold)
     texts = docs.select(doc_key(), readable_text())
-    with scratch_tables(docs.sparkSession, "jaccard-join") as scratch:
+    spark = docs.sparkSession
+    with scratch_tables(spark, "jaccard-join") as scratch, session_setting(spark, *SMALL_BATCHES):
         signed = scratch.store(
             texts.mapInArrow(
                 partial(_sign, width=width, forest=forest),
