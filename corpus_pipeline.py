@@ -10,13 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripforge.llm.batches import SMALL_BATCHES
 from tripforge.llm.decontamination import mark_contaminated
 from tripforge.llm.jaccard_join import drop_near_duplicates
 from tripforge.llm.language import fit_language_model, identify_language
 from tripforge.llm.line_dedup import remove_repeated_lines
 from tripforge.llm.queries import packing_plan
 from tripforge.llm.tables import read_corpus_table
-from tripforge.sources.workspace import scratch_tables
+from tripforge.sources.workspace import scratch_tables, session_setting
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -24,9 +25,6 @@ LEAST_LANGUAGE_SCORE = 0.5
 # Line deduplication has already cut the inner lines of an item out of all but the first document
 # that holds it. What is left of it is still a leak, so less than a whole item must be enough here.
 LEAST_CONTAINMENT = 0.3
-# Executors keep the buffers of their largest Arrow batch outside the heap for as long as they live,
-# on top of what later stages need. So the stages that use Python lower this for the session.
-ARROW_BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Languages are learned from the rows that have a ``lang``; rows without one are judged like the
     rest. Null texts and those without a letter go, and so does everything if no row has a ``lang``.
     """
-    spark.conf.set(*ARROW_BATCH_SIZE)
+    # The texts are scored only when the caller writes them, so this setting has to stay.
+    spark.conf.set(*SMALL_BATCHES)
     judged = identify_language(_wrapped(docs), fit_language_model(docs))
     return _unwrapped(judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
 
@@ -54,7 +53,6 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A null or empty text is similar to no other and stays.
     """
-    spark.conf.set(*ARROW_BATCH_SIZE)
     return drop_near_duplicates(docs)
 
 
@@ -67,8 +65,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a training sequence. A null text is one end token."""
-    spark.conf.set(*ARROW_BATCH_SIZE)
-    return packing_plan(docs)
+    with session_setting(spark, *SMALL_BATCHES):
+        return packing_plan(docs)
 
 
 STAGES: list[tuple[str, Stage]] = [
