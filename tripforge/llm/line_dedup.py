@@ -34,11 +34,11 @@ _JOB_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # Join without sorting the texts where the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The stored tables are mostly hashes, which hardly compress.
-    "spark.sql.parquet.compression.codec": "uncompressed",
     # The filters cannot overflow, and checking for that would slow their inner loop.
     "spark.sql.ansi.enabled": "false",
 }
+# Hashes hardly compress, and there are too many different ones for a dictionary.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Counts are kept as grades from 0 to 63 on a logarithmic scale, in the top bits of a token.
 _GRADES_PER_DOUBLING = 2
 _TOP_GRADE = 63
@@ -71,7 +71,7 @@ def remove_repeated_lines(
     similarity = _Similarity(exact_share(threshold))
     texts = docs.select(doc_key(), "text")
     with scratch_tables(docs.sparkSession, "line-dedup") as scratch, _settings(docs, _JOB_SETTINGS):
-        lines = scratch.store(_distinct_lines(texts))
+        lines = scratch.store(_distinct_lines(texts), **_AS_THEY_ARE)
         entries = _prefix_entries(lines, _Rarity.count(lines, scratch), similarity)
         paired = scratch.store(_with_a_candidate(entries, similarity, block_lines))
         suspects = scratch.store(_with_words(texts, lines, paired, block_lines))
@@ -189,8 +189,10 @@ class _Rarity:
     def count(cls, lines: DataFrame, scratch: Scratch) -> "_Rarity":
         """Count in how many of all ``lines`` each word occurs."""
         grade = F.least(F.log2(F.count("*")) * _GRADES_PER_DOUBLING, F.lit(_TOP_GRADE)).cast("int")
+        # Every task sends on a count for nearly every slot, so there is only one task per core.
         graded = (
-            lines.select(F.explode("hashes").alias("word"))
+            lines.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+            .select(F.explode("hashes").alias("word"))
             .groupBy(_slot(F.col("word")).alias("id"))
             .agg(grade.alias("grade"), F.count("*").alias("uses"))
         )
