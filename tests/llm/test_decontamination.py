@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, edited, prose, shingles
 from tests.samples import records
@@ -17,7 +19,9 @@ def shingle_set(text):
     return shingles(re.findall(r"\w+", text.lower()))
 
 
-def test_items_of_every_size_are_found_exactly(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_items_of_every_size_are_found_exactly_by_either_join(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tripforge.llm.decontamination._BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(0)
     items = [(n, prose(-n - 1, words)) for n, words in enumerate([5, 9, 14, 20, 37, 70, 400] * 3)]
     instruction = prose(999, 30)

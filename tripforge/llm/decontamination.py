@@ -27,7 +27,6 @@ _LEAST_SHARED_VALUES = 3
 # A shingle of more items than this, such as a common instruction, enters a sketch only if the item
 # has too few others. Otherwise every document with that phrase would meet all of those items.
 _MOST_ITEMS_PER_VALUE = 16
-# An index of up to this many fixed-width rows is broadcast, and a larger one is shuffled.
 _BROADCAST_ROWS = 500_000
 
 
@@ -64,7 +63,7 @@ def mark_contaminated(
     )
     return with_findings(
         docs,
-        summary,
+        _by_size(summary, found.count()),
         lambda own: {
             "contaminated": own.isNotNull(),
             "n_items": F.coalesce(own["n_items"], F.lit(0)),
@@ -158,7 +157,7 @@ def _candidates(texts: DataFrame, sketched: DataFrame, width: int) -> DataFrame:
     index_rows = sum(part.sketch_values for part in partitions)
     return (
         texts.select("doc", F.explode(let(_shingle_hashes(width), document_sketch)).alias("value"))
-        .join(index.hint("broadcast" if index_rows <= _BROADCAST_ROWS else "merge"), "value")
+        .join(_by_size(index, index_rows), "value")
         .groupBy("doc", "number", "needed")
         .agg(F.size(F.collect_set("value")).alias("shared"))
         .where("shared >= needed")
@@ -170,7 +169,8 @@ def _verified(
     candidates: DataFrame, texts: DataFrame, sketched: DataFrame, width: int
 ) -> DataFrame:
     """Count, on the words themselves, the shingles of each candidate item in its document."""
-    suspects = texts.join(candidates.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    suspected = _by_size(candidates.select("doc").distinct(), candidates.count())
+    suspects = texts.join(suspected, "doc").dropDuplicates(["doc"])
     present = suspects.select("doc", F.explode(_shingles(width)).alias("shingle"))
     sought = candidates.join(sketched, "number").select(
         "doc", "number", F.explode("shingles").alias("shingle")
@@ -183,3 +183,11 @@ def _verified(
         .where("count >= size - may_lack")
         .select("doc", "item", (F.col("count") / F.col("size")).alias("containment"))
     )
+
+
+def _by_size(side: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a ``side`` of narrow rows if they were counted to be few, and shuffle it if not.
+
+    Benchmarks are small and leaks are rare, so the texts seldom have to be shuffled.
+    """
+    return side.hint("broadcast" if most_rows <= _BROADCAST_ROWS else "merge")
