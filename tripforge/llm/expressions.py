@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SPELLED_OUT = 64
+_SPELLED_GROUP = 16
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
@@ -42,3 +45,18 @@ def count_below(ordered: Column, value: Column) -> Column:
 
     top_bit = F.log2(F.size(ordered) + 1).cast("int")
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+
+
+def parity_bitmap(name: str) -> Column:
+    """A long in which each integer of the array column ``name`` flips the bit of its value mod 64.
+
+    Spark interprets lambdas but compiles plain expressions, so the first elements are spelled out,
+    in groups that a short array skips, and a lambda takes only the rest.
+    """
+    rest = f"slice({name}, {_SPELLED_OUT + 1}, size({name}))"
+    bitmap = f"aggregate({rest}, 0L, (bits, value) -> bits ^ shiftleft(1L, value))"
+    for stop in range(_SPELLED_OUT, 0, -_SPELLED_GROUP):
+        group = range(stop - _SPELLED_GROUP, stop)
+        bits = " ^ ".join(f"coalesce(shiftleft(1L, get({name}, {at})), 0L)" for at in group)
+        bitmap = f"{bits} ^ if(size({name}) > {stop}, {bitmap}, 0L)"
+    return F.expr(bitmap)

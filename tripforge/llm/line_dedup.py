@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.documents import doc_key, exact_share, unused_name, with_findings
-from tripforge.llm.expressions import count_below, indices, let
+from tripforge.llm.expressions import count_below, indices, let, parity_bitmap
 from tripforge.operators.lookup import attach
 from tripforge.sources.workspace import Scratch, scratch_tables, session_setting
 
@@ -34,7 +34,7 @@ _JOB_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # Join without sorting the texts where the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The filters cannot overflow, and checking for that would slow their inner loop.
+    # Hashes are shortened by a cast, and checks for overflow would slow the filters' inner loop.
     "spark.sql.ansi.enabled": "false",
 }
 # Hashes hardly compress, and there are too many different ones for a dictionary.
@@ -137,18 +137,20 @@ def _is_blank(line: Column) -> Column:
 
 
 def _distinct_words(line: Column) -> Column:
-    """Other white space is rare, and splitting at one plain character is far the fastest."""
+    """The 64-bit hashes of the words of ``line``, each once."""
+    # Other white space is rare, and splitting at one plain character is far the fastest.
     has_others = reduce(operator.or_, map(line.contains, _OTHER_SPACES))
     spaced = F.when(has_others, F.regexp_replace(line, r"\s", " ")).otherwise(line)
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    words = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_except(words, F.array(F.xxhash64(F.lit(""))))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The earliest place of each ``line`` that has words, with 32-bit ``hashes`` of those.
+    """The earliest place of each ``line`` that has words, with the low halves of their ``hashes``.
 
     Its exact copies are removed without a comparison, and shrink before the shuffle.
     """
-    hashes = F.transform(_distinct_words(F.col("first.text")), lambda word: F.hash(word))
+    hashes = _distinct_words(F.col("first.text")).cast("array<int>")
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(~_is_blank(F.col("text")))
@@ -212,23 +214,18 @@ class _Rarity:
 
 def _prefix_entries(lines: DataFrame, rarity: _Rarity, similarity: _Similarity) -> DataFrame:
     """Each ``token`` of each line's prefix, with what the filters need to know of the line."""
-
-    def bitmap(first: Column | int, count: Column) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), token))
-
-        return F.aggregate(F.slice("tokens", first, count), _long(0), flip)
-
     size, rare_words = F.size("tokens"), F.col("rare_words")
     first_common = F.lit(rarity.middle_grade << _GRADE_SHIFT)
     entries = (
         lines.select("line", F.sort_array(F.transform("hashes", rarity.token)).alias("tokens"))
         .withColumn("rare_words", count_below(F.col("tokens"), first_common))
+        .withColumn("rare", F.slice("tokens", 1, rare_words))
+        .withColumn("common", F.slice("tokens", rare_words + 1, size))
         .select(
             "line",
             size.alias("size"),
-            bitmap(1, rare_words).alias("rare_bits"),
-            bitmap(rare_words + 1, size).alias("common_bits"),
+            parity_bitmap("rare").alias("rare_bits"),
+            parity_bitmap("common").alias("common_bits"),
             "tokens",
         )
         .select("*", F.posexplode(F.slice("tokens", 1, similarity.prefix_length(size))))
@@ -277,8 +274,7 @@ def _with_words(
 
     def look_up(parts: Column) -> Column:
         def with_own_words(line: Column) -> Column:
-            words = _distinct_words(parts[line["line_no"]])
-            return line.withField("words", F.transform(words, lambda word: F.xxhash64(word)))
+            return line.withField("words", _distinct_words(parts[line["line_no"]]))
 
         return F.transform("wanted", with_own_words)
 
