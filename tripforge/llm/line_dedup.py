@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tripforge.llm.documents import doc_key, exact_share, unused_name, with_findings
 from tripforge.llm.expressions import count_below, indices, let, parity_bitmap
@@ -36,9 +37,16 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hashes are shortened by a cast, and checks for overflow would slow the filters' inner loop.
     "spark.sql.ansi.enabled": "false",
+    # Arrays without nulls are then stored as plain repeated values, not as a group per element.
+    "spark.sql.parquet.writeLegacyFormat": "true",
+}
+# Hashes hardly compress, are too many for a dictionary, and are never searched by their range.
+_AS_THEY_ARE = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
 }
-# Hashes hardly compress, and there are too many different ones for a dictionary.
-_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Counts are kept as grades from 0 to 63 on a logarithmic scale, in the top bits of a token.
 _GRADES_PER_DOUBLING = 2
 _TOP_GRADE = 63
@@ -150,7 +158,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
     Its exact copies are removed without a comparison, and shrink before the shuffle.
     """
-    hashes = _distinct_words(F.col("first.text")).cast("array<int>")
+    hashes = _distinct_words(F.col("first.text")).cast(ArrayType(IntegerType(), containsNull=False))
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(~_is_blank(F.col("text")))
