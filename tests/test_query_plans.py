@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import DAY_1, table, trip
+from tests import brute_force
+from tests.samples import DAY_1, table, trip, values
 from tripforge.models.places import nearest_centre
+from tripforge.operators.graphs import pagerank
 from tripforge.operators.lookup import attach
 from tripforge.plans import gold, queries
 from tripforge.plans.silver import current_trips, silver_rows
@@ -14,7 +16,8 @@ from tripforge.quality.duplicates import repeated_ids
 from tripforge.quality.files import audit_files
 from tripforge.schema import BATCH, CORRUPT
 from tripforge.sketches.resends import ResendScreen
-from tripforge.sources.tables import read_table
+from tripforge.sources.tables import read_table, small_table
+from tripforge.sources.workspace import Scratch
 
 
 @pytest.fixture
@@ -130,3 +133,22 @@ def test_each_id_is_screened_by_one_equi_join(spark, raw, plan, tmp_path):
     text = plan(screen.screen(raw))
     assert (steps(text, "Join"), steps(text, "NestedLoopJoin"), steps(text, "Python")) == (1, 0, 0)
     assert "bitmap_or_agg" in text
+
+
+def test_pagerank_broadcasts_nothing_and_walks_without_names(spark, plan, monkeypatch):
+    plans, store = [], Scratch.store
+
+    def run_and_store(scratch, rows):
+        rows.collect()
+        plans.append(plan(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", run_and_store)
+    # Free text in place of a name, made up for this test.
+    text = "behind the station " * 100
+    links = [("a", text, 3), (text, "a", 1), (text, "b", 2)]
+    edges = small_table(spark, {"source": "string", "target": "string", "weight": "bigint"}, links)
+    scores = dict(values(pagerank(edges, damping=0.1), "node", "score"))
+    assert scores == pytest.approx(brute_force.pagerank(links, damping=0.1), abs=1e-10)
+    assert sum(steps(stored, "BroadcastExchange") for stored in plans) == 0
+    assert "chance" in plans[-1] and ":string" not in plans[-1]

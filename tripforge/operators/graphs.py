@@ -1,7 +1,7 @@
 """PageRank and shortest paths over weighted edges ``source, target, weight`` between named nodes.
 
-Both iterate as joins against edges that are partitioned and cached once, and cut their lineage in
-the shared folder.
+Both iterate as joins against edges that are prepared once, and cut their lineage in the shared
+folder.
 """
 
 from functools import reduce
@@ -21,28 +21,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     The score is the long-run share of a walk that with chance ``damping`` follows an edge chosen
     by weight, and otherwise, or at a dead end, jumps to any node. Iteration stops once a round of
     steps moves all scores together by less than ``tolerance``.
+
+    The walk runs on numbers in place of names, which can be long. Every join is a merge join: left
+    to itself, Spark would broadcast the edges or the scores through the driver at every step.
     """
     with scratch_tables(edges.sparkSession, "pagerank") as scratch:
         edges = scratch.store(edges)
         ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)"
         totals = (F.sum(name).alias(name) for name in ("weight_out", "weight_in"))
-        nodes = scratch.store(edges.selectExpr(ends).groupBy("node").agg(*totals))
+        nodes = edges.selectExpr(ends).groupBy("node").agg(*totals)
+        nodes = scratch.store(nodes.withColumn("id", F.monotonically_increasing_id()))
         size, leaving = nodes.agg(F.count("*"), F.expr("count_if(weight_out > 0)")).first()
         even = 1 / max(size, 1)
-        scores = nodes.withColumn("score", F.lit(even))
+        scores = nodes.select("id", "weight_out", F.lit(even).alias("score"))
         followed, moved = damping * leaving * even, 1.0
 
-        with cached(_steps(edges, nodes, damping)) as steps:
-            while size and moved >= tolerance:
-                walked = _walk(scores, steps, jump=(1 - followed) * even)
-                before = scores.withColumnRenamed("score", "old")
-                scores = scratch.store(before.join(walked, "node"))
-                total, walking, moved = scores.selectExpr(
-                    "sum(score)", "sum(IF(weight_out > 0, score, 0))", "sum(abs(score - old))"
-                ).first()
-                scores = scores.withColumn("score", F.col("score") / total).drop("old")
-                followed = damping * walking / total
-        return scratch.result(scores)
+        steps = scratch.store(_steps(edges, nodes, damping))
+        while size and moved >= tolerance:
+            walked = _walk(scores, steps, jump=(1 - followed) * even)
+            before = scores.withColumnRenamed("score", "old")
+            scores = scratch.store(before.join(walked.hint("merge"), "id"))
+            total, walking, moved = scores.selectExpr(
+                "sum(score)", "sum(IF(weight_out > 0, score, 0))", "sum(abs(score - old))"
+            ).first()
+            scores = scores.withColumn("score", F.col("score") / total).drop("old")
+            followed = damping * walking / total
+        return scratch.result(nodes.join(scores.drop("weight_out").hint("merge"), "id").drop("id"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -74,18 +78,24 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 def _steps(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of each edge. Loops without a chance keep every node in each step's result."""
-    outgoing = attach(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "weight_out").hint("merge")
+    targets = nodes.selectExpr("node AS target", "id AS target_id").hint("merge")
+    numbered = attach(attach(edges, sources, ["source"]), targets, ["target"])
     chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
-    return outgoing.select("source", "target", chance).union(loops).repartition("source")
+    loops = nodes.selectExpr("id AS source_id", "id AS target_id", "0D AS chance")
+    return numbered.select("source_id", "target_id", chance).union(loops)
 
 
 def _walk(scores: DataFrame, steps: DataFrame, jump: float) -> DataFrame:
-    """The scores after a round of steps, which take one shuffle each and no action in between."""
+    """The scores after a round of steps, which take one shuffle each and no action in between.
+
+    They reuse the round's shuffle of ``steps``. Unlike a cache, that is read by only as many tasks
+    as its size calls for.
+    """
     for _ in range(_STEPS_PER_ROUND):
         scores = (
-            steps.join(scores.selectExpr("node AS source", "score"), "source")
-            .groupBy(F.col("target").alias("node"))
+            steps.join(scores.selectExpr("id AS source_id", "score").hint("merge"), "source_id")
+            .groupBy(F.col("target_id").alias("id"))
             .agg((F.sum(F.col("score") * F.col("chance")) + jump).alias("score"))
         )
     return scores
