@@ -1,9 +1,13 @@
 """Tables that follow each trip's newest version."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.awkward import TRIPS
 from tests.samples import DAY_1, DAY_2, DAY_3, MORNING, file_stamps, table, trip, values
@@ -22,6 +26,25 @@ def revenue(trips, tmp_path):
     return TripSummary(trips, str(tmp_path / "revenue"), daily_revenue)
 
 
+@pytest.fixture
+def writes(monkeypatch, capsys):
+    """For each write of whole trips: its number of rows, and the columns of its wide shuffles."""
+    found, parquet = [], DataFrameWriter.parquet
+
+    def run_and_write(writer, path):
+        if "fare_amount" in writer._df.columns:
+            rows = len(writer._df.collect())
+            writer._df.explain("formatted")
+            plan = capsys.readouterr().out
+            ran = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+            inputs = (re.search(rf"\({step}\) Exchange\n(.*)", plan)[1] for step in ran)
+            found.append((rows, [text for text in inputs if re.search("fare_amount|max#", text)]))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", run_and_write)
+    return found
+
+
 def on_day(trip_id, day, **changes):
     return trip(trip_id, MORNING + (day - DAY_1), batch_date=day, **changes)
 
@@ -74,3 +97,40 @@ def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, trips):
     assert len(loaded - set(trips.table.read().inputFiles())) == 1
     assert values(trips.silver(), "fare_amount") == [20.0] * 50 + [30.0]
     assert trips.table.retired_folders(versions_kept=1) == []
+
+
+def test_a_merge_writes_each_trip_once_and_does_not_shuffle_spared_ones(spark, trips, writes):
+    trips.merge(table(spark, [trip(f"old {number}") for number in range(50)]))
+    writes.clear()
+    arrivals = [trip("old 7", minutes=45), *(trip(f"new {number}") for number in range(99))]
+    trips.merge(table(spark, arrivals))
+
+    assert [(rows, len(shuffles)) for rows, shuffles in writes] == [(100, 2), (49, 0)]
+    assert not any("fare_per_mile" in columns for columns in writes[0][1])
+    assert values(trips.silver(), "trip_duration_minutes") == [30.0] * 148 + [45.0]
+
+
+def test_revisions_too_many_to_broadcast_spare_the_other_trips(spark, trips, monkeypatch):
+    monkeypatch.setattr("tripforge.history.current._MOST_IDS_BROADCAST", 2)
+    trips.merge(table(spark, [trip(str(number)) for number in range(20)]))
+    trips.merge(table(spark, [trip(str(number), minutes=45) for number in range(5)]))
+    assert values(trips.silver(), "trip_duration_minutes") == [30.0] * 15 + [45.0] * 5
+    assert len(trips.silver().inputFiles()) == 2
+
+
+def test_trips_whose_ids_share_a_hash_do_not_replace_each_other(spark, trips, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name).cast("bigint"))
+    trips.merge(table(spark, [trip("a"), trip("b")]))
+    trips.merge(table(spark, [trip("b", minutes=45), trip("c", minutes=60)]))
+    expected = [("a", 30.0), ("b", 45.0), ("c", 60.0)]
+    assert values(trips.silver(), "trip_id", "trip_duration_minutes") == expected
+
+
+def test_a_merge_stopped_between_its_writes_shows_nothing_and_can_be_rerun(spark, trips):
+    trips.merge(table(spark, [trip("a"), trip("b")]))
+    arrivals = table(spark, [trip("b", minutes=45), trip("c", minutes=60)])
+    with patch.object(CurrentTrips, "_beaten", side_effect=OSError), pytest.raises(OSError):
+        trips.merge(arrivals)
+    assert values(trips.silver(), "trip_duration_minutes") == [30.0, 30.0]
+    trips.merge(arrivals)
+    assert values(trips.silver(), "trip_duration_minutes") == [30.0, 45.0, 60.0]

@@ -1,7 +1,7 @@
 """Stored tables that follow every trip's newest valid version as batches arrive."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,12 @@ from tripforge.functions.times import hour_start
 from tripforge.operators.latest import keep_latest
 from tripforge.operators.rules import Rules
 from tripforge.plans.gold import DAILY_VENDOR_REVENUE
-from tripforge.plans.silver import CATEGORIES, FEATURES, SILVER, with_features
+from tripforge.plans.silver import CATEGORIES, FEATURES, SILVER, route_date, with_features
 from tripforge.plans.validation import STANDARD_RULES, valid_rows
 from tripforge.schema import BATCH, DROPOFF, PICKUP, TRIP, Schema, quoted
 from tripforge.sources.tables import empty_table
-from tripforge.sources.versioned_table import FILE, VersionedTable
-from tripforge.sources.workspace import scratch_tables
+from tripforge.sources.versioned_table import FILE, Folders, Version, VersionedTable
+from tripforge.sources.workspace import Scratch, scratch_tables
 
 FIRST_BATCH = "first_batch_date"
 
@@ -24,6 +24,9 @@ FIRST_BATCH = "first_batch_date"
 _AS_SENT = {name: f"{name}_as_sent" for name in CATEGORIES}
 # Rivals are looked for by this hash of the id, which is a quarter of the id's size.
 _ID_HASH = "trip_id_hash"
+# A changed trip is written with the file of the row that it replaces, so no other copy is needed.
+_RIVAL_FILE = "rival_file"
+_MOST_IDS_BROADCAST = 250_000
 
 
 @dataclass(frozen=True)
@@ -62,37 +65,50 @@ class CurrentTrips:
         table only the id hashes are scanned in full, and only arrivals and their rivals compete.
         New trips are appended, just the files that lose a row are rewritten, and all changes become
         visible together. Rows that change nothing cause no write.
+
+        ``raw`` is read twice, first for its ids, and must give the same rows both times.
         """
         fields = map(quoted, self.feed)
         valid = valid_rows(raw, self.rules).selectExpr(BATCH, *fields, f"{BATCH} AS {FIRST_BATCH}")
-        arrivals = self._winners(valid)
         if not self.table.version().folders:
-            self.table.commit(_as_stored(arrivals))
+            self.table.amend([self.table.stage(_as_stored(self._winners(valid)))])
             return
         with scratch_tables(self.spark, "merge") as scratch:
-            changes = scratch.store(self._changes(scratch.store(arrivals)))
-            if losing := _files(changes, "rival_file"):
-                losing.discard(None)
-                stored = self.table.read_paths(losing).drop(FILE)
-                spared = stored.join(changes.select("trip_id"), "trip_id", "left_anti")
-                self.table.amend(spared.unionByName(_as_stored(changes.drop("rival_file"))), losing)
-
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The trips that ``arrivals`` add or alter, with the file of the row that each replaces."""
-        everything = self.table.read_paths(self.table.version().paths())
-        hashes = arrivals.select(F.xxhash64("trip_id").alias(_ID_HASH))
-        hits = everything.join(hashes, _ID_HASH, "left_semi")
+            changes = self._changes(valid, self._rivals(valid, scratch))
+            if staged := self.table.stage(_as_stored(changes)):
+                beaten = scratch.store(self._beaten(staged))
+                losing = _files(beaten, _RIVAL_FILE)
+                spared = _spared(self.table.read_paths(losing).drop(FILE), beaten.select("trip_id"))
+                self.table.amend([self.table.stage(spared), staged], losing)
+
+    def _rivals(self, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored trips that share an id hash with one of ``arrivals``, each with its file.
+
+        The hits are stored so that Spark knows their size, and moves them to the files while they
+        are few, however many trips arrive.
+        """
+        everything = self.table.read_paths(self.table.version().paths()).select(_ID_HASH, FILE)
+        hashes = arrivals.select(F.xxhash64("trip_id").alias(_ID_HASH)).distinct()
+        hits = scratch.store(everything.join(hashes, _ID_HASH, "left_semi"))
         near = self.table.read_paths(_files(hits, FILE))
-        rivals = self._as_sent(near.join(arrivals.select("trip_id"), "trip_id", "left_semi"), FILE)
+        return self._as_sent(near.join(hits.select(_ID_HASH), _ID_HASH, "left_semi"), FILE)
+
+    def _changes(self, arrivals: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The trips that ``arrivals`` add or alter, with the file of the row that each replaces."""
         # The file is the last tie-breaker, so a stored row beats its own copy.
         winners = self._winners(
             rivals.unionByName(arrivals, allowMissingColumns=True),
-            rival_file=F.max(FILE),
+            **{_RIVAL_FILE: F.max(FILE)},
             rival_first_batch=F.max(F.when(F.isnotnull(FILE), F.col(FIRST_BATCH))),
         )
         is_change = F.isnull(FILE) | (F.col(FIRST_BATCH) < F.col("rival_first_batch"))
         return winners.where(is_change).drop(FILE, "rival_first_batch")
 
+    def _beaten(self, changes: Folders) -> DataFrame:
+        """The id and the file of each stored row that the staged ``changes`` replace."""
+        notes = replace(self.table, schema={"trip_id": self.feed["trip_id"], _RIVAL_FILE: "string"})
+        return notes.read(version=Version(folders=changes)).where(F.isnotnull(_RIVAL_FILE))
+
     @staticmethod
     def _winners(contenders: DataFrame, **aggregates: Column) -> DataFrame:
         ranked = [name for name in contenders.columns if name != FIRST_BATCH]
@@ -157,9 +173,18 @@ def hourly_revenue(silver: DataFrame) -> DataFrame:
 
 
 def _as_stored(trips: DataFrame) -> DataFrame:
+    """Gather each date's trips, and only then derive columns, which keeps the shuffle narrow."""
+    by_date = trips.withColumn("route_date", route_date()).hint("rebalance", "route_date")
     spellings = {kept: F.col(name) for name, kept in _AS_SENT.items()}
-    return with_features(trips.withColumns({**spellings, _ID_HASH: F.xxhash64("trip_id")}))
+    return with_features(by_date.withColumns({**spellings, _ID_HASH: F.xxhash64("trip_id")}))
+
+
+def _spared(stored: DataFrame, beaten_ids: DataFrame) -> DataFrame:
+    """The other ``stored`` rows, still grouped by date; they move only if the ids are many."""
+    if beaten_ids.count() <= _MOST_IDS_BROADCAST:
+        return stored.join(F.broadcast(beaten_ids), "trip_id", "left_anti")
+    return stored.join(beaten_ids, "trip_id", "left_anti").hint("rebalance", "route_date")
 
 
-def _files(rows: DataFrame, file_column: str) -> set[str | None]:
+def _files(rows: DataFrame, file_column: str) -> set[str]:
     return {file for (file,) in rows.select(file_column).distinct().collect()}

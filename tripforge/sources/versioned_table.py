@@ -21,6 +21,8 @@ from tripforge.sources.tables import day_names, empty_table
 
 FILE = "_file"
 
+Folders = dict[str, list[str]]
+
 _WHOLE_TABLE = ""
 _FILE_NAME = re.compile(r"/[^/]+\.parquet\Z")
 
@@ -89,15 +91,27 @@ class VersionedTable:
         folders = {name: folder for name, folder in kept.items() if name not in partitions}
         self._publish(Version(previous.number + 1, folders | self._write(rows), consumed))
 
-    def amend(self, rows: DataFrame, replaced_files: Collection[str] = ()) -> None:
-        """Publish a version with ``rows`` in place of ``replaced_files``, and all other files."""
+    def stage(self, rows: DataFrame) -> Folders:
+        """Write ``rows`` where no version sees them yet; returns what ``amend`` takes.
+
+        They are not shuffled, so each task should hold few partitions. Columns beyond the schema
+        are stored too. Without rows, nothing is left in a partitioned table.
+        """
+        with storage.own_folder(self.spark, self._data, "_draft") as draft:
+            folder = _new_folder()
+            if folders := self._write_as_dealt(rows, draft, folder):
+                storage.publish(self.spark, f"{draft}/{folder}", f"{self._data}/{folder}")
+        return folders
+
+    def amend(self, staged: Sequence[Folders], replaced_files: Collection[str] = ()) -> None:
+        """Publish a version with ``staged`` in place of ``replaced_files``, and all other files."""
         previous = self.version()
         split = {file.rpartition("/")[0] for file in replaced_files}
-        folders = self._write(rows)
-        for partition, paths in previous.folders.items():
+        folders: Folders = {}
+        for partition, paths in chain(previous.folders.items(), *(new.items() for new in staged)):
             listed = (self._files_in(path) if path in split else [path] for path in paths)
             if kept := [path for path in chain.from_iterable(listed) if path not in replaced_files]:
-                folders[partition] = [*kept, *folders.get(partition, ())]
+                folders.setdefault(partition, []).extend(kept)
         self._publish(Version(previous.number + 1, folders))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -117,12 +131,14 @@ class VersionedTable:
         retired = set().union(*used[:-versions_kept]).difference(*used[-versions_kept:])
         return sorted(f"{self._data}/{folder}" for folder in retired)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"write={uuid.uuid4().hex}"
-        path = f"{self._data}/{folder}"
-        by = [self.partition_by] if self.partition_by else []
-        spread = rows.selectExpr(*map(quoted, self.schema)).hint("rebalance", *by)
-        spread.write.option("maxRecordsPerFile", self.rows_per_file).partitionBy(*by).parquet(path)
+    def _write(self, rows: DataFrame) -> Folders:
+        spread = rows.selectExpr(*map(quoted, self.schema)).hint("rebalance", *self._by)
+        return self._write_as_dealt(spread, self._data, _new_folder())
+
+    def _write_as_dealt(self, rows: DataFrame, parent: str, folder: str) -> Folders:
+        path = f"{parent}/{folder}"
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.partitionBy(*self._by).parquet(path)
         if not self.partition_by:
             return {_WHOLE_TABLE: [folder]}
         days = storage.partition_values(self.spark, path, self.partition_by)
@@ -136,9 +152,17 @@ class VersionedTable:
         text = json.dumps(asdict(version), indent=2)
         storage.publish_text(self.spark, self._version_file(version.number), text)
 
+    @property
+    def _by(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     @property
     def _data(self) -> str:
         return f"{self.root}/data"
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
+
+
+def _new_folder() -> str:
+    return f"write={uuid.uuid4().hex}"
